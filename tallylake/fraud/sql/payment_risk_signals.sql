@@ -4,10 +4,10 @@ SELECT transaction_id, count(*) OVER last_day AS user_count_24h,
        CASE WHEN merchant IS NOT NULL
             THEN rank() OVER (PARTITION BY user_id, merchant ORDER BY created_at) = 1
        END AS new_merchant,
-       CASE WHEN merchant IS NOT NULL THEN count(*) OVER merchant_past END AS merchant_prior_count,
+       CASE WHEN merchant IS NOT NULL THEN rank() OVER through_today - 1 END AS merchant_prior_count,
        CASE WHEN merchant IS NOT NULL
-            THEN count(*) FILTER (is_fraud) OVER merchant_past
-       END AS merchant_prior_fraud
+            THEN sum(is_fraud::INT) OVER through_today - sum(is_fraud::INT) OVER today
+       END::BIGINT AS merchant_prior_fraud
 FROM {{clean_payments}}
 WINDOW
     last_day AS (
@@ -18,7 +18,5 @@ WINDOW
         PARTITION BY user_id ORDER BY created_at
         RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING
     ),
-    merchant_past AS (
-        PARTITION BY merchant ORDER BY created_at::DATE
-        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING
-    )
+    through_today AS (PARTITION BY merchant ORDER BY created_at::DATE),
+    today AS (PARTITION BY merchant, created_at::DATE)

@@ -5,8 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.values import constant, evaluated_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The JSON type behind each type that Spark gives to a parsed value.
+_JSON_TYPES = {
+    "STRING": "string",
+    "DECIMAL": "number",
+    "BIGINT": "number",
+    "DOUBLE": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
+
 
 def with_json_object(
     rows: DataFrame, text: str, schema: str, alias: str, any_field: str
@@ -20,20 +34,14 @@ def with_json_object(
     """
     mark = F.xxhash64(text).cast("string")
     marked = F.concat(F.lit("["), text, F.lit(f',{{"{any_field}":"'), mark, F.lit('"}]'))
-    # Filters cannot move below a generator, where each of them would parse the text again.
-    parsed = F.explode(F.array(F.from_json(marked, f"array<{schema}>", _STRICT)))
-    complete = (F.size(alias) == 2) & (F.get(alias, 1)[any_field].cast("string") == mark)
-    return rows.withColumn(alias, parsed).withColumn(alias, F.when(complete, F.get(alias, 0)))
+    pair = F.from_json(marked, f"array<{schema}>", _STRICT)
+    is_complete = (F.size(alias) == 2) & (F.get(alias, 1)[any_field].cast("string") == mark)
+    return rows.withColumn(alias, evaluated_once(pair)).withColumn(
+        alias, evaluated_once(F.when(is_complete, F.get(alias, 0)))
+    )
 
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "VOID", "null")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.isNotNull(), "number")
-    )
+    spark_type = F.regexp_extract(F.schema_of_variant(value), "[A-Z]+", 0)
+    return constant(_JSON_TYPES, "map<string,string>")[spark_type]

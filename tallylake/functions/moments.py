@@ -8,6 +8,7 @@ own `stddev` accumulates in floating point and offers none of this.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,27 +41,27 @@ class Moments:
         """Moments that three columns already hold."""
         return cls(F.col(count), F.col(amount_total).cast(MONEY_TOTAL), F.col(squares))
 
-    @property
+    @cached_property
     def mean(self) -> Column:
         """The unrounded mean; null without amounts."""
         return F.try_divide(self.total.cast("double"), self.count)
 
-    @property
+    @cached_property
     def stddev(self) -> Column:
         """The unrounded sample standard deviation; null for fewer than two amounts."""
         return self._stddev_cents / 100
 
-    @property
+    @cached_property
     def rounded_mean(self) -> Column:
         """The mean, rounded to cents."""
         return rounded_mean(self.total, self.count)
 
-    @property
+    @cached_property
     def rounded_stddev(self) -> Column:
         """The sample standard deviation, rounded to cents."""
         return hundredths(F.floor(self._stddev_cents + 0.5)).cast(MONEY)
 
-    @property
+    @cached_property
     def mean_cents(self) -> Column:
         """The mean in cents, to be compared with a `limit_cents`."""
         return F.try_divide(self._total_cents.cast("double"), self.count)
@@ -73,16 +74,16 @@ class Moments:
         spread = F.sqrt(self._scatter * deviations**2 * self.count / (self.count - 1))
         return F.when(self.count > 1, (self._total_cents.cast("double") + spread) / self.count)
 
-    @property
+    @cached_property
     def _total_cents(self) -> Column:
         return (self.total * 100).cast("decimal(22,0)")
 
-    @property
+    @cached_property
     def _stddev_cents(self) -> Column:
         pairs = self.count.cast("double") * (self.count - 1)
         return F.when(self.count > 1, F.sqrt(self._scatter / pairs))
 
-    @property
+    @cached_property
     def _scatter(self) -> Column:
         """count * squares - total ** 2: exact up to 38 digits, in floating point beyond."""
         summed = self._total_cents

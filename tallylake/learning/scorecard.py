@@ -16,6 +16,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallylake.functions.values import constant
 from tallylake.sources.files import Folder
 from tallylake.sources.workspace import checkpointed
 
@@ -36,7 +37,7 @@ class Scorecard:
 
     def points_of(self, feature: str) -> Column:
         """What a row gets for the level in its text column `feature`."""
-        table = F.from_json(F.lit(json.dumps(self.points[feature])), "map<string,double>")
+        table = constant(self.points[feature], "map<string,double>")
         return F.coalesce(table[F.col(feature)], F.lit(self.other_points))
 
     def total(self) -> Column:

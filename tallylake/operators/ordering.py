@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallylake.functions.values import constant
 from tallylake.sources.workspace import materialize
 
 # `monotonically_increasing_id` keeps a row's index in its partition in this many low bits.
@@ -25,7 +25,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataF
     part = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(part).count().collect())
     starts = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
-    start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[part]
+    start = constant(starts, "array<bigint>")[part]
     index = F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
     return placed.withColumn(name, start + index + 1), starts[-1]
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.json import json_type, with_json_object
+from tallylake.functions.values import evaluated_once
 from tallylake.schemas import MONEY
 
 # The fields of a payload. A user's email and age are never published.
@@ -74,13 +75,14 @@ def decode(messages: DataFrame) -> DataFrame:
         "is_fraud": _is_json_true(payload["is_fraud"]),
         "created_at": F.when(created_at.rlike(_PLAIN_TIME), created_at.try_cast("timestamp_ntz")),
     }
+    usable = is_accepted()
     return (
-        parsed.withColumn("amount", _amount(payload["amount"]))
+        parsed.withColumn("amount", evaluated_once(_amount(payload["amount"])))
         .withColumn("reject_reason", reject_reason)
         .select(
             *messages.columns,
             "reject_reason",
-            *(F.when(is_accepted(), value).alias(name) for name, value in values.items()),
+            *(F.when(usable, value).alias(name) for name, value in values.items()),
         )
     )
 
@@ -112,12 +114,8 @@ def accepted_events(messages: DataFrame) -> DataFrame:
 
 def _amount(value: Column) -> Column:
     """An amount in cents: 0 if absent, null if it is no number or too large."""
-    kind, text = json_type(value), value.cast("string")
-    return (
-        F.when(value.isNull(), F.lit(0).cast(MONEY))
-        .when(kind == "number", value.try_cast(MONEY))
-        .when((kind == "string") & text.rlike(_PLAIN_NUMBER), text.try_cast(MONEY))
-    )
+    is_number = (json_type(value) == "number") | value.cast("string").rlike(_PLAIN_NUMBER)
+    return F.when(value.isNull(), F.lit(0).cast(MONEY)).when(is_number, value.try_cast(MONEY))
 
 
 def _is_json_true(value: Column) -> Column:

@@ -16,7 +16,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_n
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's names for their types, and the rows of a statement."""
-    with duckdb.connect() as connection:
+    # With several threads, DuckDB's range windows are now and then off by a row.
+    with duckdb.connect(config={"threads": 1}) as connection:
         for name in SOURCE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
