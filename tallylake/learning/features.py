@@ -14,7 +14,7 @@ from tallylake.fraud.patterns import with_merchant_history
 from tallylake.functions.calendar import day_of, timestamp
 from tallylake.functions.text import cleaned_codes
 from tallylake.operators.lookback import Greatest, IsNew, Total, busy_keys, look_back
-from tallylake.plans.payments import clean_payments
+from tallylake.plans.payments import clean_payments, with_user_columns
 from tallylake.schemas import TRANSACTIONS
 
 Features = dict[str, Column]
@@ -68,8 +68,8 @@ def with_parties(
     """Add the columns that `party_features` needs, using no flag from `flags_known_until` on."""
     flagged = clean_payments(transactions, "merchant", "is_fraud", "created_at")
     is_known = F.col("created_at") < timestamp(flags_known_until)
-    accounts = users.select("user_id", day_of("created_at").alias("signed_up_on"))
-    return with_merchant_history(rows, flagged, is_known).join(accounts, "user_id", "left")
+    with_merchants = with_merchant_history(rows, flagged, is_known)
+    return with_user_columns(with_merchants, users, day_of("created_at").alias("signed_up_on"))
 
 
 def party_features() -> Features:

@@ -16,11 +16,11 @@ def join_groups(
     how: str = "inner",
     *conditions: Column,
 ) -> DataFrame:
-    """Join figures per group back to rows. Null keys match, as they do in `groupBy`.
+    """Join rows to what is known of their group. Null keys match, as they do in `groupBy`.
 
-    This is the alternative to a window over a whole group, which would put the group into one task.
-    Spark broadcasts `groups` if it finds them small. Otherwise the null-safe keys give both sides a
-    shuffle of their own, which is what adaptive execution needs in order to split a hot group.
+    Use it wherever one group may hold much of the rows. Spark broadcasts `groups` if it finds them
+    small, and otherwise splits hot groups at run time. But it splits only a join that shares its
+    shuffles with no aggregate before or after it, and the null-safe keys make sure of that.
     """
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -95,7 +95,7 @@ class IncrementalUserMetrics:
             return
         versions = _versions_of_changed(transactions, deltas, pending[0])
         touched = materialize(versions.select("user_id").distinct())
-        rows = current_rows(transactions, deltas).join(touched, "user_id", "left_semi")
+        rows = join_groups(current_rows(transactions, deltas), touched, ["user_id"], "left_semi")
         others = self.table.read().drop("is_high_value_user").join(touched, "user_id", "left_anti")
         totals = others.unionByName(user_totals(staged_payments(rows), users))
         self._store(totals, pending[-1].isoformat())

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import cleaned_codes
+from tallylake.operators.joins import join_groups
 
 USER_DETAILS = ("username", "country", "age")
 
@@ -26,15 +27,17 @@ def with_cleaned_codes(rows: DataFrame) -> DataFrame:
 
 
 def with_user_details(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """Add username, country and age, null for unknown users.
-
-    Users grow with the data, so there is no broadcast hint: Spark broadcasts them while they are
-    small, and beyond that splits the busy users' share of the shuffle.
-    """
-    return rows.join(users.select("user_id", *USER_DETAILS), "user_id", "left")
+    """Add username, country and age, null for unknown users."""
+    return with_user_columns(rows, users, *USER_DETAILS)
 
 
 def with_known_user(rows: DataFrame, users: DataFrame) -> DataFrame:
     """Add `known_user`: whether the users table holds the row's user."""
-    known = users.select("user_id", F.lit(True).alias("known_user"))
-    return rows.join(known, "user_id", "left").fillna({"known_user": False})
+    marked = with_user_columns(rows, users, F.lit(True).alias("known_user"))
+    return marked.fillna({"known_user": False})
+
+
+def with_user_columns(rows: DataFrame, users: DataFrame, *columns: Column | str) -> DataFrame:
+    """Add columns of each row's user. Users grow with the data, so no broadcast is forced."""
+    known = users.where(F.col("user_id").isNotNull()).select("user_id", *columns)
+    return join_groups(rows, known, ["user_id"], "left")

@@ -12,6 +12,8 @@ _SETTINGS = {
     # Joins of payments to users and to group totals rely on Spark splitting the hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Noting the Python line behind every column takes longer than a small micro-batch does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
