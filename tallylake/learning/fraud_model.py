@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,7 +75,7 @@ def score_reasons(
     )
 
 
-def score_quality(scored: DataFrame) -> Mapping[str, float | None]:
+def score_quality(scored: DataFrame) -> dict[str, float | None]:
     """How well probabilities match the flags: area under the ROC curve, and both means."""
     steps = (
         scored.groupBy(F.floor(F.col("score") * _SCORE_STEPS).alias("step"))

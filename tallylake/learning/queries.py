@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from datetime import date, datetime
 
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.defaults import TRAINING_END
 from tallylake.learning import anomalies, forecast, fraud_model, segments
 from tallylake.sources.extracts import read_transactions, read_users, stream_table
-from tallylake.sources.files import Folder
+from tallylake.sources.files import Journal
 from tallylake.sources.workspace import new_location
 
 log = logging.getLogger(__name__)
@@ -28,7 +27,7 @@ def fraud_classifier(
     quality = fraud_model.score_quality(scored)
     location = new_location(spark, "fraud-model")
     model.save(spark, location)
-    Folder(spark, location).create_text("quality.json", json.dumps(quality))
+    Journal(spark, f"{location}/quality").append(quality)
     log.info("stored the fraud model in %s; on held-out payments: %s", location, quality)
     return scored
 

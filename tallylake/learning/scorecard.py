@@ -6,7 +6,6 @@ expression, so batches and streams are scored alike, without a shuffle or a Pyth
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.values import constant
-from tallylake.sources.files import Folder
+from tallylake.sources.files import Journal
 from tallylake.sources.workspace import checkpointed
 
 # Only so many of a feature's most common levels get points of their own, which bounds the model.
@@ -50,18 +49,15 @@ class Scorecard:
 
     def save(self, spark: SparkSession, location: str) -> None:
         """Store the scorecard as the newest version at a location."""
-        folder = Folder(spark, location)
-        version = len(folder.names("scorecard-*.json")) + 1
-        folder.create_text(f"scorecard-{version:06}.json", json.dumps(asdict(self), indent=1))
+        Journal(spark, f"{location}/scorecards").append(asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Scorecard:
         """The newest version stored at a location."""
-        folder = Folder(spark, location)
-        name = folder.last_name("scorecard-*.json")
-        if name is None:
+        stored = Journal(spark, f"{location}/scorecards").last()
+        if stored is None:
             raise FileNotFoundError(f"no scorecard in {location}")
-        return cls(**json.loads(folder.read_text(name)))
+        return cls(**stored)
 
 
 def fit_log_odds(rows: DataFrame, features: Sequence[str], label: str) -> Scorecard:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
 import logging
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
@@ -15,7 +13,7 @@ from pyspark.util import inheritable_thread_target
 from tallylake.functions.calendar import timestamp
 from tallylake.operators.joins import stack
 from tallylake.sources.extracts import Source
-from tallylake.sources.files import Folder
+from tallylake.sources.files import Journal
 from tallylake.sources.tables import Layout, RowCountMismatch, Table
 
 log = logging.getLogger(__name__)
@@ -29,7 +27,6 @@ class Bronze:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = location
-        self._snapshot_marks = Folder(spark, f"{location}/snapshots")
 
     def land_snapshot(self, source: Source, run_date: date) -> dict[str, int]:
         """Copy both source tables, replacing only this date. Returns the rows written per table."""
@@ -79,10 +76,18 @@ class Bronze:
         return self._table(table_name).read_partitions({(run_date.isoformat(),)})
 
     def snapshot(self, run_date: date) -> dict[str, DataFrame]:
-        """Both source tables as landed on a date. Raises unless that snapshot was completed."""
-        if self._snapshot_marks.last_name(f"{run_date}-*.json") is None:
+        """Both source tables as last landed together on a date. Raises if they never were.
+
+        The mark names both versions, so a rerun that breaks between the tables does not show.
+        """
+        mark = self._marks(run_date).last()
+        if mark is None:
             raise FileNotFoundError(f"no complete snapshot of {run_date} in {self._location}")
-        return {name: self.read(name, run_date).drop("run_date") for name in SNAPSHOT_TABLES}
+        partition = {(run_date.isoformat(),)}
+        return {
+            name: self._table(name).read_partitions(partition, as_of=version).drop("run_date")
+            for name, version in mark["versions"].items()
+        }
 
     def describe(self, run_date: date) -> DataFrame:
         """Per table, what is stored for a date: rows, different ids and the newest time."""
@@ -110,6 +115,10 @@ class Bronze:
             expected_rows=expected_rows,
         )
 
+    def _marks(self, run_date: date) -> Journal:
+        return Journal(self._spark, f"{self._location}/snapshots/{run_date}")
+
     def _mark_complete(self, run_date: date, written: dict[str, int]) -> None:
-        self._snapshot_marks.create_text(f"{run_date}-{uuid.uuid4().hex}.json", json.dumps(written))
+        versions = {name: self._table(name).version for name in written}
+        self._marks(run_date).append({"rows": written, "versions": versions})
         log.info("Bronze snapshot of %s is complete: %s", run_date, written)

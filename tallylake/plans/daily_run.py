@@ -17,7 +17,7 @@ from tallylake.plans.silver import build_silver, silver_table
 from tallylake.quality.gates import business_checks, freshness
 from tallylake.quality.suites import model_test_report
 from tallylake.sources.extracts import Source
-from tallylake.sources.files import Folder
+from tallylake.sources.files import Folder, Journal
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ class RunRecord:
     @property
     def succeeded(self) -> bool:
         """Whether all steps have succeeded."""
-        return bool(self._folder.names("_SUCCESS"))
+        return self._folder.has("_SUCCESS")
 
     def mark_succeeded(self) -> None:
         """Leave the mark for which downstream jobs can wait."""
@@ -71,25 +71,24 @@ class RunRecord:
 
     def status_of(self, step_no: int) -> str | None:
         """The latest status of a step, if it has one."""
-        name = self._latest(step_no)
-        return json.loads(self._folder.read_text(name))["status"] if name else None
+        latest = self._outcomes(step_no).last()
+        return latest["status"] if latest else None
 
     def add(self, step_no: int, step: str, outcome: Outcome) -> None:
         """Record an outcome beside the earlier ones."""
-        entry_no = len(self._folder.names(f"{step_no}-*.json")) + 1
         recorded_at = datetime.now(UTC).isoformat()
         entry = {"step_no": step_no, "step": step, **asdict(outcome), "recorded_at": recorded_at}
-        self._folder.create_text(f"{step_no}-{entry_no:06}.json", json.dumps(entry))
+        self._outcomes(step_no).append(entry)
 
     def summary(self) -> DataFrame:
         """The latest outcome of each step."""
-        step_nos = {int(name.partition("-")[0]) for name in self._folder.names("*.json")}
-        paths = [f"{self._folder.location}/{self._latest(step_no)}" for step_no in step_nos]
+        steps = map(self._outcomes, range(1, len(self._folder.names("step-*")) + 1))
+        latest = [outcomes.path(outcomes.last_number) for outcomes in steps]
         schema = "step_no int, step string, status string, figure bigint"
-        return self._spark.read.schema(schema).json(paths).orderBy("step_no")
+        return self._spark.read.schema(schema).json(latest).orderBy("step_no")
 
-    def _latest(self, step_no: int) -> str | None:
-        return self._folder.last_name(f"{step_no}-*.json")
+    def _outcomes(self, step_no: int) -> Journal:
+        return Journal(self._spark, f"{self._folder.location}/step-{step_no}")
 
 
 def run_day(

@@ -108,6 +108,24 @@ class IncrementalUserMetrics:
         self.table.replace(reflag_users(materialize(totals)), position)
 
 
+def apply_deltas(
+    transactions: DataFrame, deltas: DataFrame, users: DataFrame, location: str
+) -> None:
+    """Bring Silver and both marts under `location` up to date, starting those that are missing."""
+    spark = transactions.sparkSession
+    silver = IncrementalSilver(spark, f"{location}/silver")
+    silver.start(transactions, users)
+    silver.apply(deltas, users)
+
+    days = IncrementalDailySummary(spark, f"{location}/daily_summary")
+    days.start(transactions)
+    days.refresh(transactions, deltas)
+
+    payers = IncrementalUserMetrics(spark, f"{location}/user_metrics")
+    payers.start(transactions, users)
+    payers.refresh(transactions, deltas, users)
+
+
 def current_rows(transactions: DataFrame, deltas: DataFrame) -> DataFrame:
     """The source after all deltas: the newest version of changed ids, and all rows of the others."""
     newest = deltas.groupBy("transaction_id").agg(

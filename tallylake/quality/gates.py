@@ -25,10 +25,11 @@ class QualityGateError(RuntimeError):
     """One or more checks of a gate did not pass."""
 
 
-def enforce(report: DataFrame) -> None:
-    """Use a report as a gate: raise one error that names every row that has not `passed`."""
+def enforce(*reports: DataFrame) -> None:
+    """Use reports as a gate: raise one error that names every row that has not `passed`."""
     failed = [
         ", ".join(f"{name}={value}" for name, value in row.asDict().items() if name != "passed")
+        for report in reports
         for row in report.where(~F.col("passed")).collect()
     ]
     if failed:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 
@@ -21,6 +22,10 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of this name."""
+        return self._fs.exists(self._path(name))
+
     def names(self, pattern: str) -> list[str]:
         """The relative paths that match a glob pattern, in ascending order."""
         depth = pattern.count("/") + 1
@@ -62,4 +67,50 @@ class Folder:
         return self._hadoop_path(f"{self.location}/{name}")
 
     def _glob(self, pattern: str):
-        return self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.location)}/{pattern}")) or []
+        within = self._hadoop_path(f"{escape_glob(self.location)}/{pattern}")
+        return self._fs.globStatus(within) or []
+
+
+class Journal:
+    """Small JSON records in a folder, one file each, numbered from 1. One writer at a time."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._folder = Folder(spark, location)
+        self._number, self._record = 0, None
+
+    @property
+    def last_number(self) -> int:
+        """The number of the newest record; 0 if there is none."""
+        self._catch_up()
+        return self._number
+
+    def last(self) -> dict | None:
+        """The newest record."""
+        self._catch_up()
+        return self._record
+
+    def read(self, number: int) -> dict:
+        """The record with the given number."""
+        return json.loads(self._folder.read_text(self._name(number)))
+
+    def path(self, number: int) -> str:
+        """The file of a record, for Spark to read."""
+        return f"{self._folder.location}/{self._name(number)}"
+
+    def append(self, record: dict, after: int | None = None) -> None:
+        """Add a record. Raises `FileExistsError` if another has been added since `after`."""
+        number = (self.last_number if after is None else after) + 1
+        self._folder.create_text(self._name(number), json.dumps(record))
+        self._number, self._record = number, record
+
+    def _catch_up(self) -> None:
+        # Numbers have no gaps, so a long journal is listed again only if someone else added to it.
+        if self._number and not self._folder.has(self._name(self._number + 1)):
+            return
+        if name := self._folder.last_name("*.json"):
+            self._number = int(name.removesuffix(".json"))
+            self._record = self.read(self._number)
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:012}.json"

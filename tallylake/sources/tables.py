@@ -13,7 +13,6 @@ one writer at a time.
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 from collections.abc import Collection, Mapping
@@ -25,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallylake.sources.files import Folder
+from tallylake.sources.files import Folder, Journal, escape_glob
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +36,11 @@ Position = int | str
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# A stream appends little and often. Once so many writes have had fewer rows per folder than this,
+# they are rewritten as one, so that the folders grow in number with the rows, not with the batches.
+MAX_SMALL_WRITES = 32
+SMALL_FOLDER_ROWS = 1_000_000
+
 
 class Layout(Enum):
     """How the rows of a partitioned table are spread over the tasks that write them."""
@@ -60,6 +64,7 @@ class _Version:
     schema: dict = field(default_factory=dict)
     kept_folders: list[str] = field(default_factory=list)
     new_folders: list[str] = field(default_factory=list)
+    small_folders: list[str] = field(default_factory=list)
 
     @property
     def folders(self) -> list[str]:
@@ -91,12 +96,17 @@ class Table:
         self._partition_by = dict(partition_by or {})
         self._layout = layout
         self._data = Folder(spark, f"{location}/data")
-        self._marks = Folder(spark, f"{location}/completed")
+        self._marks = Journal(spark, f"{location}/completed")
 
     @property
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return self._marks.last_name("*.json") is not None
+        return self.version > 0
+
+    @property
+    def version(self) -> int:
+        """The number of completed writes."""
+        return self._marks.last_number
 
     @property
     def position(self) -> Position | None:
@@ -122,9 +132,11 @@ class Table:
         version = self._published()
         return self._scan(version, version.folders, where)
 
-    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
-        """The current rows of some partitions."""
-        version = self._published()
+    def read_partitions(
+        self, partitions: Collection[Partition], as_of: int | None = None
+    ) -> DataFrame:
+        """The rows of some partitions: the current ones, or those of the version `as_of`."""
+        version = self._published() if as_of is None else _Version(**self._marks.read(as_of))
         return self._scan(version, [f for f in version.folders if _partition_of(f) in partitions])
 
     def last_written(self, partition: Partition) -> DataFrame | None:
@@ -139,6 +151,8 @@ class Table:
 
     def append(self, rows: DataFrame, position: Position | None = None) -> int:
         """Add rows to the table."""
+        if not self.has_reached(position):
+            self._pack_small_writes()
         return self.replace_partitions(rows, (), position)
 
     def merge(
@@ -165,6 +179,28 @@ class Table:
         """Drop some partitions and add `rows`, in one step."""
         if self.has_reached(position):
             return 0
+        dropped = {f for f in self._current().folders if _partition_of(f) in partitions}
+        return self._write(rows, dropped, position, expected_rows)
+
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced versions and failed writes. Ask while no job is writing."""
+        in_use = set(self._current().folders)
+        unused = (folder for folder in self._leaf_folders("write=*") if folder not in in_use)
+        return [f"{self._data.location}/{folder}" for folder in unused]
+
+    def _pack_small_writes(self) -> None:
+        version = self._current()
+        if len({folder.partition("/")[0] for folder in version.small_folders}) >= MAX_SMALL_WRITES:
+            packed = self._scan(version, version.small_folders)
+            self._write(packed, set(version.small_folders))
+
+    def _write(
+        self,
+        rows: DataFrame,
+        dropped: set[str],
+        position: Position | None = None,
+        expected_rows: int | None = None,
+    ) -> int:
         previous = self._current()
         write = f"write={previous.number + 1}-{uuid.uuid4().hex}"
         laid_out, written = self._lay_out(rows), Observation()
@@ -174,24 +210,21 @@ class Table:
         if expected_rows not in (None, row_count):
             raise RowCountMismatch(f"{self.location}: {row_count} rows instead of {expected_rows}")
 
+        folders = self._leaf_folders(write) if row_count else []
+        small = folders if row_count < SMALL_FOLDER_ROWS * len(folders) else []
         version = _Version(
             number=previous.number + 1,
             position=previous.position if position is None else position,
             columns=rows.columns,
             schema=laid_out.schema.jsonValue(),
-            kept_folders=[f for f in previous.folders if _partition_of(f) not in partitions],
-            new_folders=self._leaf_folders(write),
+            kept_folders=[f for f in previous.folders if f not in dropped],
+            new_folders=folders,
+            small_folders=[f for f in previous.small_folders if f not in dropped] + small,
         )
-        self._marks.create_text(f"{version.number:012}.json", json.dumps(asdict(version)))
+        self._marks.append(asdict(version), after=previous.number)
         log.info("wrote %d rows to %s", row_count, self.location)
         return row_count
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and failed writes. Ask while no job is writing."""
-        in_use = set(self._current().folders)
-        unused = (folder for folder in self._leaf_folders("write=*") if folder not in in_use)
-        return [f"{self._data.location}/{folder}" for folder in unused]
-
     def _leaf_folders(self, write: str) -> list[str]:
         return self._data.names("/".join([write, *(f"{name}=*" for name in self._partition_by)]))
 
@@ -204,8 +237,7 @@ class Table:
         return rows
 
     def _current(self) -> _Version:
-        name = self._marks.last_name("*.json")
-        return _Version(**json.loads(self._marks.read_text(name))) if name else _Version()
+        return _Version(**(self._marks.last() or {}))
 
     def _published(self) -> _Version:
         version = self._current()
@@ -217,6 +249,6 @@ class Table:
         self, version: _Version, folders: list[str], where: Column | None = None
     ) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        paths = [f"{self._data.location}/{folder}" for folder in folders]
+        paths = [escape_glob(f"{self._data.location}/{folder}") for folder in folders]
         rows = reader.option("basePath", self._data.location).parquet(*paths)
         return (rows if where is None else rows.where(where)).select(*version.columns)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from tallylake.sources.files import Folder
 from tallylake.sources.tables import Table
 from tallylake.sources.topics import no_messages
 from tallylake.sources.workspace import cached
@@ -28,6 +29,11 @@ class StreamJob(ABC):
         self.spark = spark
         self.location = location
 
+    @property
+    def has_started(self) -> bool:
+        """Whether a position has been saved at the job's location."""
+        return Folder(self.spark, self.location).has("checkpoint")
+
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallylake.functions.calendar import timestamp
+from tallylake.functions.calendar import timestamp, utc_now
 from tallylake.operators.intervals import join_stretches, short_stretches
 from tallylake.operators.joins import stack
 from tallylake.sources.tables import Table
@@ -17,11 +17,6 @@ from tallylake.sources.workspace import cached
 from tallylake.streaming.job import StreamJob
 
 
-def utc_now() -> datetime:
-    """The time in UTC, without a zone."""
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 class StreamMonitor(StreamJob):
     """Keeps a table of alarms, each with the times at which it was raised and cleared.
 

@@ -44,8 +44,9 @@ class Publisher(StreamJob):
         return sent
 
     def start_at_newest(self, payments: DataFrame) -> None:
-        """Move the position past all payments that have arrived so far, without sending them."""
-        self.catch_up(payments.where(F.lit(False)))
+        """Pass over the payments that have arrived so far, unless a position is already saved."""
+        if not self.has_started:
+            self.catch_up(payments.where(F.lit(False)))
 
     def result(self) -> DataFrame:
         """The messages in the topic."""

@@ -6,7 +6,7 @@ tables in a new location inside the session's shared folder, and returns what it
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +18,9 @@ from tallylake.streaming import behaviour, consumer, marts, paging
 from tallylake.streaming.deliveries import UniquePayments
 from tallylake.streaming.job import StreamJob
 from tallylake.streaming.monitor import StreamMonitor
+from tallylake.streaming.outbox import Outbox
 from tallylake.streaming.payload import accepted_events
-from tallylake.streaming.publisher import Publisher, as_sent
+from tallylake.streaming.publisher import Publisher, as_sent, sent_per_day
 from tallylake.streaming.replay import periodic_summaries
 
 _DEFAULT_CURSOR = paging.Cursor(datetime(2025, 2, 14, 3), "80000000-0000-0000-0000-000000000000")
@@ -44,13 +45,24 @@ def backfill_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every payment of a known user, and return the messages as a subscriber sees them."""
-    return as_sent(_published_topic(spark, data_dir).read(spark))
+    topic = _publish(spark, data_dir, stream_table(spark, data_dir, "raw_transactions"))
+    return as_sent(topic.read(spark))
+
+
+def poll_and_publish(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Poll the source a day ago and now, publish what is new, and count the messages per day."""
+    outbox = Outbox(spark, new_location(spark, "outbox"))
+    for poll_time in (now - timedelta(days=1), now):
+        outbox.poll(read_transactions(spark, data_dir), poll_time)
+    topic = _publish(spark, data_dir, outbox.stream())
+    return sent_per_day(topic.read(spark)).drop("sender")
 
 
 def publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the source, and consume exactly those messages into totals and alerts."""
+    topic = _publish(spark, data_dir, stream_table(spark, data_dir, "raw_transactions"))
     job = consumer.Consumer(spark, new_location(spark, "consumer"))
-    job.catch_up(_published_topic(spark, data_dir).subscribe(spark))
+    job.catch_up(topic.subscribe(spark))
     return job.result()
 
 
@@ -128,10 +140,9 @@ def stream_silence_alarm(spark: SparkSession, data_dir: str, now: datetime = RUN
     return monitor.result()
 
 
-def _published_topic(spark: SparkSession, data_dir: str) -> FolderTopic:
-    topic = FolderTopic(new_location(spark, "topic"))
-    publisher = Publisher(spark, new_location(spark, "publisher"), read_users(spark, data_dir), topic)
-    publisher.publish(stream_table(spark, data_dir, "raw_transactions"))
+def _publish(spark: SparkSession, data_dir: str, payments: DataFrame) -> FolderTopic:
+    topic, users = FolderTopic(new_location(spark, "topic")), read_users(spark, data_dir)
+    Publisher(spark, new_location(spark, "publisher"), users, topic).publish(payments)
     return topic
 
 

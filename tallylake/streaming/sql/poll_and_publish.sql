@@ -1,0 +1,4 @@
+SELECT created_at::DATE AS created_date, count(*) AS messages, count(*) AS distinct_keys
+FROM (SELECT DISTINCT * FROM raw_transactions)
+WHERE created_at <= TIMESTAMP '2025-04-01 06:00:00' AND user_id IN (SELECT user_id FROM raw_users)
+GROUP BY created_date
