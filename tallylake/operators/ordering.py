@@ -1,19 +1,39 @@
-"""Row numbers and running totals over an order that is too long for one task."""
+"""First rows, row numbers and running totals over an order that is too long for one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.values import constant
-from tallylake.sources.workspace import materialize
+from tallylake.sources.workspace import checkpointed, materialize
 
 # `monotonically_increasing_id` keeps a row's index in its partition in this many low bits.
 _ROW_BITS = 33
 
+_SHORTLIST_FACTOR = 8
+
+
+def first_rows(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    count: int,
+    refine: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The first `count` rows of `refine(rows)`, where `refine` may drop rows and add columns.
+
+    Spark would refine all rows, with a shuffle for each join, to keep a handful. Here only a
+    shortlist from the top is refined. If too few of it survive, the whole input is after all.
+    """
+    shortlist = rows.orderBy(*order).limit(count * _SHORTLIST_FACTOR)
+    first = checkpointed(refine(shortlist).orderBy(*order).limit(count))
+    if first.count() < count:
+        first = refine(rows)
+    return first.orderBy(*order).limit(count)
+
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 1 by `order`, which must be unique. Also returns how many there are.

@@ -85,7 +85,7 @@ class Bronze:
             raise FileNotFoundError(f"no complete snapshot of {run_date} in {self._location}")
         partition = {(run_date.isoformat(),)}
         return {
-            name: self._table(name).read_partitions(partition, as_of=version).drop("run_date")
+            name: self._table(name).contents(version).only(partition).read().drop("run_date")
             for name, version in mark["versions"].items()
         }
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.calendar import hour_of, timestamp
 from tallylake.functions.money import rounded_mean, total
+from tallylake.operators.ordering import first_rows
 
 
 def transaction_count(transactions: DataFrame) -> DataFrame:
@@ -62,21 +63,14 @@ def hourly_activity(
 
 def recent_transactions(transactions: DataFrame, users: DataFrame, count: int = 10) -> DataFrame:
     """The newest payments of known users, with the user's name."""
-    return (
-        transactions.join(users.select("user_id", "username"), "user_id")
-        .select(
-            "transaction_id",
-            "username",
-            "amount",
-            "currency",
-            "category",
-            "merchant",
-            "is_fraud",
-            "created_at",
-        )
-        .orderBy(F.desc("created_at"), "transaction_id")
-        .limit(count)
+    newest = first_rows(
+        transactions.drop("status"),
+        [F.desc("created_at"), "transaction_id"],
+        count,
+        lambda rows: rows.join(users.select("user_id", "username"), "user_id"),
     )
+    details = ("amount", "currency", "category", "merchant", "is_fraud", "created_at")
+    return newest.select("transaction_id", "username", *details)
 
 
 def top_spenders(transactions: DataFrame, users: DataFrame, count: int = 5) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from enum import Enum
 from urllib.parse import unquote
 
@@ -55,12 +55,12 @@ class RowCountMismatch(RuntimeError):
 
 
 @dataclass(frozen=True)
-class _Version:
+class _Mark:
     """The content of a completion mark."""
 
-    number: int = 0
     position: Position | None = None
     columns: list[str] = field(default_factory=list)
+    levels: list[str] = field(default_factory=list)
     schema: dict = field(default_factory=dict)
     kept_folders: list[str] = field(default_factory=list)
     new_folders: list[str] = field(default_factory=list)
@@ -71,9 +71,29 @@ class _Version:
         return self.kept_folders + self.new_folders
 
 
-def _partition_of(folder: str) -> Partition:
-    values = (level.partition("=")[2] for level in folder.split("/")[1:])
-    return tuple(None if value == _NULL_FOLDER else unquote(value) for value in values)
+@dataclass(frozen=True)
+class Contents:
+    """Some completed folders of a table. Later writes do not change what they hold."""
+
+    spark: SparkSession
+    root: str
+    mark: _Mark
+    folders: list[str]
+
+    def partitions(self) -> set[Partition]:
+        """The partitions that hold rows."""
+        return {_partition_of(folder) for folder in self.folders}
+
+    def only(self, partitions: Collection[Partition]) -> Contents:
+        """The folders of some partitions."""
+        return replace(self, folders=[f for f in self.folders if _partition_of(f) in partitions])
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows. `where` may name folder levels, and then skips the other folders."""
+        reader = self.spark.read.schema(StructType.fromJson(self.mark.schema))
+        paths = [escape_glob(f"{self.root}/{folder}") for folder in self.folders]
+        rows = reader.option("basePath", self.root).parquet(*paths)
+        return (rows if where is None else rows.where(where)).select(*self.mark.columns)
 
 
 class Table:
@@ -111,40 +131,42 @@ class Table:
     @property
     def position(self) -> Position | None:
         """The last position written."""
-        return self._current().position
+        return self._last_mark().position
 
     def has_reached(self, position: Position | None) -> bool:
         """Whether a write at this position would be skipped."""
         stored = None if position is None else self.position
         return stored is not None and position <= stored
 
+    def contents(self, version: int | None = None) -> Contents:
+        """All that the table holds now, or held at an earlier version."""
+        if not self.exists:
+            raise FileNotFoundError(f"no completed write in {self.location}")
+        mark = self._last_mark() if version is None else _Mark(**self._marks.read(version))
+        return Contents(self.spark, self._data.location, mark, mark.folders)
+
+    def last_write(self) -> Contents:
+        """What the latest write added."""
+        contents = self.contents()
+        return replace(contents, folders=contents.mark.new_folders)
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows. `where` may name folder levels, and then skips the other folders."""
+        return self.contents().read(where)
+
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The current rows of some partitions. The other folders are not even listed."""
+        return self.contents().only(partitions).read()
+
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows."""
-        return {_partition_of(folder) for folder in self._current().folders}
+        return self.contents().partitions() if self.exists else set()
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions into which rows fall. One value per folder is collected."""
         values = [level.cast("string") for level in self._partition_by.values()]
         return {tuple(row) for row in rows.select(*values).distinct().collect()}
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. `where` may name folder levels, and then skips the other folders."""
-        version = self._published()
-        return self._scan(version, version.folders, where)
-
-    def read_partitions(
-        self, partitions: Collection[Partition], as_of: int | None = None
-    ) -> DataFrame:
-        """The rows of some partitions: the current ones, or those of the version `as_of`."""
-        version = self._published() if as_of is None else _Version(**self._marks.read(as_of))
-        return self._scan(version, [f for f in version.folders if _partition_of(f) in partitions])
-
-    def last_written(self, partition: Partition) -> DataFrame | None:
-        """The rows that the latest write put into a partition, if it put any there."""
-        version = self._published()
-        folders = [f for f in version.new_folders if _partition_of(f) == partition]
-        return self._scan(version, folders) if folders else None
-
     def replace(self, rows: DataFrame, position: Position | None = None) -> int:
         """Make `rows` the whole table."""
         return self.replace_partitions(rows, self.partitions(), position)
@@ -179,20 +201,22 @@ class Table:
         """Drop some partitions and add `rows`, in one step."""
         if self.has_reached(position):
             return 0
-        dropped = {f for f in self._current().folders if _partition_of(f) in partitions}
+        dropped = {f for f in self._last_mark().folders if _partition_of(f) in partitions}
         return self._write(rows, dropped, position, expected_rows)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and failed writes. Ask while no job is writing."""
-        in_use = set(self._current().folders)
-        unused = (folder for folder in self._leaf_folders("write=*") if folder not in in_use)
-        return [f"{self._data.location}/{folder}" for folder in unused]
+        in_use = set(self._last_mark().folders)
+        live_writes = {_write_of(folder) for folder in in_use}
+        unused = []
+        for write in self._data.names("write=*"):
+            unused += set(self._leaf_folders(write)) - in_use if write in live_writes else [write]
+        return [f"{self._data.location}/{folder}" for folder in sorted(unused)]
 
     def _pack_small_writes(self) -> None:
-        version = self._current()
-        if len({folder.partition("/")[0] for folder in version.small_folders}) >= MAX_SMALL_WRITES:
-            packed = self._scan(version, version.small_folders)
-            self._write(packed, set(version.small_folders))
+        small = self._last_mark().small_folders
+        if len({_write_of(folder) for folder in small}) >= MAX_SMALL_WRITES:
+            self._write(replace(self.contents(), folders=small).read(), set(small))
 
     def _write(
         self,
@@ -201,8 +225,8 @@ class Table:
         position: Position | None = None,
         expected_rows: int | None = None,
     ) -> int:
-        previous = self._current()
-        write = f"write={previous.number + 1}-{uuid.uuid4().hex}"
+        version, previous = self.version, self._last_mark()
+        write = f"write={version + 1}-{uuid.uuid4().hex}"
         laid_out, written = self._lay_out(rows), Observation()
         counted = laid_out.observe(written, F.count("*").alias("rows"))
         counted.write.partitionBy(*self._partition_by).parquet(f"{self._data.location}/{write}")
@@ -212,16 +236,18 @@ class Table:
 
         folders = self._leaf_folders(write) if row_count else []
         small = folders if row_count < SMALL_FOLDER_ROWS * len(folders) else []
-        version = _Version(
-            number=previous.number + 1,
+        mark = _Mark(
             position=previous.position if position is None else position,
             columns=rows.columns,
+            levels=list(self._partition_by),
             schema=laid_out.schema.jsonValue(),
             kept_folders=[f for f in previous.folders if f not in dropped],
             new_folders=folders,
             small_folders=[f for f in previous.small_folders if f not in dropped] + small,
         )
-        self._marks.append(asdict(version), after=previous.number)
+        if mark.kept_folders and mark.levels != previous.levels:
+            raise ValueError(f"{self.location} is stored by {previous.levels}, not {mark.levels}")
+        self._marks.append(asdict(mark), after=version)
         log.info("wrote %d rows to %s", row_count, self.location)
         return row_count
 
@@ -236,19 +262,14 @@ class Table:
             return rows.repartition(self.spark.sparkContext.defaultParallelism, *self._partition_by)
         return rows
 
-    def _current(self) -> _Version:
-        return _Version(**(self._marks.last() or {}))
+    def _last_mark(self) -> _Mark:
+        return _Mark(**(self._marks.last() or {}))
 
-    def _published(self) -> _Version:
-        version = self._current()
-        if not version.number:
-            raise FileNotFoundError(f"no completed write in {self.location}")
-        return version
-
-    def _scan(
-        self, version: _Version, folders: list[str], where: Column | None = None
-    ) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        paths = [escape_glob(f"{self._data.location}/{folder}") for folder in folders]
-        rows = reader.option("basePath", self._data.location).parquet(*paths)
-        return (rows if where is None else rows.where(where)).select(*version.columns)
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
+def _partition_of(folder: str) -> Partition:
+    values = (level.partition("=")[2] for level in folder.split("/")[1:])
+    return tuple(None if value == _NULL_FOLDER else unquote(value) for value in values)

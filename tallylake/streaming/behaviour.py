@@ -27,7 +27,8 @@ class UserSessions(UniquePayments):
     ):
         super().__init__(spark, location)
         self._max_gap = max_gap
-        self._sessions = Table(spark, f"{location}/sessions", {"day": day_of("end")}, Layout.BALANCED)
+        by_last_day = {"day": day_of("end")}
+        self._sessions = Table(spark, f"{location}/sessions", by_last_day, Layout.BALANCED)
 
     def result(self) -> DataFrame:
         """All sessions, those that are still open included."""
@@ -37,16 +38,17 @@ class UserSessions(UniquePayments):
     def _apply(self, changes: Changes) -> None:
         payments = changes.where(_is_usable() & (F.col("amount") > 0))
         if not self._sessions.exists:
-            self._store(payments.current, None, set(), changes.batch_id)
+            self._store(payments.added, None, set(), changes.batch_id)
         elif payments.withdrawn is not None:
             # A withdrawal can split a session, so the sessions of the batch's users are redone.
             users = payments.touched.select("user_id").distinct()
-            rows = payments.current.join(users, "user_id", "left_semi")
+            rows = payments.history().join(users, "user_id", "left_semi")
             others = self._sessions.read().join(users, "user_id", "left_anti")
             self._store(rows, others, self._sessions.partitions(), changes.batch_id)
         elif span := _time_span(payments.added):
             days = _days_between(self._sessions, span[0] - self._max_gap, datetime.max)
-            self._store(payments.added, self._sessions.read_partitions(days), days, changes.batch_id)
+            recent = self._sessions.read_partitions(days)
+            self._store(payments.added, recent, days, changes.batch_id)
 
     def _store(
         self, payments: DataFrame, stored: DataFrame | None, days: set[Partition], batch_id: int
@@ -73,6 +75,7 @@ class FraudFollowups(UniquePayments):
         super().__init__(spark, location)
         self._within = within
         by_day = {"day": day_of("created_at")}
+        self._payments = Table(spark, f"{location}/payments", by_day, Layout.BALANCED)
         self._followups = Table(spark, f"{location}/followups", by_day, Layout.BALANCED)
 
     def result(self) -> DataFrame:
@@ -81,16 +84,21 @@ class FraudFollowups(UniquePayments):
 
     def _apply(self, changes: Changes) -> None:
         """Judge again all that the batch may affect: an alert can come after what follows it."""
-        payments = changes.where(_is_usable())
+        needed = ("transaction_id", "user_id", "merchant", "amount", "is_fraud", "created_at")
+        payments = changes.where(_is_usable()).map(lambda rows: rows.select(*needed))
+        payments.copy_to(self._payments)
         if not self._followups.exists:
-            self._followups.replace(alert_followups(payments.current, self._within), changes.batch_id)
+            self._followups.replace(alert_followups(payments.added, self._within), changes.batch_id)
         elif span := _time_span(payments.touched):
-            first, last = span[0], span[1] + self._within
-            context = payments.current.where(_created_between(first - self._within, last))
-            judged = alert_followups(context, self._within).where(_created_between(first, last))
-            days = _days_between(self._followups, first, last)
-            others = self._followups.read_partitions(days).where(~_created_between(first, last))
-            self._followups.replace_partitions(judged.unionByName(others), days, changes.batch_id)
+            self._judge(span[0], span[1] + self._within, changes.batch_id)
+
+    def _judge(self, first: datetime, last: datetime, batch_id: int) -> None:
+        reach = first - self._within
+        nearby = self._payments.read_partitions(_days_between(self._payments, reach, last))
+        judged = alert_followups(nearby.where(_created_between(reach, last)), self._within)
+        days, is_judged = _days_between(self._followups, first, last), _created_between(first, last)
+        others = self._followups.read_partitions(days).where(~is_judged)
+        self._followups.replace_partitions(judged.where(is_judged).union(others), days, batch_id)
 
 
 def _is_usable() -> Column:

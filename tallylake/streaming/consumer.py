@@ -12,8 +12,15 @@ from tallylake.operators.joins import join_groups
 from tallylake.quality.gates import MAX_FRAUD_PCT
 from tallylake.sources.tables import Layout, Table
 from tallylake.sources.workspace import cached
-from tallylake.streaming.job import AppendingJob, DecodingJob, StreamJob
-from tallylake.streaming.payload import PAYLOAD_FIELDS, accepted_events
+from tallylake.streaming.job import AppendingJob, StreamJob, advance_state
+from tallylake.streaming.payload import (
+    PAYLOAD_FIELDS,
+    accepted,
+    accepted_events,
+    decode,
+    is_accepted,
+    rejected,
+)
 
 
 def category_totals(events: DataFrame) -> DataFrame:
@@ -88,7 +95,13 @@ class CategoryTotals(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         totals = category_totals(accepted_events(stream))
-        return totals.writeStream.outputMode("complete").foreachBatch(self._totals.replace)
+        return totals.writeStream.outputMode("complete").foreachBatch(self._publish)
+
+    def _publish(self, totals: DataFrame, batch_id: int) -> None:
+        if self._totals.has_reached(batch_id):
+            advance_state(totals)
+        else:
+            self._totals.replace(totals, batch_id)
 
 
 class FraudRateWindows(StreamJob):
@@ -125,33 +138,48 @@ class FraudRateWindows(StreamJob):
         return windows.writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+        if self._windows.has_reached(batch_id):
+            advance_state(changed)
+            return
         with cached(changed):
             self._windows.merge(changed, changed.select("window_start"), batch_id)
 
 
-class Decoder(DecodingJob):
-    """Writes accepted messages to a typed table, and the others to a quarantine."""
+class Decoder(AppendingJob):
+    """Writes accepted messages as typed rows, and the others to a quarantine, in a single pass."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        self.events = Table(spark, f"{location}/events")
+    partition_by = ("verdict",)
+
+    def transform(self, messages: DataFrame) -> DataFrame:
+        verdict = F.when(is_accepted(), "accepted").otherwise("rejected")
+        return decode(messages).withColumn("verdict", verdict)
+
+    def events(self) -> DataFrame:
+        """The accepted messages."""
+        return accepted(super().result().where(F.col("verdict") == "accepted"))
+
+    def quarantine(self) -> DataFrame:
+        """The rejected messages, with raw text and reason."""
+        return rejected(super().result().where(F.col("verdict") == "rejected"))
 
     def result(self) -> DataFrame:
         """One row per message: its payload, or the reason for which it was rejected."""
-        both = self.events.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
-        return both.select("topic_partition", "topic_offset", "reject_reason", *PAYLOAD_FIELDS)
+        stored = super().result()
+        return stored.select("topic_partition", "topic_offset", "reject_reason", *PAYLOAD_FIELDS)
 
-    def _consume(self, events: DataFrame, batch_id: int) -> None:
-        self.events.append(events, batch_id)
 
+class Consumer(StreamJob):
+    """Totals, alerts and quarantine together, from one position and one reading of each message.
 
-class Consumer(DecodingJob):
-    """Totals, alerts and quarantine together, from one position and one reading of each message."""
+    Every table remembers the last batch that it took. After a crash Spark repeats a batch, and only
+    the tables that had not taken it yet change.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.totals = Table(spark, f"{location}/totals")
         self.alerts = Table(spark, f"{location}/alerts")
+        self.quarantine = Table(spark, f"{location}/quarantine")
 
     def result(self) -> DataFrame:
         """The totals per category, with the number of its alerts that are stored."""
@@ -160,17 +188,25 @@ class Consumer(DecodingJob):
             {"alerts_stored": 0}
         )
 
-    def _consume(self, events: DataFrame, batch_id: int) -> None:
-        self.alerts.append(fraud_alerts(events), batch_id)
-        totals = category_totals(events)
-        if self.totals.exists:
-            totals = (
-                totals.unionByName(self.totals.read())
-                .groupBy("category")
-                .agg(
-                    F.sum("tx_count").alias("tx_count"),
-                    total("total_amount").alias("total_amount"),
-                    F.sum("fraud_count").alias("fraud_count"),
-                )
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._take)
+
+    def _take(self, messages: DataFrame, batch_id: int) -> None:
+        with cached(decode(messages).drop("user_id", "country", "status", "created_at")) as decoded:
+            events = decoded.where(is_accepted())
+            self.quarantine.append(rejected(decoded), batch_id)
+            self.alerts.append(fraud_alerts(events), batch_id)
+            self.totals.replace(self._with_stored(category_totals(events)), batch_id)
+
+    def _with_stored(self, totals: DataFrame) -> DataFrame:
+        if not self.totals.exists:
+            return totals
+        return (
+            totals.unionByName(self.totals.read())
+            .groupBy("category")
+            .agg(
+                F.sum("tx_count").alias("tx_count"),
+                total("total_amount").alias("total_amount"),
+                F.sum("fraud_count").alias("fraud_count"),
             )
-        self.totals.replace(totals, batch_id)
+        )

@@ -1,11 +1,12 @@
 """From at-least-once deliveries to exactly one row per payment.
 
 A redelivery may come weeks after the original, so no watermark can bound what must be remembered.
-The payments seen are therefore kept in a table, not in Spark's state store. A batch reads only the
-ids and places of that table, and adds only its own rows.
+Spark's state store therefore holds the first delivery of every payment, in RocksDB. A batch costs
+one lookup per payment, however long the history has become.
 
 The first delivery in the topic's order counts, whichever batch brings it. If it is read after a
-later one, that one is withdrawn, and the jobs downstream correct what they had made of it.
+later one, that one is withdrawn, and the jobs downstream correct what they had made of it. This is
+rare, as messages with one key share a partition, and the only case in which history is read.
 """
 
 from __future__ import annotations
@@ -16,36 +17,45 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import stack
 from tallylake.sources.tables import Table
-from tallylake.streaming.job import DecodingJob
-from tallylake.streaming.payload import DELIVERY_ORDER, PAYLOAD_FIELDS
+from tallylake.streaming.job import StreamJob, advance_state
+from tallylake.streaming.payload import (
+    DELIVERY_ORDER,
+    EVENT_COLUMNS,
+    PAYLOAD_FIELDS,
+    accepted_events,
+)
 
-_KEPT, _WITHDRAWN = ("kept",), ("withdrawn",)
+# A logged delivery is of a new payment, or earlier than the one logged for its payment before.
+_NEW, _EARLIER = "new", "earlier"
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """The first event of each payment id. Events without an id are left out."""
-    first = F.min(F.struct(*DELIVERY_ORDER, *PAYLOAD_FIELDS[1:]))
+def first_deliveries(events: DataFrame, **figures: Column) -> DataFrame:
+    """The first event of each payment id, with `figures` aggregated over all of its events.
+
+    Events without an id are left out.
+    """
+    others = [name for name in events.columns if name not in ("transaction_id", *DELIVERY_ORDER)]
+    first = F.min(F.struct(*DELIVERY_ORDER, *others))
     return (
         events.where(F.col("transaction_id").isNotNull())
         .groupBy("transaction_id")
-        .agg(first.alias("first"))
-        .select("transaction_id", "first.*")
+        .agg(first.alias("first"), *(figure.alias(name) for name, figure in figures.items()))
+        .select("transaction_id", "first.*", *figures)
     )
 
 
 @dataclass(frozen=True)
 class Changes:
-    """What a batch did to the first deliveries, and all of them as they are now.
+    """What a batch did to the first deliveries. `withdrawn` is None unless it withdrew any.
 
-    `withdrawn` is None unless the batch withdrew any, which takes a topic read out of order.
+    `history` reads all first deliveries as they are after the batch.
     """
 
     batch_id: int
     added: DataFrame
     withdrawn: DataFrame | None
-    current: DataFrame
+    history: Callable[[], DataFrame]
 
     @property
     def touched(self) -> DataFrame:
@@ -54,8 +64,12 @@ class Changes:
 
     def map(self, transform: Callable[[DataFrame], DataFrame]) -> Changes:
         """The same changes after a transformation that treats each row on its own."""
-        withdrawn = None if self.withdrawn is None else transform(self.withdrawn)
-        return Changes(self.batch_id, transform(self.added), withdrawn, transform(self.current))
+        return Changes(
+            self.batch_id,
+            transform(self.added),
+            None if self.withdrawn is None else transform(self.withdrawn),
+            lambda: transform(self.history()),
+        )
 
     def where(self, condition: Column) -> Changes:
         """The changes to the rows that meet a condition."""
@@ -69,8 +83,20 @@ class Changes:
             table.merge(self.added, self.withdrawn.select("transaction_id"), self.batch_id)
 
 
-class UniquePayments(DecodingJob):
-    """Stores each payment once. Subclasses keep further tables up to date in `_apply`."""
+class UniquePayments(StreamJob):
+    """Stores each payment once. Subclasses keep further tables up to date in `_apply`.
+
+    Every table remembers the last batch that it took. After a crash Spark repeats a batch, and only
+    the tables that had not taken it yet change.
+    """
+
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
@@ -78,44 +104,39 @@ class UniquePayments(DecodingJob):
 
     def result(self) -> DataFrame:
         """The payload of each payment's first delivery."""
-        return self._current().select(*PAYLOAD_FIELDS)
+        return self._history().select(*PAYLOAD_FIELDS)
 
     def _apply(self, changes: Changes) -> None:
         """Bring further tables up to date. May be called again with the same changes."""
 
-    def _consume(self, events: DataFrame, batch_id: int) -> None:
-        self._log.append(self._new_entries(events), batch_id)
-        added, withdrawals = self._log.last_written(_KEPT), self._log.last_written(_WITHDRAWN)
-        added = self._kept().limit(0) if added is None else added.drop("entry")
-        withdrawn = None
-        if withdrawals is not None:
-            withdrawn = self._kept().join(withdrawals, list(DELIVERY_ORDER), "left_semi")
-        self._apply(Changes(batch_id, added, withdrawn, self._current()))
-
-    def _new_entries(self, events: DataFrame) -> DataFrame:
-        firsts = first_deliveries(events).withColumn("entry", F.lit("kept"))
-        if not self._log.exists:
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self._entries(stream).writeStream.outputMode("update").foreachBatch(self._take)
+
+    def _entries(self, stream: DataFrame) -> DataFrame:
+        """The deliveries that are the first of their payments as of the batch that reads them."""
+        # In a stream this is one time per batch, and the same when the batch is repeated.
+        batch_time = F.current_timestamp()
+        events = accepted_events(stream).withColumn("read_at", batch_time)
+        entry = F.when(F.min("read_at") == F.max("read_at"), _NEW).otherwise(_EARLIER)
+        firsts = first_deliveries(events, entry=entry)
+        return firsts.where(F.col("read_at") == batch_time).drop("read_at")
+
+    def _take(self, entries: DataFrame, batch_id: int) -> None:
+        if self._log.has_reached(batch_id):
+            advance_state(entries)
+        else:
+            self._log.append(entries, batch_id)
+        batch, withdrawn = self._log.last_write(), None
+        if (_EARLIER,) in batch.partitions():
+            before = self._history(self._log.version - 1)
+            withdrawn = before.join(batch.only({(_EARLIER,)}).read(), "transaction_id", "left_semi")
+        added = batch.only({(_NEW,), (_EARLIER,)}).read().select(*EVENT_COLUMNS)
+        self._apply(Changes(batch_id, added, withdrawn, self._history))
+
+    def _history(self, version: int | None = None) -> DataFrame:
+        log = self._log.contents(version)
+        firsts = log.only({(_NEW,)}).read().select(*EVENT_COLUMNS)
+        if (_EARLIER,) not in log.partitions():
             return firsts
-        place = F.struct(*DELIVERY_ORDER)
-        known = (
-            self._kept()
-            .join(events.select("transaction_id").distinct(), "transaction_id", "left_semi")
-            .groupBy("transaction_id")
-            .agg(F.min(place).alias("known"))
-        )
-        winners = firsts.join(known, "transaction_id", "left").where(
-            F.col("known").isNull() | (place < F.col("known"))
-        )
-        losers = winners.where(F.col("known").isNotNull()).select(
-            "transaction_id", "known.*", F.lit("withdrawn").alias("entry")
-        )
-        return stack([winners.drop("known"), losers])
-
-    def _kept(self) -> DataFrame:
-        return self._log.read_partitions({_KEPT}).drop("entry")
-
-    def _current(self) -> DataFrame:
-        if _WITHDRAWN not in self._log.partitions():
-            return self._kept()
-        withdrawals = self._log.read_partitions({_WITHDRAWN})
-        return self._kept().join(withdrawals, list(DELIVERY_ORDER), "left_anti")
+        earlier = first_deliveries(log.only({(_EARLIER,)}).read().select(*EVENT_COLUMNS))
+        return firsts.join(earlier, "transaction_id", "left_anti").unionByName(earlier)

@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from tallylake.session import default_settings
 from tallylake.sources.files import Folder
-from tallylake.sources.tables import Table
 from tallylake.sources.topics import no_messages
-from tallylake.sources.workspace import cached
-from tallylake.streaming.payload import accepted, decode, is_accepted, rejected
 
 POLL_INTERVAL = timedelta(seconds=5)
 
@@ -22,9 +20,12 @@ POLL_INTERVAL = timedelta(seconds=5)
 class StreamJob(ABC):
     """A job that keeps its position and its tables together under one `location`.
 
-    A new instance on the same location goes on where the last one stopped.
+    A new instance on the same location goes on where the last one stopped. `settings` are the Spark
+    settings that the job starts with, unless the session has values of its own.
     """
 
+    settings: ClassVar[dict[str, str]] = {}
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
@@ -58,13 +59,14 @@ class StreamJob(ABC):
         return list(batches.values())
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        return writer.option("checkpointLocation", f"{self.location}/checkpoint").start()
+        with default_settings(self.spark, self.settings):
+            return writer.option("checkpointLocation", f"{self.location}/checkpoint").start()
 
 
 class AppendingJob(StreamJob):
-    """A job without state: it maps messages to rows, which Spark's file sink stores exactly once."""
+    """A job whose rows never change once written. Spark's file sink stores them exactly once."""
 
-    partition_by: tuple[str, ...] = ()
+    partition_by: ClassVar[tuple[str, ...]] = ()
 
     @abstractmethod
     def transform(self, messages: DataFrame) -> DataFrame:
@@ -79,28 +81,9 @@ class AppendingJob(StreamJob):
         return writer.format("parquet").option("path", f"{self.location}/rows")
 
 
-class DecodingJob(StreamJob):
-    """A job that decodes each micro-batch once, sets rejects aside and updates its own tables.
+def advance_state(batch: DataFrame) -> None:
+    """Compute a batch that was already stored before a crash.
 
-    Every table remembers the last batch that it took. After a crash Spark repeats a batch, and only
-    the tables that had not taken it yet change.
+    Its rows are not needed again, but Spark saves a batch's state only as they are computed.
     """
-
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        self.quarantine = Table(spark, f"{location}/quarantine")
-
-    @abstractmethod
-    def _consume(self, events: DataFrame, batch_id: int) -> None:
-        """Take in the accepted messages of a batch."""
-
-    def process_batch(self, messages: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch. Doing so again changes nothing."""
-        # Only the quarantine needs the raw message, so it is not kept for the accepted ones.
-        raw = {name: F.when(~is_accepted(), F.col(name)) for name in ("msg_key", "msg_value")}
-        with cached(decode(messages).withColumns(raw)) as decoded:
-            self.quarantine.append(rejected(decoded), batch_id)
-            self._consume(accepted(decoded), batch_id)
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.process_batch)
+    batch.write.format("noop").mode("overwrite").save()

@@ -8,16 +8,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.calendar import hour_of, midnight_of, month_of, week_of
+from tallylake.functions.calendar import hour_of, midnight_of, week_of
 from tallylake.functions.distinct import distinct_sketch
 from tallylake.functions.money import total
-from tallylake.operators.joins import join_groups
+from tallylake.operators.joins import join_groups, stack
 from tallylake.plans.marts import top_category
 from tallylake.plans.payments import with_cleaned_codes
 from tallylake.plans.silver import enrich, silver_table
 from tallylake.sources.tables import Layout, Table
 from tallylake.streaming.deliveries import Changes, UniquePayments
-from tallylake.streaming.payload import is_on_time
+from tallylake.streaming.payload import decode, is_on_time, rejected
 
 
 class Figure(NamedTuple):
@@ -51,7 +51,7 @@ def update_summary(
     """
     of_rows = [figure.of_rows.alias(name) for name, figure in figures.items()]
     if not table.exists:
-        table.replace(changes.current.groupBy(*keys).agg(*of_rows), changes.batch_id)
+        table.replace(changes.added.groupBy(*keys).agg(*of_rows), changes.batch_id)
         return
     touched = table.partitions_of(changes.touched)
     stored, rows = table.read_partitions(touched), changes.added
@@ -59,7 +59,7 @@ def update_summary(
         stale = changes.withdrawn.select(*keys).distinct()
         stored = join_groups(stored, stale, keys, "left_anti")
         rows = join_groups(rows, stale, keys, "left_anti").unionByName(
-            join_groups(changes.current, stale, keys, "left_semi")
+            join_groups(changes.history(), stale, keys, "left_semi")
         )
     updated = (
         stored.unionByName(rows.groupBy(*keys).agg(*of_rows))
@@ -81,6 +81,15 @@ class LiveSilver(UniquePayments):
         """Silver as stored."""
         return self.silver.read()
 
+    def quarantine(self) -> DataFrame:
+        """The rejected messages, with raw text and reason."""
+        return rejected(self._log.read_partitions({("rejected",)}))
+
+    def _entries(self, stream: DataFrame) -> DataFrame:
+        # Rejects go around the state store, so that a flood of them cannot fill it.
+        rejects = rejected(decode(stream)).withColumn("entry", F.lit("rejected"))
+        return stack([super()._entries(stream), rejects])
+
     def _apply(self, changes: Changes) -> None:
         payments = changes.where(is_dated_payment())
         payments.map(lambda rows: enrich(rows, self._users)).copy_to(self.silver)
@@ -120,8 +129,8 @@ class LiveDailySummary(UniquePayments):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        by_month = {"month": month_of("transaction_date")}
-        self._days = Table(spark, f"{location}/days", by_month, Layout.ONE_FILE)
+        by_week = {"week": week_of("transaction_date")}
+        self._days = Table(spark, f"{location}/days", by_week, Layout.ONE_FILE)
 
     def result(self) -> DataFrame:
         """The mart. `unique_users` is an estimate; all other figures are exact."""
@@ -150,12 +159,17 @@ class LiveDailySummary(UniquePayments):
 
 
 class LiveUserProfiles(UniquePayments):
-    """A profile per user. Totals per user and category are kept too, to tell the favourite one."""
+    """A profile per user. Totals per user and category are kept too, to tell the favourite one.
 
-    def __init__(self, spark: SparkSession, location: str):
+    Users are hashed into `buckets` folders, and a batch rewrites only those of its own users. The
+    number is fixed by the first batch; choose it so that a bucket holds at most a million users.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, buckets: int = 16):
         super().__init__(spark, location)
-        self._categories = Table(spark, f"{location}/user_categories")
-        self._profiles = Table(spark, f"{location}/profiles")
+        by_user = {f"bucket_of_{buckets}": F.pmod(F.xxhash64("user_id"), F.lit(buckets))}
+        self._categories = Table(spark, f"{location}/user_categories", by_user, Layout.BALANCED)
+        self._profiles = Table(spark, f"{location}/profiles", by_user, Layout.BALANCED)
 
     def result(self) -> DataFrame:
         """Totals, latest merchant and favourite category of each user."""
@@ -170,10 +184,9 @@ class LiveUserProfiles(UniquePayments):
         payments = changes.where(is_dated_payment() & F.col("user_id").isNotNull())
         update_summary(self._categories, payments, ["user_id", "category"], figures)
 
-        changed_users = payments.touched.select("user_id").distinct()
+        touched = self._profiles.partitions_of(payments.touched)
         profiles = (
-            self._categories.read()
-            .join(changed_users, "user_id", "left_semi")
+            self._categories.read_partitions(touched)
             .groupBy("user_id")
             .agg(
                 F.sum("tx_count").alias("total_transactions"),
@@ -186,4 +199,4 @@ class LiveUserProfiles(UniquePayments):
                 top_category("tx_count").alias("top_category"),
             )
         )
-        self._profiles.merge(profiles, changed_users, changes.batch_id)
+        self._profiles.replace_partitions(profiles, touched, changes.batch_id)

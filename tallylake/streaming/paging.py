@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.calendar import timestamp
-from tallylake.operators.ordering import number_rows
+from tallylake.operators.ordering import first_rows, number_rows
 from tallylake.streaming.payload import publishable
 
 PAGE_SIZE = 500
@@ -28,7 +28,8 @@ class Cursor(NamedTuple):
 
 def high_watermark(transactions: DataFrame) -> DataFrame:
     """One row with the newest payment time; the earliest possible time if there is none."""
-    return transactions.agg(F.coalesce(F.max("created_at"), timestamp(datetime.min)).alias("last_ts"))
+    newest = F.coalesce(F.max("created_at"), timestamp(datetime.min))
+    return transactions.agg(newest.alias("last_ts"))
 
 
 def next_page(
@@ -39,12 +40,16 @@ def next_page(
     remaining = transactions.where(F.col("created_at") >= time).where(
         (F.col("created_at") > time) | (F.col("transaction_id") > cursor.transaction_id)
     )
-    page = publishable(remaining.distinct(), users).orderBy(*Cursor._fields).limit(page_size)
+    page = first_rows(
+        remaining, Cursor._fields, page_size, lambda rows: publishable(rows.distinct(), users)
+    )
     return page.select(F.row_number().over(Window.orderBy(*Cursor._fields)).alias("row_no"), "*")
 
 
-def backfill_pages(transactions: DataFrame, users: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """All publishable payments cut into pages, each with the cursor from which the next one starts."""
+def backfill_pages(
+    transactions: DataFrame, users: DataFrame, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """All publishable payments cut into pages, each with the cursor for the next one."""
     positions = transactions.join(users, "user_id", "left_semi").select(*Cursor._fields).distinct()
     numbered, _ = number_rows(positions, Cursor._fields, "row_no")
     page_no = F.call_function("div", F.col("row_no") - 1, F.lit(page_size)) + 1

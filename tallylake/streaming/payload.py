@@ -7,9 +7,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.json import json_type, with_json_object
+from tallylake.functions.json import with_json_object
 from tallylake.functions.values import evaluated_once
-from tallylake.schemas import MONEY
+from tallylake.schemas import MESSAGES, MONEY
 
 # The fields of a payload. A user's email and age are never published.
 PAYLOAD_FIELDS = (
@@ -29,13 +29,16 @@ PAYLOAD_FIELDS = (
 # The order of delivery, across all partitions of the topic.
 DELIVERY_ORDER = ("published_at", "topic_partition", "topic_offset")
 
+# An event is a usable message: its place in the topic, and its payload.
+EVENT_COLUMNS = (*DELIVERY_ORDER, *PAYLOAD_FIELDS)
+
 # A message that is published longer than this after its payment is late.
 MAX_DELAY = timedelta(hours=2)
 
 # Read as variants, which tell an absent field from a null one, and true from "true".
 _TYPED_FIELDS = ("amount", "category", "is_fraud")
 
-_PLAIN_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)\z"
+_QUOTED_NUMBER = r'\A"([+-]?(?:\d+(?:\.\d*)?|\.\d+))"\z'
 _PLAIN_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?\z"
 
 
@@ -57,7 +60,8 @@ def decode(messages: DataFrame) -> DataFrame:
 
     A message is rejected as 'malformed' unless it is one JSON object, and as 'bad_amount' if its
     amount is present but no usable number; its fields are then null. In the others, an absent
-    amount is 0, an absent category is 'unknown', and only JSON true is fraud.
+    amount is 0, an absent category is 'unknown', and only JSON true is fraud. The raw key and text
+    are kept only for rejected messages.
     """
     schema = ",".join(
         f"{name}:{'variant' if name in _TYPED_FIELDS else 'string'}" for name in PAYLOAD_FIELDS
@@ -72,7 +76,7 @@ def decode(messages: DataFrame) -> DataFrame:
     values = {name: payload[name] for name in PAYLOAD_FIELDS} | {
         "amount": F.col("amount"),
         "category": F.when(category.isNull(), "unknown").otherwise(category.cast("string")),
-        "is_fraud": _is_json_true(payload["is_fraud"]),
+        "is_fraud": F.to_json(payload["is_fraud"]).eqNullSafe("true"),
         "created_at": F.when(created_at.rlike(_PLAIN_TIME), created_at.try_cast("timestamp_ntz")),
     }
     usable = is_accepted()
@@ -80,7 +84,8 @@ def decode(messages: DataFrame) -> DataFrame:
         parsed.withColumn("amount", evaluated_once(_amount(payload["amount"])))
         .withColumn("reject_reason", reject_reason)
         .select(
-            *messages.columns,
+            *DELIVERY_ORDER,
+            *(F.when(~usable, F.col(name)).alias(name) for name in ("msg_key", "msg_value")),
             "reject_reason",
             *(F.when(usable, value).alias(name) for name, value in values.items()),
         )
@@ -98,13 +103,13 @@ def is_on_time() -> Column:
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
-    """The usable ones of some decoded messages, as events: place in the topic, and payload."""
-    return decoded.where(is_accepted()).select(*DELIVERY_ORDER, *PAYLOAD_FIELDS)
+    """The usable ones of some decoded messages, as events."""
+    return decoded.where(is_accepted()).select(*EVENT_COLUMNS)
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """The unusable ones of some decoded messages, with raw text and reason."""
-    return decoded.where(~is_accepted()).drop(*PAYLOAD_FIELDS)
+    return decoded.where(~is_accepted()).select(*MESSAGES.names, "reject_reason")
 
 
 def accepted_events(messages: DataFrame) -> DataFrame:
@@ -113,10 +118,6 @@ def accepted_events(messages: DataFrame) -> DataFrame:
 
 
 def _amount(value: Column) -> Column:
-    """An amount in cents: 0 if absent, null if it is no number or too large."""
-    is_number = (json_type(value) == "number") | value.cast("string").rlike(_PLAIN_NUMBER)
-    return F.when(value.isNull(), F.lit(0).cast(MONEY)).when(is_number, value.try_cast(MONEY))
-
-
-def _is_json_true(value: Column) -> Column:
-    return F.when(json_type(value) == "boolean", value.try_cast("boolean")).otherwise(False)
+    """An amount, rounded to cents: 0 if absent, null if it is no number or too large."""
+    unquoted = F.regexp_replace(F.to_json(value), _QUOTED_NUMBER, "$1")
+    return F.coalesce(unquoted, F.lit("0")).try_cast(MONEY)

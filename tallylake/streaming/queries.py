@@ -15,6 +15,7 @@ from tallylake.sources.extracts import read_table, read_transactions, read_users
 from tallylake.sources.topics import FolderTopic, no_messages
 from tallylake.sources.workspace import new_location
 from tallylake.streaming import behaviour, consumer, marts, paging
+from tallylake.streaming.closed_hours import ClosedHours
 from tallylake.streaming.deliveries import UniquePayments
 from tallylake.streaming.job import StreamJob
 from tallylake.streaming.monitor import StreamMonitor
@@ -106,6 +107,11 @@ def hourly_category_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _consumed(spark, data_dir, marts.LiveHourlySummary)
 
 
+def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final figures per hour and category, each written once, when the watermark has passed it."""
+    return _consumed(spark, data_dir, ClosedHours)
+
+
 def stream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as fed from the stream: decoded, deduplicated, filtered, enriched and cleaned."""
     users = read_users(spark, data_dir)
