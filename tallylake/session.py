@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Noting the Python line behind every column takes longer than a small micro-batch does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds jars of its own, so all streams can share one class loader and its compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

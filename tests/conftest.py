@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 
 import pytest
 
-from tallylake.session import build_session
+from tallylake.session import build_session, default_settings
 from tests import samples
 
 
@@ -17,6 +18,9 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, which must not show in any result.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs are over before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -24,6 +28,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def settings(spark):
+    """Set Spark options for the length of one test."""
+    with ExitStack() as applied:
+        yield lambda values: applied.enter_context(default_settings(spark, values))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

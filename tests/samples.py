@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallylake.schemas import SOURCE_SCHEMAS
 
@@ -58,6 +59,12 @@ def message(offset: int, value: dict | str | None, **changes) -> dict:
     } | changes
 
 
+def rows_of(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def frame(spark: SparkSession, table_name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(_arrow(table_name, rows), SOURCE_SCHEMAS[table_name])
 
