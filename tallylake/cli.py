@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.catalog import named_queries
 from tallylake.functions.calendar import utc_now
 from tallylake.learning import fraud_model
-from tallylake.plans import gold, incremental, silver
+from tallylake.plans import gold, incremental, silver, views
 from tallylake.plans.bronze import SNAPSHOT_TABLES, Bronze
 from tallylake.plans.daily_run import Locations, run_day
 from tallylake.quality import gates
@@ -26,6 +26,7 @@ from tallylake.sources.extracts import FolderSource, Source, stream_table
 from tallylake.sources.jdbc import JdbcSource
 from tallylake.sources.topics import FolderTopic, KafkaTopic, Topic
 from tallylake.streaming import behaviour, consumer, marts
+from tallylake.streaming.closed_hours import ClosedHours
 from tallylake.streaming.deliveries import UniquePayments
 from tallylake.streaming.job import POLL_INTERVAL, StreamJob
 from tallylake.streaming.monitor import StreamMonitor
@@ -37,11 +38,14 @@ _SHOWN_ROWS = 50
 # The streaming jobs that need nothing but the topic.
 _CONSUMERS = {
     "totals-and-alerts": consumer.Consumer,
+    "totals": consumer.CategoryTotals,
+    "alerts": consumer.FraudAlerts,
     "archive": consumer.TopicArchive,
     "decode": consumer.Decoder,
     "fraud-rate": consumer.FraudRateWindows,
     "unique-payments": UniquePayments,
     "hourly-summary": marts.LiveHourlySummary,
+    "closed-hours": ClosedHours,
     "daily-summary": marts.LiveDailySummary,
     "user-profiles": marts.LiveUserProfiles,
     "sessions": behaviour.UserSessions,
@@ -143,8 +147,10 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
-    """Run Spark SQL over the stored stg_transactions, daily_summary and user_metrics."""
-    gold.Gold(spark, Locations.under(options.lake).gold).open()
+    """Run Spark SQL over the source tables, staging, the marts and the hourly summary."""
+    views.offer_views(*map(_source(spark, options).read, SNAPSHOT_TABLES))
+    if options.gold:
+        gold.Gold(spark, options.gold).open()
     _deliver(spark.sql(options.statement), options)
 
 
@@ -164,7 +170,7 @@ _COMMANDS = {
     train: (*_SOURCE, "--model", "--now"),
     score: ("--model", *_STREAM),
     query: ("name", "data_dir", "--output"),
-    sql: ("statement", "--lake", "--output"),
+    sql: ("statement", *_SOURCE, "--gold", "--output"),
 }
 
 
@@ -194,6 +200,7 @@ def _parser() -> ArgumentParser:
         "--source": {"required": True, "help": "a folder of extracts, or a jdbc: URL"},
         "--jdbc-properties": {"type": Path, "help": "a JSON file with user, password and the like"},
         "--lake": {"required": True, "help": "the folder that holds the layers"},
+        "--gold": {"help": "a stored Gold layer to read, instead of computing the models"},
         "--now": {
             "type": datetime.fromisoformat,
             "default": utc_now(),

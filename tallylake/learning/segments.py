@@ -41,5 +41,8 @@ def user_segments(transactions: DataFrame, segments: int = 5, seed: int = 0) ->
     }
     assembler = VectorAssembler(inputCols=list(standardised), outputCol="features")
     points = assembler.transform(users.withColumns(standardised))
-    clustering = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment")
+    # The other solver fails when there are fewer different points than segments.
+    clustering = KMeans(
+        k=segments, seed=seed, maxIter=100, tol=0.01, solver="row", predictionCol="segment"
+    )
     return clustering.fit(points).transform(points).select(*users.columns, "segment")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.money import total_or_zero
 from tallylake.operators.joins import stack
 from tallylake.plans.marts import daily_summary, user_metrics
-from tallylake.plans.staging import stg_transactions
+from tallylake.plans.staging import staged_payments, stg_transactions
 from tallylake.sources.tables import Table
 
 Relations = Mapping[str, DataFrame]
@@ -46,10 +46,9 @@ def as_view(rows: DataFrame, name: str) -> DataFrame:
 
 def with_models(sources: Relations) -> dict[str, DataFrame]:
     """The sources and all models, which are computed when they are read."""
-    relations = dict(sources)
-    for model in MODELS:
-        relations[model.name] = model.over(relations)
-    return relations
+    # The marts take no user details from staging, so they need not repeat its join.
+    inputs = {**sources, "stg_transactions": staged_payments(sources["raw_transactions"])}
+    return {**sources, **{model.name: model.over(inputs) for model in MODELS}}
 
 
 class Gold:

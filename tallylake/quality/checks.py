@@ -1,140 +1,167 @@
-"""Column checks that are declared as data and run together."""
+"""Column checks that are declared as data and run together.
+
+However many checks there are, each relation is read once. A row names a suspect for each check
+that it may break, the rows are counted per suspect, and each check turns its counts into failures.
+Only checks on keys have as many suspects as rows; all others are settled before the shuffle.
+"""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.values import constant
 from tallylake.operators.joins import stack
 
 
 @dataclass(frozen=True)
-class Check:
+class Check(ABC):
     """A rule for one column of a named relation. A null breaks `NotNull` and no other rule."""
 
     relation: str
     column: str
     name: ClassVar[str]
 
-
-class RowCheck(Check, ABC):
-    """A rule that each row keeps or breaks on its own. A relation is scanned once for them all."""
-
     @abstractmethod
-    def is_broken(self, value: Column) -> Column:
-        """Whether a value breaks the rule."""
+    def suspect(self, value: Column) -> Column:
+        """What a row with this value is counted under; null if the row cannot break the rule."""
 
-
-class ValueCheck(Check, ABC):
-    """A rule on a column's different values and on how often each occurs."""
-
-    @abstractmethod
-    def failures(self, values: DataFrame, relations: Mapping[str, DataFrame]) -> DataFrame:
-        """One row with one number, given each non-null `value` with its `count`."""
+    def failures(self, rows: Column) -> Column:
+        """The failures to which so many rows with one suspect amount."""
+        return rows
 
 
 @dataclass(frozen=True)
-class NotNull(RowCheck):
+class NotNull(Check):
     """Counts null rows."""
 
     name = "not_null"
 
-    def is_broken(self, value: Column) -> Column:
-        return value.isNull()
+    def suspect(self, value: Column) -> Column:
+        return F.when(value.isNull(), "null")
 
 
 @dataclass(frozen=True)
-class MaxLength(RowCheck):
+class MaxLength(Check):
     """Counts rows whose text has more than `limit` code points."""
 
     limit: int
     name = "max_length"
 
-    def is_broken(self, value: Column) -> Column:
-        return F.length(value) > self.limit
+    def suspect(self, value: Column) -> Column:
+        return F.when(F.length(value) > self.limit, "too long")
 
 
 @dataclass(frozen=True)
-class InRange(RowCheck):
+class InRange(Check):
     """Counts rows below `low` or above `high`."""
 
     low: int
     high: int
     name = "range"
 
-    def is_broken(self, value: Column) -> Column:
-        return ~value.between(self.low, self.high)
+    def suspect(self, value: Column) -> Column:
+        return F.when(~value.between(self.low, self.high), "out of range")
 
 
 @dataclass(frozen=True)
-class Unique(ValueCheck):
-    """Counts the values that occur more than once."""
+class AcceptedValues(Check):
+    """Counts the different values outside a list."""
 
-    name = "unique"
+    accepted: tuple[str, ...]
+    name = "accepted_values"
+
+    def suspect(self, value: Column) -> Column:
+        return F.when(~value.isin(*self.accepted), value)
 
-    def failures(self, values: DataFrame, relations: Mapping[str, DataFrame]) -> DataFrame:
-        return values.agg(F.count_if(F.col("count") > 1))
+    def failures(self, rows: Column) -> Column:
+        return F.lit(1)
 
 
 @dataclass(frozen=True)
-class UniqueKey(ValueCheck):
-    """Counts the rows that a unique index would refuse: all but the first of each value."""
+class Unique(Check):
+    """Counts the values that occur more than once."""
 
     name = "unique"
 
-    def failures(self, values: DataFrame, relations: Mapping[str, DataFrame]) -> DataFrame:
-        return values.agg(F.sum(F.col("count") - 1))
+    def suspect(self, value: Column) -> Column:
+        return value
 
+    def failures(self, rows: Column) -> Column:
+        return (rows > 1).cast("int")
 
-@dataclass(frozen=True)
-class AcceptedValues(ValueCheck):
-    """Counts the different values outside a list."""
 
-    accepted: tuple[str, ...]
-    name = "accepted_values"
+@dataclass(frozen=True)
+class UniqueKey(Unique):
+    """Counts the rows that a unique index would refuse: all but the first of each value."""
 
-    def failures(self, values: DataFrame, relations: Mapping[str, DataFrame]) -> DataFrame:
-        return values.where(~F.col("value").isin(*self.accepted)).agg(F.count("*"))
+    def failures(self, rows: Column) -> Column:
+        return rows - 1
 
 
 @dataclass(frozen=True)
-class ForeignKey(ValueCheck):
+class ForeignKey(Check):
     """Counts the rows whose value the same column of the `parent` relation lacks."""
 
     parent: str
     name = "foreign_key"
 
-    def failures(self, values: DataFrame, relations: Mapping[str, DataFrame]) -> DataFrame:
-        known = relations[self.parent].select(F.col(self.column).alias("value"))
-        return values.join(known, "value", "left_anti").agg(F.sum("count"))
+    def suspect(self, value: Column) -> Column:
+        return value
 
 
 def run_checks(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check, failing or not: `relation`, `column_name`, `test` and `failures`."""
-    results, row_results = [], defaultdict(list)
-    for check in checks:
-        value = F.col(check.column)
-        if isinstance(check, RowCheck):
-            row_results[check.relation].append(_result(check, F.count_if(check.is_broken(value))))
-        else:
-            rows = relations[check.relation].where(value.isNotNull())
-            counted = check.failures(rows.groupBy(value.alias("value")).count(), relations)
-            results.append(counted.toDF("n").select(_result(check, F.col("n")).alias("result")))
-    for relation, shared_scan in row_results.items():
-        results.append(relations[relation].select(F.explode(F.array(*shared_scan)).alias("result")))
-    return stack(results).select("result.*")
-
-
-def _result(check: Check, failures: Column) -> Column:
-    return F.struct(
-        F.lit(check.relation).alias("relation"),
-        F.lit(check.column).alias("column_name"),
-        F.lit(check.name).alias("test"),
-        F.zeroifnull(failures).alias("failures"),
+    failures = [
+        F.when(F.col("check_no") == check_no, check.failures(F.col("rows")))
+        for check_no, check in enumerate(checks)
+    ]
+    findings = (
+        stack([*_suspects(checks, relations), *_parent_keys(checks, relations)])
+        .where(F.col("suspect").isNotNull())
+        .groupBy("check_no", "suspect")
+        .agg(F.count("*").alias("rows"), F.max("has_parent").alias("has_parent"))
+        .where(~F.col("has_parent"))
+        .select("check_no", F.coalesce(*failures).alias("failures"))
+    )
+    every_check = findings.sparkSession.range(len(checks), numPartitions=1).toDF("check_no")
+    labels = [[check.relation, check.column, check.name] for check in checks]
+    label = constant(labels, "array<array<string>>")[F.col("check_no")]
+    return (
+        stack([findings, every_check])
+        .groupBy("check_no")
+        .agg(F.zeroifnull(F.sum("failures")).alias("failures"))
+        .select(label[0], label[1], label[2], "failures")
+        .toDF("relation", "column_name", "test", "failures")
     )
+
+
+def _suspects(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
+    by_relation = defaultdict(dict)
+    for check_no, check in enumerate(checks):
+        by_relation[check.relation][check_no] = check.suspect(F.col(check.column)).cast("string")
+    for name, suspects in by_relation.items():
+        named = relations[name].select(F.posexplode(F.array(*suspects.values())))
+        yield named.select(
+            constant(list(suspects), "array<int>")[F.col("pos")].alias("check_no"),
+            F.col("col").alias("suspect"),
+            F.lit(False).alias("has_parent"),
+        )
+
+
+def _parent_keys(
+    checks: Sequence[Check], relations: Mapping[str, DataFrame]
+) -> Iterator[DataFrame]:
+    for check_no, check in enumerate(checks):
+        if isinstance(check, ForeignKey):
+            yield relations[check.parent].select(
+                F.lit(check_no).alias("check_no"),
+                F.col(check.column).cast("string").alias("suspect"),
+                F.lit(True).alias("has_parent"),
+            )

@@ -1,9 +1,11 @@
-"""Comparing Spark results with SQL statements run by DuckDB."""
+"""Comparing Spark results with expected rows and with SQL statements run by DuckDB."""
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -53,6 +55,13 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; once the rows have been collected, as it was run."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> list:
     exact_first = sorted(row, key=lambda value: value is None or isinstance(value, float))
     return [(type(value).__name__, 0 if value is None else value) for value in exact_first] + [

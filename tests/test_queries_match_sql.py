@@ -1,10 +1,12 @@
 """Every named query against its SQL statement: on realistic, on awkward and on empty tables."""
 
+import re
+
 import pytest
 
 from tallylake.catalog import named_queries
 from tallylake.sql_specs import sql_spec
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, plan_of
 
 QUERIES = named_queries()
 
@@ -36,7 +38,9 @@ OPEN_ENDED = {
 def test_query_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     statement, estimated = ESTIMATING.get(name, (name, None))
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_spec(statement), data_dir, estimated)
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, sql_spec(statement), data_dir, estimated)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", sorted(OPEN_ENDED))
