@@ -43,7 +43,9 @@ def fraud_rings(transactions: DataFrame) -> DataFrame:
     )
 
 
-def propagate_risk(transactions: DataFrame, passes: int = 10, own_weight: float = 0.15) -> DataFrame:
+def propagate_risk(
+    transactions: DataFrame, passes: int = 10, own_weight: float = 0.15
+) -> DataFrame:
     """Spread each user's share of flagged payments through the merchants that users share.
 
     In a pass, a merchant takes the mean risk of its users. A user then takes `own_weight` of their

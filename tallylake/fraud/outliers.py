@@ -20,13 +20,18 @@ _ABOVE_ALL_CENTS = 10**MONEY.precision
 # Up to this many groups, their current limits are broadcast; beyond it they are shuffled.
 _MAX_BROADCAST_GROUPS = 100_000
 
+# A pass leaves a settled group as it is, so several can run before the result is looked at.
+_PASSES_PER_CHECKPOINT = 4
+
 
 def peer_outliers(transactions: DataFrame, deviations: float = 2.0) -> DataFrame:
     """The payments far above the mean of their day, category and currency, with their Z-scores."""
     peer_group = ["day", "category", "currency"]
-    payments = clean_payments(
-        transactions, "amount", "currency", "category", "is_fraud", "created_at"
-    ).select("transaction_id", day_of("created_at").alias("day"), *peer_group[1:], "amount", "is_fraud")
+    payments = (
+        clean_payments(transactions, "amount", "currency", "category", "is_fraud", "created_at")
+        .withColumn("day", day_of("created_at"))
+        .select("transaction_id", *peer_group, "amount", "is_fraud")
+    )
     amounts = Moments.of("amount")
     peers = payments.groupBy(*peer_group).agg(
         amounts.count.alias("peer_count"),
@@ -81,9 +86,7 @@ def clipped_limits(
 
     drops = F.coalesce(F.col("largest_kept") > F.col("limit"), F.lit(False))
     is_next_cut = (F.col("largest_kept") <= F.col("ceiling")) & (F.col("ceiling") < F.col("cents"))
-    for _ in range(max_passes):
-        if state.where(drops).isEmpty():
-            break
+    for pass_no in range(1, max_passes + 1):
         ceilings = state.select(
             *group,
             "tx_count",
@@ -91,7 +94,11 @@ def clipped_limits(
             F.least("limit", "largest_kept").alias("ceiling"),
         )
         lookup = F.broadcast(ceilings) if few_groups else ceilings
-        state = checkpointed(join_groups(cuts, lookup, group, "inner", is_next_cut))
+        state = join_groups(cuts, lookup, group, "inner", is_next_cut)
+        if pass_no % _PASSES_PER_CHECKPOINT == 0:
+            state = checkpointed(state)
+            if state.where(drops).isEmpty():
+                break
     return state.select(
         *group,
         "tx_count",
@@ -103,7 +110,7 @@ def clipped_limits(
 
 
 def _possible_cuts(transactions: DataFrame, group: list[str], deviations: float) -> DataFrame:
-    """For each amount of a group, in `cents`: what is kept if it and all larger ones are dropped."""
+    """For each amount of a group, in `cents`: what is kept if it and all above it are dropped."""
     amounts = Moments.of("amount")
     histogram = (
         clean_payments(transactions, "amount", *group)

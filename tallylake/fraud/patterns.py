@@ -40,7 +40,9 @@ def velocity_alerts(
     )
 
 
-def duplicate_charges(transactions: DataFrame, within: timedelta = timedelta(minutes=1)) -> DataFrame:
+def duplicate_charges(
+    transactions: DataFrame, within: timedelta = timedelta(minutes=1)
+) -> DataFrame:
     """The completed payments that repeat another, under a new id, at most `within` after it."""
     charges = clean_payments(transactions, *_PURCHASE, "status", "created_at").where(
         (F.col("status") == "completed") & F.col("merchant").isNotNull()

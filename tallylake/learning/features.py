@@ -47,7 +47,8 @@ def with_user_habits(transactions: DataFrame) -> DataFrame:
         "is_new_merchant": IsNew(F.col("merchant")),
     }
     payments = clean_payments(transactions, *TRANSACTIONS.names[1:])
-    return look_back(payments, "user_id", "created_at", measures, busy_keys(transactions, "user_id"))
+    busy = busy_keys(transactions, "user_id")
+    return look_back(payments, "user_id", "created_at", measures, busy)
 
 
 def habit_features() -> Features:
@@ -90,4 +91,5 @@ def _doubling(value: Column) -> Column:
 
 
 def _as_levels(**values: Column) -> Features:
-    return {name: F.coalesce(value.cast("string"), F.lit("unknown")) for name, value in values.items()}
+    unknown = F.lit("unknown")
+    return {name: F.coalesce(value.cast("string"), unknown) for name, value in values.items()}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.calendar import day_of
-from tallylake.operators.joins import join_groups
+from tallylake.operators.joins import join_groups, stack
 from tallylake.plans.payments import clean_payments
 from tallylake.sources.workspace import checkpointed
 
@@ -73,16 +73,15 @@ def _overall_model(recent: DataFrame) -> DataFrame:
 
 def _category_shares(recent: DataFrame) -> DataFrame:
     """Each category's `share` of each weekday, drawn towards its share of the whole week."""
-    every_weekday = recent.select("category").distinct().select(
-        "category", F.explode(F.sequence(F.lit(0), F.lit(6))).alias("weekday"), F.lit(0).alias("count")
-    )
+    weekdays = F.explode(F.sequence(F.lit(0), F.lit(6)))
+    every_weekday = recent.select("category").distinct().withColumn("weekday", weekdays)
     cells = (
-        recent.select(*every_weekday.columns)
-        .unionByName(every_weekday)
+        stack([recent, every_weekday])
         .groupBy("category", "weekday")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.zeroifnull(F.sum("count")).alias("count"))
     )
-    usual = F.sum("count").over(Window.partitionBy("category")) / recent.agg(F.sum("count")).scalar()
+    all_payments = recent.agg(F.sum("count")).scalar()
+    usual = F.sum("count").over(Window.partitionBy("category")) / all_payments
     expected = F.col("usual") * F.sum("count").over(Window.partitionBy("weekday"))
     rhythm = (F.col("count") + _RHYTHM_PRIOR) / (expected + _RHYTHM_PRIOR)
     return cells.withColumn("usual", usual).select(

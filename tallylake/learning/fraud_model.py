@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.calendar import timestamp
@@ -23,15 +23,17 @@ _SCORE_STEPS = 10_000
 def train_on_history(
     transactions: DataFrame, users: DataFrame, training_end: datetime
 ) -> tuple[Scorecard, DataFrame]:
-    """Learn from the payments before `training_end`. Also returns the later ones, ready to score."""
+    """Learn from the payments before `training_end`. Also returns the later ones to score."""
     levels = features.own_features() | features.habit_features() | features.party_features()
+    with_habits = features.with_user_habits(transactions)
     described = materialize(
-        features.with_parties(features.with_user_habits(transactions), transactions, users, training_end)
+        features.with_parties(with_habits, transactions, users, training_end)
         .withColumns(levels)
         .select("transaction_id", "is_fraud", "created_at", *levels)
     )
     is_past = F.col("created_at") < timestamp(training_end)
-    return fit_log_odds(described.where(is_past), list(levels), "is_fraud"), described.where(~is_past)
+    model = fit_log_odds(described.where(is_past), list(levels), "is_fraud")
+    return model, described.where(~is_past)
 
 
 def score(payments: DataFrame, model: Scorecard) -> DataFrame:

@@ -10,14 +10,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.values import constant
 from tallylake.sources.files import Journal
-from tallylake.sources.workspace import checkpointed
+from tallylake.sources.workspace import cached, checkpointed
 
 # Only so many of a feature's most common levels get points of their own, which bounds the model.
 MAX_LEVELS = 256
@@ -63,24 +63,30 @@ class Scorecard:
 def fit_log_odds(rows: DataFrame, features: Sequence[str], label: str) -> Scorecard:
     """Learn the log-odds of a boolean label by logistic regression.
 
-    Rows that agree in all features are merged into one weighted example before training. The ridge
-    penalty is a standard normal prior on each level's points, so rare levels stay near 0.
+    Rows that agree in all features are merged into one weighted example before training. Newton's
+    method then needs only a handful of passes, and converges so closely that a rerun gives the same
+    points. The ridge penalty is about a standard normal prior, so rare levels stay near 0.
     """
-    examples = checkpointed(rows.groupBy(*features, F.col(label).cast("int").alias("label")).count())
-    class_sizes = dict(examples.groupBy("label").sum("count").collect())
+    examples = checkpointed(
+        rows.groupBy(*features).agg(F.count("*").alias("count"), F.count_if(label).alias("hits"))
+    )
+    count, hits = examples.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.sum("hits"))).first()
     points = {feature: {} for feature in features}
-    if len(class_sizes) < 2:
-        return Scorecard(math.log((class_sizes.get(1, 0) + 1) / (class_sizes.get(0, 0) + 1)), points)
+    if hits in (0, count):
+        return Scorecard(math.log((hits + 1) / (count - hits + 1)), points)
 
     levels = _common_levels(examples, features)
-    tokens = F.array(*(F.concat_ws("=", F.lit(feature), feature) for feature in features))
     encoder = CountVectorizerModel.from_vocabulary(
         [f"{feature}={level}" for feature, level, _ in levels], "tokens", "features"
     )
-    regression = LogisticRegression(
-        weightCol="count", regParam=1 / sum(class_sizes.values()), standardization=False, maxIter=40
+    tokens = F.array(*(F.concat_ws("=", F.lit(feature), feature) for feature in features))
+    share = F.col("hits") / F.col("count")
+    encoded = encoder.transform(examples.withColumns({"tokens": tokens, "label": share}))
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=count / (hits * (count - hits)), tol=1e-3
     )
-    model = regression.fit(encoder.transform(examples.select("label", "count", tokens.alias("tokens"))))
+    with cached(encoded.select("label", "count", "features")) as training_set:
+        model = regression.fit(training_set)
     for (feature, level, _), weight in zip(levels, model.coefficients.toArray().tolist()):
         points[feature][level] = round(weight, _DECIMALS)
     return Scorecard(round(model.intercept, _DECIMALS), points)

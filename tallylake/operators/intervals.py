@@ -41,7 +41,7 @@ def short_stretches(
 ) -> DataFrame:
     """Reduce rows to one stretch, from `start` to `end`, per key and slot as long as `max_gap`.
 
-    No longer gap fits into a slot, so none is hidden, and the calendar bounds what remains of a key.
+    No longer gap fits into a slot, so none is hidden, and the calendar bounds a key's stretches.
     """
     return (
         rows.groupBy(*keys, slot_of(time, max_gap).alias("_slot"))

@@ -27,8 +27,8 @@ _BLOCK = timedelta(minutes=10)
 class Total:
     """The sum of `value` over strictly earlier rows; 0 if there are none.
 
-    `within` leaves out rows that are older than that. `with_ties` adds the rows of the same instant,
-    the row itself among them.
+    `within` leaves out rows that are older than that. `with_ties` adds the rows of the same
+    instant, the row itself among them.
     """
 
     value: Column
@@ -123,7 +123,9 @@ def _history_per_instant(
 
     def booked(name: str) -> Column:
         value = F.when(entering, F.col(name))
-        return value.when(F.col("_delay") == reaches[name], -F.col(name)) if name in reaches else value
+        if name in reaches:
+            return value.when(F.col("_delay") == reaches[name], -F.col(name))
+        return value
 
     bookings = instants.withColumn("_delay", F.explode(delays)).withColumns(
         {_AT: F.col(_AT) + F.col("_delay"), **{name: booked(name) for name in [*totals, *maxima]}}

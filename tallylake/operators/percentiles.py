@@ -18,8 +18,8 @@ def exact_percentiles(
 ) -> DataFrame:
     """One row per group, with the value at position ceil(percent * n / 100) for each name.
 
-    `histogram` gives the `count` of each non-null value per group. Spark's `percentile` would hold a
-    group's values in the memory of one task. Here, counts per band of values tell in which band a
+    `histogram` gives the `count` of each non-null value per group. Spark's `percentile` would hold
+    a group's values in the memory of one task. Here, counts per band of values tell in which band a
     position lies, and only that band is sorted.
     """
     size = F.floor(F.log1p(F.abs(F.col(value).cast("double"))) * _BANDS_PER_E_FOLD)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from tallylake.functions.calendar import timestamp
 from tallylake.operators.joins import stack
+from tallylake.session import write_side_by_side
 from tallylake.sources.extracts import Source
 from tallylake.sources.files import Journal
 from tallylake.sources.tables import Layout, RowCountMismatch, Table
@@ -31,9 +31,7 @@ class Bronze:
     def land_snapshot(self, source: Source, run_date: date) -> dict[str, int]:
         """Copy both source tables, replacing only this date. Returns the rows written per table."""
         extracts = {name: source.read(name) for name in SNAPSHOT_TABLES}
-        written = {name: self._land(name, rows, run_date) for name, rows in extracts.items()}
-        self._mark_complete(run_date, written)
-        return written
+        return self._land_both(lambda name: self._land(name, extracts[name], run_date), run_date)
 
     def land_cut(self, source: Source, cut: datetime, attempts: int = 3) -> dict[str, int]:
         """Copy both tables of a source that is still being written to, as they stood at `cut`.
@@ -56,14 +54,7 @@ class Bronze:
                 log.warning("the source changed below the cut, copying again: %s", moved)
                 return land(name, attempts_left - 1)
 
-        with ThreadPoolExecutor(len(SNAPSHOT_TABLES)) as pool:
-            copies = {
-                name: pool.submit(inheritable_thread_target(self._spark)(land), name)
-                for name in SNAPSHOT_TABLES
-            }
-        written = {name: copy.result() for name, copy in copies.items()}
-        self._mark_complete(cut.date(), written)
-        return written
+        return self._land_both(land, cut.date())
 
     def land_history(self, table_name: str, snapshots: DataFrame) -> int:
         """Store many snapshots of one table at once, each under its own `run_date`."""
@@ -118,7 +109,9 @@ class Bronze:
     def _marks(self, run_date: date) -> Journal:
         return Journal(self._spark, f"{self._location}/snapshots/{run_date}")
 
-    def _mark_complete(self, run_date: date, written: dict[str, int]) -> None:
+    def _land_both(self, land: Callable[[str], int], run_date: date) -> dict[str, int]:
+        written = write_side_by_side(self._spark, land, SNAPSHOT_TABLES)
         versions = {name: self._table(name).version for name in written}
         self._marks(run_date).append({"rows": written, "versions": versions})
         log.info("Bronze snapshot of %s is complete: %s", run_date, written)
+        return written

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tallylake.functions.money import total_or_zero
 from tallylake.operators.joins import stack
 from tallylake.plans.marts import daily_summary, user_metrics
 from tallylake.plans.staging import staged_payments, stg_transactions
+from tallylake.session import write_side_by_side
 from tallylake.sources.tables import Table
 
 Relations = Mapping[str, DataFrame]
@@ -19,9 +21,8 @@ Relations = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Model:
-    """A named relation, derived from the sources and models that `inputs` names."""
+    """A relation that is derived from the sources and models that `inputs` names."""
 
-    name: str
     derive: Callable[..., DataFrame]
     inputs: tuple[str, ...]
 
@@ -30,12 +31,11 @@ class Model:
         return self.derive(*(relations[name] for name in self.inputs))
 
 
-# Each model comes after its inputs.
-MODELS = (
-    Model("stg_transactions", stg_transactions, ("raw_transactions", "raw_users")),
-    Model("daily_summary", daily_summary, ("stg_transactions",)),
-    Model("user_metrics", user_metrics, ("stg_transactions", "raw_users")),
-)
+MODELS = {
+    "stg_transactions": Model(stg_transactions, ("raw_transactions", "raw_users")),
+    "daily_summary": Model(daily_summary, ("stg_transactions",)),
+    "user_metrics": Model(user_metrics, ("stg_transactions", "raw_users")),
+}
 
 
 def as_view(rows: DataFrame, name: str) -> DataFrame:
@@ -48,22 +48,29 @@ def with_models(sources: Relations) -> dict[str, DataFrame]:
     """The sources and all models, which are computed when they are read."""
     # The marts take no user details from staging, so they need not repeat its join.
     inputs = {**sources, "stg_transactions": staged_payments(sources["raw_transactions"])}
-    return {**sources, **{model.name: model.over(inputs) for model in MODELS}}
+    return {**sources, **{name: model.over(inputs) for name, model in MODELS.items()}}
 
 
 class Gold:
     """A store with one table per model."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._tables = {model.name: Table(spark, f"{location}/{model.name}") for model in MODELS}
+        self._spark = spark
+        self._tables = {name: Table(spark, f"{location}/{name}") for name in MODELS}
 
     def build(self, sources: Relations) -> dict[str, int]:
-        """Replace every model; the marts read the staging just stored. Returns the rows written."""
+        """Replace every model, each from its inputs as just stored. Returns the rows written."""
         relations, written = dict(sources), {}
-        for model in MODELS:
-            table = self._tables[model.name]
-            written[model.name] = table.replace(model.over(relations))
-            relations[model.name] = as_view(table.read(), model.name)
+
+        def store(name: str) -> int:
+            return self._tables[name].replace(MODELS[name].over(relations))
+
+        order = TopologicalSorter({name: MODELS.keys() & MODELS[name].inputs for name in MODELS})
+        order.prepare()
+        while ready := order.get_ready():
+            written |= write_side_by_side(self._spark, store, ready)
+            relations |= {name: as_view(self._tables[name].read(), name) for name in ready}
+            order.done(*ready)
         return written
 
     def open(self) -> dict[str, DataFrame]:

@@ -7,12 +7,12 @@ stopped and started again.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.calendar import day_of
+from tallylake.functions.calendar import day_of, timestamp
 from tallylake.functions.money import total
 from tallylake.operators.joins import join_groups, stack
 from tallylake.plans.marts import daily_summary, reflag_users, user_totals
@@ -71,8 +71,10 @@ class IncrementalDailySummary:
         versions = _versions_of_changed(transactions, deltas, pending[0])
         touched = self.table.partitions_of(staged_payments(versions))
         days = sorted(date.fromisoformat(day) for (day,) in touched)
-        rows = current_rows(transactions, deltas).where(day_of("created_at").isin(days))
-        summary = daily_summary(staged_payments(rows))
+        # Unlike the list of days, a plain lower bound lets the scan skip old row groups.
+        since = datetime.combine(min(days, default=date.max), time.min)
+        recent = current_rows(transactions, deltas).where(F.col("created_at") >= timestamp(since))
+        summary = daily_summary(staged_payments(recent.where(day_of("created_at").isin(days))))
         self.table.replace_partitions(summary, touched, pending[-1].isoformat())
         return days
 
@@ -127,7 +129,7 @@ def apply_deltas(
 
 
 def current_rows(transactions: DataFrame, deltas: DataFrame) -> DataFrame:
-    """The source after all deltas: the newest version of changed ids, and all rows of the others."""
+    """The source after all deltas: the newest version of changed ids, and all other rows."""
     newest = deltas.groupBy("transaction_id").agg(
         F.max_by(F.struct(*TRANSACTIONS.names), "run_date").alias("version")
     )
@@ -137,9 +139,8 @@ def current_rows(transactions: DataFrame, deltas: DataFrame) -> DataFrame:
 
 def status_transitions(transactions: DataFrame, deltas: DataFrame) -> DataFrame:
     """Per extract, how many payments moved from which status to which, and how old they were."""
-    originals = join_groups(
-        transactions.select("transaction_id", "status"), _ids(deltas), ["transaction_id"], "left_semi"
-    )
+    statuses = transactions.select("transaction_id", "status")
+    originals = join_groups(statuses, _ids(deltas), ["transaction_id"], "left_semi")
     later = deltas.select("transaction_id", "status", "run_date", "amount", "created_at")
     versions = with_cleaned_codes(stack([later, originals]).distinct())
     in_order = Window.partitionBy("transaction_id").orderBy(F.asc_nulls_first("run_date"))

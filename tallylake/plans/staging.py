@@ -15,7 +15,7 @@ from tallylake.plans.payments import USER_DETAILS, with_user_details
 
 
 def staged_payments(transactions: DataFrame) -> DataFrame:
-    """The staging rows without user details, which the marts add after aggregating or not at all."""
+    """The staging rows without user details, which a mart can add after aggregating."""
     return transactions.where(F.col("amount") > 0).withColumns(
         {
             "transaction_date": midnight_of("created_at"),

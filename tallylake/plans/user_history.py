@@ -69,7 +69,7 @@ def user_versions(snapshots: DataFrame) -> DataFrame:
 
 
 class UserHistory:
-    """The stored `user_versions`. Closed versions are written once; a merge renews the open ones."""
+    """The stored `user_versions`. Closed ones are written once; a merge renews the open ones."""
 
     def __init__(self, spark: SparkSession, location: str):
         state = F.when(F.col("is_current"), "open").otherwise("closed")

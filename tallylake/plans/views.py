@@ -17,7 +17,7 @@ def offer_views(transactions: DataFrame, users: DataFrame) -> list[str]:
     views = {
         "transactions": transactions,
         "users": users,
-        **{model.name: relations[model.name] for model in MODELS},
+        **{name: relations[name] for name in MODELS},
         "v_transaction_summary": hourly_category_summary(transactions),
     }
     for name, rows in views.items():

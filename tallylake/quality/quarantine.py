@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 
 def screen_payments(transactions: DataFrame, users: DataFrame) -> DataFrame:
-    """Each distinct source row, with the `reasons` for which it is bad and its number of `copies`."""
+    """Each distinct source row, with its `copies` and the `reasons` for which it is bad."""
     rules = {
         "null_amount": F.col("amount").isNull(),
         "nonpositive_amount": F.col("amount") <= 0,

@@ -22,7 +22,8 @@ def reconcile_layers(transactions: DataFrame, staging: DataFrame, silver: DataFr
     source = filtered + staging, or staging = repeated + Silver.
     """
     one, is_positive = F.lit(1), F.coalesce(F.col("amount") > 0, F.lit(False))
-    copies = transactions.where(is_positive).groupBy("transaction_id", "created_at", "amount").count()
+    payments = transactions.where(is_positive)
+    copies = payments.groupBy("transaction_id", "created_at", "amount").count()
     surplus = F.col("count") - 1
     entries = stack(
         [

@@ -39,8 +39,9 @@ def top_spenders_by_country(transactions: DataFrame, users: DataFrame, count: in
     spending = _monthly_spending(transactions).join(
         users.select("user_id", "username", "country"), "user_id"
     )
+    by_spending = Window.partitionBy(*group).orderBy(F.desc("total_spent"), "user_id")
+    place = F.row_number().over(by_spending)
     # Spark applies this limit before the shuffle too, so a large country sends few rows on.
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("total_spent"), "user_id"))
     leaders = spending.withColumn("place", place).where(F.col("place") <= count)
     totals = spending.groupBy(*group).agg(total("total_spent").cast("double").alias("all_spent"))
     return join_groups(leaders, totals, group).select(

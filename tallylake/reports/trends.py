@@ -21,12 +21,11 @@ def monthly_rollup(transactions: DataFrame) -> DataFrame:
 
     Payments are summed per user first, so that the three grains multiply only those sums.
     """
-    payments = clean_payments(
-        transactions, "user_id", "amount", "currency", "category", "status", "is_fraud", "created_at"
-    )
+    needed = ("user_id", "amount", "currency", "category", "status", "is_fraud", "created_at")
     keys = ["currency", "month", "category"]
     per_user = (
-        payments.withColumn("month", month_of("created_at"))
+        clean_payments(transactions, *needed)
+        .withColumn("month", month_of("created_at"))
         .groupBy(*keys, "user_id")
         .agg(
             F.count("*").alias("tx_count"),

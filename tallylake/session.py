@@ -1,11 +1,13 @@
-"""The Spark session that the command line uses. The jobs also run on any session of your own."""
+"""Making and using a Spark session. The jobs also run on any session of your own."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -39,3 +41,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def write_side_by_side(
+    spark: SparkSession, write: Callable[[str], int], names: Collection[str]
+) -> dict[str, int]:
+    """Write independent tables at once, so that none leaves the cluster idle while it finishes.
+
+    Returns the rows written per name. An error is raised only after all writes have ended.
+    """
+    with ThreadPoolExecutor(len(names)) as pool:
+        jobs = {name: pool.submit(inheritable_thread_target(spark)(write), name) for name in names}
+    return {name: job.result() for name, job in jobs.items()}

@@ -182,14 +182,16 @@ class Table:
     ) -> int:
         """Remove the stored rows that match `outdated_keys` and add `rows`.
 
-        Only partitions that lose a row are rewritten.
+        Only partitions that lose a row are rewritten. Their other rows are already grouped by
+        partition, so only the new ones are spread according to the layout.
         """
         if not self.exists or self.has_reached(position):
             return self.append(rows, position)
         key = outdated_keys.columns
-        touched = self.partitions_of(self.read().join(outdated_keys, key, "left_semi"))
-        staying = self.read_partitions(touched).join(outdated_keys, key, "left_anti")
-        return self.replace_partitions(rows.unionByName(staying), touched, position)
+        outdated = self.read().join(outdated_keys, key, "left_semi")
+        touched = self.contents().only(self.partitions_of(outdated))
+        staying = touched.read().join(outdated_keys, key, "left_anti")
+        return self._write(self._spread(rows).unionByName(staying), set(touched.folders), position)
 
     def replace_partitions(
         self,
@@ -202,7 +204,7 @@ class Table:
         if self.has_reached(position):
             return 0
         dropped = {f for f in self._last_mark().folders if _partition_of(f) in partitions}
-        return self._write(rows, dropped, position, expected_rows)
+        return self._write(self._spread(rows), dropped, position, expected_rows)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and failed writes. Ask while no job is writing."""
@@ -216,7 +218,7 @@ class Table:
     def _pack_small_writes(self) -> None:
         small = self._last_mark().small_folders
         if len({_write_of(folder) for folder in small}) >= MAX_SMALL_WRITES:
-            self._write(replace(self.contents(), folders=small).read(), set(small))
+            self._write(self._spread(replace(self.contents(), folders=small).read()), set(small))
 
     def _write(
         self,
@@ -227,8 +229,8 @@ class Table:
     ) -> int:
         version, previous = self.version, self._last_mark()
         write = f"write={version + 1}-{uuid.uuid4().hex}"
-        laid_out, written = self._lay_out(rows), Observation()
-        counted = laid_out.observe(written, F.count("*").alias("rows"))
+        with_levels, written = rows.withColumns(self._partition_by), Observation()
+        counted = with_levels.observe(written, F.count("*").alias("rows"))
         counted.write.partitionBy(*self._partition_by).parquet(f"{self._data.location}/{write}")
         row_count = written.get["rows"]
         if expected_rows not in (None, row_count):
@@ -240,7 +242,7 @@ class Table:
             position=previous.position if position is None else position,
             columns=rows.columns,
             levels=list(self._partition_by),
-            schema=laid_out.schema.jsonValue(),
+            schema=with_levels.schema.jsonValue(),
             kept_folders=[f for f in previous.folders if f not in dropped],
             new_folders=folders,
             small_folders=[f for f in previous.small_folders if f not in dropped] + small,
@@ -254,12 +256,13 @@ class Table:
     def _leaf_folders(self, write: str) -> list[str]:
         return self._data.names("/".join([write, *(f"{name}=*" for name in self._partition_by)]))
 
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumns(self._partition_by)
+    def _spread(self, rows: DataFrame) -> DataFrame:
         if self._layout is Layout.BALANCED:
-            return rows.hint("rebalance", *self._partition_by)
+            balanced = rows.withColumns(self._partition_by).hint("rebalance", *self._partition_by)
+            return balanced.select(*rows.columns)
         if self._layout is Layout.ONE_FILE:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self._partition_by)
+            tasks = self.spark.sparkContext.defaultParallelism
+            return rows.repartition(tasks, *self._partition_by.values())
         return rows
 
     def _last_mark(self) -> _Mark:

@@ -45,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def checkpointed(summary: DataFrame) -> DataFrame:
-    """Compute a summary once, into the shared folder, so that its users need not rescan the input."""
+    """Compute a summary once, into the shared folder, so that no use of it rescans the input."""
     spark = summary.sparkSession
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -16,9 +16,9 @@ from tallylake.streaming.payload import MAX_DELAY, accepted_events, is_on_time
 class ClosedHours(AppendingJob):
     """Appends each hour's figures per category once, when no punctual payment can still join it.
 
-    Unlike `LiveHourlySummary` it forgets a payment as soon as its hour is closed, so its state stays
-    at a few hours of traffic for ever. In return, the newest hours are missing, and a redelivery is
-    recognised only if it repeats the values that are counted.
+    Unlike `LiveHourlySummary` it forgets a payment as soon as its hour is closed, so its state
+    stays at a few hours of traffic for ever. In return, the newest hours are missing, and a
+    redelivery is recognised only if it repeats the values that are counted.
 
     `slack` is how far the topic's partitions, or the clocks of source and broker, may drift apart.
     """
@@ -38,7 +38,8 @@ class ClosedHours(AppendingJob):
             .select(*counted, F.timestamp_micros(micros_of("created_at")).alias("event_time"))
             .withWatermark("event_time", f"{delay_seconds} seconds")
             .dropDuplicatesWithinWatermark(counted)
-            .groupBy(F.window("event_time", "1 hour"), hour_of("created_at").alias("hour"), "category")
+            .withColumn("hour", hour_of("created_at"))
+            .groupBy(F.window("event_time", "1 hour"), "hour", "category")
             .agg(
                 F.count("*").alias("tx_count"),
                 total().alias("total_amount"),

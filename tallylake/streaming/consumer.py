@@ -85,8 +85,8 @@ class CategoryTotals(StreamJob):
         """The totals, busiest category first, each beside those of all categories."""
         totals = self._totals.read()
         overall = totals.agg(
-            F.struct(F.sum("tx_count").alias("all_messages"), F.sum("fraud_count").alias("all_fraud"))
-        )
+            F.sum("tx_count").alias("all_messages"), F.sum("fraud_count").alias("all_fraud")
+        ).select(F.struct("all_messages", "all_fraud"))
         return (
             totals.withColumn("overall", overall.scalar())
             .select(*totals.columns, "overall.*")

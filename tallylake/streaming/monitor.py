@@ -88,5 +88,6 @@ class StreamMonitor(StreamJob):
         return (
             reports.groupBy("alarm", "cleared_at")
             .agg(F.min("raised_at").alias("raised_at"), recovered_at.alias("recovered_at"))
-            .select("alarm", "raised_at", F.coalesce("cleared_at", "recovered_at").alias("cleared_at"))
+            .withColumn("cleared_at", F.coalesce("cleared_at", "recovered_at"))
+            .drop("recovered_at")
         )

@@ -49,7 +49,7 @@ def publishable(transactions: DataFrame, users: DataFrame, *extra_columns: str)
 
 
 def encoded() -> Column:
-    """The JSON text of a `publishable` row. The amount keeps its exact digits; nulls are written."""
+    """The JSON text of a `publishable` row, with the exact digits of the amount and all nulls."""
     fields = {name: F.col(name) for name in PAYLOAD_FIELDS}
     fields["created_at"] = F.col("created_at").cast("string").alias("created_at")
     return F.to_json(F.struct(*fields.values()), {"ignoreNullFields": "false"})

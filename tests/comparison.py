@@ -9,7 +9,7 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tallylake.schemas import SOURCE_SCHEMAS
 
@@ -31,12 +31,19 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]
 
 
 def assert_matches_sql(
-    result: DataFrame, sql: str, data_dir: str, estimated: str | None = None
+    result: DataFrame,
+    sql: str,
+    data_dir: str,
+    estimated: str | None = None,
+    rows: list[Row] | None = None,
 ) -> None:
-    """Same columns, types and rows. The last column may be `estimated`, to within 2 plus 5 %."""
+    """Same columns, types and rows. The last column may be `estimated`, to within 2 plus 5 %.
+
+    `rows` are those of the result, if they have been collected already.
+    """
     columns, expected = run_sql(sql, data_dir)
     assert result.dtypes == columns
-    rows = result.collect()
+    rows = result.collect() if rows is None else rows
     if estimated is None:
         assert_same_rows(rows, expected)
         return

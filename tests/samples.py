@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tallylake.schemas import SOURCE_SCHEMAS
 
 NOON = datetime(2025, 3, 31, 12)
-MICROSECOND = timedelta(microseconds=1)
+MICROSECOND, MINUTE, HOUR = timedelta(microseconds=1), timedelta(minutes=1), timedelta(hours=1)
 
 
 def payment(transaction_id: str, amount: str | None = "10.00", **changes) -> dict:
@@ -144,6 +144,7 @@ _MOMENTS = [
 _DISTANCES = [timedelta(minutes=m) for m in (0, 0, 0, 1, 10, -10, 30, -60, 60, 24 * 60, -25 * 60)]
 _AMOUNTS = ["0.01", "0.02", "9.99", "49.99", "50.00", "200.00", "1000.00", "0.00", "-0.05", None]
 _CATEGORIES = ["Fuel ", "fuel\t", " Home/Garden", "", "  ", None, "ö=%?*", "007", "long " * 80]
+_STATUSES = ["failed", "failed", " FAILED", "Completed ", "refunded"]
 _MERCHANTS = ['Say "Hi", \\ Ltd.', "Лавка 商店 🛒", "Corner Shop ", "x" * 2000, "", None]
 
 
@@ -160,7 +161,7 @@ def _awkward_payment(draw: random.Random, transaction_id: str) -> dict:
         currency=_mostly(draw, "USD", [" usd", "EUR", "Gbp", ""]),
         category=_mostly(draw, "fuel", _CATEGORIES),
         merchant=_mostly(draw, "Corner Shop", _MERCHANTS),
-        status=_mostly(draw, "completed", ["failed", "failed", " FAILED", "Completed ", "refunded"]),
+        status=_mostly(draw, "completed", _STATUSES),
         is_fraud=draw.random() < 0.1,
         created_at=draw.choice(_MOMENTS) + draw.choice(_DISTANCES) + nudge,
     )
@@ -178,7 +179,7 @@ def _awkward_user(draw: random.Random, user_id: str) -> dict:
 
 
 def _awkward_messages(draw: random.Random, payments: list[dict]) -> list[dict]:
-    delays = [timedelta(hours=2), timedelta(hours=2) + MICROSECOND, timedelta(9), -timedelta(hours=1)]
+    delays = [2 * HOUR, 2 * HOUR + MICROSECOND, timedelta(days=9), -HOUR]
     damages = [
         {"amount": "12.505"},
         {"amount": "12,50"},

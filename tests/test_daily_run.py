@@ -25,7 +25,8 @@ AT_ONCE = timedelta(0)
 @pytest.fixture
 def clean_source(spark, tmp_path) -> FolderSource:
     payments = [payment("t1"), payment("t2", currency="EUR")]
-    return FolderSource(spark, write_tables(tmp_path, raw_transactions=payments, raw_users=[user()]))
+    folder = write_tables(tmp_path, raw_transactions=payments, raw_users=[user()])
+    return FolderSource(spark, folder)
 
 
 def outcomes(record: RunRecord) -> list[tuple]:

@@ -15,7 +15,7 @@ FIRST_RUN, SECOND_RUN = date(2025, 4, 2), date(2025, 4, 3)
 LONG_AGO = NOON - timedelta(days=100)
 
 
-def test_stopping_between_run_dates_and_repeating_them_changes_nothing(spark, awkward_dir, location):
+def test_stopping_between_run_dates_and_repeating_changes_nothing(spark, awkward_dir, location):
     extract, known = read_transactions(spark, awkward_dir), read_users(spark, awkward_dir)
     deltas = read_table(spark, awkward_dir, "transaction_deltas")
     for arrived in (deltas.where(F.col("run_date") == FIRST_RUN), deltas, deltas):

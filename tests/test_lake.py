@@ -25,7 +25,10 @@ def bronze(spark, location) -> Bronze:
 @pytest.fixture
 def source(spark):
     def holding(*payments: dict):
-        tables = {"raw_transactions": transactions(spark, *payments), "raw_users": users(spark, user())}
+        tables = {
+            "raw_transactions": transactions(spark, *payments),
+            "raw_users": users(spark, user()),
+        }
         return SimpleNamespace(read=tables.get, tables=tables)
 
     return holding

@@ -157,7 +157,8 @@ def test_fewer_users_than_segments_are_no_error(spark, tmp_path, amounts):
 def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, large_dir, payments):
     result = as_pandas(queries.volume_forecast(spark, large_dir)).fillna({"category": ""})
     counts = payments.fillna({"category": ""}).groupby(["category", "day"]).size()
-    assert list(result.actual_count) == [counts.get(key, 0) for key in zip(result.category, result.day)]
+    cells = zip(result.category, result.day)
+    assert list(result.actual_count) == [counts.get(cell, 0) for cell in cells]
 
     ages = np.array([(FIRST_FORECAST_DAY - day).days for _, day in counts.index])
     plain_mean = counts[(ages >= 1) & (ages <= 28)].groupby("category").sum() / 28

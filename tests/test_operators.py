@@ -15,9 +15,8 @@ from tallylake.operators.lookback import Greatest, IsNew, Total, busy_keys, look
 from tallylake.operators.ordering import first_rows, number_rows, running_totals
 from tallylake.operators.percentiles import exact_percentiles
 from tests.comparison import assert_same_rows
-from tests.samples import MICROSECOND, NOON, rows_of
+from tests.samples import MICROSECOND, MINUTE, NOON, rows_of
 
-MINUTE = timedelta(minutes=1)
 EVENTS = "id int, key string, at timestamp_ntz, value long, shop string"
 
 
@@ -72,18 +71,18 @@ def test_busy_keys_are_the_most_frequent_non_null_ones(spark):
 
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_running_totals_carry_across_blocks(spark, inclusive):
-    draw = random.Random(5)
-    rows = [(draw.choice(["a", None]), draw.randint(-20, 20), draw.randint(-5, 9)) for _ in range(90)]
+    draw, keys = random.Random(5), ["a", None]
+    rows = [(draw.choice(keys), draw.randint(-20, 20), draw.randint(-5, 9)) for _ in range(90)]
     expected = []
     for key, position, value in rows:
         reach = position if inclusive else position - 1
         before = [v for k, p, v in rows if k == key and p <= reach]
         expected.append((key, position, value, sum(before), max(before, default=None)))
     frame = rows_of(spark, "key string, position long, value long", rows)
-    result = running_totals(
-        frame.withColumn("peak", F.col("value")), ["key"], "position", 4, ["value"], ["peak"], inclusive
-    )
-    assert_same_rows(result.select(*frame.columns, "running_value", "running_peak").collect(), expected)
+    with_peak = frame.withColumn("peak", F.col("value"))
+    result = running_totals(with_peak, ["key"], "position", 4, ["value"], ["peak"], inclusive)
+    figures = result.select(*frame.columns, "running_value", "running_peak")
+    assert_same_rows(figures.collect(), expected)
 
 
 def test_rows_are_numbered_across_partitions_that_share_their_first_column(spark, settings):

@@ -1,6 +1,6 @@
 """Following the source, by files, by polls and by pages."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 import pytest
 
@@ -9,9 +9,7 @@ from tallylake.sources.topics import FolderTopic
 from tallylake.streaming import paging
 from tallylake.streaming.outbox import Outbox
 from tallylake.streaming.publisher import Publisher
-from tests.samples import NOON, add_file, payment, transactions, user, users
-
-HOUR = timedelta(hours=1)
+from tests.samples import HOUR, NOON, add_file, payment, transactions, user, users
 
 
 @pytest.fixture

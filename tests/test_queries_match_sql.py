@@ -1,6 +1,7 @@
 """Every named query against its SQL statement: on realistic, on awkward and on empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -33,16 +34,36 @@ OPEN_ENDED = {
 }
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The result and rows of each selected case. A small query keeps just one core busy."""
+
+    def run(name: str, data_dir: str):
+        result = QUERIES[name](spark.newSession(), data_dir)
+        return result, result.collect()
+
+    items = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in OPEN_ENDED])
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_query_matches_its_sql(runs, request, name, tables):
+    result, rows = runs.pop((name, tables)).result()
     statement, estimated = ESTIMATING.get(name, (name, None))
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, sql_spec(statement), data_dir, estimated)
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(result, sql_spec(statement), data_dir, estimated, rows)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", sorted(OPEN_ENDED))
-def test_open_ended_query_gives_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+def test_open_ended_query_gives_no_rows(runs, name, tables):
+    _, rows = runs.pop((name, tables)).result()
+    assert rows == []

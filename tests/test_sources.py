@@ -63,7 +63,8 @@ def test_messages_survive_the_shape_of_kafka_records(spark):
 
 def test_a_kafka_topic_is_read_from_its_earliest_message(spark):
     session = MagicMock()
-    topics.KafkaTopic("broker.test:9092", options={"maxOffsetsPerTrigger": "500"}).subscribe(session)
+    topic = topics.KafkaTopic("broker.test:9092", options={"maxOffsetsPerTrigger": "500"})
+    topic.subscribe(session)
     assert session.readStream.format("kafka").options.call_args.kwargs == {
         "kafka.bootstrap.servers": "broker.test:9092",
         "subscribe": "transactions",

@@ -18,9 +18,7 @@ from tallylake.streaming.payload import accepted_events
 from tallylake.streaming.replay import periodic_summaries
 from tests import samples
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.samples import NOON, message, payment
-
-MINUTE, HOUR = timedelta(minutes=1), timedelta(hours=1)
+from tests.samples import HOUR, MINUTE, NOON, message, payment
 
 # Each job under the name of the statement that gives its final result.
 JOBS = {
@@ -120,7 +118,8 @@ def test_late_and_undated_payments_are_set_aside_and_redeliveries_dropped(delive
     redelivery = message(3, payment("punctual", "99.00"), published_at=NOON + timedelta(days=400))
     job = deliver(marts.LiveHourlySummary, [redelivery, arriving[1]])
     assert job.result().collect() == [(NOON, "fuel", 1, Decimal("10.00"), 10.0, 0)]
-    assert sorted(row.transaction_id for row in job.set_aside.read().collect()) == ["late", "undated"]
+    set_aside = job.set_aside.read().collect()
+    assert sorted(row.transaction_id for row in set_aside) == ["late", "undated"]
 
 
 def test_a_payment_that_arrives_out_of_order_joins_two_sessions_across_midnight(deliver):
