@@ -105,7 +105,7 @@ def publish(spark: SparkSession, options: Namespace) -> None:
         outbox.start_at(utc_now())
     while True:
         if isinstance(source, FolderSource):
-            payments = stream_table(spark, source.folder, "raw_transactions")
+            payments = stream_table(spark, source.folder, "raw_transactions", options.batch_files)
         else:
             outbox.poll(source.read("raw_transactions"), utc_now())
             payments = outbox.stream()
@@ -126,8 +126,7 @@ def consume(spark: SparkSession, options: Namespace) -> None:
 
 def feed_silver(spark: SparkSession, options: Namespace) -> None:
     """Append the payments in the topic to a Silver of their own."""
-    users = _source(spark, options).read("raw_users")
-    _run_stream(marts.LiveSilver(spark, options.state, users), options)
+    _run_stream(marts.LiveSilver(spark, options.state, _source(spark, options)), options)
 
 
 def train(spark: SparkSession, options: Namespace) -> None:
@@ -155,7 +154,7 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 
 _SOURCE = ("--source", "--jdbc-properties")
-_STREAM = ("--topic", "--brokers", "--state", "--follow")
+_STREAM = ("--topic", "--brokers", "--kafka-options", "--batch-files", "--state", "--follow")
 
 _COMMANDS = {
     daily_run: (*_SOURCE, "--lake", "--now"),
@@ -208,6 +207,8 @@ def _parser() -> ArgumentParser:
         },
         "--topic": {"required": True, "help": "a folder, or with --brokers a Kafka topic"},
         "--brokers": {"help": "Kafka's bootstrap servers"},
+        "--kafka-options": {"type": Path, "help": "a JSON file with options of Spark's connector"},
+        "--batch-files": {"type": int, "help": "the most files that one batch reads from a folder"},
         "--state": {"required": True, "help": "where the job keeps its position and its tables"},
         "--follow": {"action": "store_true", "help": "keep running after catching up"},
         "--from-newest": {"action": "store_true", "help": "on a first start, skip the history"},
@@ -235,14 +236,17 @@ def _summary(function: object) -> str:
 def _source(spark: SparkSession, options: Namespace) -> Source:
     if not options.source.startswith("jdbc:"):
         return FolderSource(spark, options.source)
-    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-    return JdbcSource(spark, options.source, properties)
+    return JdbcSource(spark, options.source, _read_json(options.jdbc_properties))
 
 
 def _topic(options: Namespace) -> Topic:
     if options.brokers:
-        return KafkaTopic(options.brokers, options.topic)
-    return FolderTopic(options.topic)
+        return KafkaTopic(options.brokers, options.topic, _read_json(options.kafka_options))
+    return FolderTopic(options.topic, options.batch_files)
+
+
+def _read_json(path: Path | None) -> dict[str, str]:
+    return json.loads(path.read_text("utf-8")) if path else {}
 
 
 def _run_stream(job: StreamJob, options: Namespace) -> None:

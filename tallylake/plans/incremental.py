@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.calendar import day_of, timestamp
@@ -25,10 +25,16 @@ from tallylake.sources.workspace import materialize
 
 
 class IncrementalSilver:
-    """A Silver that is merged into. Each row keeps the `run_date` of its version."""
+    """A Silver that is merged into. Each row keeps the `run_date` of its version.
+
+    A day's corrections are few, but strewn over whole months. So a merge writes only its own rows
+    and the ids that they supersede, and `read` leaves out the older versions of these. `purge`
+    then takes them out of their folders, with one rewrite for any number of run dates.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = silver_table(spark, location, by_month=True)
+        self.table = silver_table(spark, f"{location}/payments", by_month=True)
+        self._superseded = Table(spark, f"{location}/superseded")
 
     def start(self, transactions: DataFrame, users: DataFrame) -> None:
         """Store the Silver of a full extract, unless the table has been started before."""
@@ -37,17 +43,46 @@ class IncrementalSilver:
             self.table.replace(silver_rows(transactions, users).withColumn("run_date", no_run_date))
 
     def apply(self, deltas: DataFrame, users: DataFrame) -> list[date]:
-        """Merge each run date that is not yet applied, oldest first, and return those dates.
-
-        A version without a positive amount only removes its payment.
-        """
+        """Merge the run dates that are not yet applied, oldest first, and purge. Returns them."""
         pending = _pending_run_dates(self.table, deltas)
         for run_date in pending:
-            batch = deltas.where(F.col("run_date") == run_date).distinct()
-            rows = enrich(batch, users, "run_date")
-            self.table.merge(rows, batch.select("transaction_id"), run_date.isoformat())
+            self.merge(deltas, users, run_date)
+        self.purge()
         return pending
 
+    def merge(self, deltas: DataFrame, users: DataFrame, run_date: date) -> None:
+        """Take in one run date. A version without a positive amount only removes its payment."""
+        batch, position = deltas.where(F.col("run_date") == run_date), run_date.isoformat()
+        ids = batch.select("transaction_id", F.col("run_date").alias("superseded_on"))
+        self._superseded.append(ids, position)
+        self.table.append(enrich(batch.distinct(), users, "run_date"), position)
+
+    def read(self) -> DataFrame:
+        """Each payment in the version that is in force."""
+        rows = self.table.read()
+        return self._match_outdated(rows, "left_anti") if self._has_outdated_rows() else rows
+
+    def purge(self) -> None:
+        """Rewrite the folders that hold superseded rows, and no others."""
+        if not self._has_outdated_rows():
+            return
+        touched = self.table.partitions_of(self._match_outdated(self.table.read(), "left_semi"))
+        in_force = self._match_outdated(self.table.read_partitions(touched), "left_anti")
+        self.table.replace_partitions(in_force, touched)
+        self._superseded.replace(self._superseded.read().where(~self._is_merged()))
+
+    def _has_outdated_rows(self) -> bool:
+        return self.table.position is not None and bool(self._superseded.partitions())
+
+    def _is_merged(self) -> Column:
+        """Ids count only once their new rows are stored too; a merge may stop between the two."""
+        return F.col("superseded_on") <= date.fromisoformat(self.table.position)
+
+    def _match_outdated(self, rows: DataFrame, how: str) -> DataFrame:
+        ids = self._superseded.read().where(self._is_merged())
+        is_older = F.col("run_date").isNull() | (F.col("run_date") < F.col("superseded_on"))
+        return join_groups(rows, ids, ["transaction_id"], how, is_older)
+
 
 class IncrementalDailySummary:
     """The daily mart, stored by day so that a refresh rewrites only the days that changed."""

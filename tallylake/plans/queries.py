@@ -114,7 +114,7 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = incremental.IncrementalSilver(spark, new_location(spark, "silver"))
     store.start(read_transactions(spark, data_dir), users)
     store.apply(read_table(spark, data_dir, "transaction_deltas"), users)
-    return store.table.read().drop("processed_at")
+    return store.read().drop("processed_at")
 
 
 def daily_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

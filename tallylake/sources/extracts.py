@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallylake.schemas import SOURCE_SCHEMAS, check_schema
 from tallylake.sources.files import escape_glob
@@ -51,8 +52,16 @@ def stream_table(
     spark: SparkSession, folder: str, table_name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An exported table as a stream: its present files, then those that are added to it."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table_name])
+    # A plain path would have to be a folder; a pattern may also match a single file.
+    pattern = f"{escape_glob(str(folder))}/{{{table_name}.parquet}}"
+    return stream_parquet(spark, pattern, SOURCE_SCHEMAS[table_name], files_per_batch)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None
+) -> DataFrame:
+    """Parquet files as a stream. Without `files_per_batch`, a batch takes all that have arrived."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path would have to be a folder; a pattern may also match a single file.
-    return reader.parquet(f"{escape_glob(str(folder))}/{{{table_name}.parquet}}")
+    return reader.parquet(path)

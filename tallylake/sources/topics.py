@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallylake.schemas import MESSAGES
+from tallylake.sources.extracts import stream_parquet
 
 _STORED_MESSAGES = StructType([*MESSAGES, StructField("sender", StringType())])
 
@@ -34,13 +35,17 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as Parquet files, written exactly once by Spark's file sink."""
+    """Messages as Parquet files, written exactly once by Spark's file sink.
+
+    With `files_per_batch`, a subscriber works off a backlog in steps that each save its position.
+    """
 
     location: str
+    files_per_batch: int | None = None
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """See `Topic.subscribe`."""
-        return spark.readStream.schema(MESSAGES).parquet(self.location)
+        return stream_parquet(spark, self.location, MESSAGES, self.files_per_batch)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """See `Topic.writer`. Each source file acts as a partition, and its rows as offsets."""

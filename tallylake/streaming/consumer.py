@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallylake.functions.calendar import day_of, month_of
 from tallylake.functions.money import percentage, total
-from tallylake.operators.joins import join_groups
+from tallylake.operators.joins import join_groups, stack
 from tallylake.quality.gates import MAX_FRAUD_PCT
 from tallylake.sources.tables import Layout, Table
 from tallylake.sources.workspace import cached
@@ -23,9 +23,9 @@ from tallylake.streaming.payload import (
 )
 
 
-def category_totals(events: DataFrame) -> DataFrame:
+def category_totals(events: DataFrame, *more_keys: Column) -> DataFrame:
     """Messages, amount and fraud per category."""
-    return events.groupBy("category").agg(
+    return events.groupBy("category", *more_keys).agg(
         F.count("*").alias("tx_count"),
         total().alias("total_amount"),
         F.count_if("is_fraud").alias("fraud_count"),
@@ -192,21 +192,21 @@ class Consumer(StreamJob):
         return stream.writeStream.foreachBatch(self._take)
 
     def _take(self, messages: DataFrame, batch_id: int) -> None:
-        with cached(decode(messages).drop("user_id", "country", "status", "created_at")) as decoded:
-            events = decoded.where(is_accepted())
-            self.quarantine.append(rejected(decoded), batch_id)
-            self.alerts.append(fraud_alerts(events), batch_id)
-            self.totals.replace(self._with_stored(category_totals(events)), batch_id)
-
-    def _with_stored(self, totals: DataFrame) -> DataFrame:
-        if not self.totals.exists:
-            return totals
-        return (
-            totals.unionByName(self.totals.read())
-            .groupBy("category")
-            .agg(
-                F.sum("tx_count").alias("tx_count"),
-                total("total_amount").alias("total_amount"),
-                F.sum("fraud_count").alias("fraud_count"),
-            )
+        # Only the few flagged and rejected messages are kept whole; the others are just added up.
+        decoded = decode(messages)
+        notable = F.when(F.col("is_fraud") | ~is_accepted(), F.struct(*decoded.columns))
+        with cached(category_totals(decoded, notable.alias("notable"))) as digest:
+            kept = digest.where(F.col("notable").isNotNull()).select("notable.*")
+            self.quarantine.append(rejected(kept), batch_id)
+            self.alerts.append(fraud_alerts(kept), batch_id)
+            self._add_to_totals(digest.where(F.col("notable.reject_reason").isNull()), batch_id)
+
+    def _add_to_totals(self, subtotals: DataFrame, batch_id: int) -> None:
+        if self.totals.exists:
+            subtotals = stack([subtotals, self.totals.read()])
+        totals = subtotals.groupBy("category").agg(
+            F.sum("tx_count").alias("tx_count"),
+            total("total_amount").alias("total_amount"),
+            F.sum("fraud_count").alias("fraud_count"),
         )
+        self.totals.replace(totals, batch_id)

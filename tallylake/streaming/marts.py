@@ -15,6 +15,7 @@ from tallylake.operators.joins import join_groups, stack
 from tallylake.plans.marts import top_category
 from tallylake.plans.payments import with_cleaned_codes
 from tallylake.plans.silver import enrich, silver_table
+from tallylake.sources.extracts import Source
 from tallylake.sources.tables import Layout, Table
 from tallylake.streaming.deliveries import Changes, UniquePayments
 from tallylake.streaming.payload import decode, is_on_time, rejected
@@ -70,11 +71,14 @@ def update_summary(
 
 
 class LiveSilver(UniquePayments):
-    """Appends each payment to Silver, with user details from `users`, not from its payload."""
+    """Appends each payment to Silver, with user details from the `source`, not from its payload.
 
-    def __init__(self, spark: SparkSession, location: str, users: DataFrame):
+    The users are read anew for each batch, so that those who have just signed up are found.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, source: Source):
         super().__init__(spark, location)
-        self._users = users
+        self._source = source
         self.silver = silver_table(spark, f"{location}/silver")
 
     def result(self) -> DataFrame:
@@ -91,8 +95,8 @@ class LiveSilver(UniquePayments):
         return stack([super()._entries(stream), rejects])
 
     def _apply(self, changes: Changes) -> None:
-        payments = changes.where(is_dated_payment())
-        payments.map(lambda rows: enrich(rows, self._users)).copy_to(self.silver)
+        payments, users = changes.where(is_dated_payment()), self._source.read("raw_users")
+        payments.map(lambda rows: enrich(rows, users)).copy_to(self.silver)
 
 
 class LiveHourlySummary(UniquePayments):

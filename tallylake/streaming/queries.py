@@ -11,7 +11,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.defaults import RUN_TIME
-from tallylake.sources.extracts import read_table, read_transactions, read_users, stream_table
+from tallylake.sources.extracts import (
+    FolderSource,
+    read_table,
+    read_transactions,
+    read_users,
+    stream_table,
+)
 from tallylake.sources.topics import FolderTopic, no_messages
 from tallylake.sources.workspace import new_location
 from tallylake.streaming import behaviour, consumer, marts, paging
@@ -114,8 +120,8 @@ def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as fed from the stream: decoded, deduplicated, filtered, enriched and cleaned."""
-    users = read_users(spark, data_dir)
-    return _consumed(spark, data_dir, marts.LiveSilver, users=users).drop("processed_at")
+    source = FolderSource(spark, data_dir)
+    return _consumed(spark, data_dir, marts.LiveSilver, source=source).drop("processed_at")
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

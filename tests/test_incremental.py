@@ -2,6 +2,8 @@
 
 from datetime import date, timedelta
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallylake.plans import incremental
@@ -18,14 +20,18 @@ LONG_AGO = NOON - timedelta(days=100)
 def test_stopping_between_run_dates_and_repeating_changes_nothing(spark, awkward_dir, location):
     extract, known = read_transactions(spark, awkward_dir), read_users(spark, awkward_dir)
     deltas = read_table(spark, awkward_dir, "transaction_deltas")
-    for arrived in (deltas.where(F.col("run_date") == FIRST_RUN), deltas, deltas):
+    for arrived in (deltas.where(F.col("run_date") == FIRST_RUN), deltas):
         incremental.apply_deltas(extract, arrived, known, location)
 
-    silver = incremental.IncrementalSilver(spark, f"{location}/silver").table
+    silver = incremental.IncrementalSilver(spark, f"{location}/silver")
     days = incremental.IncrementalDailySummary(spark, f"{location}/daily_summary").table
     payers = incremental.IncrementalUserMetrics(spark, f"{location}/user_metrics")
-    assert (silver.version, days.version, payers.table.version) == (4, 3, 3)
-    assert_matches_sql(silver.read().drop("processed_at"), sql_spec("silver_upsert"), awkward_dir)
+    versions_before_repeat = (silver.table.version, days.version, payers.table.version)
+    incremental.apply_deltas(extract, deltas, known, location)
+
+    assert (silver.table.version, days.version, payers.table.version) == versions_before_repeat
+    for rows in (silver.read(), silver.table.read()):
+        assert_matches_sql(rows.drop("processed_at"), sql_spec("silver_upsert"), awkward_dir)
     assert_matches_sql(days.read(), sql_spec("daily_summary_incremental"), awkward_dir)
     assert_matches_sql(payers.read(), sql_spec("user_metrics_incremental"), awkward_dir)
 
@@ -46,6 +52,25 @@ def test_a_voided_payment_comes_back_in_the_folder_of_its_new_category(spark, lo
     assert silver.table.read_partitions(december).inputFiles() == untouched
 
 
+def test_a_merge_shows_whole_or_not_at_all_whenever_it_is_purged(spark, location):
+    def amounts() -> list:
+        reader = incremental.IncrementalSilver(spark, location)
+        return [row.amount for row in reader.read().collect()]
+
+    silver, known = incremental.IncrementalSilver(spark, location), users(spark, user())
+    silver.start(transactions(spark, payment("t1", "1.00")), known)
+    first = frame(spark, "transaction_deltas", [payment("t1", "2.00", run_date=FIRST_RUN)])
+    second = frame(spark, "transaction_deltas", [payment("t1", "3.00", run_date=SECOND_RUN)])
+    silver.merge(first, known, FIRST_RUN)
+    with pytest.raises(PySparkException):
+        silver.merge(second, known.where("assert_true(age < 0) IS NULL"), SECOND_RUN)
+    assert amounts() == [2]
+    silver.purge()
+    assert amounts() == [2]
+    silver.merge(second, known, SECOND_RUN)
+    assert amounts() == [3]
+
+
 def test_a_redated_payment_refreshes_its_old_and_its_new_day_only(spark, location):
     extract = transactions(spark, payment("t1"), payment("old", created_at=LONG_AGO))
     mart = incremental.IncrementalDailySummary(spark, location)

@@ -5,7 +5,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tallylake.plans import gold, marts, silver
 from tallylake.plans.bronze import Bronze

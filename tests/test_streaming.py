@@ -7,8 +7,9 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallylake.sources.extracts import read_users, stream_table
+from tallylake.sources.extracts import FolderSource, stream_table
 from tallylake.sources.files import Journal
+from tallylake.sources.topics import FolderTopic
 from tallylake.sql_specs import sql_spec
 from tallylake.streaming import behaviour, consumer, marts
 from tallylake.streaming.closed_hours import ClosedHours
@@ -65,7 +66,7 @@ def test_disorder_restarts_and_a_crash_do_not_change_the_result(
     spark, deliver, awkward_dir, statement
 ):
     kind = JOBS[statement]
-    arguments = {"users": read_users(spark, awkward_dir)} if kind is marts.LiveSilver else {}
+    arguments = {"source": FolderSource(spark, awkward_dir)} if kind is marts.LiveSilver else {}
     shuffled = samples.awkward_tables()["topic_messages"]
     random.Random(1).shuffle(shuffled)
 
@@ -98,8 +99,8 @@ def test_the_consumer_neither_loses_nor_repeats_after_a_crash_between_its_tables
 
 
 @pytest.mark.parametrize("kind", [consumer.Decoder, marts.LiveSilver])
-def test_rejected_messages_are_kept_with_text_and_reason(spark, deliver, kind):
-    arguments = {"users": samples.users(spark)} if kind is marts.LiveSilver else {}
+def test_rejected_messages_are_kept_with_text_and_reason(spark, deliver, empty_dir, kind):
+    arguments = {"source": FolderSource(spark, empty_dir)} if kind is marts.LiveSilver else {}
     arriving = [message(0, payment("t1")), message(1, "ping"), message(2, '{"amount": null}')]
     quarantine = deliver(kind, arriving, **arguments).quarantine()
     assert_same_rows(
@@ -108,6 +109,27 @@ def test_rejected_messages_are_kept_with_text_and_reason(spark, deliver, kind):
     )
 
 
+def test_a_running_job_finds_users_who_sign_up_later(spark, tmp_path, location):
+    job = marts.LiveSilver(spark, location, FolderSource(spark, str(tmp_path)))
+    for number in range(2):
+        first_payment = payment(f"t{number}", user_id=f"u{number}")
+        samples.add_file(tmp_path, "raw_users", [samples.user(f"u{number}")])
+        samples.add_file(tmp_path, "topic_messages", [message(number, first_payment)])
+        job.catch_up(stream_table(spark, str(tmp_path), "topic_messages"))
+    assert sorted(row.username for row in job.result().collect()) == ["name-u0", "name-u1"]
+
+
+def test_a_backlog_is_worked_off_in_steps_that_share_their_state(spark, tmp_path, location):
+    for offset in range(3):
+        samples.add_file(tmp_path, "topic_messages", [message(offset, payment("t1", f"{offset}"))])
+    topic = FolderTopic(f"{tmp_path}/topic_messages.parquet", files_per_batch=1)
+    job = UniquePayments(spark, location)
+    batches = job.catch_up(topic.subscribe(spark))
+    assert [batch.numInputRows for batch in batches] == [1, 1, 1]
+    assert "rocksdbGetCount" in batches[0].stateOperators[0].customMetrics
+    assert job.result().select("transaction_id", "amount").collect() == [("t1", 0)]
+
+
 def test_late_and_undated_payments_are_set_aside_and_redeliveries_dropped(deliver):
     arriving = [
         message(0, payment("punctual"), published_at=NOON + 2 * HOUR),
