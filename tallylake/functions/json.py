@@ -9,17 +9,11 @@ from tallylake.functions.values import constant, evaluated_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The JSON type behind each type that Spark gives to a parsed value.
-_JSON_TYPES = {
-    "STRING": "string",
-    "DECIMAL": "number",
-    "BIGINT": "number",
-    "DOUBLE": "number",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-    "OBJECT": "object",
-    "ARRAY": "array",
-}
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+# The type of a value that is no number, by its first character once strings have been marked.
+_STRING_MARK = "s"
+_JSON_TYPES = {_STRING_MARK: "string", "t": "boolean", "f": "boolean", "{": "object", "[": "array"}
 
 
 def with_json_object(
@@ -41,7 +35,21 @@ def with_json_object(
     )
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, object or array."""
-    spark_type = F.regexp_extract(F.schema_of_variant(value), "[A-Z]+", 0)
-    return constant(_JSON_TYPES, "map<string,string>")[spark_type]
+def with_field_types(rows: DataFrame, text: str) -> DataFrame:
+    """Keep the rows whose `text` is a JSON object, with the `names` and `types` of its fields.
+
+    A type is string, number, boolean, null, object or array. A repeated name is listed each time.
+    """
+    # Values are read as text, where "1" would look like 1. So every string gets a mark up front.
+    marked = rows.withColumn("marked", F.regexp_replace(text, _STRING, f'"{_STRING_MARK}$1"'))
+    parsed = with_json_object(marked, "marked", "map<string,string>", "fields", "end")
+    return parsed.where(F.col("fields").isNotNull()).select(
+        *rows.columns,
+        F.transform(F.map_keys("fields"), lambda name: F.substr(name, F.lit(2))).alias("names"),
+        F.transform(F.map_values("fields"), _json_type).alias("types"),
+    )
+
+
+def _json_type(value: Column) -> Column:
+    by_first_character = constant(_JSON_TYPES, "map<string,string>")[F.substring(value, 1, 1)]
+    return F.when(value.isNull(), "null").otherwise(F.coalesce(by_first_character, F.lit("number")))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallylake.functions.calendar import timestamp
 from tallylake.functions.values import constant
 from tallylake.sources.workspace import checkpointed, materialize
 
@@ -17,22 +18,31 @@ _ROW_BITS = 33
 _SHORTLIST_FACTOR = 8
 
 
-def first_rows(
+def first_in_time(
     rows: DataFrame,
-    order: Sequence[Column | str],
+    time: str,
+    tie_break: str,
     count: int,
     refine: Callable[[DataFrame], DataFrame],
+    newest_first: bool = False,
 ) -> DataFrame:
     """The first `count` rows of `refine(rows)`, where `refine` may drop rows and add columns.
 
-    Spark would refine all rows, with a shuffle for each join, to keep a handful. Here only a
-    shortlist from the top is refined. If too few of it survive, the whole input is after all.
+    Spark would read and refine all rows, with a shuffle for each join, to keep a handful. Here only
+    the times are read in full. They tell where a shortlist lies, and just that is refined. If too
+    few of it survive, the whole input is refined after all. No time may be null.
     """
-    shortlist = rows.orderBy(*order).limit(count * _SHORTLIST_FACTOR)
-    first = checkpointed(refine(shortlist).orderBy(*order).limit(count))
-    if first.count() < count:
-        first = refine(rows)
-    return first.orderBy(*order).limit(count)
+    order = [F.desc(time) if newest_first else F.asc(time), F.asc(tie_break)]
+    length = count * _SHORTLIST_FACTOR
+    # Every task sends on a shortlist of its own, so there should be no more tasks than cores.
+    times = rows.select(time).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    low, high = times.orderBy(order[0]).limit(length).agg(F.min(time), F.max(time)).first()
+    if low is not None:
+        nearby = rows.where(F.col(time).between(timestamp(low), timestamp(high)))
+        survivors = checkpointed(refine(nearby.orderBy(*order).limit(length)))
+        if survivors.count() >= count:
+            return survivors.orderBy(*order).limit(count)
+    return refine(rows).orderBy(*order).limit(count)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:

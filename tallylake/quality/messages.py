@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.calendar import MICROSECOND, day_of, hour_of, micros_of
-from tallylake.functions.json import json_type, with_json_object
+from tallylake.functions.json import with_field_types
 from tallylake.operators.joins import join_groups
 from tallylake.operators.percentiles import exact_percentiles
 from tallylake.streaming.payload import MAX_DELAY, PAYLOAD_FIELDS
@@ -14,15 +14,9 @@ from tallylake.streaming.payload import MAX_DELAY, PAYLOAD_FIELDS
 
 def field_audit(messages: DataFrame) -> DataFrame:
     """Per day, how many payloads hold each top-level field with each JSON type, or lack it."""
-    objects = with_json_object(
-        messages, "msg_value", "map<string,variant>", "payload", PAYLOAD_FIELDS[0]
-    ).where(F.col("payload").isNotNull())
+    objects = with_field_types(messages, "msg_value")
     # Nearly all messages share a few shapes, so shapes are counted before they are taken apart.
-    shapes = objects.groupBy(
-        day_of("published_at").alias("publish_date"),
-        F.map_keys("payload").alias("names"),
-        F.transform(F.map_values("payload"), json_type).alias("types"),
-    ).count()
+    shapes = objects.groupBy(day_of("published_at").alias("publish_date"), "names", "types").count()
 
     fields = F.array_union("names", F.lit(list(PAYLOAD_FIELDS)))
     from_end = F.array_position(F.reverse("names"), F.col("field")).cast("int")

@@ -61,7 +61,8 @@ def reconcile_topic(
     `delivered` holds one decoded message per payment. A payment is owed a message only if its user
     is known and the topic still retains its day.
     """
-    source = transactions.select("transaction_id", "user_id", "created_at", *_COMPARED).distinct()
+    # Like `delivered`, this leaves its shuffle partitioned by id, so the join needs none.
+    source = transactions.dropDuplicates(["transaction_id"])
     sides = source.select(
         "transaction_id", "user_id", "created_at", F.struct(*_COMPARED).alias("source")
     ).join(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.defaults import RUN_TIME
 from tallylake.plans.gold import as_view
-from tallylake.reports import customers, merchants, overview, sketches, trends
+from tallylake.reports import customers, merchant_names, merchants, overview, sketches, trends
 from tallylake.sources.extracts import read_table, read_transactions, read_users
 from tallylake.sources.tables import Table
 from tallylake.sources.workspace import new_location
@@ -103,7 +103,7 @@ def merchant_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a merchant, mapped to one name for that merchant."""
-    return merchants.match_merchant_names(read_transactions(spark, data_dir))
+    return merchant_names.match_spellings(read_transactions(spark, data_dir))
 
 
 def approx_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:

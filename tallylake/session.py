@@ -31,16 +31,19 @@ def build_session(
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within a block, apply those of the settings for which the session has no value of its own."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def write_side_by_side(

@@ -12,7 +12,7 @@ from tallylake.operators.joins import join_groups, stack
 from tallylake.quality.gates import MAX_FRAUD_PCT
 from tallylake.sources.tables import Layout, Table
 from tallylake.sources.workspace import cached
-from tallylake.streaming.job import AppendingJob, StreamJob, advance_state
+from tallylake.streaming.job import STATE_PARTITIONS, AppendingJob, StreamJob, advance_state
 from tallylake.streaming.payload import (
     PAYLOAD_FIELDS,
     accepted,
@@ -22,6 +22,9 @@ from tallylake.streaming.payload import (
     rejected,
 )
 
+# For state that does not grow with the traffic. Messages are added up before they are shuffled.
+_SMALL_STATE = {STATE_PARTITIONS: "4"}
+
 
 def category_totals(events: DataFrame, *more_keys: Column) -> DataFrame:
     """Messages, amount and fraud per category."""
@@ -77,6 +80,8 @@ class FraudAlerts(AppendingJob):
 class CategoryTotals(StreamJob):
     """Keeps running totals per category in Spark's state store, and publishes them every batch."""
 
+    settings = _SMALL_STATE
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self._totals = Table(spark, f"{location}/totals")
@@ -111,6 +116,8 @@ class FraudRateWindows(StreamJob):
     windows a day.
     """
 
+    settings = _SMALL_STATE
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         by_month = {"month": month_of("window_start")}
@@ -175,6 +182,9 @@ class Consumer(StreamJob):
     the tables that had not taken it yet change.
     """
 
+    # Lets Spark merge the small partitions of a cached batch, so that it gives few files.
+    settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.totals = Table(spark, f"{location}/totals")

@@ -10,18 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from tallylake.session import default_settings
+from tallylake.session import changed_settings
 from tallylake.sources.files import Folder
 from tallylake.sources.topics import no_messages
 
 POLL_INTERVAL = timedelta(seconds=5)
 
+# A query keeps the number of state partitions of its first start, and saves each in every batch.
+STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A job that keeps its position and its tables together under one `location`.
 
-    A new instance on the same location goes on where the last one stopped. `settings` are the Spark
-    settings that the job starts with, unless the session has values of its own.
+    A new instance on the same location goes on where the last one stopped. `settings` are Spark
+    settings that apply to the job's own query, in place of the session's.
     """
 
     settings: ClassVar[dict[str, str]] = {}
@@ -59,7 +62,10 @@ class StreamJob(ABC):
         return list(batches.values())
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        with default_settings(self.spark, self.settings):
+        settings, context = dict(self.settings), self.spark.sparkContext
+        if context.master.startswith("local") and not self.spark.conf.get(STATE_PARTITIONS, None):
+            settings.setdefault(STATE_PARTITIONS, str(context.defaultParallelism))
+        with changed_settings(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.location}/checkpoint").start()
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.calendar import timestamp
-from tallylake.operators.ordering import first_rows, number_rows
+from tallylake.operators.ordering import first_in_time, number_rows
 from tallylake.streaming.payload import publishable
 
 PAGE_SIZE = 500
@@ -40,8 +40,8 @@ def next_page(
     remaining = transactions.where(F.col("created_at") >= time).where(
         (F.col("created_at") > time) | (F.col("transaction_id") > cursor.transaction_id)
     )
-    page = first_rows(
-        remaining, Cursor._fields, page_size, lambda rows: publishable(rows.distinct(), users)
+    page = first_in_time(
+        remaining, *Cursor._fields, page_size, lambda rows: publishable(rows.distinct(), users)
     )
     return page.select(F.row_number().over(Window.orderBy(*Cursor._fields)).alias("row_no"), "*")
 

@@ -120,4 +120,6 @@ def accepted_events(messages: DataFrame) -> DataFrame:
 def _amount(value: Column) -> Column:
     """An amount, rounded to cents: 0 if absent, null if it is no number or too large."""
     unquoted = F.regexp_replace(F.to_json(value), _QUOTED_NUMBER, "$1")
-    return F.coalesce(unquoted, F.lit("0")).try_cast(MONEY)
+    # An object with a repeated name is no valid variant, and must not pass for an absent amount.
+    unreadable = F.get_json_object("msg_value", "$.amount")
+    return F.coalesce(unquoted, unreadable, F.lit("0")).try_cast(MONEY)

@@ -5,7 +5,7 @@ from contextlib import ExitStack
 
 import pytest
 
-from tallylake.session import build_session, default_settings
+from tallylake.session import build_session, changed_settings
 from tests import samples
 
 
@@ -32,7 +32,7 @@ def spark(tmp_path_factory):
 def settings(spark):
     """Set Spark options for the length of one test."""
     with ExitStack() as applied:
-        yield lambda values: applied.enter_context(default_settings(spark, values))
+        yield lambda values: applied.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Sketches, samples and fuzzy matches, against the exact figures or the known truth."""
 
+import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
@@ -7,7 +8,7 @@ import pytest
 
 from tallylake.fraud.audit import stratified_sample
 from tallylake.reports import queries
-from tallylake.reports.merchants import match_merchant_names
+from tallylake.reports.merchant_names import match_spellings
 from tallylake.sources.extracts import read_transactions
 from tallylake.sql_specs import sql_spec
 from tests.comparison import assert_same_rows, run_sql
@@ -95,4 +96,25 @@ def test_damaged_merchant_names_are_matched_and_different_shops_are_not(spark):
     ]
     names = [None, *(name for name, _, _, count in spellings for _ in range(count))]
     rows = transactions(spark, *(payment(f"t{n}", merchant=name) for n, name in enumerate(names)))
-    assert_same_rows(match_merchant_names(rows.union(rows)).collect(), spellings)
+    assert_same_rows(match_spellings(rows.union(rows)).collect(), spellings)
+
+
+def test_every_name_leads_to_its_most_common_neighbour(spark):
+    def one_slip_apart(one: str, other: str) -> bool:
+        while one and other and one[0] == other[0]:
+            one, other = one[1:], other[1:]
+        swapped = one[1::-1] + one[2:]
+        return one[1:] in (other, other[1:]) or other[1:] == one or swapped == other
+
+    def canonical(name: str) -> str:
+        common = [other for other in counts if counts[other] >= 3 * counts[name]]
+        near = [(counts[other], other) for other in common if one_slip_apart(name, other)]
+        return canonical(max(near)[1]) if near else name
+
+    draw = random.Random(4)
+    words = sorted({"".join(draw.choices("abc", k=draw.randint(1, 5))) for _ in range(70)})
+    counts = dict(zip(words, draw.sample(range(1, 200), len(words))))
+    names = Counter(counts).elements()
+    rows = transactions(spark, *(payment(f"t{n}", merchant=name) for n, name in enumerate(names)))
+    matches = match_spellings(rows).select("merchant", "canonical_merchant")
+    assert dict(matches.collect()) == {name: canonical(name) for name in counts}

@@ -1,5 +1,8 @@
 """The command line, from the arguments to the stored result and the exit status."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tallylake.catalog import named_queries
@@ -17,7 +20,8 @@ def source(spark, tmp_path) -> str:
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     purposes = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert list(purposes) == list(named_queries())
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    assert list(purposes) == list(named_queries()) == re.findall(r"\n\| `(\w+)`", guide)
 
 
 def test_a_query_writes_its_whole_result(spark, source, location):

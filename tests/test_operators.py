@@ -12,7 +12,7 @@ from tallylake.operators.components import connected_components
 from tallylake.operators.intervals import join_stretches, overlapping_slices, short_stretches
 from tallylake.operators.joins import join_groups
 from tallylake.operators.lookback import Greatest, IsNew, Total, busy_keys, look_back
-from tallylake.operators.ordering import first_rows, number_rows, running_totals
+from tallylake.operators.ordering import first_in_time, number_rows, running_totals
 from tallylake.operators.percentiles import exact_percentiles
 from tests.comparison import assert_same_rows
 from tests.samples import MICROSECOND, MINUTE, NOON, rows_of
@@ -95,10 +95,13 @@ def test_rows_are_numbered_across_partitions_that_share_their_first_column(spark
 
 @pytest.mark.parametrize("kept_every", [2, 100, 900], ids=["shortlist", "beyond it", "too few"])
 def test_first_rows_are_exact_however_many_are_dropped(spark, kept_every):
-    result = first_rows(
-        spark.range(1000), [F.desc("id")], 3, lambda rows: rows.where(F.col("id") % kept_every == 0)
-    )
-    assert [row.id for row in result.collect()] == list(range(0, 1000, kept_every))[::-1][:3]
+    def thin_out(rows):
+        return rows.where(F.col("id") % kept_every == 0)
+
+    newest_first = [(number, NOON - number // 7 * MINUTE) for number in range(1000)]
+    rows = rows_of(spark, "id int, at timestamp_ntz", reversed(newest_first))
+    result = first_in_time(rows, "at", "id", 3, thin_out, newest_first=True)
+    assert result.collect() == newest_first[::kept_every][:3]
 
 
 def test_percentiles_are_exact_for_ties_extremes_and_null_groups(spark):

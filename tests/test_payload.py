@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 from decimal import Decimal
 
+from tallylake.quality.messages import field_audit
 from tallylake.streaming import payload
 from tests.comparison import assert_same_rows
 from tests.samples import message, messages, payment, transactions, user, users
@@ -49,7 +50,7 @@ def test_amounts_are_numbers_or_plain_decimal_text(spark):
         "9999999999.99": "9999999999.99",
     }
     bad = ["null", "true", '"12,50"', '"n/a"', '""', '" 1"', '"1e2"', "[1]", "1e10", "1e999"]
-    bad.append("9999999999.995")
+    bad += ["9999999999.995", '{"cents": 1, "cents": 2}']
     amounts = {f'{{"amount": {text}}}': Decimal(value) for text, value in usable.items()}
     reasons = {f'{{"amount": {text}}}': "bad_amount" for text in bad}
     assert decoded(spark, [*amounts, "{}"], "amount") == amounts | {"{}": 0}
@@ -87,6 +88,24 @@ def test_an_invalid_time_is_null(spark):
     assert decoded(spark, expected, "created_at") == expected
 
 
+def test_the_audit_tells_the_last_type_of_each_top_level_field(spark):
+    values = {
+        "quoted": ('"12.5"', "string"),
+        "lookalike": ('"{\\"true\\": \\\\"', "string"),
+        "long": (json.dumps('é"' * 20_000), "string"),
+        "": ("-1e3", "number"),
+        "twice": ('"first", "twice": null', "null"),
+        "flag": ("false", "boolean"),
+        "nested": ('{"amount": 1, "amount": 2}', "object"),
+        "list": ("[]", "array"),
+    }
+    text = "{" + ", ".join(f'"{name}": {value}' for name, (value, _) in values.items()) + "}"
+    audit = field_audit(messages(spark, message(0, text), message(1, text[:-1])))
+    expected = [(name, kind, 1) for name, (_, kind) in values.items()]
+    absent = [(name, "absent", 1) for name in payload.PAYLOAD_FIELDS]
+    assert_same_rows(audit.drop("publish_date").collect(), expected + absent)
+
+
 def test_a_payload_is_read_back_exactly_and_tells_neither_email_nor_age(spark):
     payments = transactions(
         spark,

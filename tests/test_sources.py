@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.schemas import MESSAGES, TRANSACTIONS, SchemaMismatch
-from tallylake.session import default_settings
+from tallylake.session import changed_settings
 from tallylake.sources import topics, workspace
 from tallylake.sources.extracts import FolderSource
 from tallylake.sources.jdbc import JdbcSource, uuid_ranges
@@ -85,8 +85,8 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_default_settings_yield_to_the_sessions_own_and_leave_no_trace(spark):
+def test_changed_settings_leave_no_trace(spark):
     own, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    with default_settings(spark, {own: "3", unset: "5"}):
-        assert (spark.conf.get(own), spark.conf.get(unset)) == ("8", "5")
-    assert spark.conf.get(unset, None) is None
+    with changed_settings(spark, {own: "3", unset: "5"}):
+        assert (spark.conf.get(own), spark.conf.get(unset)) == ("3", "5")
+    assert (spark.conf.get(own), spark.conf.get(unset, None)) == ("8", None)
