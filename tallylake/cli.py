@@ -24,6 +24,7 @@ from tallylake.quality import gates
 from tallylake.session import build_session
 from tallylake.sources.extracts import FolderSource, Source, stream_table
 from tallylake.sources.jdbc import JdbcSource
+from tallylake.sources.tables import Table
 from tallylake.sources.topics import FolderTopic, KafkaTopic, Topic
 from tallylake.streaming import behaviour, consumer, marts
 from tallylake.streaming.closed_hours import ClosedHours
@@ -56,7 +57,8 @@ _CONSUMERS = {
 
 def daily_run(spark: SparkSession, options: Namespace) -> None:
     """Run, or continue, the daily run: freshness, Bronze, Silver, Gold, tests and gate."""
-    record = run_day(spark, _source(spark, options), Locations.under(options.lake), options.now)
+    source, lake = _source(spark, options), Locations.under(options.lake)
+    record = run_day(spark, source, lake, options.now, run_name=options.run_name)
     _show(record.summary())
     if not record.succeeded:
         raise gates.QualityGateError(f"the run of {options.now.date()} has a failed step")
@@ -153,11 +155,17 @@ def sql(spark: SparkSession, options: Namespace) -> None:
     _deliver(spark.sql(options.statement), options)
 
 
+def unused_folders(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of a stored table that a retention job may remove."""
+    for folder in Table(spark, options.table).unused_folders():
+        print(folder)
+
+
 _SOURCE = ("--source", "--jdbc-properties")
 _STREAM = ("--topic", "--brokers", "--kafka-options", "--batch-files", "--state", "--follow")
 
 _COMMANDS = {
-    daily_run: (*_SOURCE, "--lake", "--now"),
+    daily_run: (*_SOURCE, "--lake", "--now", "--run-name"),
     build_silver: (*_SOURCE, "--lake", "--now"),
     extract_cut: (*_SOURCE, "--lake", "--now"),
     build_gold: (*_SOURCE, "--lake"),
@@ -170,6 +178,7 @@ _COMMANDS = {
     score: ("--model", *_STREAM),
     query: ("name", "data_dir", "--output"),
     sql: ("statement", *_SOURCE, "--gold", "--output"),
+    unused_folders: ("table",),
 }
 
 
@@ -195,6 +204,7 @@ def _parser() -> ArgumentParser:
         "name": {"choices": named_queries(), "metavar": "name", "help": "see the list command"},
         "job": {"choices": _CONSUMERS},
         "statement": {"help": "a Spark SQL query"},
+        "table": {"help": "the location of a stored table"},
         "data_dir": {"help": "a folder with one <table>.parquet per source table"},
         "--source": {"required": True, "help": "a folder of extracts, or a jdbc: URL"},
         "--jdbc-properties": {"type": Path, "help": "a JSON file with user, password and the like"},
@@ -205,6 +215,7 @@ def _parser() -> ArgumentParser:
             "default": utc_now(),
             "help": "the time on the source's clock (default: the time in UTC)",
         },
+        "--run-name": {"help": "a new name redoes all steps (default: the date)"},
         "--topic": {"required": True, "help": "a folder, or with --brokers a Kafka topic"},
         "--brokers": {"help": "Kafka's bootstrap servers"},
         "--kafka-options": {"type": Path, "help": "a JSON file with options of Spark's connector"},

@@ -53,7 +53,7 @@ Step = Callable[[], Outcome]
 
 
 class RunRecord:
-    """The lasting record of one run date: a small JSON file for every outcome of every step."""
+    """The lasting record of one run: a small JSON file for every outcome of every step."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
@@ -97,11 +97,13 @@ def run_day(
     locations: Locations,
     run_time: datetime,
     retry_delay: timedelta = timedelta(minutes=5),
+    run_name: str | None = None,
 ) -> RunRecord:
     """Run, or continue, the daily run for `run_time`.
 
     All steps after the extract read the Bronze snapshot, so they agree with each other however the
-    source moves meanwhile.
+    source moves meanwhile. A run is recorded under its date. To redo all steps of a date, as after
+    repairing the source, give the run a `run_name` of its own.
     """
     run_date = run_time.date()
     bronze, gold = Bronze(spark, locations.bronze), Gold(spark, locations.gold)
@@ -136,7 +138,7 @@ def run_day(
         "dq_report": test_models,
         "dq_gate": check_business_rules,
     }
-    record = RunRecord(spark, f"{locations.runs}/{run_date}")
+    record = RunRecord(spark, f"{locations.runs}/{run_name or run_date}")
     run_steps(steps, record, retry_delay)
     return record
 

@@ -205,12 +205,13 @@ class Table:
         return self._write(rows, dropped, position, expected_rows)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and failed writes. Ask while no job is writing."""
-        in_use = set(self._last_mark().folders)
-        live_writes = {_write_of(folder) for folder in in_use}
-        unused = []
-        for write in self._data.names("write=*"):
-            unused += set(self._leaf_folders(write)) - in_use if write in live_writes else [write]
+        """Folders of replaced versions and failed writes. Ask only after a job has succeeded."""
+        mark = self._last_mark()
+        live_writes = {_write_of(folder) for folder in mark.folders}
+        unused = set(self._data.names("write=*")) - live_writes
+        for write in live_writes:
+            unused.update(self._leaf_folders(write, mark.levels))
+        unused.difference_update(mark.folders)
         return [f"{self._data.location}/{folder}" for folder in sorted(unused)]
 
     def _pack_small_writes(self) -> None:
@@ -234,7 +235,7 @@ class Table:
         if expected_rows not in (None, row_count):
             raise RowCountMismatch(f"{self.location}: {row_count} rows instead of {expected_rows}")
 
-        folders = self._leaf_folders(write) if row_count else []
+        folders = self._leaf_folders(write, self._partition_by) if row_count else []
         small = folders if row_count < SMALL_FOLDER_ROWS * len(folders) else []
         mark = _Mark(
             position=previous.position if position is None else position,
@@ -251,8 +252,8 @@ class Table:
         log.info("wrote %d rows to %s", row_count, self.location)
         return row_count
 
-    def _leaf_folders(self, write: str) -> list[str]:
-        return self._data.names("/".join([write, *(f"{name}=*" for name in self._partition_by)]))
+    def _leaf_folders(self, write: str, levels: Collection[str]) -> list[str]:
+        return self._data.names("/".join([write, *(f"{name}=*" for name in levels)]))
 
     def _lay_out(self, rows: DataFrame) -> DataFrame:
         rows = rows.withColumns(self._partition_by)

@@ -7,6 +7,8 @@ import pytest
 
 from tallylake.catalog import named_queries
 from tallylake.cli import main
+from tallylake.sources.extracts import FolderSource
+from tallylake.sources.jdbc import JdbcSource
 from tallylake.streaming.consumer import Consumer
 from tests.samples import NOON, add_file, payment, user, write_tables
 
@@ -41,6 +43,14 @@ def test_a_load_reports_the_rows_written(source, location, capsys, command):
     assert "'raw_transactions': 2, 'raw_users': 1" in capsys.readouterr().out
 
 
+def test_only_the_replaced_silver_is_listed_as_unused(source, location, capsys):
+    for _ in range(2):
+        assert main(["build-silver", "--source", source, "--lake", location]) == 0
+    capsys.readouterr()
+    assert main(["unused-folders", f"{location}/silver"]) == 0
+    assert re.fullmatch(r".*/silver/data/write=1-\w+\n", capsys.readouterr().out)
+
+
 def test_sql_sees_the_live_source_beside_the_stored_marts(spark, source, location):
     assert main(["build-gold", "--source", source, "--lake", location]) == 0
     add_file(source, "raw_transactions", [payment("t3", "8.00")])
@@ -67,3 +77,16 @@ def test_published_payments_are_consumed_and_scored(spark, source, location, cap
     assert main(["train", "--source", source, "--model", f"{location}/model"]) == 0
     assert run("score", "--model", f"{location}/model") == 0
     assert "new-payment" in capsys.readouterr().out
+
+
+def test_a_database_is_polled_and_its_payments_reach_silver(
+    spark, source, location, capsys, monkeypatch
+):
+    # The address is made up, and the files stand in for the database behind it.
+    monkeypatch.setattr(JdbcSource, "read", FolderSource(spark, source).read)
+    options = ["--source", "jdbc:postgresql://db.test/shop", "--topic", f"{location}/topic"]
+    for sent in (2, 0):
+        assert main(["publish", *options, "--state", f"{location}/publisher"]) == 0
+        assert capsys.readouterr().out == f"{sent} messages sent\n"
+    assert main(["feed-silver", *options, "--state", f"{location}/feed"]) == 0
+    assert capsys.readouterr().out.count("name-u1") == 2

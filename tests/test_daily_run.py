@@ -17,7 +17,7 @@ from tallylake.plans.daily_run import (
     run_steps,
 )
 from tallylake.sources.extracts import FolderSource
-from tests.samples import NOON, payment, user, write_tables
+from tests.samples import NOON, add_file, payment, user, write_tables
 
 AT_ONCE = timedelta(0)
 
@@ -39,6 +39,14 @@ def test_clean_tables_pass_every_step(spark, clean_source, location):
     assert record.succeeded
 
 
+def test_a_run_under_a_new_name_extracts_the_repaired_source(spark, clean_source, location):
+    lake = Locations.under(location)
+    add_file(clean_source.folder, "raw_transactions", [payment("orphan", user_id="u2")])
+    assert outcomes(run_day(spark, clean_source, lake, NOON, AT_ONCE))[-1] == (FAILED, 1)
+    add_file(clean_source.folder, "raw_users", [user("u2")])
+    assert run_day(spark, clean_source, lake, NOON, AT_ONCE, run_name="repaired").succeeded
+
+
 def test_a_stale_source_stops_the_run_before_anything_is_written(spark, clean_source, location):
     record = run_day(spark, clean_source, Locations.under(location), NOON + timedelta(2), AT_ONCE)
     assert outcomes(record) == [(FAILED, 0)] + [(SKIPPED, None)] * 5

@@ -1,13 +1,13 @@
 """Every named query against its SQL statement: on realistic, on awkward and on empty tables."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallylake.catalog import named_queries
 from tallylake.sql_specs import sql_spec
 from tests.comparison import assert_matches_sql, plan_of
+from tests.parallel import start_cases
 
 QUERIES = named_queries()
 
@@ -35,27 +35,20 @@ OPEN_ENDED = {
 
 
 @pytest.fixture(scope="module")
-def runs(spark, request):
-    """The result and rows of each selected case. A small query keeps just one core busy."""
+def runs(spark, request, medium_dir, awkward_dir, empty_dir):
+    folders = {"medium_dir": medium_dir, "awkward_dir": awkward_dir, "empty_dir": empty_dir}
 
-    def run(name: str, data_dir: str):
-        result = QUERIES[name](spark.newSession(), data_dir)
+    def run(name: str, tables: str):
+        result = QUERIES[name](spark.newSession(), folders[tables])
         return result, result.collect()
 
-    items = [item for item in request.session.items if item.module is request.module]
-    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in items]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
-        for name, tables in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    yield from start_cases(request, run)
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in OPEN_ENDED])
 def test_query_matches_its_sql(runs, request, name, tables):
-    result, rows = runs.pop((name, tables)).result()
+    result, rows = runs.pop(request.node.nodeid).result()
     statement, estimated = ESTIMATING.get(name, (name, None))
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(result, sql_spec(statement), data_dir, estimated, rows)
@@ -64,6 +57,6 @@ def test_query_matches_its_sql(runs, request, name, tables):
 
 @pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", sorted(OPEN_ENDED))
-def test_open_ended_query_gives_no_rows(runs, name, tables):
-    _, rows = runs.pop((name, tables)).result()
+def test_open_ended_query_gives_no_rows(runs, request, name, tables):
+    _, rows = runs.pop(request.node.nodeid).result()
     assert rows == []

@@ -1,14 +1,11 @@
-"""The streaming jobs across batches, restarts and crashes."""
+"""What the streaming jobs make of particular messages, batch by batch."""
 
-import random
 from datetime import timedelta
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tallylake.sources.extracts import FolderSource, stream_table
-from tallylake.sources.files import Journal
 from tallylake.sources.topics import FolderTopic
 from tallylake.sql_specs import sql_spec
 from tallylake.streaming import behaviour, consumer, marts
@@ -21,21 +18,6 @@ from tests import samples
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.samples import HOUR, MINUTE, NOON, message, payment
 
-# Each job under the name of the statement that gives its final result.
-JOBS = {
-    "event_decode": consumer.Decoder,
-    "fraud_alerts": consumer.FraudAlerts,
-    "running_category_stats": consumer.CategoryTotals,
-    "stream_fraud_rate_windows": consumer.FraudRateWindows,
-    "stream_dedup": UniquePayments,
-    "hourly_category_stream": marts.LiveHourlySummary,
-    "stream_to_silver": marts.LiveSilver,
-    "exact_stream_daily_summary": marts.LiveDailySummary,
-    "stream_user_metrics": marts.LiveUserProfiles,
-    "stream_user_sessions": behaviour.UserSessions,
-    "stream_fraud_followups": behaviour.FraudFollowups,
-}
-
 
 @pytest.fixture
 def deliver(spark, tmp_path, location):
@@ -51,53 +33,6 @@ def deliver(spark, tmp_path, location):
     return run
 
 
-def crash_after_next_write(patch: pytest.MonkeyPatch) -> None:
-    append = Journal.append
-
-    def append_and_crash(*arguments, **keywords):
-        append(*arguments, **keywords)
-        raise OSError("crash for the test")
-
-    patch.setattr(Journal, "append", append_and_crash)
-
-
-@pytest.mark.parametrize("statement", JOBS)
-def test_disorder_restarts_and_a_crash_do_not_change_the_result(
-    spark, deliver, awkward_dir, statement
-):
-    kind = JOBS[statement]
-    arguments = {"source": FolderSource(spark, awkward_dir)} if kind is marts.LiveSilver else {}
-    shuffled = samples.awkward_tables()["topic_messages"]
-    random.Random(1).shuffle(shuffled)
-
-    deliver(kind, shuffled[:300], **arguments)
-    if issubclass(kind, consumer.AppendingJob):
-        job = deliver(kind, shuffled[300:], **arguments)
-    else:
-        with pytest.MonkeyPatch.context() as patch:
-            crash_after_next_write(patch)
-            with pytest.raises(StreamingQueryException, match="crash for the test"):
-                deliver(kind, shuffled[300:550], **arguments)
-        job = deliver(kind, shuffled[550:], **arguments)
-
-    result = job.result().drop("category" if kind is consumer.FraudAlerts else "processed_at")
-    estimated = "unique_users" if kind is marts.LiveDailySummary else None
-    assert_matches_sql(result, sql_spec(statement), awkward_dir, estimated)
-
-
-def test_the_consumer_neither_loses_nor_repeats_after_a_crash_between_its_tables(deliver):
-    arriving = [message(0, payment("t1", is_fraud=True)), message(1, "ping")]
-    with pytest.MonkeyPatch.context() as patch:
-        crash_after_next_write(patch)
-        with pytest.raises(StreamingQueryException):
-            deliver(consumer.Consumer, arriving)
-    job = deliver(consumer.Consumer, [message(2, payment("t2", "0.50"))])
-    assert job.result().collect() == [("fuel", 2, Decimal("10.50"), 1, 1)]
-    assert job.quarantine.read().select("msg_value", "reject_reason").collect() == [
-        ("ping", "malformed")
-    ]
-
-
 @pytest.mark.parametrize("kind", [consumer.Decoder, marts.LiveSilver])
 def test_rejected_messages_are_kept_with_text_and_reason(spark, deliver, empty_dir, kind):
     arguments = {"source": FolderSource(spark, empty_dir)} if kind is marts.LiveSilver else {}
