@@ -87,6 +87,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_changed_settings_leave_no_trace(spark):
     own, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    before = spark.conf.get(own)
     with changed_settings(spark, {own: "3", unset: "5"}):
         assert (spark.conf.get(own), spark.conf.get(unset)) == ("3", "5")
-    assert (spark.conf.get(own), spark.conf.get(unset, None)) == ("8", None)
+    assert (spark.conf.get(own), spark.conf.get(unset, None)) == (before, None)

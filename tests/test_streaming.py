@@ -11,6 +11,7 @@ from tallylake.sql_specs import sql_spec
 from tallylake.streaming import behaviour, consumer, marts
 from tallylake.streaming.closed_hours import ClosedHours
 from tallylake.streaming.deliveries import UniquePayments
+from tallylake.streaming.job import STATE_PARTITIONS
 from tallylake.streaming.monitor import StreamMonitor
 from tallylake.streaming.payload import accepted_events
 from tallylake.streaming.replay import periodic_summaries
@@ -65,6 +66,15 @@ def test_a_backlog_is_worked_off_in_steps_that_share_their_state(spark, tmp_path
     assert job.result().select("transaction_id", "amount").collect() == [("t1", 0)]
 
 
+def test_state_is_partitioned_by_its_size_and_by_the_cores(spark, awkward_dir, tmp_path):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.unset(STATE_PARTITIONS)
+    for kind, partitions in ((consumer.CategoryTotals, 4), (UniquePayments, cores)):
+        job = kind(session, str(tmp_path / kind.__name__))
+        (batch,) = job.catch_up(stream_table(session, awkward_dir, "topic_messages"))
+        assert batch.stateOperators[0].numShufflePartitions == partitions
+
+
 def test_late_and_undated_payments_are_set_aside_and_redeliveries_dropped(deliver):
     arriving = [
         message(0, payment("punctual"), published_at=NOON + 2 * HOUR),
