@@ -9,9 +9,9 @@ from tallylake.functions.calendar import day_of
 from tallylake.functions.moments import Moments, squared_cents
 from tallylake.functions.money import CENTS_PER_BLOCK, cents
 from tallylake.operators.joins import join_groups, stack
-from tallylake.operators.lookback import Total, busy_keys, look_back
+from tallylake.operators.lookback import Total
 from tallylake.operators.ordering import running_totals
-from tallylake.plans.payments import clean_payments
+from tallylake.plans.payments import clean_payments, payments_with_past, with_cleaned_codes
 from tallylake.schemas import MONEY
 from tallylake.sources.workspace import checkpointed, materialize
 
@@ -25,25 +25,30 @@ _PASSES_PER_CHECKPOINT = 4
 
 
 def peer_outliers(transactions: DataFrame, deviations: float = 2.0) -> DataFrame:
-    """The payments far above the mean of their day, category and currency, with their Z-scores."""
+    """The payments far above the mean of their day, category and currency, with their Z-scores.
+
+    The groups' figures are stored first. Spark then knows their size, and if they are few picks the
+    outliers during a scan, so that only these are shuffled to drop their copies.
+    """
     peer_group = ["day", "category", "currency"]
-    payments = (
-        clean_payments(transactions, "amount", "currency", "category", "is_fraud", "created_at")
-        .withColumn("day", day_of("created_at"))
-        .select("transaction_id", *peer_group, "amount", "is_fraud")
-    )
+    dated = transactions.withColumn("day", day_of("created_at"))
     amounts = Moments.of("amount")
-    peers = payments.groupBy(*peer_group).agg(
-        amounts.count.alias("peer_count"),
-        amounts.mean.alias("peer_mean"),
-        amounts.stddev.alias("peer_stddev"),
-        amounts.limit_cents(deviations).alias("limit"),
+    peers = materialize(
+        clean_payments(dated, *peer_group, "amount")
+        .groupBy(*peer_group)
+        .agg(
+            amounts.count.alias("peer_count"),
+            amounts.mean.alias("peer_mean"),
+            amounts.stddev.alias("peer_stddev"),
+            amounts.limit_cents(deviations).alias("limit"),
+        )
     )
+    rows = with_cleaned_codes(dated.select("transaction_id", *peer_group, "amount", "is_fraud"))
     return (
-        join_groups(payments, peers, peer_group)
-        .where(cents() > F.col("limit"))
-        .withColumn("z_score", (F.col("amount") - F.col("peer_mean")) / F.col("peer_stddev"))
+        join_groups(rows, peers, peer_group, "inner", cents() > F.col("limit"))
         .drop("limit")
+        .distinct()
+        .withColumn("z_score", (F.col("amount") - F.col("peer_mean")) / F.col("peer_stddev"))
     )
 
 
@@ -51,7 +56,6 @@ def user_outliers(
     transactions: DataFrame, deviations: float = 2.0, min_history: int = 10
 ) -> DataFrame:
     """The payments far above what the same user had paid until then, with their Z-scores."""
-    payments = clean_payments(transactions, "user_id", "created_at", "amount")
     measures = {
         "prior_count": Total(F.lit(1)),
         "prior_total": Total(F.col("amount")),
@@ -59,7 +63,7 @@ def user_outliers(
     }
     prior = Moments.stored(*measures)
     return (
-        look_back(payments, "user_id", "created_at", measures, busy_keys(transactions, "user_id"))
+        payments_with_past(transactions, ["amount"], measures)
         .where((prior.count >= min_history) & (cents() > prior.mean_cents))
         .where((cents() > prior.limit_cents(deviations)) & (prior.stddev > 0))
         .withColumns({"prior_mean": prior.mean, "prior_stddev": prior.stddev})

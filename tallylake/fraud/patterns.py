@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.calendar import MICROSECOND, day_of
+from tallylake.functions.calendar import MICROSECOND, day_of, timestamp
 from tallylake.operators.intervals import overlapping_slices
 from tallylake.operators.joins import join_groups
 from tallylake.operators.lookback import Greatest, IsNew, Total, busy_keys, look_back
-from tallylake.plans.payments import clean_payments
+from tallylake.plans.payments import clean_payments, payments_with_past
 from tallylake.schemas import MONEY_TOTAL
 
 # Payments that agree in these columns are attempts at the same purchase.
@@ -22,7 +22,6 @@ def velocity_alerts(
     transactions: DataFrame, span: timedelta = timedelta(minutes=10), min_count: int = 5
 ) -> DataFrame:
     """The payments with which a user reaches `min_count` payments in less than `span`."""
-    payments = clean_payments(transactions, "user_id", "created_at", "amount", "status")
     values = {
         "span_count": F.lit(1),
         "span_amount": F.col("amount"),
@@ -33,7 +32,7 @@ def velocity_alerts(
         for name, value in values.items()
     }
     return (
-        look_back(payments, "user_id", "created_at", measures, busy_keys(transactions, "user_id"))
+        payments_with_past(transactions, ["amount", "status"], measures)
         .where(F.col("span_count") >= min_count)
         .withColumn("span_amount", F.col("span_amount").cast(MONEY_TOTAL))
         .drop("amount", "status")
@@ -116,9 +115,6 @@ def alert_followups(payments: DataFrame, within: timedelta) -> DataFrame:
 
 def risk_signals(transactions: DataFrame) -> DataFrame:
     """Every payment with what was known of its user and its merchant when it was made."""
-    payments = clean_payments(
-        transactions, "user_id", "amount", "merchant", "is_fraud", "created_at"
-    )
     one_day = timedelta(hours=24)
     measures = {
         "user_count_24h": Total(F.lit(1), one_day),
@@ -126,22 +122,23 @@ def risk_signals(transactions: DataFrame) -> DataFrame:
         "previous_created_at": Greatest(F.col("created_at")),
         "new_merchant": IsNew(F.col("merchant")),
     }
-    with_user = look_back(
-        payments, "user_id", "created_at", measures, busy_keys(transactions, "user_id")
-    )
+    payments = payments_with_past(transactions, ["amount", "merchant"], measures)
     return (
-        with_merchant_history(with_user, payments, F.lit(True))
+        with_merchant_history(payments, transactions)
         .withColumn("user_amount_24h", F.col("user_amount_24h").cast(MONEY_TOTAL))
         .select("transaction_id", *measures, "merchant_prior_count", "merchant_prior_fraud")
     )
 
 
-def with_merchant_history(rows: DataFrame, payments: DataFrame, counts: Column) -> DataFrame:
+def with_merchant_history(
+    rows: DataFrame, transactions: DataFrame, until: datetime = datetime.max
+) -> DataFrame:
     """Add the merchant's payments on earlier days, and the flagged ones among them.
 
-    Only payments for which `counts` holds are counted. Both figures are null without a merchant.
+    Only payments before `until` are counted. Both figures are null without a merchant.
     """
-    day = day_of("created_at")
+    payments = clean_payments(transactions, "merchant", "is_fraud", "created_at")
+    day, counts = day_of("created_at"), F.col("created_at") < timestamp(until)
     earlier_days = (
         Window.partitionBy("merchant").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.fraud.patterns import with_merchant_history
-from tallylake.functions.calendar import day_of, timestamp
+from tallylake.functions.calendar import day_of
 from tallylake.functions.text import cleaned_codes
-from tallylake.operators.lookback import Greatest, IsNew, Total, busy_keys, look_back
-from tallylake.plans.payments import clean_payments, with_user_columns
-from tallylake.schemas import TRANSACTIONS
+from tallylake.operators.lookback import Greatest, IsNew, Total
+from tallylake.plans.payments import payments_with_past, with_user_columns
 
 Features = dict[str, Column]
 
@@ -46,9 +45,8 @@ def with_user_habits(transactions: DataFrame) -> DataFrame:
         "previous_at": Greatest(F.col("created_at")),
         "is_new_merchant": IsNew(F.col("merchant")),
     }
-    payments = clean_payments(transactions, *TRANSACTIONS.names[1:])
-    busy = busy_keys(transactions, "user_id")
-    return look_back(payments, "user_id", "created_at", measures, busy)
+    columns = ["amount", "currency", "category", "merchant", "status", "is_fraud"]
+    return payments_with_past(transactions, columns, measures)
 
 
 def habit_features() -> Features:
@@ -67,9 +65,7 @@ def with_parties(
     rows: DataFrame, transactions: DataFrame, users: DataFrame, flags_known_until: datetime
 ) -> DataFrame:
     """Add the columns that `party_features` needs, using no flag from `flags_known_until` on."""
-    flagged = clean_payments(transactions, "merchant", "is_fraud", "created_at")
-    is_known = F.col("created_at") < timestamp(flags_known_until)
-    with_merchants = with_merchant_history(rows, flagged, is_known)
+    with_merchants = with_merchant_history(rows, transactions, flags_known_until)
     return with_user_columns(with_merchants, users, day_of("created_at").alias("signed_up_on"))
 
 

@@ -63,16 +63,21 @@ def busy_keys(rows: DataFrame, key: str, min_rows: int = 20_000, max_keys: int =
 def look_back(
     rows: DataFrame, key: str, time: str, measures: Mapping[str, Measure], busy: Sequence
 ) -> DataFrame:
-    """Add one column per measure. `busy` comes from `busy_keys`, and affects only the speed."""
-    values = {name: measure.value for name, measure in measures.items()}
-    prepared = rows.withColumns({_AT: micros_of(time), **values})
+    """Each distinct row with one more column per measure.
+
+    `busy` comes from `busy_keys` over the same rows, and affects only the speed.
+    """
+    inputs = {_AT: micros_of(time)} | {name: measure.value for name, measure in measures.items()}
     columns = [*rows.columns, *measures]
-    if not busy:
-        return _by_window(prepared, key, measures).select(*columns)
     is_busy = F.col(key).isin(*busy)
-    ordinary = _by_window(prepared.where(F.col(key).isNull() | ~is_busy), key, measures)
-    split = _by_blocks(prepared.where(is_busy), key, measures)
-    return ordinary.select(*columns).unionByName(split.select(*columns))
+
+    # These keys are small even with their copies, so one shuffle serves both steps.
+    ordinary = rows.where(F.col(key).isNull() | ~is_busy).repartition(key).distinct()
+    result = _by_window(ordinary.withColumns(inputs), key, measures).select(*columns)
+    if not busy:
+        return result
+    split = _by_blocks(rows.where(is_busy).distinct().withColumns(inputs), key, measures)
+    return result.unionByName(split.select(*columns))
 
 
 def _of_kind(measures: Mapping[str, Measure], kind: type) -> dict:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import cleaned_codes
 from tallylake.operators.joins import join_groups
+from tallylake.operators.lookback import Measure, busy_keys, look_back
 
 USER_DETAILS = ("username", "country", "age")
 
@@ -17,8 +20,15 @@ def clean_payments(transactions: DataFrame, *columns: str) -> DataFrame:
     Rows with one id are copies, so any columns that include the id identify them. Naming the needed
     ones keeps the shuffle narrow, and copies collapse before it.
     """
-    payments = transactions.where(F.col("amount") > 0).select("transaction_id", *columns).distinct()
-    return with_cleaned_codes(payments)
+    return with_cleaned_codes(_positive(transactions, *columns).distinct())
+
+
+def payments_with_past(
+    transactions: DataFrame, columns: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Like `clean_payments`, with `measures` of the earlier payments of each one's user."""
+    payments = with_cleaned_codes(_positive(transactions, "user_id", "created_at", *columns))
+    return look_back(payments, "user_id", "created_at", measures, busy_keys(payments, "user_id"))
 
 
 def with_cleaned_codes(rows: DataFrame) -> DataFrame:
@@ -41,3 +51,7 @@ def with_user_columns(rows: DataFrame, users: DataFrame, *columns: Column | str)
     """Add columns of each row's user. Users grow with the data, so no broadcast is forced."""
     known = users.where(F.col("user_id").isNotNull()).select("user_id", *columns)
     return join_groups(rows, known, ["user_id"], "left")
+
+
+def _positive(transactions: DataFrame, *columns: str) -> DataFrame:
+    return transactions.where(F.col("amount") > 0).select("transaction_id", *columns)

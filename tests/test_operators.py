@@ -58,7 +58,7 @@ def test_look_back_is_the_same_whichever_keys_are_split(spark, events, busy):
             None if shop is None else shop not in shops,
         )
         expected.append(row + figures)
-    result = look_back(rows_of(spark, EVENTS, events), "key", "at", measures, busy)
+    result = look_back(rows_of(spark, EVENTS, events + events[:40]), "key", "at", measures, busy)
     assert_same_rows(result.collect(), expected)
 
 

@@ -33,6 +33,11 @@ def test_users_are_not_broadcast_once_they_are_too_many(spark, small_dir, settin
     assert "Broadcast" not in plan_of(named_queries()[name](spark, small_dir))
 
 
+@pytest.mark.parametrize("name", ["velocity_alerts", "user_amount_anomalies"])
+def test_ordinary_users_are_shuffled_once_for_their_history(spark, small_dir, name):
+    assert plan_of(named_queries()[name](spark, small_dir)).count("hashpartitioning") == 1
+
+
 def test_a_hot_group_is_split_when_rows_meet_their_groups_figures(spark, settings):
     settings(
         {

@@ -2,6 +2,7 @@
 
 import random
 from decimal import Decimal
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from tallylake.sql_specs import sql_spec
 from tallylake.streaming import behaviour, consumer, marts
 from tallylake.streaming.deliveries import UniquePayments
 from tallylake.streaming.job import AppendingJob, StreamJob
+from tallylake.streaming.payload import DELIVERY_ORDER
 from tests import samples
 from tests.comparison import assert_matches_sql
 from tests.parallel import start_cases
@@ -66,25 +68,27 @@ def deliver_and_crash():
 def finished_jobs(spark, request, tmp_path_factory, awkward_dir, deliver_and_crash):
     root = tmp_path_factory.mktemp("jobs")
 
-    def run(statement: str) -> StreamJob:
+    def run(statement: str, order: str) -> StreamJob:
         kind, session = JOBS[statement], spark.newSession()
-        arguments = [session, str(root / statement / "job")]
+        arguments = [session, str(root / statement / order / "job")]
         if kind is marts.LiveSilver:
             arguments.append(FolderSource(session, awkward_dir))
-        shuffled = samples.awkward_tables()["topic_messages"]
-        random.Random(1).shuffle(shuffled)
+        topic = sorted(samples.awkward_tables()["topic_messages"], key=itemgetter(*DELIVERY_ORDER))
+        if order == "shuffled":
+            random.Random(1).shuffle(topic)
 
         # Spark's file sink has its own recovery, and no table to crash after.
         second_delivery = deliver if issubclass(kind, AppendingJob) else deliver_and_crash
-        deliver(kind(*arguments), shuffled[:300])
-        second_delivery(kind(*arguments), shuffled[300:550])
-        return deliver(kind(*arguments), shuffled[550:])
+        deliver(kind(*arguments), topic[:300])
+        second_delivery(kind(*arguments), topic[300:550])
+        return deliver(kind(*arguments), topic[550:])
 
     yield from start_cases(request, run)
 
 
+@pytest.mark.parametrize("order", ["as published", "shuffled"])
 @pytest.mark.parametrize("statement", JOBS)
-def test_the_result_is_that_of_one_orderly_run(finished_jobs, request, awkward_dir, statement):
+def test_the_result_is_that_of_a_single_run(finished_jobs, request, awkward_dir, statement, order):
     job = finished_jobs[request.node.nodeid].result()
     not_compared = "category" if isinstance(job, consumer.FraudAlerts) else "processed_at"
     estimated = "unique_users" if isinstance(job, marts.LiveDailySummary) else None
