@@ -31,7 +31,7 @@ def peer_outliers(transactions: DataFrame, deviations: float = 2.0) -> DataFrame
     outliers during a scan, so that only these are shuffled to drop their copies.
     """
     peer_group = ["day", "category", "currency"]
-    dated = transactions.withColumn("day", day_of("created_at"))
+    dated = transactions.where(F.col("amount") > 0).withColumn("day", day_of("created_at"))
     amounts = Moments.of("amount")
     peers = materialize(
         clean_payments(dated, *peer_group, "amount")

@@ -83,22 +83,23 @@ class FraudFollowups(UniquePayments):
         return self._followups.read()
 
     def _apply(self, changes: Changes) -> None:
-        """Judge again all that the batch may affect: an alert can come after what follows it."""
+        """Assess again all that the batch may affect: an alert can come after what follows it."""
         needed = ("transaction_id", "user_id", "merchant", "amount", "is_fraud", "created_at")
         payments = changes.where(_is_usable()).map(lambda rows: rows.select(*needed))
         payments.copy_to(self._payments)
         if not self._followups.exists:
             self._followups.replace(alert_followups(payments.added, self._within), changes.batch_id)
         elif span := _time_span(payments.touched):
-            self._judge(span[0], span[1] + self._within, changes.batch_id)
+            first, last = span
+            self._reassess(first, last + min(self._within, datetime.max - last), changes.batch_id)
 
-    def _judge(self, first: datetime, last: datetime, batch_id: int) -> None:
+    def _reassess(self, first: datetime, last: datetime, batch_id: int) -> None:
         reach = first - self._within
         nearby = self._payments.read_partitions(_days_between(self._payments, reach, last))
-        judged = alert_followups(nearby.where(_created_between(reach, last)), self._within)
-        days, is_judged = _days_between(self._followups, first, last), _created_between(first, last)
-        others = self._followups.read_partitions(days).where(~is_judged)
-        self._followups.replace_partitions(judged.where(is_judged).union(others), days, batch_id)
+        found = alert_followups(nearby.where(_created_between(reach, last)), self._within)
+        days, in_span = _days_between(self._followups, first, last), _created_between(first, last)
+        others = self._followups.read_partitions(days).where(~in_span)
+        self._followups.replace_partitions(found.where(in_span).union(others), days, batch_id)
 
 
 def _is_usable() -> Column:

@@ -102,8 +102,8 @@ class LiveSilver(UniquePayments):
 class LiveHourlySummary(UniquePayments):
     """Sums up by hour of payment and category. Late and undated payments are `set_aside`.
 
-    Lateness is judged by a message's own two times. A watermark would judge it by what else has
-    been read, and give other results for other batches.
+    Lateness follows from a message's own two times. With a watermark it would depend on what else
+    has been read, and give other results for other batches.
     """
 
     def __init__(self, spark: SparkSession, location: str):

@@ -21,6 +21,9 @@ class Publisher(StreamJob):
 
     The position is the set of files read, not a payment time, and advances only once the messages
     are stored. So a restart resends nothing, and misses no payment that arrives late or ties.
+
+    Spark lists the files of `users` once. Where new ones appear, call `publish` in a loop with a
+    new instance each time, as the command line does, instead of `start`.
     """
 
     def __init__(

@@ -106,7 +106,8 @@ def test_an_alert_may_arrive_after_the_payment_that_follows_it(deliver):
     follower = message(0, payment("follower", created_at=alert_at + HOUR))
     assert deliver(behaviour.FraudFollowups, [follower]).result().isEmpty()
     alert = message(1, payment("alert", is_fraud=True, created_at=alert_at))
-    result = deliver(behaviour.FraudFollowups, [alert]).result()
+    misdated = message(2, payment("misdated", created_at="9999-12-31 23:59:59"))
+    result = deliver(behaviour.FraudFollowups, [alert, misdated]).result()
     assert result.select("transaction_id", "alerts", "last_alert_at").collect() == [
         ("follower", 1, alert_at)
     ]
