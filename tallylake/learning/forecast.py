@@ -2,14 +2,15 @@
 
 The forecast is the trend of all payments, times the weekday's factor, times the category's share of
 that weekday. Trend and factors are learned from all categories together, as a small one is mostly
-noise, and from medians, so that an outage or a bulk insert does not bend them.
+noise, and from medians, so that an outage or a bulk insert does not bend them. Every earlier day
+counts, in the trend and the shares the less the older it is.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.calendar import day_of
@@ -17,7 +18,7 @@ from tallylake.operators.joins import join_groups, stack
 from tallylake.plans.payments import clean_payments
 from tallylake.sources.workspace import checkpointed
 
-_LEARNING_WEEKS = 12
+_HALF_LIFE_DAYS = 42
 
 # With so many payments expected on a weekday, a category's own rhythm counts as much as the common.
 _RHYTHM_PRIOR = 500
@@ -31,14 +32,13 @@ def forecast_volume(transactions: DataFrame, first_day: date, days: int = 14) ->
         .count()
     )
     timing = {"ahead": F.datediff("day", F.lit(first_day)), "weekday": F.weekday("day")}
-    past = daily.where(F.col("day") < first_day)
-    recent = past.withColumns(timing).where(F.col("ahead") >= -7 * _LEARNING_WEEKS)
+    past = daily.where(F.col("day") < first_day).withColumns(timing)
 
     horizon = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
     wanted = past.select("category").distinct().withColumn("day", F.explode(horizon))
     known = join_groups(wanted, daily, ["category", "day"], "left").withColumns(timing)
-    modelled = join_groups(known, _category_shares(recent), ["category", "weekday"], "left").join(
-        _overall_model(recent), "weekday", "left"
+    modelled = join_groups(known, _category_shares(past), ["category", "weekday"], "left").join(
+        _overall_model(past), "weekday", "left"
     )
     level = F.col("intercept") + F.col("slope") * F.col("ahead")
     return modelled.select(
@@ -51,37 +51,48 @@ def forecast_volume(transactions: DataFrame, first_day: date, days: int = 14) ->
     )
 
 
-def _overall_model(recent: DataFrame) -> DataFrame:
+def _weight(days_ahead: str) -> Column:
+    return F.pow(2, F.col(days_ahead) / _HALF_LIFE_DAYS)
+
+
+def _overall_model(past: DataFrame) -> DataFrame:
     """Per weekday: its `factor`, and the `intercept` and `slope` of all payments' trend."""
     week = F.floor(F.col("ahead") / 7)
-    totals = recent.groupBy("ahead", "weekday").agg(F.sum("count").alias("total"))
+    totals = past.groupBy("ahead", "weekday").agg(F.sum("count").alias("total"))
     factored = totals.withColumn(
         "ratio", F.col("total") / F.avg("total").over(Window.partitionBy(week))
     ).withColumn("factor", F.median("ratio").over(Window.partitionBy("weekday")))
     weeks = factored.groupBy(week).agg(
         F.avg("ahead").alias("middle"), F.median(F.col("total") / F.col("factor")).alias("level")
     )
+    middle, level = F.col("middle"), F.col("level")
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(_weight("middle") * value), F.sum(_weight("middle")))
+
+    # A single week has no slope. Its spread is 0 but for rounding, that of two is several days.
+    spread = mean(middle * middle) - mean(middle) ** 2
+    slope = F.when(spread > 0.01, (mean(middle * level) - mean(middle) * mean(level)) / spread)
+    slope = F.coalesce(slope, F.lit(0.0))
     trend = weeks.agg(
-        F.struct(
-            F.coalesce(F.regr_intercept("level", "middle"), F.avg("level")).alias("intercept"),
-            F.zeroifnull(F.regr_slope("level", "middle")).alias("slope"),
-        )
+        F.struct((mean(level) - slope * mean(middle)).alias("intercept"), slope.alias("slope"))
     )
     factors = factored.select("weekday", "factor").distinct().withColumn("trend", trend.scalar())
     return factors.select("weekday", "factor", "trend.*")
 
 
-def _category_shares(recent: DataFrame) -> DataFrame:
+def _category_shares(past: DataFrame) -> DataFrame:
     """Each category's `share` of each weekday, drawn towards its share of the whole week."""
     weekdays = F.explode(F.sequence(F.lit(0), F.lit(6)))
-    every_weekday = recent.select("category").distinct().withColumn("weekday", weekdays)
+    every_weekday = past.select("category").distinct().withColumn("weekday", weekdays)
+    weighted_count = F.sum(_weight("ahead") * F.col("count"))
     cells = (
-        stack([recent, every_weekday])
+        stack([past, every_weekday])
         .groupBy("category", "weekday")
-        .agg(F.zeroifnull(F.sum("count")).alias("count"))
+        .agg(F.zeroifnull(weighted_count).alias("count"))
     )
-    all_payments = recent.agg(F.sum("count")).scalar()
-    usual = F.sum("count").over(Window.partitionBy("category")) / all_payments
+    all_payments = past.agg(weighted_count).scalar()
+    usual = F.try_divide(F.sum("count").over(Window.partitionBy("category")), all_payments)
     expected = F.col("usual") * F.sum("count").over(Window.partitionBy("weekday"))
     rhythm = (F.col("count") + _RHYTHM_PRIOR) / (expected + _RHYTHM_PRIOR)
     return cells.withColumn("usual", usual).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.calendar import timestamp
@@ -16,8 +16,8 @@ from tallylake.sources.workspace import materialize
 from tallylake.streaming.job import AppendingJob
 from tallylake.streaming.payload import accepted_events
 
-# Scores are ranked in so many equal steps when their quality is measured.
-_SCORE_STEPS = 10_000
+# Scores are ranked within so many equal ranges, so that no task has to sort them all.
+_SCORE_RANGES = 10_000
 
 
 def train_on_history(
@@ -78,18 +78,23 @@ def score_reasons(
 
 
 def score_quality(scored: DataFrame) -> dict[str, float | None]:
-    """How well probabilities match the flags: area under the ROC curve, and both means."""
-    steps = (
-        scored.groupBy(F.floor(F.col("score") * _SCORE_STEPS).alias("step"))
-        .agg(F.count_if("is_fraud"), F.count_if(~F.col("is_fraud")), F.sum("score"))
-        .collect()
+    """How well scores match the flags: the exact area under the ROC curve, and both means."""
+    by_score = scored.groupBy(F.floor(F.col("score") * _SCORE_RANGES).alias("range"), "score").agg(
+        F.count_if("is_fraud").alias("flagged"), F.count_if(~F.col("is_fraud")).alias("unflagged")
+    )
+    up_to_here = F.sum("unflagged").over(Window.partitionBy("range").orderBy("score"))
+    ranges = (
+        by_score.withColumn("pairs", F.col("flagged") * (up_to_here - F.col("unflagged") / 2))
+        .withColumn("scores", F.col("score") * (F.col("flagged") + F.col("unflagged")))
+        .groupBy("range")
+        .sum("flagged", "unflagged", "pairs", "scores")
     )
     flagged = unflagged = pairs_in_order = summed_scores = 0
-    for _, step_flagged, step_unflagged, step_scores in sorted(steps):
-        pairs_in_order += step_flagged * (unflagged + step_unflagged / 2)
-        flagged += step_flagged
-        unflagged += step_unflagged
-        summed_scores += step_scores
+    for _, range_flagged, range_unflagged, pairs_within, range_scores in sorted(ranges.collect()):
+        pairs_in_order += range_flagged * unflagged + pairs_within
+        flagged += range_flagged
+        unflagged += range_unflagged
+        summed_scores += range_scores
     payments = flagged + unflagged
     return {
         "payments": payments,

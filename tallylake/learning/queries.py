@@ -17,7 +17,10 @@ log = logging.getLogger(__name__)
 
 
 def fraud_classifier(
-    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    training_end: datetime = TRAINING_END,
+    model_location: str | None = None,
 ) -> DataFrame:
     """A fraud probability for each later payment. The model is stored with its held-out quality."""
     model, held_out = fraud_model.train_on_history(
@@ -25,7 +28,7 @@ def fraud_classifier(
     )
     scored = fraud_model.score(held_out, model)
     quality = fraud_model.score_quality(scored)
-    location = new_location(spark, "fraud-model")
+    location = model_location or new_location(spark, "fraud-model")
     model.save(spark, location)
     Journal(spark, f"{location}/quality").append(quality)
     log.info("stored the fraud model in %s; on held-out payments: %s", location, quality)

@@ -1,7 +1,8 @@
 """Scorecards: additive models in which each level of each feature is worth some points.
 
-A scorecard is a few kilobytes, explains each score exactly, and is applied as an ordinary column
-expression, so batches and streams are scored alike, without a shuffle or a Python worker.
+A scorecard explains each score exactly, and is applied as an ordinary column expression, so batches
+and streams are scored alike, without a shuffle or a Python worker. Every level is hashed into one
+of its feature's slots. That bounds the model, and still lets each of a million merchants count.
 """
 
 from __future__ import annotations
@@ -10,25 +11,29 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.values import constant
 from tallylake.sources.files import Journal
-from tallylake.sources.workspace import cached, checkpointed
+from tallylake.sources.workspace import checkpointed
 
-# Only so many of a feature's most common levels get points of their own, which bounds the model.
-MAX_LEVELS = 256
+SLOTS_PER_FEATURE = 1 << 18
 
 # Points are rounded, so that the order in which tasks finish leaves no trace in them.
 _DECIMALS = 4
 
 
+def slot_of(feature: str) -> Column:
+    """The slot of the level in a text column."""
+    return F.pmod(F.xxhash64(feature), F.lit(SLOTS_PER_FEATURE)).cast("int")
+
+
 @dataclass(frozen=True)
 class Scorecard:
-    """`points` per feature and level, a `base` for every row, and the points of any other level."""
+    """`points` per feature and slot, a `base` for every row, and the points of any other slot."""
 
     base: float
     points: dict[str, dict[str, float]]
@@ -36,8 +41,12 @@ class Scorecard:
 
     def points_of(self, feature: str) -> Column:
         """What a row gets for the level in its text column `feature`."""
-        table = constant(self.points[feature], "map<string,double>")
-        return F.coalesce(table[F.col(feature)], F.lit(self.other_points))
+        # Spark searches a map from its start, so the points are dealt out over many short ones.
+        shelves = [{} for _ in range(len(self.points[feature]) // 8 + 1)]
+        for slot, points in self.points[feature].items():
+            shelves[int(slot) % len(shelves)][slot] = points
+        shelf = constant(shelves, "array<map<string,double>>")[slot_of(feature) % len(shelves)]
+        return F.coalesce(shelf[slot_of(feature).cast("string")], F.lit(self.other_points))
 
     def total(self) -> Column:
         """The base plus the points for all features."""
@@ -63,32 +72,25 @@ class Scorecard:
 def fit_log_odds(rows: DataFrame, features: Sequence[str], label: str) -> Scorecard:
     """Learn the log-odds of a boolean label by logistic regression.
 
-    Rows that agree in all features are merged into one weighted example before training. Newton's
-    method then needs only a handful of passes, and converges so closely that a rerun gives the same
-    points. The ridge penalty is about a standard normal prior, so rare levels stay near 0.
+    Rows that agree in all features and the label are merged into one weighted example before
+    training. The ridge penalty is a standard normal prior, so rare levels stay near 0.
     """
-    examples = checkpointed(
-        rows.groupBy(*features).agg(F.count("*").alias("count"), F.count_if(label).alias("hits"))
-    )
-    count, hits = examples.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.sum("hits"))).first()
+    example = _tokens(features).alias("tokens"), F.col(label).cast("int").alias("label")
+    examples = checkpointed(rows.groupBy(*example).count())
+    by_label = dict(examples.groupBy("label").sum("count").collect())
     points = {feature: {} for feature in features}
-    if hits in (0, count):
-        return Scorecard(math.log((hits + 1) / (count - hits + 1)), points)
+    if len(by_label) < 2:
+        return Scorecard(math.log((by_label.get(1, 0) + 1) / (by_label.get(0, 0) + 1)), points)
 
-    levels = _common_levels(examples, features)
-    encoder = CountVectorizerModel.from_vocabulary(
-        [f"{feature}={level}" for feature, level, _ in levels], "tokens", "features"
+    used = sorted(token for (token,) in examples.select(F.explode("tokens")).distinct().collect())
+    encoder = CountVectorizerModel.from_vocabulary(used, "tokens", "features")
+    regression = LogisticRegression(
+        weightCol="count", regParam=1 / sum(by_label.values()), standardization=False, tol=1e-5
     )
-    tokens = F.array(*(F.concat_ws("=", F.lit(feature), feature) for feature in features))
-    share = F.col("hits") / F.col("count")
-    encoded = encoder.transform(examples.withColumns({"tokens": tokens, "label": share}))
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=count / (hits * (count - hits)), tol=1e-3
-    )
-    with cached(encoded.select("label", "count", "features")) as training_set:
-        model = regression.fit(training_set)
-    for (feature, level, _), weight in zip(levels, model.coefficients.toArray().tolist()):
-        points[feature][level] = round(weight, _DECIMALS)
+    model = regression.fit(encoder.transform(examples))
+    for token, weight in zip(used, model.coefficients.toArray().tolist()):
+        feature, _, slot = token.rpartition("=")
+        points[feature][slot] = round(weight, _DECIMALS)
     return Scorecard(round(model.intercept, _DECIMALS), points)
 
 
@@ -99,19 +101,13 @@ def fit_surprise(rows: DataFrame, features: Sequence[str]) -> Scorecard:
     """
     row_count = max(rows.count(), 1)
     points = {feature: {} for feature in features}
-    for feature, level, count in _common_levels(rows.withColumn("count", F.lit(1)), features):
-        points[feature][level] = round(math.log(row_count / count), _DECIMALS)
+    counts = rows.select(F.explode(_tokens(features)).alias("token")).groupBy("token").count()
+    for token, count in sorted(counts.collect()):
+        feature, _, slot = token.rpartition("=")
+        points[feature][slot] = round(math.log(row_count / count), _DECIMALS)
     return Scorecard(0.0, points, other_points=math.log(row_count))
 
 
-def _common_levels(weighted: DataFrame, features: Sequence[str]) -> list[tuple[str, str, int]]:
-    """Feature, level and summed `count` of each feature's most common levels, in a fixed order."""
-    place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "level"))
-    levels = (
-        weighted.unpivot("count", list(features), "feature", "level")
-        .groupBy("feature", "level")
-        .agg(F.sum("count").alias("count"))
-        .select("feature", place.alias("place"), "level", "count")
-        .where(F.col("place") <= MAX_LEVELS)
-    )
-    return [(feature, level, count) for feature, _, level, count in sorted(levels.collect())]
+def _tokens(features: Sequence[str]) -> Column:
+    """A row's `feature=slot` texts. A feature has at most `SLOTS_PER_FEATURE` different ones."""
+    return F.array(*(F.concat_ws("=", F.lit(feature), slot_of(feature)) for feature in features))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tallylake.defaults import TRAINING_END
 from tallylake.functions.calendar import timestamp
 from tallylake.learning import anomalies, forecast, fraud_model, queries
-from tallylake.learning.scorecard import Scorecard, fit_log_odds
+from tallylake.learning.scorecard import Scorecard, fit_log_odds, fit_surprise, slot_of
 from tallylake.sources.extracts import read_transactions, read_users
+from tallylake.sources.files import Journal
 from tallylake.sql_specs import sql_spec
 from tests.comparison import assert_same_rows, run_sql
 from tests.samples import payment, rows_of, write_tables
@@ -54,13 +55,15 @@ def test_the_classifier_beats_the_amount_on_held_out_payments(trained, payments)
     assert len(scored) == (payments.day >= TRAINING_END.date()).sum()
     assert area > max(0.85, area_under_roc(scored.is_fraud, scored.amount))
     assert 0.5 < scored.score.mean() / scored.is_fraud.mean() < 2
-    assert fraud_model.score_quality(scores)["area_under_roc"] == pytest.approx(area, abs=0.001)
+    assert fraud_model.score_quality(scores)["area_under_roc"] == pytest.approx(area, abs=1e-9)
 
 
 def test_the_reasons_are_the_levels_that_add_most_to_a_score(trained):
     model, held_out = trained
     levels = as_pandas(held_out).set_index("transaction_id")
-    points = pd.DataFrame({name: levels[name].map(model.points[name]) for name in model.points})
+    slots = held_out.withColumns({name: slot_of(name).cast("string") for name in model.points})
+    slots = as_pandas(slots).set_index("transaction_id")
+    points = pd.DataFrame({name: slots[name].map(model.points[name]) for name in model.points})
     points = points.fillna(0.0)
     beyond_usual = (points - points.mean())[model.base + points.sum(axis=1) >= 0]
 
@@ -97,6 +100,27 @@ def test_a_scorecard_learns_known_odds_and_survives_being_stored(spark, location
     assert chances["safe"] < chances["unseen"] < chances["risky"]
 
 
+def test_a_rare_level_among_many_common_ones_gets_points_of_its_own(spark):
+    common = [(f"chain {n}", visit == 0) for n in range(600) for visit in range(10)]
+    rows = rows_of(spark, "shop string, flag boolean", common + [("kiosk", True)] * 4)
+    shops = rows_of(spark, "shop string", [("kiosk",), ("unseen",)])
+    odds, surprise = fit_log_odds(rows, ["shop"], "flag"), fit_surprise(rows, ["shop"])
+    kiosk, unseen = shops.select(odds.probability(), surprise.total()).collect()
+    assert kiosk[0] > 3 * unseen[0]
+    assert unseen[1] - kiosk[1] == pytest.approx(math.log(4), abs=1e-3)
+
+
+def test_the_stored_classifier_gives_the_scores_and_quality_reported(spark, medium_dir, location):
+    scored = queries.fraud_classifier(spark, medium_dir, model_location=location)
+    sources = read_transactions(spark, medium_dir), read_users(spark, medium_dir)
+    _, held_out = fraud_model.train_on_history(*sources, TRAINING_END)
+    rescored = fraud_model.score(held_out, Scorecard.load(spark, location))
+    assert_same_rows(rescored.collect(), scored.collect())
+    quality, scores = Journal(spark, f"{location}/quality").last(), as_pandas(scored)
+    assert quality["payments"] == len(scores)
+    assert quality["area_under_roc"] == pytest.approx(area_under_roc(scores.is_fraud, scores.score))
+
+
 def test_messages_are_scored_well_from_their_payload_alone(spark, large_dir):
     scored = as_pandas(queries.stream_fraud_scoring(spark, large_dir))
     assert area_under_roc(scored.is_fraud, scored.score) > 0.8
@@ -175,3 +199,12 @@ def test_later_payments_change_no_forecast(spark, awkward_dir):
     assert len(with_later) == 14 * len({row.category for row in with_later}) > 0
     assert all(0 <= row.forecast_count < math.inf for row in with_later)
     assert_same_rows(with_later, without)
+
+
+def test_the_oldest_days_still_change_the_forecast(spark, medium_dir):
+    rows = read_transactions(spark, medium_dir)
+    whole, shortened = (
+        forecast.forecast_volume(source, FIRST_FORECAST_DAY).agg(F.sum("forecast_count")).first()[0]
+        for source in (rows, rows.where(F.to_date("created_at") >= date(2024, 12, 17)))
+    )
+    assert whole != pytest.approx(shortened)
