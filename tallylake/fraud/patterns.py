@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.calendar import MICROSECOND, day_of, timestamp
 from tallylake.operators.intervals import overlapping_slices
 from tallylake.operators.joins import join_groups
-from tallylake.operators.lookback import Greatest, IsNew, Total, busy_keys, look_back
+from tallylake.operators.lookback import Greatest, IsNew, Total, look_back
 from tallylake.plans.payments import clean_payments, payments_with_past
 from tallylake.schemas import MONEY_TOTAL
 
@@ -107,7 +107,7 @@ def alert_followups(payments: DataFrame, within: timedelta) -> DataFrame:
         "last_alert_at": Greatest(F.when(F.col("is_fraud"), F.col("created_at"))),
     }
     return (
-        look_back(payments, "user_id", "created_at", measures, busy_keys(payments, "user_id"))
+        look_back(payments, "user_id", "created_at", measures)
         .where(~F.col("is_fraud") & (F.col("alerts") > 0))
         .select("transaction_id", "user_id", "merchant", "amount", "created_at", *measures)
     )

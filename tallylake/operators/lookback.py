@@ -1,9 +1,8 @@
 """Give every row figures about the earlier rows of its key.
 
-An ordinary key is one small window. A busy key, such as a shared guest account, never enters a
-window row by row: it is reduced to one row per instant, summed up in short blocks of time, and
-joined back. Both ways give the same result, and both take time linear in the rows, where a sliding
-window frame would add up its whole content again for each row.
+A key may be as busy as a shared guest account, so none enters a window row by row. The rows are
+reduced to one per key and instant, summed up in short blocks of time, and joined back. That takes
+time linear in the rows, where a sliding window frame would add up its content again for each row.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.calendar import MICROSECOND, micros_of
@@ -53,66 +52,23 @@ class IsNew:
 Measure = Total | Greatest | IsNew
 
 
-def busy_keys(rows: DataFrame, key: str, min_rows: int = 20_000, max_keys: int = 2_000) -> list:
-    """The most frequent keys. Any other has under `min_rows` rows or under 1/`max_keys` of all."""
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    busiest = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count")).limit(max_keys)
-    return [row[key] for row in busiest.collect()]
-
-
-def look_back(
-    rows: DataFrame, key: str, time: str, measures: Mapping[str, Measure], busy: Sequence
-) -> DataFrame:
-    """Each distinct row with one more column per measure.
-
-    `busy` comes from `busy_keys` over the same rows, and affects only the speed.
-    """
+def look_back(rows: DataFrame, key: str, time: str, measures: Mapping[str, Measure]) -> DataFrame:
+    """Each distinct row with one more column per measure."""
     inputs = {_AT: micros_of(time)} | {name: measure.value for name, measure in measures.items()}
-    columns = [*rows.columns, *measures]
-    is_busy = F.col(key).isin(*busy)
-
-    # These keys are small even with their copies, so one shuffle serves both steps.
-    ordinary = rows.where(F.col(key).isNull() | ~is_busy).repartition(key).distinct()
-    result = _by_window(ordinary.withColumns(inputs), key, measures).select(*columns)
-    if not busy:
-        return result
-    split = _by_blocks(rows.where(is_busy).distinct().withColumns(inputs), key, measures)
-    return result.unionByName(split.select(*columns))
-
-
-def _of_kind(measures: Mapping[str, Measure], kind: type) -> dict:
-    return {name: measure for name, measure in measures.items() if isinstance(measure, kind)}
-
-
-def _by_window(rows: DataFrame, key: str, measures: Mapping[str, Measure]) -> DataFrame:
-    def up_to(offset: int):
-        return Window.partitionBy(key).orderBy(_AT).rangeBetween(Window.unboundedPreceding, offset)
-
-    def evaluate(name: str, measure: Measure) -> Column:
-        if isinstance(measure, Greatest):
-            return F.max(name).over(up_to(-1))
-        if isinstance(measure, IsNew):
-            first = F.min(_AT).over(Window.partitionBy(key, name))
-            return F.when(F.col(name).isNotNull(), F.col(_AT) == first)
-        entered = F.zeroifnull(F.sum(name).over(up_to(0 if measure.with_ties else -1)))
-        if measure.within is None:
-            return entered
-        return entered - F.zeroifnull(F.sum(name).over(up_to(-(measure.within // MICROSECOND) - 1)))
-
-    return rows.withColumns({name: evaluate(name, measure) for name, measure in measures.items()})
-
-
-def _by_blocks(rows: DataFrame, key: str, measures: Mapping[str, Measure]) -> DataFrame:
+    result = valued = rows.distinct().withColumns(inputs)
     totals, maxima = _of_kind(measures, Total), list(_of_kind(measures, Greatest))
-    result = rows
     if totals or maxima:
-        history = _history_per_instant(rows, key, totals, maxima)
-        result = join_groups(rows.drop(*totals, *maxima), history, [key, _AT])
+        history = _history_per_instant(valued, key, totals, maxima)
+        result = join_groups(valued.drop(*totals, *maxima), history, [key, _AT])
     for name in _of_kind(measures, IsNew):
-        firsts = rows.groupBy(key, name).agg(F.min(_AT).alias("_first"))
+        firsts = valued.groupBy(key, name).agg(F.min(_AT).alias("_first"))
         is_new = F.when(F.col(name).isNotNull(), F.col(_AT) == F.col("_first"))
         result = join_groups(result, firsts, [key, name]).withColumn(name, is_new).drop("_first")
-    return result
+    return result.select(*rows.columns, *measures)
+
+
+def _of_kind(measures: Mapping[str, Measure], kind: type) -> dict:
+    return {name: measure for name, measure in measures.items() if isinstance(measure, kind)}
 
 
 def _history_per_instant(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.text import cleaned_codes
 from tallylake.operators.joins import join_groups
-from tallylake.operators.lookback import Measure, busy_keys, look_back
+from tallylake.operators.lookback import Measure, look_back
 
 USER_DETAILS = ("username", "country", "age")
 
@@ -28,7 +28,7 @@ def payments_with_past(
 ) -> DataFrame:
     """Like `clean_payments`, with `measures` of the earlier payments of each one's user."""
     payments = with_cleaned_codes(_positive(transactions, "user_id", "created_at", *columns))
-    return look_back(payments, "user_id", "created_at", measures, busy_keys(payments, "user_id"))
+    return look_back(payments, "user_id", "created_at", measures)
 
 
 def with_cleaned_codes(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.calendar import hour_of, timestamp
 from tallylake.functions.money import rounded_mean, total
-from tallylake.operators.ordering import first_in_time
 
 
 def transaction_count(transactions: DataFrame) -> DataFrame:
@@ -63,16 +62,13 @@ def hourly_activity(
 
 def recent_transactions(transactions: DataFrame, users: DataFrame, count: int = 10) -> DataFrame:
     """The newest payments of known users, with the user's name."""
-    newest = first_in_time(
-        transactions.drop("status"),
-        "created_at",
-        "transaction_id",
-        count,
-        lambda rows: rows.join(users.select("user_id", "username"), "user_id"),
-        newest_first=True,
-    )
     details = ("amount", "currency", "category", "merchant", "is_fraud", "created_at")
-    return newest.select("transaction_id", "username", *details)
+    return (
+        transactions.join(users.select("user_id", "username"), "user_id")
+        .select("transaction_id", "username", *details)
+        .orderBy(F.desc("created_at"), "transaction_id")
+        .limit(count)
+    )
 
 
 def top_spenders(transactions: DataFrame, users: DataFrame, count: int = 5) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tallylake.operators.components import connected_components
 from tallylake.operators.intervals import join_stretches, overlapping_slices, short_stretches
 from tallylake.operators.joins import join_groups
-from tallylake.operators.lookback import Greatest, IsNew, Total, busy_keys, look_back
-from tallylake.operators.ordering import first_in_time, number_rows, running_totals
+from tallylake.operators.lookback import Greatest, IsNew, Total, look_back
+from tallylake.operators.ordering import number_rows, running_totals
 from tallylake.operators.percentiles import exact_percentiles
 from tests.comparison import assert_same_rows
 from tests.samples import MICROSECOND, MINUTE, NOON, rows_of
@@ -35,8 +35,7 @@ def events() -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("busy", [[], ["hot"], ["hot", "warm", "absent"]], ids=len)
-def test_look_back_is_the_same_whichever_keys_are_split(spark, events, busy):
+def test_look_back_agrees_with_comparing_every_pair_of_rows(spark, events):
     value = F.col("value")
     measures = {
         "ever": Total(value),
@@ -58,17 +57,10 @@ def test_look_back_is_the_same_whichever_keys_are_split(spark, events, busy):
             None if shop is None else shop not in shops,
         )
         expected.append(row + figures)
-    result = look_back(rows_of(spark, EVENTS, events + events[:40]), "key", "at", measures, busy)
+    result = look_back(rows_of(spark, EVENTS, events + events[:40]), "key", "at", measures)
     assert_same_rows(result.collect(), expected)
 
 
-def test_busy_keys_are_the_most_frequent_non_null_ones(spark):
-    keys = ["a"] * 9 + [None] * 8 + ["b"] * 5 + ["c"] * 4 + ["d"]
-    rows = rows_of(spark, "key string", [(key,) for key in keys])
-    assert busy_keys(rows, "key", min_rows=4) == ["a", "b", "c"]
-    assert busy_keys(rows, "key", min_rows=4, max_keys=2) == ["a", "b"]
-
-
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_running_totals_carry_across_blocks(spark, inclusive):
     draw, keys = random.Random(5), ["a", None]
@@ -93,17 +85,6 @@ def test_rows_are_numbered_across_partitions_that_share_their_first_column(spark
     assert_same_rows(numbered.collect(), [(*row, n) for n, row in enumerate(sorted(rows), start=1)])
 
 
-@pytest.mark.parametrize("kept_every", [2, 100, 900], ids=["shortlist", "beyond it", "too few"])
-def test_first_rows_are_exact_however_many_are_dropped(spark, kept_every):
-    def thin_out(rows):
-        return rows.where(F.col("id") % kept_every == 0)
-
-    newest_first = [(number, NOON - number // 7 * MINUTE) for number in range(1000)]
-    rows = rows_of(spark, "id int, at timestamp_ntz", reversed(newest_first))
-    result = first_in_time(rows, "at", "id", 3, thin_out, newest_first=True)
-    assert result.collect() == newest_first[::kept_every][:3]
-
-
 def test_percentiles_are_exact_for_ties_extremes_and_null_groups(spark):
     draw = random.Random(11)
     groups = {
