@@ -9,7 +9,7 @@ import sys
 import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +20,19 @@ from tallylake.learning import fraud_model
 from tallylake.plans import gold, incremental, silver, views
 from tallylake.plans.bronze import SNAPSHOT_TABLES, Bronze
 from tallylake.plans.daily_run import Locations, run_day
+from tallylake.plans.erasure import ErasureIncomplete, PersonalStores
 from tallylake.quality import gates
+from tallylake.quality.reconciliation import reconcile_layers, unbalanced
 from tallylake.session import build_session
 from tallylake.sources.extracts import FolderSource, Source, stream_table
 from tallylake.sources.jdbc import JdbcSource
+from tallylake.sources.open_tables import OpenTable
 from tallylake.sources.tables import Table
 from tallylake.sources.topics import FolderTopic, KafkaTopic, Topic
+from tallylake.sources.workspace import checkpointed
 from tallylake.streaming import behaviour, consumer, marts
-from tallylake.streaming.closed_hours import ClosedHours
+from tallylake.streaming.closed_hours import ClosedHours, partitions_in
+from tallylake.streaming.dead_letters import DeadLetters
 from tallylake.streaming.deliveries import UniquePayments
 from tallylake.streaming.job import POLL_INTERVAL, StreamJob
 from tallylake.streaming.monitor import StreamMonitor
@@ -69,7 +74,7 @@ def build_silver(spark: SparkSession, options: Namespace) -> None:
     lake = Locations.under(options.lake)
     bronze, table = Bronze(spark, lake.bronze), silver.silver_table(spark, lake.silver)
     print(silver.extract_and_transform(_source(spark, options), bronze, table, options.now.date()))
-    _show(silver.bucket_report(table.read()))
+    _deliver_report(silver.bucket_report(table.read()), options)
 
 
 def extract_cut(spark: SparkSession, options: Namespace) -> None:
@@ -100,19 +105,40 @@ def check(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def reconcile(spark: SparkSession, options: Namespace) -> None:
+    """Fail unless the stored staging and Silver account for every row of a day's snapshot."""
+    lake = Locations.under(options.lake)
+    days = checkpointed(
+        reconcile_layers(
+            Bronze(spark, lake.bronze).snapshot(options.now.date())["raw_transactions"],
+            gold.Gold(spark, lake.gold).open()["stg_transactions"],
+            silver.silver_table(spark, lake.silver).read(),
+        ).orderBy("created_date")
+    )
+    _deliver_report(days, options)
+    if broken := unbalanced(days).count():
+        raise gates.QualityGateError(f"the layers do not balance on {broken} days")
+
+
+def erase_users(spark: SparkSession, options: Namespace) -> None:
+    """Erase the personal details of closed accounts from the stored snapshots and messages."""
+    users = _source(spark, options).read("raw_users")
+    print(f"{PersonalStores(spark, options.stores).erase_closed_accounts(users)} rows rewritten")
+
+
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Send the payments that are new since the last run to the topic."""
-    source, outbox = _source(spark, options), Outbox(spark, f"{options.state}/outbox")
-    if options.from_newest:
-        outbox.start_at(utc_now())
+    source = _source(spark, options)
+    outbox = Outbox(spark, f"{options.state}/outbox", options.overlap, options.sweep_every)
+    publisher = Publisher(spark, options.state, source, _topic(options))
     while True:
         if isinstance(source, FolderSource):
             payments = stream_table(spark, source.folder, "raw_transactions", options.batch_files)
         else:
+            if options.from_newest:
+                outbox.start_at(source.read("raw_transactions"), utc_now())
             outbox.poll(source.read("raw_transactions"), utc_now())
             payments = outbox.stream()
-        # Users are read anew each time, so that the payments of new users are sent too.
-        publisher = Publisher(spark, options.state, source.read("raw_users"), _topic(options))
         if options.from_newest:
             publisher.start_at_newest(payments)
         print(f"{publisher.publish(payments)} messages sent")
@@ -121,9 +147,24 @@ def publish(spark: SparkSession, options: Namespace) -> None:
         time.sleep(POLL_INTERVAL.total_seconds())
 
 
+def replay_rejects(spark: SparkSession, options: Namespace) -> None:
+    """Send the payments of the topic's rejected messages anew, once each."""
+    topic, tables = _topic(options), map(_source(spark, options).read, SNAPSHOT_TABLES)
+    letters = DeadLetters(spark, options.state, topic)
+    print(f"{letters.replay(topic.read(spark), *tables)} messages sent")
+    _show(letters.result().groupBy("outcome").count())
+
+
 def consume(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job over the messages that it has not read yet."""
-    _run_stream(_CONSUMERS[options.job](spark, options.state), options)
+    kind, settings = _CONSUMERS[options.job], {}
+    if kind is ClosedHours:
+        partitions = options.partitions or partitions_in(_topic(options).read(spark))
+        settings = {"partitions": partitions, "idle_after": options.idle_after}
+    job = kind(spark, options.state, **settings)
+    if options.compact and job.has_started:
+        job.compact()
+    _run_stream(job, options)
 
 
 def feed_silver(spark: SparkSession, options: Namespace) -> None:
@@ -157,22 +198,27 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 def unused_folders(spark: SparkSession, options: Namespace) -> None:
     """List the folders of a stored table that a retention job may remove."""
-    for folder in Table(spark, options.table).unused_folders():
-        print(folder)
+    for kind in (OpenTable, Table):
+        for folder in kind(spark, options.table).unused_folders():
+            print(folder)
 
 
 _SOURCE = ("--source", "--jdbc-properties")
-_STREAM = ("--topic", "--brokers", "--kafka-options", "--batch-files", "--state", "--follow")
+_TOPIC = ("--topic", "--brokers", "--kafka-options", "--batch-files", "--state")
+_STREAM = (*_TOPIC, "--follow")
 
 _COMMANDS = {
     daily_run: (*_SOURCE, "--lake", "--now", "--run-name"),
-    build_silver: (*_SOURCE, "--lake", "--now"),
+    build_silver: (*_SOURCE, "--lake", "--now", "--output"),
     extract_cut: (*_SOURCE, "--lake", "--now"),
     build_gold: (*_SOURCE, "--lake"),
     apply_deltas: ("data_dir", "--lake"),
     check: (*_SOURCE, "--now"),
-    publish: (*_SOURCE, *_STREAM, "--from-newest"),
-    consume: ("job", *_STREAM),
+    reconcile: ("--lake", "--now", "--output"),
+    erase_users: ("stores", *_SOURCE),
+    publish: (*_SOURCE, *_STREAM, "--from-newest", "--overlap", "--sweep-every"),
+    replay_rejects: (*_SOURCE, *_TOPIC),
+    consume: ("job", *_STREAM, "--compact", "--partitions", "--idle-after"),
     feed_silver: (*_SOURCE, *_STREAM),
     train: (*_SOURCE, "--model", "--now"),
     score: ("--model", *_STREAM),
@@ -193,7 +239,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tallylake").setLevel(logging.INFO)
     try:
         options.run(SparkSession.getActiveSession() or build_session(options.master), options)
-    except gates.QualityGateError as failure:
+    except (gates.QualityGateError, ErasureIncomplete) as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0
@@ -205,6 +251,7 @@ def _parser() -> ArgumentParser:
         "job": {"choices": _CONSUMERS},
         "statement": {"help": "a Spark SQL query"},
         "table": {"help": "the location of a stored table"},
+        "stores": {"help": "the folder of the stored user snapshots and decoded messages"},
         "data_dir": {"help": "a folder with one <table>.parquet per source table"},
         "--source": {"required": True, "help": "a folder of extracts, or a jdbc: URL"},
         "--jdbc-properties": {"type": Path, "help": "a JSON file with user, password and the like"},
@@ -223,6 +270,26 @@ def _parser() -> ArgumentParser:
         "--state": {"required": True, "help": "where the job keeps its position and its tables"},
         "--follow": {"action": "store_true", "help": "keep running after catching up"},
         "--from-newest": {"action": "store_true", "help": "on a first start, skip the history"},
+        "--overlap": {
+            "type": _minutes,
+            "default": "120",
+            "help": "minutes that a poll of a database looks back (default: 120)",
+        },
+        "--sweep-every": {
+            "type": _minutes,
+            "default": "60",
+            "help": "minutes between the polls that find older late commits too (default: 60)",
+        },
+        "--compact": {"action": "store_true", "help": "first fold earlier corrections in"},
+        "--partitions": {
+            "type": int,
+            "nargs": "+",
+            "help": "those that closed-hours waits for (default: all that hold a message)",
+        },
+        "--idle-after": {
+            "type": _minutes,
+            "help": "minutes of lag after which closed-hours stops waiting for a partition",
+        },
         "--model": {"required": True, "help": "where the fraud model is stored"},
         "--output": {"help": "a new folder for the whole result, as Parquet"},
     }
@@ -244,6 +311,10 @@ def _summary(function: object) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def _source(spark: SparkSession, options: Namespace) -> Source:
     if not options.source.startswith("jdbc:"):
         return FolderSource(spark, options.source)
@@ -276,5 +347,15 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         _show(result)
 
 
+def _deliver_report(report: DataFrame, options: Namespace) -> None:
+    """Write or print a summary in full."""
+    if options.output:
+        report.write.parquet(options.output)
+    else:
+        rows = checkpointed(report)
+        rows.show(rows.count(), truncate=False)
+
+
 def _show(result: DataFrame) -> None:
+    """Print a preview. Spark says so if there are more rows."""
     result.show(_SHOWN_ROWS, truncate=40)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +11,25 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.calendar import timestamp
 from tallylake.operators.joins import stack
-from tallylake.session import write_side_by_side
+from tallylake.session import side_by_side
 from tallylake.sources.extracts import Source
 from tallylake.sources.files import Journal
-from tallylake.sources.tables import Layout, RowCountMismatch, Table
+from tallylake.sources.open_tables import Draft, OpenTable
+from tallylake.sources.tables import Layout
 
 log = logging.getLogger(__name__)
 
 SNAPSHOT_TABLES = ("raw_transactions", "raw_users")
 
+_TO_THE_MICROSECOND = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+
+class UnsettledSource(RuntimeError):
+    """The source kept changing below the cut, and no copy of it was published."""
+
 
 class Bronze:
-    """A store with one Parquet folder per table and run date."""
+    """A store of plain Parquet folders, `<location>/<table>/run_date=<date>`."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
@@ -31,54 +38,50 @@ class Bronze:
     def land_snapshot(self, source: Source, run_date: date) -> dict[str, int]:
         """Copy both source tables, replacing only this date. Returns the rows written per table."""
         extracts = {name: source.read(name) for name in SNAPSHOT_TABLES}
-        return self._land_both(lambda name: self._land(name, extracts[name], run_date), run_date)
+        return self._publish(self._copy(extracts, run_date), run_date)
 
     def land_cut(self, source: Source, cut: datetime, attempts: int = 3) -> dict[str, int]:
-        """Copy both tables of a source that is still being written to, as they stood at `cut`.
+        """Copy the rows created by `cut` from a source that is still being written to.
 
-        Parallel readers start at different moments, so each keeps only rows created by the cut.
-        Such a row may still be committed during the copy. The copy then disagrees with the count
-        taken before it, is not published, and is made again.
+        Parallel readers start at different moments, and such rows may be committed or changed in
+        between. So once both copies are made, both tables are read again. Only if both still have
+        the content of their copies did they have it at the same moment. Otherwise neither copy is
+        published, and both are made again.
         """
 
-        def land(name: str, attempts_left: int = attempts) -> int:
-            def up_to_cut() -> DataFrame:
-                return source.read(name).where(F.col("created_at") <= timestamp(cut))
-
-            expected_rows = up_to_cut().count()
-            try:
-                return self._land(name, up_to_cut(), cut.date(), expected_rows)
-            except RowCountMismatch as moved:
-                if attempts_left <= 1:
-                    raise
-                log.warning("the source changed below the cut, copying again: %s", moved)
-                return land(name, attempts_left - 1)
-
-        return self._land_both(land, cut.date())
+        def up_to_cut() -> dict[str, DataFrame]:
+            is_older = F.col("created_at") <= timestamp(cut)
+            return {name: source.read(name).where(is_older) for name in SNAPSHOT_TABLES}
+
+        for _ in range(attempts):
+            drafts = self._copy(up_to_cut(), cut.date())
+            copies = {
+                name: self.table(name).read_draft(draft).drop("run_date")
+                for name, draft in drafts.items()
+            }
+            if _checksums(up_to_cut()) == _checksums(copies):
+                return self._publish(drafts, cut.date())
+            log.warning("the source changed below the cut while it was copied")
+        raise UnsettledSource(f"the source did not hold still during any of {attempts} copies")
 
     def land_history(self, table_name: str, snapshots: DataFrame) -> int:
         """Store many snapshots of one table at once, each under its own `run_date`."""
-        table = self._table(table_name, Layout.BALANCED)
-        replaced = table.partitions_of(snapshots) if table.exists else ()
-        return table.replace_partitions(snapshots, replaced)
+        return self.table(table_name, Layout.BALANCED).replace_partitions(snapshots)
 
     def read(self, table_name: str, run_date: date) -> DataFrame:
         """One date's rows of a table, with `run_date`; none if that date was not landed."""
-        return self._table(table_name).read_partitions({(run_date.isoformat(),)})
+        return self.table(table_name).read_partition(_folder(run_date))
 
     def snapshot(self, run_date: date) -> dict[str, DataFrame]:
-        """Both source tables as last landed together on a date. Raises if they never were.
+        """Both source tables as landed together on a date. Raises unless they were.
 
-        The mark names both versions, so a rerun that breaks between the tables does not show.
+        The mark names both writes, so tables from two different runs never pass for a snapshot.
         """
-        mark = self._marks(run_date).last()
-        if mark is None:
+        mark = self._marks(run_date).last() or {}
+        writes = {name: self.table(name).write_of(_folder(run_date)) for name in SNAPSHOT_TABLES}
+        if mark.get("writes") != writes:
             raise FileNotFoundError(f"no complete snapshot of {run_date} in {self._location}")
-        partition = {(run_date.isoformat(),)}
-        return {
-            name: self._table(name).contents(version).only(partition).read().drop("run_date")
-            for name, version in mark["versions"].items()
-        }
+        return {name: self.read(name, run_date).drop("run_date") for name in SNAPSHOT_TABLES}
 
     def describe(self, run_date: date) -> DataFrame:
         """Per table, what is stored for a date: rows, different ids and the newest time."""
@@ -93,25 +96,37 @@ class Bronze:
             for name, rows in self.snapshot(run_date).items()
         )
 
-    def _table(self, name: str, layout: Layout = Layout.AS_COMPUTED) -> Table:
+    def table(self, name: str, layout: Layout = Layout.AS_COMPUTED) -> OpenTable:
+        """All dates of one table."""
         by_run_date = {"run_date": F.col("run_date")}
-        return Table(self._spark, f"{self._location}/{name}", by_run_date, layout)
-
-    def _land(
-        self, name: str, rows: DataFrame, run_date: date, expected_rows: int | None = None
-    ) -> int:
-        return self._table(name).replace_partitions(
-            rows.withColumn("run_date", F.lit(run_date)),
-            {(run_date.isoformat(),)},
-            expected_rows=expected_rows,
-        )
+        return OpenTable(self._spark, f"{self._location}/{name}", by_run_date, layout)
 
-    def _marks(self, run_date: date) -> Journal:
-        return Journal(self._spark, f"{self._location}/snapshots/{run_date}")
+    def _copy(self, extracts: Mapping[str, DataFrame], run_date: date) -> dict[str, Draft]:
+        def draft(name: str) -> Draft:
+            dated = extracts[name].withColumn("run_date", F.lit(run_date))
+            return self.table(name).draft(dated, _folder(run_date))
 
-    def _land_both(self, land: Callable[[str], int], run_date: date) -> dict[str, int]:
-        written = write_side_by_side(self._spark, land, SNAPSHOT_TABLES)
-        versions = {name: self._table(name).version for name in written}
-        self._marks(run_date).append({"rows": written, "versions": versions})
+        return side_by_side(self._spark, draft, extracts)
+
+    def _publish(self, drafts: Mapping[str, Draft], run_date: date) -> dict[str, int]:
+        written = {name: self.table(name).publish(draft) for name, draft in drafts.items()}
+        writes = {name: draft.write for name, draft in drafts.items()}
+        self._marks(run_date).append({"rows": written, "writes": writes})
         log.info("Bronze snapshot of %s is complete: %s", run_date, written)
         return written
+
+    def _marks(self, run_date: date) -> Journal:
+        return Journal(self._spark, f"{self._location}/snapshots/{run_date}")
+
+
+def _folder(run_date: date) -> str:
+    return f"run_date={run_date}"
+
+
+def _checksums(tables: Mapping[str, DataFrame]) -> set[tuple]:
+    """Each table's name with a count and a checksum of its rows, whatever their order."""
+    # Hashed as JSON, since a hash of the columns themselves would pass over nulls.
+    content = F.xxhash64(F.to_json(F.struct("*"), {"timestampNTZFormat": _TO_THE_MICROSECOND}))
+    figures = F.count("*").alias("rows"), F.sum(content.cast("decimal(20,0)")).alias("checksum")
+    sums = stack(rows.agg(F.lit(name).alias("name"), *figures) for name, rows in tables.items())
+    return set(sums.collect())

@@ -13,8 +13,8 @@ from tallylake.functions.money import total_or_zero
 from tallylake.operators.joins import stack
 from tallylake.plans.marts import daily_summary, user_metrics
 from tallylake.plans.staging import staged_payments, stg_transactions
-from tallylake.session import write_side_by_side
-from tallylake.sources.tables import Table
+from tallylake.session import side_by_side
+from tallylake.sources.open_tables import OpenTable
 
 Relations = Mapping[str, DataFrame]
 
@@ -52,11 +52,11 @@ def with_models(sources: Relations) -> dict[str, DataFrame]:
 
 
 class Gold:
-    """A store with one table per model."""
+    """A store with one plain Parquet folder per model."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._tables = {name: Table(spark, f"{location}/{name}") for name in MODELS}
+        self._tables = {name: OpenTable(spark, f"{location}/{name}") for name in MODELS}
 
     def build(self, sources: Relations) -> dict[str, int]:
         """Replace every model, each from its inputs as just stored. Returns the rows written."""
@@ -68,7 +68,7 @@ class Gold:
         order = TopologicalSorter({name: MODELS.keys() & MODELS[name].inputs for name in MODELS})
         order.prepare()
         while ready := order.get_ready():
-            written |= write_side_by_side(self._spark, store, ready)
+            written |= side_by_side(self._spark, store, ready)
             relations |= {name: as_view(self._tables[name].read(), name) for name in ready}
             order.done(*ready)
         return written

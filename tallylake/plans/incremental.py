@@ -12,14 +12,15 @@ from datetime import date, datetime, time
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.calendar import day_of, timestamp
+from tallylake.functions.calendar import day_of, month_of, timestamp
 from tallylake.functions.money import total
 from tallylake.operators.joins import join_groups, stack
-from tallylake.plans.marts import daily_summary, reflag_users, user_totals
+from tallylake.plans import marts
 from tallylake.plans.payments import with_cleaned_codes
-from tallylake.plans.silver import enrich, silver_rows, silver_table
+from tallylake.plans.silver import by_category, enrich, silver_rows
 from tallylake.plans.staging import staged_payments
 from tallylake.schemas import TRANSACTIONS
+from tallylake.sources.revisions import RevisedTable
 from tallylake.sources.tables import Layout, Table
 from tallylake.sources.workspace import materialize
 
@@ -33,7 +34,9 @@ class IncrementalSilver:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = silver_table(spark, f"{location}/payments", by_month=True)
+        # By month too, so that corrections to recent payments leave older folders alone.
+        levels = by_category() | {"month": month_of("created_at")}
+        self.table = Table(spark, f"{location}/payments", levels, Layout.BALANCED)
         self._superseded = Table(spark, f"{location}/superseded")
 
     def start(self, transactions: DataFrame, users: DataFrame) -> None:
@@ -93,7 +96,7 @@ class IncrementalDailySummary:
     def start(self, transactions: DataFrame) -> None:
         """Store the mart of a full extract, unless the table has been started before."""
         if not self.table.exists:
-            self.table.replace(daily_summary(staged_payments(transactions)))
+            self.table.replace(marts.daily_summary(staged_payments(transactions)))
 
     def refresh(self, transactions: DataFrame, deltas: DataFrame) -> list[date]:
         """Recompute the days that the unapplied `deltas` touch, and return them.
@@ -109,40 +112,63 @@ class IncrementalDailySummary:
         # Unlike the list of days, a plain lower bound lets the scan skip old row groups.
         since = datetime.combine(min(days, default=date.max), time.min)
         recent = current_rows(transactions, deltas).where(F.col("created_at") >= timestamp(since))
-        summary = daily_summary(staged_payments(recent.where(day_of("created_at").isin(days))))
-        self.table.replace_partitions(summary, touched, pending[-1].isoformat())
+        staged = staged_payments(recent.where(day_of("created_at").isin(days)))
+        self.table.replace_partitions(marts.daily_summary(staged), touched, pending[-1].isoformat())
         return days
 
 
 class IncrementalUserMetrics:
-    """The user mart, stored with the sums from which the high-value limit can be renewed."""
+    """The user mart, stored beside sums per user, category and month from which it follows.
+
+    A refresh sums up again only the months in which a user's payments changed, and writes only
+    those users. The high-value flag depends on everyone, so it is set when the mart is read.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.table = Table(spark, location)
+        by_month = {"month": F.col("month")}
+        self._sums = RevisedTable(spark, f"{location}/sums", ["user_id", "month"], by_month)
+        self._totals = RevisedTable(spark, f"{location}/totals", ["user_id"])
+        self.table = self._totals.table
 
     def start(self, transactions: DataFrame, users: DataFrame) -> None:
         """Store the mart of a full extract, unless the table has been started before."""
+        if not self._sums.table.exists:
+            self._sums.revise(marts.user_sums(staged_payments(transactions), _month()))
         if not self.table.exists:
-            self._store(user_totals(staged_payments(transactions), users))
+            self._totals.revise(
+                marts.totals_from_sums(marts.merge_periods(self._sums.read()), users)
+            )
+
+    def refresh(self, transactions: DataFrame, deltas: DataFrame, users: DataFrame) -> list[date]:
+        """Recompute the users whom the unapplied `deltas` touch. Returns the months that were read.
 
-    def refresh(self, transactions: DataFrame, deltas: DataFrame, users: DataFrame) -> None:
-        """Recompute the users whom the unapplied `deltas` touch, and renew everyone's flag."""
+        Of the other months, only the ids are searched, for earlier versions of the deltas.
+        """
         pending = _pending_run_dates(self.table, deltas)
         if not pending:
-            return
+            return []
         versions = _versions_of_changed(transactions, deltas, pending[0])
-        touched = materialize(versions.select("user_id").distinct())
-        rows = join_groups(current_rows(transactions, deltas), touched, ["user_id"], "left_semi")
-        others = self.table.read().drop("is_high_value_user").join(touched, "user_id", "left_anti")
-        totals = others.unionByName(user_totals(staged_payments(rows), users))
-        self._store(totals, pending[-1].isoformat())
+        cells = materialize(versions.select("user_id", _month()).distinct())
+        months = sorted(row.month for row in cells.select("month").distinct().collect())
+        since = datetime.combine(months[0], time.min)
+        recent = current_rows(transactions, deltas).where(F.col("created_at") >= timestamp(since))
+        dated = staged_payments(recent).select("*", _month()).where(F.col("month").isin(months))
+        changed = join_groups(dated, cells, ["user_id", "month"], "left_semi")
+        self._sums.revise(marts.user_sums(changed, F.col("month")), cells, pending[-1].isoformat())
+
+        touched = cells.select("user_id").distinct()
+        sums = marts.merge_periods(self._sums.read().join(touched, "user_id", "left_semi"))
+        self._totals.revise(marts.totals_from_sums(sums, users), touched, pending[-1].isoformat())
+        return months
 
     def read(self) -> DataFrame:
         """The stored mart."""
-        return self.table.read().drop("squares")
+        return marts.reflag_users(self._totals.read()).drop("squares")
 
-    def _store(self, totals: DataFrame, position: str | None = None) -> None:
-        self.table.replace(reflag_users(materialize(totals)), position)
+    def compact(self) -> None:
+        """Take the rows that refreshes have replaced out of the files."""
+        self._sums.compact()
+        self._totals.compact()
 
 
 def apply_deltas(
@@ -191,6 +217,10 @@ def status_transitions(transactions: DataFrame, deltas: DataFrame) -> DataFrame:
     )
 
 
+def _month() -> Column:
+    return month_of("created_at").alias("month")
+
+
 def _ids(rows: DataFrame) -> DataFrame:
     return rows.select("transaction_id").distinct()
 

@@ -49,8 +49,13 @@ def user_totals(staged: DataFrame, users: DataFrame) -> DataFrame:
 
     It includes their sum of `squares`, from which `reflag_users` derives the overall deviation.
     """
+    return totals_from_sums(user_sums(staged), users)
+
+
+def user_sums(staged: DataFrame, *periods: Column) -> DataFrame:
+    """Figures per user and category that can be merged, optionally also per period."""
     amounts = Moments.of("amount")
-    per_category = staged.groupBy("user_id", "category").agg(
+    return staged.groupBy("user_id", "category", *periods).agg(
         amounts.count.alias("tx_count"),
         amounts.total.alias("spent"),
         amounts.squares.alias("squares"),
@@ -60,6 +65,22 @@ def user_totals(staged: DataFrame, users: DataFrame) -> DataFrame:
         F.min("created_at").alias("first_at"),
         F.max("created_at").alias("last_at"),
     )
+
+
+def merge_periods(sums: DataFrame) -> DataFrame:
+    """The `user_sums` of several periods as those of one."""
+    added = ("tx_count", "squares", "fraud_count", "weekend_count")
+    return sums.groupBy("user_id", "category").agg(
+        *(F.sum(name).alias(name) for name in added),
+        total("spent").alias("spent"),
+        F.max("largest").alias("largest"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    )
+
+
+def totals_from_sums(per_category: DataFrame, users: DataFrame) -> DataFrame:
+    """The `user_totals` that follow from one row of `user_sums` per user and category."""
     merged = Moments(F.sum("tx_count"), total("spent"), F.sum("squares"))
     per_user = per_category.groupBy("user_id").agg(
         merged.count.alias("total_transactions"),

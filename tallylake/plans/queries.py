@@ -15,6 +15,7 @@ from tallylake.defaults import RUN_DATE, RUN_TIME
 from tallylake.plans import gold, incremental, marts, silver, staging
 from tallylake.plans.bronze import SNAPSHOT_TABLES, Bronze
 from tallylake.plans.daily_run import Locations, run_day
+from tallylake.plans.erasure import PersonalStores
 from tallylake.plans.payments import clean_payments
 from tallylake.plans.user_history import (
     UserHistory,
@@ -24,6 +25,7 @@ from tallylake.plans.user_history import (
 )
 from tallylake.sources.extracts import FolderSource, read_table, read_transactions, read_users
 from tallylake.sources.workspace import new_location
+from tallylake.streaming.payload import accepted_events
 
 
 def bronze_snapshot(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -161,3 +163,16 @@ def point_in_time_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = clean_payments(read_transactions(spark, data_dir), "user_id", "amount", "created_at")
     snapshots = read_table(spark, data_dir, "user_snapshots")
     return with_user_at_the_time(payments, snapshots, read_users(spark, data_dir))
+
+
+def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store user snapshots and messages, erase closed accounts, and count what is left."""
+    stores, users = PersonalStores(
+        spark, new_location(spark, "personal")
+    ), read_users(spark, data_dir)
+    stores.fill(
+        read_table(spark, data_dir, "user_snapshots"),
+        accepted_events(read_table(spark, data_dir, "topic_messages")),
+    )
+    stores.erase_closed_accounts(users)
+    return stores.report(users)

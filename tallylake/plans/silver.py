@@ -4,29 +4,28 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.calendar import is_weekend, month_of
+from tallylake.functions.calendar import is_weekend
 from tallylake.functions.money import amount_bucket, rounded_mean, total
 from tallylake.functions.text import folder_name
 from tallylake.plans.bronze import Bronze
 from tallylake.plans.payments import USER_DETAILS, with_cleaned_codes, with_user_details
 from tallylake.schemas import TRANSACTIONS
 from tallylake.sources.extracts import Source
-from tallylake.sources.tables import Layout, Table
+from tallylake.sources.open_tables import OpenTable
+from tallylake.sources.tables import Table
 
 
-def silver_table(spark: SparkSession, location: str, by_month: bool = False) -> Table:
-    """Silver's store, with one folder per category.
+def by_category() -> dict[str, Column]:
+    """Silver's folder level. Every task writes to every category, so none is a bottleneck."""
+    return {"category_folder": folder_name(F.col("category"))}
 
-    Every task writes to every category, so the largest one is no bottleneck. Choose `by_month` for
-    a Silver that takes merges: corrections to recent payments then leave older months alone.
-    """
-    levels = {"category_folder": folder_name(F.col("category"))}
-    if by_month:
-        return Table(spark, location, levels | {"month": month_of("created_at")}, Layout.BALANCED)
-    return Table(spark, location, levels)
+
+def silver_table(spark: SparkSession, location: str) -> OpenTable:
+    """The Silver that is rebuilt whole: a plain Parquet folder, with one subfolder per category."""
+    return OpenTable(spark, location, by_category())
 
 
 def enrich(payments: DataFrame, users: DataFrame, *extra_columns: str) -> DataFrame:
@@ -49,21 +48,21 @@ def silver_rows(transactions: DataFrame, users: DataFrame) -> DataFrame:
     return enrich(transactions.distinct(), users)
 
 
-def build_silver(bronze: Bronze, silver: Table, run_date: date) -> int:
+def build_silver(bronze: Bronze, silver: OpenTable, run_date: date) -> int:
     """Replace all of Silver from one Bronze snapshot. Returns the rows written."""
     snapshot = bronze.snapshot(run_date)
     return silver.replace(silver_rows(snapshot["raw_transactions"], snapshot["raw_users"]))
 
 
 def extract_and_transform(
-    source: Source, bronze: Bronze, silver: Table, run_date: date
+    source: Source, bronze: Bronze, silver: OpenTable, run_date: date
 ) -> dict[str, int]:
     """Land the source in Bronze and build Silver from it. Returns the rows written per table."""
     written = bronze.land_snapshot(source, run_date)
     return written | {"silver_transactions": build_silver(bronze, silver, run_date)}
 
 
-def read_category(silver: Table, category: str) -> DataFrame:
+def read_category(silver: OpenTable | Table, category: str) -> DataFrame:
     """The stored rows of one cleaned category, read from its folder alone."""
     in_folder = F.col("category_folder") == folder_name(F.lit(category))
     return silver.read(in_folder & (F.col("category") == category))

@@ -1,14 +1,13 @@
 """Column checks that are declared as data and run together.
 
-However many checks there are, each relation is read once. A row names a suspect for each check
-that it may break, the rows are counted per suspect, and each check turns its counts into failures.
-Only checks on keys have as many suspects as rows; all others are settled before the shuffle.
+However many checks there are, each relation is read once. Those that a row breaks on its own are
+folded into one number per row, and counted before the shuffle. Only the checks on keys and values
+group the rows by value.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -19,6 +18,9 @@ from pyspark.sql import functions as F
 from tallylake.functions.values import constant
 from tallylake.operators.joins import stack
 
+# Stands for all row checks of a relation, where others have their number.
+_ROW_CHECKS = -1
+
 
 @dataclass(frozen=True)
 class Check(ABC):
@@ -28,50 +30,64 @@ class Check(ABC):
     column: str
     name: ClassVar[str]
 
+
+@dataclass(frozen=True)
+class RowCheck(Check):
+    """A rule that a row keeps or breaks on its own. Counts the rows that break it."""
+
     @abstractmethod
+    def is_broken(self, value: Column) -> Column:
+        """Whether a row with this value breaks the rule."""
+
+
+@dataclass(frozen=True)
+class ValueCheck(Check):
+    """A rule that is judged for all rows with the same value together."""
+
     def suspect(self, value: Column) -> Column:
-        """What a row with this value is counted under; null if the row cannot break the rule."""
+        """The value, or null if it cannot break the rule."""
+        return value
 
     def failures(self, rows: Column) -> Column:
-        """The failures to which so many rows with one suspect amount."""
+        """The failures to which so many rows with one suspect value amount."""
         return rows
 
 
 @dataclass(frozen=True)
-class NotNull(Check):
+class NotNull(RowCheck):
     """Counts null rows."""
 
     name = "not_null"
 
-    def suspect(self, value: Column) -> Column:
-        return F.when(value.isNull(), "null")
+    def is_broken(self, value: Column) -> Column:
+        return value.isNull()
 
 
 @dataclass(frozen=True)
-class MaxLength(Check):
+class MaxLength(RowCheck):
     """Counts rows whose text has more than `limit` code points."""
 
     limit: int
     name = "max_length"
 
-    def suspect(self, value: Column) -> Column:
-        return F.when(F.length(value) > self.limit, "too long")
+    def is_broken(self, value: Column) -> Column:
+        return F.length(value) > self.limit
 
 
 @dataclass(frozen=True)
-class InRange(Check):
+class InRange(RowCheck):
     """Counts rows below `low` or above `high`."""
 
     low: int
     high: int
     name = "range"
 
-    def suspect(self, value: Column) -> Column:
-        return F.when(~value.between(self.low, self.high), "out of range")
+    def is_broken(self, value: Column) -> Column:
+        return ~value.between(self.low, self.high)
 
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
+class AcceptedValues(ValueCheck):
     """Counts the different values outside a list."""
 
     accepted: tuple[str, ...]
@@ -85,14 +101,11 @@ class AcceptedValues(Check):
 
 
 @dataclass(frozen=True)
-class Unique(Check):
+class Unique(ValueCheck):
     """Counts the values that occur more than once."""
 
     name = "unique"
 
-    def suspect(self, value: Column) -> Column:
-        return value
-
     def failures(self, rows: Column) -> Column:
         return (rows > 1).cast("int")
 
@@ -106,29 +119,31 @@ class UniqueKey(Unique):
 
 
 @dataclass(frozen=True)
-class ForeignKey(Check):
+class ForeignKey(ValueCheck):
     """Counts the rows whose value the same column of the `parent` relation lacks."""
 
     parent: str
     name = "foreign_key"
 
-    def suspect(self, value: Column) -> Column:
-        return value
-
 
 def run_checks(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check, failing or not: `relation`, `column_name`, `test` and `failures`."""
     failures = [
         F.when(F.col("check_no") == check_no, check.failures(F.col("rows")))
         for check_no, check in enumerate(checks)
+        if isinstance(check, ValueCheck)
     ]
+    broken = F.when(F.col("check_no") == _ROW_CHECKS, F.split("suspect", ",").cast("array<int>"))
     findings = (
         stack([*_suspects(checks, relations), *_parent_keys(checks, relations)])
         .where(F.col("suspect").isNotNull())
         .groupBy("check_no", "suspect")
         .agg(F.count("*").alias("rows"), F.max("has_parent").alias("has_parent"))
         .where(~F.col("has_parent"))
-        .select("check_no", F.coalesce(*failures).alias("failures"))
+        .select(
+            F.explode(broken.otherwise(F.array("check_no"))).alias("check_no"),
+            F.coalesce(*failures, "rows").alias("failures"),
+        )
     )
     every_check = findings.sparkSession.range(len(checks), numPartitions=1).toDF("check_no")
     labels = [[check.relation, check.column, check.name] for check in checks]
@@ -143,10 +158,18 @@ def run_checks(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> D
 
 
 def _suspects(checks: Sequence[Check], relations: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
-    by_relation = defaultdict(dict)
-    for check_no, check in enumerate(checks):
-        by_relation[check.relation][check_no] = check.suspect(F.col(check.column)).cast("string")
-    for name, suspects in by_relation.items():
+    """Each row once per value check, and once more with the numbers of the row checks it breaks."""
+    for name in dict.fromkeys(check.relation for check in checks):
+        suspects, broken = {}, []
+        for check_no, check in enumerate(checks):
+            if check.relation == name and isinstance(check, ValueCheck):
+                suspects[check_no] = check.suspect(F.col(check.column)).cast("string")
+            elif check.relation == name:
+                broken.append(F.when(check.is_broken(F.col(check.column)), str(check_no)))
+        if broken:
+            suspects[_ROW_CHECKS] = F.when(
+                F.coalesce(*broken).isNotNull(), F.concat_ws(",", *broken)
+            )
         named = relations[name].select(F.posexplode(F.array(*suspects.values())))
         yield named.select(
             constant(list(suspects), "array<int>")[F.col("pos")].alias("check_no"),

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tallylake.defaults import RETENTION_START, RUN_TIME
 from tallylake.operators.joins import stack
 from tallylake.plans.bronze import SNAPSHOT_TABLES
-from tallylake.plans.gold import with_models
-from tallylake.plans.silver import silver_rows
+from tallylake.plans.silver import silver_rows, silver_table
 from tallylake.plans.staging import stg_transactions
 from tallylake.quality import gates, messages, profiling, quarantine, reconciliation, suites
 from tallylake.sources.extracts import read_table, read_transactions, read_users
+from tallylake.sources.open_tables import OpenTable
 from tallylake.sources.workspace import new_location
 from tallylake.streaming.deliveries import first_deliveries
 from tallylake.streaming.payload import accepted_events
@@ -25,8 +25,8 @@ from tallylake.streaming.payload import accepted_events
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty declared column tests on the sources, staging and the marts."""
-    sources = {name: read_table(spark, data_dir, name) for name in SNAPSHOT_TABLES}
-    return suites.model_test_report(with_models(sources))
+    sources = read_transactions(spark, data_dir), read_users(spark, data_dir)
+    return suites.model_test_report(suites.models_to_test(*sources))
 
 
 def dq_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +68,13 @@ def dq_orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lineage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Day by day, every row and cent by which the source, staging and Silver differ."""
-    transactions, users = read_transactions(spark, data_dir), read_users(spark, data_dir)
-    return reconciliation.reconcile_layers(
-        transactions, stg_transactions(transactions, users), silver_rows(transactions, users)
-    )
+    """Store staging and Silver, and account day by day for how they differ from the source."""
+    sources = read_transactions(spark, data_dir), read_users(spark, data_dir)
+    lake = new_location(spark, "lake")
+    staging, silver = OpenTable(spark, f"{lake}/staging"), silver_table(spark, f"{lake}/silver")
+    staging.replace(stg_transactions(*sources))
+    silver.replace(silver_rows(*sources))
+    return reconciliation.reconcile_layers(sources[0], staging.read(), silver.read())
 
 
 def topic_reconciliation(

@@ -22,24 +22,20 @@ def reconcile_layers(transactions: DataFrame, staging: DataFrame, silver: DataFr
     source = filtered + staging, or staging = repeated + Silver.
     """
     one, is_positive = F.lit(1), F.coalesce(F.col("amount") > 0, F.lit(False))
-    payments = transactions.where(is_positive)
-    copies = payments.groupBy("transaction_id", "created_at", "amount").count()
-    surplus = F.col("count") - 1
+    copies = transactions.groupBy("transaction_id", "created_at", "amount").count()
+    surplus = F.when(is_positive, F.col("count") - 1)
     entries = stack(
         [
-            transactions.select(
+            copies.select(
                 "created_at",
-                one.alias("source_rows"),
-                (~is_positive).cast("int").alias("filtered_rows"),
+                F.col("count").alias("source_rows"),
+                F.when(~is_positive, F.col("count")).alias("filtered_rows"),
+                surplus.alias("repeated_rows"),
+                (surplus * F.col("amount")).alias("repeated_amount"),
             ),
             staging.select(
                 "created_at", one.alias("staging_rows"), F.col("amount").alias("staging_amount")
             ),
-            copies.where(surplus > 0).select(
-                "created_at",
-                surplus.alias("repeated_rows"),
-                (surplus * F.col("amount")).alias("repeated_amount"),
-            ),
             silver.select(
                 "created_at", one.alias("silver_rows"), F.col("amount").alias("silver_amount")
             ),
@@ -53,6 +49,15 @@ def reconcile_layers(transactions: DataFrame, staging: DataFrame, silver: DataFr
     )
 
 
+def unbalanced(days: DataFrame) -> DataFrame:
+    """The days of `reconcile_layers` on which a layer has lost, invented or changed a payment."""
+    return days.where(
+        (F.col("source_rows") != F.col("filtered_rows") + F.col("staging_rows"))
+        | (F.col("staging_rows") != F.col("repeated_rows") + F.col("silver_rows"))
+        | (F.col("staging_amount") != F.col("repeated_amount") + F.col("silver_amount"))
+    )
+
+
 def reconcile_topic(
     transactions: DataFrame, users: DataFrame, delivered: DataFrame, retained_since: date
 ) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.money import AMOUNT_BUCKETS
 from tallylake.functions.text import VALID_STATUSES
+from tallylake.plans.gold import MODELS
+from tallylake.plans.payments import USER_DETAILS
+from tallylake.plans.staging import stg_transactions
 from tallylake.quality.checks import (
     AcceptedValues,
     Check,
@@ -21,6 +24,7 @@ from tallylake.quality.checks import (
     run_checks,
 )
 from tallylake.schemas import AGE_RANGE, TRANSACTIONS, USERS
+from tallylake.sources.workspace import materialize
 
 
 def _required(relation: str, *columns: str) -> list[Check]:
@@ -62,6 +66,16 @@ SOURCE_CONSTRAINTS = (
 )
 
 
+def models_to_test(transactions: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
+    """The sources and models by name, where no Gold layer is stored.
+
+    Staging is computed once, without the wide columns that neither a test nor a mart reads.
+    """
+    staging = materialize(stg_transactions(transactions, users).drop("merchant", *USER_DETAILS))
+    relations = {"raw_transactions": transactions, "raw_users": users, "stg_transactions": staging}
+    return {name: model.over(relations) for name, model in MODELS.items()} | relations
+
+
 def model_test_report(relations: Mapping[str, DataFrame]) -> DataFrame:
     """The result of each of the `MODEL_TESTS`, given the sources and models by name."""
     return run_checks(MODEL_TESTS, relations).withColumn("passed", F.col("failures") == 0)

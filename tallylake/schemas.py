@@ -71,6 +71,10 @@ SOURCE_SCHEMAS = {
     "transaction_deltas": StructType([*TRANSACTIONS, _RUN_DATE]),
     "user_snapshots": StructType([*USERS, _RUN_DATE]),
     "fx_rates": FX_RATES,
+    "delayed_commits": struct_of(transaction_id=StringType(), committed_at=TimestampNTZType()),
+    "consumer_commits": struct_of(
+        topic_partition=LongType(), topic_offset=LongType(), committed_at=TimestampNTZType()
+    ),
 }
 
 

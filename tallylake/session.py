@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
 
+Result = TypeVar("Result")
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -46,13 +49,13 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def write_side_by_side(
-    spark: SparkSession, write: Callable[[str], int], names: Collection[str]
-) -> dict[str, int]:
-    """Write independent tables at once, so that none leaves the cluster idle while it finishes.
+def side_by_side(
+    spark: SparkSession, work: Callable[[str], Result], names: Collection[str]
+) -> dict[str, Result]:
+    """Run independent jobs at once, so that none leaves the cluster idle while it finishes.
 
-    Returns the rows written per name. An error is raised only after all writes have ended.
+    Returns each name's result. An error is raised only after all jobs have ended.
     """
     with ThreadPoolExecutor(len(names)) as pool:
-        jobs = {name: pool.submit(inheritable_thread_target(spark)(write), name) for name in names}
+        jobs = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
     return {name: job.result() for name, job in jobs.items()}

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 from tallylake.schemas import SOURCE_SCHEMAS, check_schema
 from tallylake.sources.files import escape_glob
 
+# A backlog is worked off in batches of so many files, so that a failure repeats only one of them.
+FILES_PER_BATCH = 2_000
+
 
 class Source(Protocol):
     """Anything from which the source tables can be extracted."""
@@ -58,10 +61,11 @@ def stream_table(
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parquet files as a stream. Without `files_per_batch`, a batch takes all that have arrived."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    """The Parquet files under a path as a stream, whatever subfolders they lie in."""
+    options = {
+        "maxFilesPerTrigger": files_per_batch or FILES_PER_BATCH,
+        "recursiveFileLookup": True,
+    }
+    return spark.readStream.schema(schema).options(**options).parquet(path)

@@ -22,6 +22,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._fs.exists(self._hadoop_path(self.location))
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of this name."""
         return self._fs.exists(self._path(name))
@@ -56,6 +61,10 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.location}/{name} was written by another job")
 
+    def create(self) -> None:
+        """Make the folder, unless it is there."""
+        self._fs.mkdirs(self._hadoop_path(self.location))
+
     def create_for_this_run(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that goes away when the application ends."""
         name = f"{prefix}-{uuid.uuid4().hex}"
@@ -63,6 +72,18 @@ class Folder:
         self._fs.deleteOnExit(self._path(name))
         return f"{self.location}/{name}"
 
+    def move_to(self, location: str) -> None:
+        """Rename the folder. The new location must be free."""
+        target = self._hadoop_path(location)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._hadoop_path(self.location), target):
+            raise FileExistsError(f"{self.location} could not be moved to {location}")
+
+    def delete(self) -> None:
+        """Delete the folder with all that it holds. Only for what this run has written itself."""
+        if not self._fs.delete(self._hadoop_path(self.location), True):
+            raise OSError(f"{self.location} could not be deleted")
+
     def _path(self, name: str):
         return self._hadoop_path(f"{self.location}/{name}")
 

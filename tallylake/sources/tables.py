@@ -9,6 +9,9 @@ folder instead, and counts only once a completion mark lists it:
 A failed or repeated job therefore never shows readers a mix, and a job may read the table that it
 rewrites. Nothing is ever deleted; `unused_folders` tells a retention job what may go. A table takes
 one writer at a time.
+
+This suits what streams and merges keep adding to. For tables that other tools open by their path,
+see `open_tables`.
 """
 
 from __future__ import annotations
@@ -49,9 +52,22 @@ class Layout(Enum):
     BALANCED = "many partitions of any size: small ones share a task, large ones are split"
     ONE_FILE = "many partitions of bounded size: one file each, written in parallel"
 
+    def apply(self, rows: DataFrame, levels: Mapping[str, Column]) -> DataFrame:
+        """The rows with their folder levels, spread in this way."""
+        rows = rows.withColumns(dict(levels))
+        if self is Layout.BALANCED:
+            return rows.hint("rebalance", *levels)
+        if self is Layout.ONE_FILE:
+            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *levels)
+        return rows
+
 
-class RowCountMismatch(RuntimeError):
-    """A write held another number of rows than announced, and was not published."""
+def write_counted(rows: DataFrame, location: str, levels: Collection[str] = ()) -> int:
+    """Write rows as Parquet to a new folder, and count them on their way."""
+    written = Observation()
+    counted = rows.observe(written, F.count("*").alias("rows"))
+    counted.write.partitionBy(*levels).parquet(location)
+    return written.get["rows"]
 
 
 @dataclass(frozen=True)
@@ -192,17 +208,13 @@ class Table:
         return self.replace_partitions(rows.unionByName(staying), touched, position)
 
     def replace_partitions(
-        self,
-        rows: DataFrame,
-        partitions: Collection[Partition],
-        position: Position | None = None,
-        expected_rows: int | None = None,
+        self, rows: DataFrame, partitions: Collection[Partition], position: Position | None = None
     ) -> int:
         """Drop some partitions and add `rows`, in one step."""
         if self.has_reached(position):
             return 0
         dropped = {f for f in self._last_mark().folders if _partition_of(f) in partitions}
-        return self._write(rows, dropped, position, expected_rows)
+        return self._write(rows, dropped, position)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and failed writes. Ask only after a job has succeeded."""
@@ -219,21 +231,11 @@ class Table:
         if len({_write_of(folder) for folder in small}) >= MAX_SMALL_WRITES:
             self._write(replace(self.contents(), folders=small).read(), set(small))
 
-    def _write(
-        self,
-        rows: DataFrame,
-        dropped: set[str],
-        position: Position | None = None,
-        expected_rows: int | None = None,
-    ) -> int:
+    def _write(self, rows: DataFrame, dropped: set[str], position: Position | None = None) -> int:
         version, previous = self.version, self._last_mark()
         write = f"write={version + 1}-{uuid.uuid4().hex}"
-        laid_out, written = self._lay_out(rows), Observation()
-        counted = laid_out.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*self._partition_by).parquet(f"{self._data.location}/{write}")
-        row_count = written.get["rows"]
-        if expected_rows not in (None, row_count):
-            raise RowCountMismatch(f"{self.location}: {row_count} rows instead of {expected_rows}")
+        laid_out = self._layout.apply(rows, self._partition_by)
+        row_count = write_counted(laid_out, f"{self._data.location}/{write}", self._partition_by)
 
         folders = self._leaf_folders(write, self._partition_by) if row_count else []
         small = folders if row_count < SMALL_FOLDER_ROWS * len(folders) else []
@@ -255,14 +257,6 @@ class Table:
     def _leaf_folders(self, write: str, levels: Collection[str]) -> list[str]:
         return self._data.names("/".join([write, *(f"{name}=*" for name in levels)]))
 
-    def _lay_out(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumns(self._partition_by)
-        if self._layout is Layout.BALANCED:
-            return rows.hint("rebalance", *self._partition_by)
-        if self._layout is Layout.ONE_FILE:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, *self._partition_by)
-        return rows
-
     def _last_mark(self) -> _Mark:
         return _Mark(**(self._marks.last() or {}))
 

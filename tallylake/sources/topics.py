@@ -5,17 +5,19 @@ Both deliver rows in the shape of `schemas.MESSAGES`, so every streaming job run
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallylake.schemas import MESSAGES
 from tallylake.sources.extracts import stream_parquet
+from tallylake.sources.files import Folder
+from tallylake.sources.tables import write_counted
 
 _STORED_MESSAGES = StructType([*MESSAGES, StructField("sender", StringType())])
 
@@ -23,11 +25,18 @@ _STORED_MESSAGES = StructType([*MESSAGES, StructField("sender", StringType())])
 class Topic(Protocol):
     """A stream of keyed text messages."""
 
+    def create(self, spark: SparkSession) -> None:
+        """Make sure that the topic can be read before it has its first message."""
+
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """All messages as a stream, from the earliest one."""
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A sink for a stream of `msg_key`, `msg_value`, `sender`, `source_file`, `source_row`."""
+    def send(self, messages: DataFrame, batch: str) -> int:
+        """Add rows of `msg_key`, `msg_value`, `sender`, `source_file` and `source_row`.
+
+        `batch` names them, in the same way if they are sent again after a crash. Returns how many
+        messages were added.
+        """
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
@@ -35,20 +44,27 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages as Parquet files, written exactly once by Spark's file sink.
+    """Messages as Parquet files. Each batch appears whole, and only once, as a folder of its name.
 
-    With `files_per_batch`, a subscriber works off a backlog in steps that each save its position.
+    A subscriber works off a backlog in steps of `files_per_batch`, which each save its position.
     """
 
     location: str
     files_per_batch: int | None = None
 
+    def create(self, spark: SparkSession) -> None:
+        """See `Topic.create`."""
+        Folder(spark, self.location).create()
+
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """See `Topic.subscribe`."""
         return stream_parquet(spark, self.location, MESSAGES, self.files_per_batch)
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """See `Topic.writer`. Each source file acts as a partition, and its rows as offsets."""
+    def send(self, messages: DataFrame, batch: str) -> int:
+        """See `Topic.send`. Each source file acts as a partition, and its rows as offsets."""
+        spark = messages.sparkSession
+        if Folder(spark, self.location).has(batch):
+            return 0
         stored = messages.select(
             F.shiftrightunsigned(F.xxhash64("source_file"), 1).alias("topic_partition"),
             F.col("source_row").alias("topic_offset"),
@@ -57,11 +73,15 @@ class FolderTopic:
             F.localtimestamp().alias("published_at"),
             "sender",
         )
-        return stored.writeStream.format("parquet").option("path", self.location)
+        # Readers skip folders whose names begin with an underscore.
+        draft = Folder(spark, f"{self.location}/_draft-{uuid.uuid4().hex}")
+        sent = write_counted(stored, draft.location)
+        draft.move_to(f"{self.location}/{batch}")
+        return sent
 
     def read(self, spark: SparkSession) -> DataFrame:
         """See `Topic.read`. Each message also has its `sender`."""
-        return spark.read.schema(_STORED_MESSAGES).parquet(self.location)
+        return spark.read.schema(_STORED_MESSAGES).parquet(self.location, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -72,15 +92,20 @@ class KafkaTopic:
     name: str = "transactions"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def create(self, spark: SparkSession) -> None:
+        """See `Topic.create`. That is up to the brokers."""
+
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """See `Topic.subscribe`."""
         options = self._options({"subscribe": self.name, "startingOffsets": "earliest"})
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """See `Topic.writer`. A batch counts as sent once all replicas have it."""
-        options = self._options({"topic": self.name, "kafka.acks": "all"})
-        return to_kafka_records(messages).writeStream.format("kafka").options(**options)
+    def send(self, messages: DataFrame, batch: str) -> int:
+        """See `Topic.send`. A batch counts as sent once all replicas have it."""
+        options, sent = self._options({"topic": self.name, "kafka.acks": "all"}), Observation()
+        records = to_kafka_records(messages).observe(sent, F.count("*").alias("messages"))
+        records.write.format("kafka").options(**options).save()
+        return sent.get["messages"]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """See `Topic.read`."""

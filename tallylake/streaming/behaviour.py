@@ -1,7 +1,7 @@
 """Jobs that relate each user's payments to one another in time.
 
-They use only payments that were published on time, so a batch reaches back a few hours, and the
-days before that are left alone.
+They use only payments that were published on time, so a batch reaches back a few hours. It writes
+only what it changes for its own users.
 """
 
 from __future__ import annotations
@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from tallylake.fraud.patterns import alert_followups
 from tallylake.functions.calendar import day_of, timestamp
 from tallylake.operators.intervals import join_stretches, short_stretches
+from tallylake.operators.joins import join_groups
+from tallylake.sources.revisions import RevisedTable
 from tallylake.sources.tables import Layout, Partition, Table
+from tallylake.sources.workspace import cached
 from tallylake.streaming.deliveries import Changes, UniquePayments
 from tallylake.streaming.payload import is_on_time
 
@@ -28,32 +31,42 @@ class UserSessions(UniquePayments):
         super().__init__(spark, location)
         self._max_gap = max_gap
         by_last_day = {"day": day_of("end")}
-        self._sessions = Table(spark, f"{location}/sessions", by_last_day, Layout.BALANCED)
+        self.sessions = RevisedTable(spark, f"{location}/sessions", ["user_id", "end"], by_last_day)
 
     def result(self) -> DataFrame:
         """All sessions, those that are still open included."""
         names = {"start": "session_start", "end": "session_end"}
-        return self._sessions.read().withColumnsRenamed(names)
+        return self.sessions.read().withColumnsRenamed(names)
+
+    def compact(self) -> None:
+        self.sessions.compact()
 
     def _apply(self, changes: Changes) -> None:
         payments = changes.where(_is_usable() & (F.col("amount") > 0))
-        if not self._sessions.exists:
-            self._store(payments.added, None, set(), changes.batch_id)
-        elif payments.withdrawn is not None:
-            # A withdrawal can split a session, so the sessions of the batch's users are redone.
-            users = payments.touched.select("user_id").distinct()
-            rows = payments.history().join(users, "user_id", "left_semi")
-            others = self._sessions.read().join(users, "user_id", "left_anti")
-            self._store(rows, others, self._sessions.partitions(), changes.batch_id)
-        elif span := _time_span(payments.added):
-            days = _days_between(self._sessions, span[0] - self._max_gap, datetime.max)
-            recent = self._sessions.read_partitions(days)
-            self._store(payments.added, recent, days, changes.batch_id)
-
-    def _store(
-        self, payments: DataFrame, stored: DataFrame | None, days: set[Partition], batch_id: int
-    ) -> None:
-        """Replace some days by the sessions that `payments` form together with `stored` ones."""
+        if not self.sessions.table.exists:
+            self.sessions.revise(self._sessions_of(payments.added), None, changes.batch_id)
+        elif span := _time_span(payments.touched):
+            since = span[0] - self._max_gap
+            days = _days_between(self.sessions.table, since, datetime.max)
+            recent = self.sessions.read(days, F.col("end") >= timestamp(since))
+            reach = _reach_per_user(payments.touched, self._max_gap, self._max_gap)
+            with cached(_within(recent, reach, "start", "end")) as affected:
+                if payments.withdrawn is None:
+                    renewed = self._sessions_of(payments.added, affected)
+                else:
+                    renewed = self._sessions_of(self._payments_behind(payments, affected))
+                self.sessions.revise(renewed, affected, changes.batch_id)
+
+    def _payments_behind(self, payments: Changes, affected: DataFrame) -> DataFrame:
+        """A withdrawal can split a session, so the affected ones are redone from their payments."""
+        ends = affected.select("user_id", F.explode(F.array("start", "end")).alias("created_at"))
+        times = ends.union(payments.touched.select("user_id", "created_at"))
+        first, last = _time_span(times)
+        nearby = payments.history().where(_created_between(first, last))
+        return _within(nearby, _reach_per_user(times))
+
+    def _sessions_of(self, payments: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+        """The sessions that `payments` form together with `stored` ones."""
         figures = {
             "tx_count": F.lit(1),
             "total_amount": F.col("amount"),
@@ -64,8 +77,7 @@ class UserSessions(UniquePayments):
         )
         if stored is not None:
             stretches = stretches.unionByName(stored)
-        sessions = join_stretches(stretches, ["user_id"], self._max_gap, list(figures))
-        self._sessions.replace_partitions(sessions, days, batch_id)
+        return join_stretches(stretches, ["user_id"], self._max_gap, list(figures))
 
 
 class FraudFollowups(UniquePayments):
@@ -76,30 +88,56 @@ class FraudFollowups(UniquePayments):
         self._within = within
         by_day = {"day": day_of("created_at")}
         self._payments = Table(spark, f"{location}/payments", by_day, Layout.BALANCED)
-        self._followups = Table(spark, f"{location}/followups", by_day, Layout.BALANCED)
+        self.followups = RevisedTable(spark, f"{location}/followups", ["transaction_id"], by_day)
 
     def result(self) -> DataFrame:
         """The payments to look into, with the number of alerts before each and the latest one."""
-        return self._followups.read()
+        return self.followups.read()
+
+    def compact(self) -> None:
+        self.followups.compact()
 
     def _apply(self, changes: Changes) -> None:
         """Assess again all that the batch may affect: an alert can come after what follows it."""
         needed = ("transaction_id", "user_id", "merchant", "amount", "is_fraud", "created_at")
         payments = changes.where(_is_usable()).map(lambda rows: rows.select(*needed))
         payments.copy_to(self._payments)
-        if not self._followups.exists:
-            self._followups.replace(alert_followups(payments.added, self._within), changes.batch_id)
+        if not self.followups.table.exists:
+            self.followups.revise(
+                alert_followups(payments.added, self._within), None, changes.batch_id
+            )
         elif span := _time_span(payments.touched):
-            first, last = span
-            self._reassess(first, last + min(self._within, datetime.max - last), changes.batch_id)
-
-    def _reassess(self, first: datetime, last: datetime, batch_id: int) -> None:
-        reach = first - self._within
-        nearby = self._payments.read_partitions(_days_between(self._payments, reach, last))
-        found = alert_followups(nearby.where(_created_between(reach, last)), self._within)
-        days, in_span = _days_between(self._followups, first, last), _created_between(first, last)
-        others = self._followups.read_partitions(days).where(~in_span)
-        self._followups.replace_partitions(found.where(in_span).union(others), days, batch_id)
+            self._reassess(payments.touched, *span, changes.batch_id)
+
+    def _reassess(self, touched: DataFrame, first: datetime, last: datetime, batch_id: int) -> None:
+        first, last = first - self._within, last + min(self._within, datetime.max - last)
+        in_span = _created_between(first, last)
+        nearby = self._payments.read_partitions(_days_between(self._payments, first, last))
+        context = _within(
+            nearby.where(in_span), _reach_per_user(touched, self._within, self._within)
+        )
+        stored = self.followups.read(_days_between(self.followups.table, first, last), in_span)
+        affected = _reach_per_user(touched, after=self._within)
+        found = _within(alert_followups(context, self._within), affected)
+        self.followups.revise(found, _within(stored, affected), batch_id)
+
+
+def _reach_per_user(
+    payments: DataFrame, before: timedelta = timedelta(0), after: timedelta = timedelta(0)
+) -> DataFrame:
+    """For each user, the time from `before` their first payment to `after` their last."""
+    return payments.groupBy("user_id").agg(
+        (F.min("created_at") - F.lit(before)).alias("reach_start"),
+        (F.max("created_at") + F.lit(after)).alias("reach_end"),
+    )
+
+
+def _within(
+    rows: DataFrame, reach: DataFrame, start: str = "created_at", end: str = "created_at"
+) -> DataFrame:
+    """The rows that touch the reach of their user."""
+    touches = (F.col(end) >= F.col("reach_start")) & (F.col(start) <= F.col("reach_end"))
+    return join_groups(rows, reach, ["user_id"], "left_semi", touches)
 
 
 def _is_usable() -> Column:

@@ -2,48 +2,149 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from tallylake.functions.calendar import hour_of, micros_of
+from tallylake.functions.calendar import day_of, hour_of, timestamp
 from tallylake.functions.money import total
-from tallylake.streaming.job import AppendingJob
-from tallylake.streaming.payload import MAX_DELAY, accepted_events, is_on_time
+from tallylake.sources.files import Journal
+from tallylake.sources.tables import Layout, Table
+from tallylake.sources.workspace import cached
+from tallylake.streaming.job import StreamJob
+from tallylake.streaming.payload import DELIVERY_ORDER, MAX_DELAY, decode, is_on_time
 
+_KEPT = (*DELIVERY_ORDER, "transaction_id", "created_at", "category", "amount", "is_fraud")
 
-class ClosedHours(AppendingJob):
+
+class ClosedHours(StreamJob):
     """Appends each hour's figures per category once, when no punctual payment can still join it.
 
-    Unlike `LiveHourlySummary` it forgets a payment as soon as its hour is closed, so its state
-    stays at a few hours of traffic for ever. In return, the newest hours are missing, and a
-    redelivery is recognised only if it repeats the values that are counted.
+    That is when all of the topic's `partitions` have been read to `MAX_DELAY` plus `slack` beyond
+    the hour, so the figures do not depend on the order in which partitions are read. `slack` is how
+    far a partition may be out of order, or the source's clock ahead of the broker's. A partition
+    without messages holds everything up, unless it lags the newest by more than `idle_after`.
 
-    `slack` is how far the topic's partitions, or the clocks of source and broker, may drift apart.
+    A payment counts once, with the values of its first delivery. Unlike `LiveHourlySummary`, the
+    job remembers an id only as long as a punctual redelivery can follow, and in return lacks the
+    newest hours. Every message that does not count is stored in `left_out`, with its reason.
     """
 
-    def __init__(self, spark: SparkSession, location: str, slack: timedelta = timedelta(hours=1)):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        partitions: Collection[int],
+        slack: timedelta = timedelta(hours=1),
+        idle_after: timedelta | None = None,
+    ):
         super().__init__(spark, location)
+        self._partitions = [str(partition) for partition in partitions]
         self._slack = slack
+        self._patience = MAX_DELAY + slack
+        self._idle_after = idle_after
+        self._open = Table(
+            spark, f"{location}/open", {"day": day_of("published_at")}, Layout.BALANCED
+        )
+        self._hours = Table(spark, f"{location}/hours")
+        self.left_out = Table(spark, f"{location}/left_out")
+        self._progress = Journal(spark, f"{location}/progress")
+
+    def result(self) -> DataFrame:
+        """Count, total and fraud of each closed hour and category."""
+        return self._hours.read()
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return decode(stream).select(*_KEPT, "reject_reason").writeStream.foreachBatch(self._take)
+
+    def _take(self, messages: DataFrame, batch_id: int) -> None:
+        """The progress is saved last, so a batch that is repeated closes the same hours again."""
+        saved = self._progress.last() or {"batch": -1, "read_to": {}, "closed": str(datetime.min)}
+        if batch_id <= saved["batch"]:
+            return
+        was_closed = datetime.fromisoformat(saved["closed"])
+        with cached(messages.select(*_KEPT, self._reason(was_closed).alias("reason"))) as judged:
+            read_to = self._read_to(judged, saved["read_to"])
+            closed = max(was_closed, self._closable(read_to.values()))
+            self._hold(judged.where(F.col("reason").isNull()).drop("reason"), was_closed, batch_id)
+            with cached(self._deliveries(was_closed, closed)) as closing:
+                self._hours.append(_figures(closing.where(F.col("reason").isNull())), batch_id)
+                self.left_out.append(judged.union(closing).dropna(subset="reason"), batch_id)
+        times = {partition: str(time) for partition, time in read_to.items()}
+        self._progress.append({"batch": batch_id, "read_to": times, "closed": str(closed)})
+
+    def _reason(self, closed: datetime) -> Column:
+        created_at = F.col("created_at")
+        return F.coalesce(
+            "reject_reason",
+            F.when(F.col("transaction_id").isNull(), "no_id")
+            .when(created_at.isNull(), "undated")
+            .when(~is_on_time(), "late")
+            .when(created_at > F.col("published_at") + F.lit(self._slack), "future_dated")
+            .when(created_at < timestamp(closed), "hour_closed"),
+        )
+
+    def _read_to(self, messages: DataFrame, saved: dict[str, str]) -> dict[str, datetime]:
+        """The newest publishing time that each partition has shown."""
+        read_to = dict.fromkeys(self._partitions, datetime.min)
+        read_to |= {partition: datetime.fromisoformat(time) for partition, time in saved.items()}
+        newest = messages.groupBy(F.col("topic_partition").cast("string")).agg(
+            F.max("published_at")
+        )
+        for partition, time in newest.collect():
+            read_to[partition] = max(time, read_to.get(partition, time))
+        return read_to
+
+    def _closable(self, read_to: Collection[datetime]) -> datetime:
+        """The full hour before which every punctual payment has been read."""
+        slowest = min(read_to, default=datetime.min)
+        if self._idle_after is not None:
+            slowest = max(slowest, _before(max(read_to, default=slowest), self._idle_after))
+        return _before(slowest, self._patience).replace(minute=0, second=0, microsecond=0)
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        # One payment dated in the future would move the watermark there, and close every hour.
-        is_plausible = F.col("created_at") <= F.col("published_at") + F.lit(self._slack)
-        delay_seconds = int((MAX_DELAY + self._slack).total_seconds())
-        counted = ["transaction_id", "created_at", "category", "amount", "is_fraud"]
+    def _needed_from(self, closed: datetime) -> datetime:
+        """The earliest delivery of which a payment of an open hour could be a repeat."""
+        return _before(closed, self._slack + self._patience)
+
+    def _hold(self, punctual: DataFrame, closed: datetime, batch_id: int) -> None:
+        first_day = str(self._needed_from(closed).date())
+        if expired := {day for day in self._open.partitions() if day[0] < first_day}:
+            self._open.replace_partitions(punctual, expired, batch_id)
+        else:
+            self._open.append(punctual, batch_id)
+
+    def _deliveries(self, first: datetime, end: datetime) -> DataFrame:
+        """The punctual deliveries of some hours. All but the first of a payment get a `reason`."""
+        of_payment = Window.partitionBy("transaction_id").orderBy(*DELIVERY_ORDER)
+        previous = F.lag("published_at").over(of_payment)
+        is_repeat = F.col("published_at") <= previous + F.lit(self._patience)
+        nearby = F.col("published_at").between(
+            timestamp(self._needed_from(first)), timestamp(end + MAX_DELAY)
+        )
         return (
-            accepted_events(messages)
-            .where(is_on_time() & is_plausible)
-            .select(*counted, F.timestamp_micros(micros_of("created_at")).alias("event_time"))
-            .withWatermark("event_time", f"{delay_seconds} seconds")
-            .dropDuplicatesWithinWatermark(counted)
-            .withColumn("hour", hour_of("created_at"))
-            .groupBy(F.window("event_time", "1 hour"), "hour", "category")
-            .agg(
-                F.count("*").alias("tx_count"),
-                total().alias("total_amount"),
-                F.count_if("is_fraud").alias("fraud_count"),
+            self._open.read(nearby & F.lit(first < end))
+            .withColumn("reason", F.when(is_repeat, "redelivered"))
+            .where(
+                (F.col("created_at") >= timestamp(first)) & (F.col("created_at") < timestamp(end))
             )
-            .drop("window")
         )
+
+
+def partitions_in(messages: DataFrame) -> list[int]:
+    """The partitions of a topic that hold a message."""
+    return [partition for (partition,) in messages.select("topic_partition").distinct().collect()]
+
+
+def _before(time: datetime, span: timedelta) -> datetime:
+    return time - min(span, time - datetime.min)
+
+
+def _figures(payments: DataFrame) -> DataFrame:
+    return payments.groupBy(hour_of("created_at").alias("hour"), "category").agg(
+        F.count("*").alias("tx_count"),
+        total().alias("total_amount"),
+        F.count_if("is_fraud").alias("fraud_count"),
+    )

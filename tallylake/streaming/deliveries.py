@@ -11,8 +11,9 @@ rare, as messages with one key share a partition, and the only case in which his
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,25 +24,28 @@ from tallylake.streaming.payload import (
     DELIVERY_ORDER,
     EVENT_COLUMNS,
     PAYLOAD_FIELDS,
-    accepted_events,
+    decode,
+    is_accepted,
+    rejected,
 )
 
-# A logged delivery is of a new payment, or earlier than the one logged for its payment before.
-_NEW, _EARLIER = "new", "earlier"
+# A logged delivery is of a new payment, earlier than the one logged for its payment, or unusable.
+_NEW, _EARLIER, _REJECTED = "new", "earlier", "rejected"
 
 
-def first_deliveries(events: DataFrame, **figures: Column) -> DataFrame:
-    """The first event of each payment id, with `figures` aggregated over all of its events.
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """The first event of each payment id. Events without an id are left out."""
+    return _first_by(events.where(F.col("transaction_id").isNotNull()), ["transaction_id"])
 
-    Events without an id are left out.
-    """
-    others = [name for name in events.columns if name not in ("transaction_id", *DELIVERY_ORDER)]
+
+def _first_by(rows: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
+    """The first row of each key in the order of delivery, with `figures` over all of its rows."""
+    others = [name for name in rows.columns if name not in (*keys, *DELIVERY_ORDER)]
     first = F.min(F.struct(*DELIVERY_ORDER, *others))
     return (
-        events.where(F.col("transaction_id").isNotNull())
-        .groupBy("transaction_id")
+        rows.groupBy(*keys)
         .agg(first.alias("first"), *(figure.alias(name) for name, figure in figures.items()))
-        .select("transaction_id", "first.*", *figures)
+        .select(*keys, "first.*", *figures)
     )
 
 
@@ -90,6 +94,9 @@ class UniquePayments(StreamJob):
     the tables that had not taken it yet change.
     """
 
+    # Whether rejected messages are kept too. Each then takes an entry in the state, like a payment.
+    keeps_rejects: ClassVar[bool] = False
+
     settings = {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -106,6 +113,10 @@ class UniquePayments(StreamJob):
         """The payload of each payment's first delivery."""
         return self._history().select(*PAYLOAD_FIELDS)
 
+    def quarantine(self) -> DataFrame:
+        """The rejected messages, with raw text and reason, if the job keeps them."""
+        return rejected(self._log.read_partitions({(_REJECTED,)}))
+
     def _apply(self, changes: Changes) -> None:
         """Bring further tables up to date. May be called again with the same changes."""
 
@@ -116,10 +127,18 @@ class UniquePayments(StreamJob):
         """The deliveries that are the first of their payments as of the batch that reads them."""
         # In a stream this is one time per batch, and the same when the batch is repeated.
         batch_time = F.current_timestamp()
-        events = accepted_events(stream).withColumn("read_at", batch_time)
-        entry = F.when(F.min("read_at") == F.max("read_at"), _NEW).otherwise(_EARLIER)
-        firsts = first_deliveries(events, entry=entry)
-        return firsts.where(F.col("read_at") == batch_time).drop("read_at")
+        is_kept = F.col("transaction_id").isNotNull() | (~is_accepted() & F.lit(self.keeps_rejects))
+        reject_at = F.when(~is_accepted(), F.struct("topic_partition", "topic_offset"))
+        messages = decode(stream).withColumns({"read_at": batch_time, "reject_at": reject_at})
+        is_new = F.min("read_at") == F.max("read_at")
+        entry = F.when(F.col("reject_at").isNotNull(), _REJECTED).when(is_new, _NEW)
+        firsts = _first_by(
+            messages.where(is_kept), [
+                "transaction_id",
+                "reject_at",
+            ], entry=entry.otherwise(_EARLIER)
+        )
+        return firsts.where(F.col("read_at") == batch_time).drop("read_at", "reject_at")
 
     def _take(self, entries: DataFrame, batch_id: int) -> None:
         if self._log.has_reached(batch_id):

@@ -46,6 +46,12 @@ class StreamJob(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformations and sink."""
 
+    def compact(self) -> None:
+        """Fold the corrections that batches have added into the job's tables, if it has such.
+
+        That makes them cheaper to read. Call it now and then, while the job is not running.
+        """
+
     def start(self, stream: DataFrame, every: timedelta = POLL_INTERVAL) -> StreamingQuery:
         """Follow the stream until the returned query is stopped."""
         interval = f"{every // timedelta(milliseconds=1)} milliseconds"

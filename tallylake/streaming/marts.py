@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from tallylake.functions.calendar import hour_of, midnight_of, week_of
 from tallylake.functions.distinct import distinct_sketch
 from tallylake.functions.money import total
-from tallylake.operators.joins import join_groups, stack
+from tallylake.operators.joins import join_groups
 from tallylake.plans.marts import top_category
 from tallylake.plans.payments import with_cleaned_codes
-from tallylake.plans.silver import enrich, silver_table
+from tallylake.plans.silver import by_category, enrich
 from tallylake.sources.extracts import Source
+from tallylake.sources.revisions import RevisedTable
 from tallylake.sources.tables import Layout, Table
 from tallylake.streaming.deliveries import Changes, UniquePayments
-from tallylake.streaming.payload import decode, is_on_time, rejected
+from tallylake.streaming.payload import is_on_time
 
 
 class Figure(NamedTuple):
@@ -76,24 +77,17 @@ class LiveSilver(UniquePayments):
     The users are read anew for each batch, so that those who have just signed up are found.
     """
 
+    keeps_rejects = True
+
     def __init__(self, spark: SparkSession, location: str, source: Source):
         super().__init__(spark, location)
         self._source = source
-        self.silver = silver_table(spark, f"{location}/silver")
+        self.silver = Table(spark, f"{location}/silver", by_category())
 
     def result(self) -> DataFrame:
         """Silver as stored."""
         return self.silver.read()
 
-    def quarantine(self) -> DataFrame:
-        """The rejected messages, with raw text and reason."""
-        return rejected(self._log.read_partitions({("rejected",)}))
-
-    def _entries(self, stream: DataFrame) -> DataFrame:
-        # Rejects go around the state store, so that a flood of them cannot fill it.
-        rejects = rejected(decode(stream)).withColumn("entry", F.lit("rejected"))
-        return stack([super()._entries(stream), rejects])
-
     def _apply(self, changes: Changes) -> None:
         payments, users = changes.where(is_dated_payment()), self._source.read("raw_users")
         payments.map(lambda rows: enrich(rows, users)).copy_to(self.silver)
@@ -163,34 +157,25 @@ class LiveDailySummary(UniquePayments):
 
 
 class LiveUserProfiles(UniquePayments):
-    """A profile per user. Totals per user and category are kept too, to tell the favourite one.
+    """A profile per user, stored as sums per user and category that are merged when read.
 
-    Users are hashed into `buckets` folders, and a batch rewrites only those of its own users. The
-    number is fixed by the first batch; choose it so that a bucket holds at most a million users.
+    A batch adds the sums of its own users, and neither reads nor rewrites those of anyone. Only a
+    user from whom a payment was withdrawn is restated from history.
     """
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        by_user = {f"bucket_of_{buckets}": F.pmod(F.xxhash64("user_id"), F.lit(buckets))}
-        self._categories = Table(spark, f"{location}/user_categories", by_user, Layout.BALANCED)
-        self._profiles = Table(spark, f"{location}/profiles", by_user, Layout.BALANCED)
-
-    def result(self) -> DataFrame:
-        """Totals, latest merchant and favourite category of each user."""
-        return self._profiles.read()
-
-    def _apply(self, changes: Changes) -> None:
-        figures = basic_figures() | {
+        self.sums = RevisedTable(spark, f"{location}/user_sums", ["user_id"])
+        self._figures = basic_figures() | {
             "largest": Figure(F.max("amount"), F.max),
             "first_at": Figure(F.min("created_at"), F.min),
             "latest": Figure(F.max(F.struct("created_at", "transaction_id", "merchant")), F.max),
         }
-        payments = changes.where(is_dated_payment() & F.col("user_id").isNotNull())
-        update_summary(self._categories, payments, ["user_id", "category"], figures)
 
-        touched = self._profiles.partitions_of(payments.touched)
-        profiles = (
-            self._categories.read_partitions(touched)
+    def result(self) -> DataFrame:
+        """Totals, latest merchant and favourite category of each user."""
+        return (
+            self._merged(self.sums.read())
             .groupBy("user_id")
             .agg(
                 F.sum("tx_count").alias("total_transactions"),
@@ -203,4 +188,23 @@ class LiveUserProfiles(UniquePayments):
                 top_category("tx_count").alias("top_category"),
             )
         )
-        self._profiles.replace_partitions(profiles, touched, changes.batch_id)
+
+    def compact(self) -> None:
+        self.sums.compact(self._merged)
+
+    def _apply(self, changes: Changes) -> None:
+        payments = changes.where(is_dated_payment() & F.col("user_id").isNotNull())
+        rows, restated = payments.added, None
+        if payments.withdrawn is not None:
+            restated = payments.withdrawn.select("user_id").distinct()
+            rows = join_groups(rows, restated, ["user_id"], "left_anti").unionByName(
+                join_groups(payments.history(), restated, ["user_id"], "left_semi")
+            )
+        of_rows = (figure.of_rows.alias(name) for name, figure in self._figures.items())
+        self.sums.revise(
+            rows.groupBy("user_id", "category").agg(*of_rows), restated, changes.batch_id
+        )
+
+    def _merged(self, sums: DataFrame) -> DataFrame:
+        combined = (figure.combine(name).alias(name) for name, figure in self._figures.items())
+        return sums.groupBy("user_id", "category").agg(*combined)

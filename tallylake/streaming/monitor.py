@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallylake.functions.calendar import timestamp, utc_now
+from tallylake.functions.calendar import MICROSECOND, day_of, micros_of, timestamp, utc_now
 from tallylake.operators.intervals import join_stretches, short_stretches
 from tallylake.operators.joins import stack
+from tallylake.operators.ordering import running_totals
+from tallylake.sources.files import Journal
 from tallylake.sources.tables import Table
 from tallylake.sources.workspace import cached
 from tallylake.streaming.job import StreamJob
 
+MAX_SILENCE = timedelta(minutes=30)
+MAX_WAIT = timedelta(minutes=10)
+
 
 class StreamMonitor(StreamJob):
     """Keeps a table of alarms, each with the times at which it was raised and cleared.
@@ -24,6 +29,9 @@ class StreamMonitor(StreamJob):
     message. 'behind' is raised once a message has waited `max_wait` to be read, and cleared by the
     first check that finds none waiting that long. `clock` tells the time on the topic's clock.
 
+    A topic that has never had a message is silent from the first check on. A message that is dated
+    more than `max_wait` ahead of the clock is misdated, and neither clears nor puts off an alarm.
+
     Of the messages it remembers only the unbroken stretches of traffic: one row per outage.
     """
 
@@ -31,8 +39,8 @@ class StreamMonitor(StreamJob):
         self,
         spark: SparkSession,
         location: str,
-        max_silence: timedelta = timedelta(minutes=30),
-        max_wait: timedelta = timedelta(minutes=10),
+        max_silence: timedelta = MAX_SILENCE,
+        max_wait: timedelta = MAX_WAIT,
         clock: Callable[[], datetime] = utc_now,
     ):
         super().__init__(spark, location)
@@ -41,6 +49,7 @@ class StreamMonitor(StreamJob):
         self._clock = clock
         self._traffic = Table(spark, f"{location}/traffic")
         self._alarms = Table(spark, f"{location}/alarms")
+        self._first_check = Journal(spark, f"{location}/first_check")
 
     def result(self) -> DataFrame:
         """All alarms so far, oldest first."""
@@ -55,7 +64,11 @@ class StreamMonitor(StreamJob):
     def check(self, messages: DataFrame) -> None:
         """Update the alarms for newly read messages, of which there may be none."""
         now = self._clock()
-        arrivals = messages.where(F.col("published_at").isNotNull())
+        if self._first_check.last() is None:
+            self._first_check.append({"at": now.isoformat()})
+        arrivals = messages.where(F.col("published_at") <= timestamp(now + self._max_wait)).select(
+            F.least("published_at", timestamp(now)).alias("published_at")
+        )
         with cached(short_stretches(arrivals, [], "published_at", self._max_silence)) as arrived:
             known = stack([arrived, self._traffic.read()]) if self._traffic.exists else arrived
             self._traffic.replace(join_stretches(known, [], self._max_silence))
@@ -66,10 +79,14 @@ class StreamMonitor(StreamJob):
         return times.writeStream.foreachBatch(lambda messages, _: self.check(messages))
 
     def _silences(self, now: datetime) -> DataFrame:
-        silences = self._traffic.read().select(
+        traffic = self._traffic.read()
+        # The first check counts as a message only if no real one came before it.
+        watched_since = timestamp(datetime.fromisoformat(self._first_check.last()["at"]))
+        origin = F.least(F.min("start"), watched_since)
+        silences = stack([traffic, traffic.agg(origin.alias("start"), origin.alias("end"))]).select(
             F.lit("silent").alias("alarm"),
             (F.col("end") + F.lit(self._max_silence)).alias("raised_at"),
-            F.lead("start").over(Window.orderBy("start")).alias("cleared_at"),
+            F.lead("start").over(Window.orderBy("start", "end")).alias("cleared_at"),
         )
         return silences.where(F.col("raised_at") < F.coalesce("cleared_at", timestamp(now)))
 
@@ -91,3 +108,55 @@ class StreamMonitor(StreamJob):
             .withColumn("cleared_at", F.coalesce("cleared_at", "recovered_at"))
             .drop("recovered_at")
         )
+
+
+class ReplayedMonitor(StreamMonitor):
+    """Gives the alarms that a monitor would have raised had it watched the topic up to `now`.
+
+    Each message counts as seen at the moment it was published, so the replay's own backlog raises
+    nothing. `backlog_alarms` tells when the real consumer was behind.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, now: datetime, **limits: timedelta):
+        super().__init__(spark, location, clock=lambda: now, **limits)
+
+    def _backlogs(self, arrived: DataFrame, now: datetime) -> DataFrame:
+        return super()._backlogs(arrived.limit(0), now)
+
+
+def backlog_alarms(
+    messages: DataFrame,
+    commits: DataFrame,
+    now: datetime,
+    max_wait: timedelta = MAX_WAIT,
+    block_size: int = 100_000,
+) -> DataFrame:
+    """The 'behind' alarms of another consumer, from the positions that it has saved up to `now`.
+
+    A message is read once a commit of its partition has reached its offset; a later commit of an
+    older position does not undo that. An alarm lasts while any message has waited over `max_wait`.
+    A partition is worked off in blocks of `block_size` offsets, so no task holds a whole one.
+    """
+    saved = commits.where(F.col("committed_at") <= timestamp(now))
+    published = messages.where(F.col("published_at") <= timestamp(now))
+    entries = stack([published.select("topic_partition", "topic_offset", "published_at"), saved])
+    # Along falling offsets, the running maximum of the negated times is the earliest commit.
+    backwards = {"back": -F.col("topic_offset"), "negated": -micros_of("committed_at")}
+    read = running_totals(
+        entries.withColumns(backwards), ["topic_partition"], "back", block_size, [], ["negated"]
+    )
+    read_at = timestamp(datetime(1970, 1, 1)) - F.lit(MICROSECOND) * F.col("running_negated")
+    overdue = read.select(
+        (F.col("published_at") + F.lit(max_wait)).alias("start"),
+        F.coalesce(read_at, timestamp(datetime.max)).alias("end"),
+    ).where(F.col("start") < F.least("end", timestamp(now)))
+    # Each commit ends one wait, so the stretches to join are as few as the commits that came late.
+    waits = overdue.groupBy("end").agg(F.min("start").alias("start"))
+    by_day = join_stretches(waits.withColumn("day", day_of("end")), ["day"], timedelta(0))
+    is_active = F.col("end") > timestamp(now)
+    return join_stretches(by_day.drop("day"), [], timedelta(0)).select(
+        F.lit("behind").alias("alarm"),
+        F.col("start").alias("raised_at"),
+        F.when(~is_active, F.col("end")).alias("cleared_at"),
+        is_active.alias("is_active"),
+    )

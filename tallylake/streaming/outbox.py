@@ -6,59 +6,86 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
-from tallylake.functions.calendar import timestamp
+from tallylake.functions.calendar import day_of, timestamp
 from tallylake.schemas import TRANSACTIONS
+from tallylake.sources.extracts import stream_parquet
 from tallylake.sources.files import Folder, Journal
-
-_STORED = StructType([*TRANSACTIONS, StructField("poll_date", DateType())])
+from tallylake.sources.tables import Table
 
 
 class Outbox:
     """A folder to which each poll adds the payments that it does not hold yet.
 
-    A payment becomes visible some time after its `created_at`, when it is committed. Each poll
-    therefore looks back `overlap` beyond the previous one, and tells the new rows by their ids.
-    That also makes a poll safe to repeat after a crash.
+    A payment becomes visible when it is committed, which may be weeks after its `created_at`. Most
+    polls are cheap, and look back only `overlap` beyond the previous one. Once in `sweep_every`, a
+    poll compares the whole source with the outbox instead. So no payment is missed, and the two
+    times only decide how soon a late one is found. New rows are told by their ids, which also makes
+    a poll safe to repeat after a crash.
     """
 
-    def __init__(self, spark: SparkSession, location: str, overlap: timedelta = timedelta(hours=2)):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        overlap: timedelta = timedelta(hours=2),
+        sweep_every: timedelta = timedelta(hours=1),
+    ):
         self._spark = spark
         self._overlap = overlap
+        self._sweep_every = sweep_every
         self._payments = Folder(spark, f"{location}/payments")
+        self._passed_over = Table(spark, f"{location}/passed_over")
         self._polls = Journal(spark, f"{location}/polls")
 
-    def start_at(self, now: datetime) -> None:
-        """Pass over the history up to `now`, unless the source has been polled before."""
+    def start_at(self, transactions: DataFrame, now: datetime) -> None:
+        """Pass over the payments that are visible now, unless the source has been polled before."""
         if self._polls.last() is None:
-            self._polls.append({"polled_at": now.isoformat()})
+            self._passed_over.replace(transactions.select("transaction_id", "created_at"))
+            self._record(now, now)
 
     def poll(self, transactions: DataFrame, now: datetime) -> int:
-        """Add the new payments that were created by `now`. Returns how many there were."""
-        since = datetime.min
-        if previous := self._polls.last():
-            since = datetime.fromisoformat(previous["polled_at"]) - self._overlap
-        in_reach = F.col("created_at").between(timestamp(since), timestamp(now))
+        """Add the new payments, by a sweep if one is due. Returns how many there were."""
+        previous = {
+            name: datetime.fromisoformat(at) for name, at in (self._polls.last() or {}).items()
+        }
+        if now - previous.get("swept_at", datetime.min) >= self._sweep_every:
+            return self.sweep(transactions, now)
+        added = self._add_new(transactions, previous["polled_at"] - self._overlap, now)
+        self._record(now, previous["swept_at"])
+        return added
+
+    def sweep(self, transactions: DataFrame, now: datetime) -> int:
+        """Add every payment that is missing, however old. Returns how many there were."""
+        added = self._add_new(transactions, datetime.min, now)
+        self._record(now, now)
+        return added
+
+    def stream(self) -> DataFrame:
+        """The payments of all polls, as a stream for the publisher."""
+        return stream_parquet(self._spark, self._payments.location, TRANSACTIONS)
 
-        added = Observation()
+    def _add_new(self, transactions: DataFrame, since: datetime, now: datetime) -> int:
+        in_reach, added = F.col("created_at") >= timestamp(since), Observation()
         (
             transactions.where(in_reach)
+            .join(self._known_from(since.date()).where(in_reach), "transaction_id", "left_anti")
             .distinct()
-            .join(self._added_from(since.date()).where(in_reach), "transaction_id", "left_anti")
             .observe(added, F.count("*").alias("rows"))
+            # No folder holds a payment from after its date, so a poll can skip the older folders.
+            .withColumn("poll_date", F.greatest(day_of("created_at"), F.lit(now.date())))
             .write.mode("append")
-            .parquet(f"{self._payments.location}/poll_date={now.date()}")
+            .partitionBy("poll_date")
+            .parquet(self._payments.location)
         )
-        self._polls.append({"polled_at": now.isoformat()})
         return added.get["rows"]
 
-    def stream(self) -> DataFrame:
-        """The payments of all polls, as a stream for the publisher."""
-        arrivals = self._spark.readStream.schema(_STORED).parquet(self._payments.location)
-        return arrivals.drop("poll_date")
-
-    def _added_from(self, day: date) -> DataFrame:
+    def _known_from(self, day: date) -> DataFrame:
         names = (name for name in self._payments.names("poll_date=*") if name >= f"poll_date={day}")
         folders = (f"{self._payments.location}/{name}" for name in names)
-        return self._spark.read.schema(TRANSACTIONS).parquet(*folders)
+        known = self._spark.read.schema(TRANSACTIONS).parquet(*folders)
+        known = known.select("transaction_id", "created_at")
+        return known.union(self._passed_over.read()) if self._passed_over.exists else known
+
+    def _record(self, polled_at: datetime, swept_at: datetime) -> None:
+        self._polls.append({"polled_at": polled_at.isoformat(), "swept_at": swept_at.isoformat()})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallylake.functions.calendar import day_of
+from tallylake.sources.extracts import Source
+from tallylake.sources.files import Folder
 from tallylake.sources.topics import Topic
 from tallylake.streaming.job import StreamJob
 from tallylake.streaming.payload import PAYLOAD_FIELDS, encoded, publishable
@@ -22,29 +25,29 @@ class Publisher(StreamJob):
     The position is the set of files read, not a payment time, and advances only once the messages
     are stored. So a restart resends nothing, and misses no payment that arrives late or ties.
 
-    Spark lists the files of `users` once. Where new ones appear, call `publish` in a loop with a
-    new instance each time, as the command line does, instead of `start`.
+    The users are read anew from the `source` for each batch, so a running publisher sends the
+    payments of users who join later, and the current details of those who change.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
-        users: DataFrame,
+        source: Source,
         topic: Topic,
         sender: str = "publisher",
     ):
         super().__init__(spark, location)
-        self._users = users
+        self._source = source
         self._topic = topic
         self._sender = sender
+        self.sent = 0
 
     def publish(self, payments: DataFrame) -> int:
         """Send all payments that have arrived since the last run. Returns the messages sent."""
-        metrics = (batch.observedMetrics.get("sent") for batch in self.catch_up(payments))
-        sent = sum(metric["messages"] for metric in metrics if metric)
-        log.info("%s sent %d messages", self._sender, sent)
-        return sent
+        before = self.sent
+        self.catch_up(payments)
+        return self.sent - before
 
     def start_at_newest(self, payments: DataFrame) -> None:
         """Pass over the payments that have arrived so far, unless a position is already saved."""
@@ -56,17 +59,26 @@ class Publisher(StreamJob):
         return self._topic.read(self.spark)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        self._topic.create(self.spark)
         origin = {
             "source_file": F.col("_metadata.file_path"),
             "source_row": F.col("_metadata.row_index"),
         }
-        messages = publishable(stream.withColumns(origin), self._users, *origin).select(
+        return stream.withColumns(origin).writeStream.foreachBatch(self._send)
+
+    def _send(self, payments: DataFrame, batch_id: int) -> None:
+        origin = ("source_file", "source_row")
+        messages = publishable(payments, self._source.read("raw_users"), *origin).select(
             F.col("transaction_id").alias("msg_key"),
             encoded().alias("msg_value"),
             F.lit(self._sender).alias("sender"),
             *origin,
         )
-        return self._topic.writer(messages.observe("sent", F.count("*").alias("messages")))
+        # The stream keeps its id across restarts, so a repeated batch gets the same name.
+        stream = json.loads(Folder(self.spark, self.location).read_text("checkpoint/metadata"))
+        sent = self._topic.send(messages, f"{stream['id']}-{batch_id}")
+        log.info("%s sent %d messages", self._sender, sent)
+        self.sent += sent
 
 
 def as_sent(messages: DataFrame, *extra_columns: str) -> DataFrame:

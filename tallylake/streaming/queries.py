@@ -6,7 +6,7 @@ tables in a new location inside the session's shared folder, and returns what it
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,16 +18,16 @@ from tallylake.sources.extracts import (
     read_users,
     stream_table,
 )
-from tallylake.sources.topics import FolderTopic, no_messages
+from tallylake.sources.topics import FolderTopic
 from tallylake.sources.workspace import new_location
 from tallylake.streaming import behaviour, consumer, marts, paging
-from tallylake.streaming.closed_hours import ClosedHours
+from tallylake.streaming.closed_hours import ClosedHours, partitions_in
+from tallylake.streaming.dead_letters import DeadLetters
 from tallylake.streaming.deliveries import UniquePayments
 from tallylake.streaming.job import StreamJob
-from tallylake.streaming.monitor import StreamMonitor
-from tallylake.streaming.outbox import Outbox
+from tallylake.streaming.monitor import ReplayedMonitor, backlog_alarms
 from tallylake.streaming.payload import accepted_events
-from tallylake.streaming.publisher import Publisher, as_sent, sent_per_day
+from tallylake.streaming.publisher import Publisher, as_sent
 from tallylake.streaming.replay import periodic_summaries
 
 _DEFAULT_CURSOR = paging.Cursor(datetime(2025, 2, 14, 3), "80000000-0000-0000-0000-000000000000")
@@ -52,22 +52,13 @@ def backfill_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every payment of a known user, and return the messages as a subscriber sees them."""
-    topic = _publish(spark, data_dir, stream_table(spark, data_dir, "raw_transactions"))
+    topic = _publish(spark, data_dir)
     return as_sent(topic.read(spark))
 
 
-def poll_and_publish(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
-    """Poll the source a day ago and now, publish what is new, and count the messages per day."""
-    outbox = Outbox(spark, new_location(spark, "outbox"))
-    for poll_time in (now - timedelta(days=1), now):
-        outbox.poll(read_transactions(spark, data_dir), poll_time)
-    topic = _publish(spark, data_dir, outbox.stream())
-    return sent_per_day(topic.read(spark)).drop("sender")
-
-
 def publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the source, and consume exactly those messages into totals and alerts."""
-    topic = _publish(spark, data_dir, stream_table(spark, data_dir, "raw_transactions"))
+    topic = _publish(spark, data_dir)
     job = consumer.Consumer(spark, new_location(spark, "consumer"))
     job.catch_up(topic.subscribe(spark))
     return job.result()
@@ -114,8 +105,9 @@ def hourly_category_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final figures per hour and category, each written once, when the watermark has passed it."""
-    return _consumed(spark, data_dir, ClosedHours)
+    """Final figures per hour and category, each written once, when all partitions are past it."""
+    partitions = partitions_in(read_table(spark, data_dir, "topic_messages"))
+    return _consumed(spark, data_dir, ClosedHours, partitions=partitions)
 
 
 def stream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,16 +137,33 @@ def stream_fraud_followups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silence_alarm(spark: SparkSession, data_dir: str, now: datetime = RUN_TIME) -> DataFrame:
-    """The alarms of a monitor that works off the retained topic at `now`, and then checks again."""
-    monitor = StreamMonitor(spark, new_location(spark, "monitor"), clock=lambda: now)
+    """The alarms of a monitor that follows the retained topic as it was published, up to `now`."""
+    monitor = ReplayedMonitor(spark, new_location(spark, "monitor"), now)
     monitor.catch_up(stream_table(spark, data_dir, "topic_messages"))
-    monitor.check(no_messages(spark))
     return monitor.result()
 
 
-def _publish(spark: SparkSession, data_dir: str, payments: DataFrame) -> FolderTopic:
-    topic, users = FolderTopic(new_location(spark, "topic")), read_users(spark, data_dir)
-    Publisher(spark, new_location(spark, "publisher"), users, topic).publish(payments)
+def consumer_backlog_alarms(
+    spark: SparkSession, data_dir: str, now: datetime = RUN_TIME
+) -> DataFrame:
+    """When the topic's consumer was over ten minutes behind, judged by the positions it saved."""
+    tables = (read_table(spark, data_dir, name) for name in ("topic_messages", "consumer_commits"))
+    return backlog_alarms(*tables, now).orderBy("raised_at")
+
+
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the payments of rejected messages anew, once each, and say why the others stay."""
+    topic = FolderTopic(new_location(spark, "topic"))
+    letters = DeadLetters(spark, new_location(spark, "dead-letters"), topic)
+    messages = read_table(spark, data_dir, "topic_messages")
+    letters.replay(messages, read_transactions(spark, data_dir), read_users(spark, data_dir))
+    return letters.result()
+
+
+def _publish(spark: SparkSession, data_dir: str) -> FolderTopic:
+    topic, source = FolderTopic(new_location(spark, "topic")), FolderSource(spark, data_dir)
+    publisher = Publisher(spark, new_location(spark, "publisher"), source, topic)
+    publisher.publish(stream_table(spark, data_dir, "raw_transactions"))
     return topic
 
 

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import os
 from contextlib import ExitStack
+from unittest.mock import patch
 
 import pytest
+from pyspark import SparkContext
 
 from tallylake.session import build_session, changed_settings
 from tests import samples
@@ -35,19 +37,32 @@ def settings(spark):
         yield lambda values: applied.enter_context(changed_settings(spark, values))
 
 
+@pytest.fixture
+def as_earlier_run():
+    """Tables that are opened within this block write as if for another application."""
+    return lambda: patch.object(SparkContext, "applicationId", "earlier-run")
+
+
+@pytest.fixture(scope="session")
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def small_dir(data_root) -> str:
+    return f"{data_root}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def medium_dir(data_root) -> str:
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def large_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def large_dir(data_root) -> str:
+    return f"{data_root}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -123,7 +123,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             (date(2025, 3, 1), "gbp", "3.000000"),
         ]
     ]
-    return {
+    tables = {
         "raw_transactions": payments + draw.choices(payments, k=80),
         "raw_users": people[:10],
         "transaction_deltas": deltas + draw.choices(deltas, k=10),
@@ -131,6 +131,19 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "topic_messages": _awkward_messages(draw, payments),
         "fx_rates": rates,
     }
+    waits = [timedelta(minutes=m) for m in (0, 1, 6, 10, 11, 180, 21 * 24 * 60)]
+    for sent in tables["topic_messages"]:
+        sent["msg_key"] = _mostly(
+            draw, draw.choice(payments[:40])["transaction_id"], [None, "t?"], 0.9
+        )
+    tables["delayed_commits"] = [
+        row | {"committed_at": row["created_at"] + draw.choice(waits)} for row in payments[::3]
+    ]
+    tables["consumer_commits"] = [
+        sent | {"committed_at": sent["published_at"] + draw.choice(waits)}
+        for sent in draw.choices(tables["topic_messages"], k=60)
+    ]
+    return tables
 
 
 # Limits of the jobs, the turn of a month, and an hour that New York's clocks skip.

@@ -1,6 +1,7 @@
 """The command line, from the arguments to the stored result and the exit status."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -9,7 +10,7 @@ from tallylake.cli import main
 from tallylake.sources.extracts import FolderSource
 from tallylake.sources.jdbc import JdbcSource
 from tallylake.streaming.consumer import Consumer
-from tests.samples import NOON, add_file, payment, user, write_tables
+from tests.samples import NOON, add_file, message, payment, user, write_tables
 
 
 @pytest.fixture
@@ -46,7 +47,33 @@ def test_only_the_replaced_silver_is_listed_as_unused(source, location, capsys):
         assert main(["build-silver", "--source", source, "--lake", location]) == 0
     capsys.readouterr()
     assert main(["unused-folders", f"{location}/silver"]) == 0
-    assert re.fullmatch(r".*/silver/data/write=1-\w+\n", capsys.readouterr().out)
+    assert re.fullmatch(r".*/silver.work/replaced/[\w-]+/all\n", capsys.readouterr().out)
+
+
+def test_the_bucket_report_is_shown_or_written_in_full(spark, source, location, capsys):
+    add_file(
+        source, "raw_transactions", [payment(f"n{n}", category=f"kind-{n}") for n in range(60)]
+    )
+    command = ["build-silver", "--source", source, "--lake", location]
+    assert main(command) == main([*command, "--output", f"{location}/report"]) == 0
+    assert capsys.readouterr().out.count("kind-") == 60
+    assert spark.read.parquet(f"{location}/report").count() == 61
+
+
+def test_a_damaged_silver_breaks_the_balance(source, location):
+    for command in ("build-silver", "build-gold"):
+        assert main([command, "--source", source, "--lake", location]) == 0
+    assert main(["reconcile", "--lake", location]) == 0
+    next(Path(location, "silver").rglob("*.parquet")).unlink()
+    assert main(["reconcile", "--lake", location]) == 1
+
+
+def test_a_rejected_message_is_replayed_into_its_own_topic_once(source, location, capsys):
+    add_file(location, "topic_messages", [message(0, "ping", msg_key="t1")])
+    options = ["--topic", f"{location}/topic_messages.parquet", "--state", f"{location}/letters"]
+    for sent in (1, 0):
+        assert main(["replay-rejects", "--source", source, *options]) == 0
+        assert re.match(rf"(?s){sent} messages sent.*replayed", capsys.readouterr().out)
 
 
 def test_sql_sees_the_live_source_beside_the_stored_marts(spark, source, location):

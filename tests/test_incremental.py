@@ -85,6 +85,24 @@ def test_a_redated_payment_refreshes_its_old_and_its_new_day_only(spark, locatio
     assert mart.table.read_partitions(old_day).inputFiles() == untouched
 
 
+def test_a_small_delta_sums_up_one_month_and_writes_one_user(spark, location):
+    old = [payment(f"t{n}", user_id=f"u{n}", created_at=LONG_AGO) for n in range(50)]
+    extract, known = transactions(spark, *old, payment("new")), users(spark, user())
+    mart = incremental.IncrementalUserMetrics(spark, location)
+    mart.start(extract, known)
+    # Were an old month summed up again, these amounts would show.
+    wrong_if_old = F.when(F.col("transaction_id") == "new", F.col("amount"))
+    deltas = frame(spark, "transaction_deltas", [payment("new", "5.00", run_date=FIRST_RUN)])
+    months = mart.refresh(extract.withColumn("amount", wrong_if_old), deltas, known)
+
+    assert months == [date(2025, 3, 1)]
+    assert {row.user_id for row in mart.table.last_write().read().collect()} == {"u1"}
+    for _ in range(2):
+        spent = dict(mart.read().select("user_id", "total_spent").collect())
+        assert spent == {f"u{n}": 10 for n in range(50)} | {"u1": 15}
+        mart.compact()
+
+
 def test_merging_snapshots_one_by_one_and_twice_gives_the_whole_history(
     spark, awkward_dir, location
 ):

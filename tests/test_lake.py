@@ -7,9 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallylake.plans import gold, marts, silver
-from tallylake.plans.bronze import Bronze
+from tallylake.plans.bronze import Bronze, UnsettledSource
 from tallylake.plans.staging import staged_payments, stg_transactions
-from tallylake.sources.tables import RowCountMismatch
 from tests.comparison import assert_same_rows, plan_of
 from tests.samples import NOON, payment, transactions, user, users
 
@@ -80,8 +79,29 @@ def test_a_cut_is_copied_again_if_a_payment_slips_in_below_it(spark, bronze):
     assert ids(bronze.snapshot(NOON.date())["raw_transactions"]) == ["slow commit", "t1"]
 
 
+@pytest.mark.parametrize(
+    "committed",
+    [[payment("t1"), payment("t2", user_id="u2")], [payment("t1", status="refunded")]],
+    ids=["a new user pays", "a status changes"],
+)
+def test_both_tables_are_copied_again_if_the_source_moves_between_them(spark, bronze, committed):
+    readings = []
+
+    def read(table_name: str):
+        """The first reading of the payments is the only one from before the commit."""
+        readings.append(table_name)
+        if table_name == "raw_users":
+            return users(spark, user(), user("u2"))
+        return transactions(spark, *([payment("t1")] if len(readings) == 1 else committed))
+
+    bronze.land_cut(SimpleNamespace(read=read), NOON)
+    stored = bronze.snapshot(NOON.date())["raw_transactions"]
+    assert_same_rows(stored.collect(), transactions(spark, *committed).collect())
+    assert readings.count("raw_users") == readings.count("raw_transactions") == 4
+
+
 def test_a_cut_that_never_settles_is_not_published(spark, bronze):
-    with pytest.raises(RowCountMismatch):
+    with pytest.raises(UnsettledSource):
         bronze.land_cut(moving_source(spark, *map(payment, "abcd")), NOON, attempts=2)
     with pytest.raises(FileNotFoundError):
         bronze.snapshot(NOON.date())
@@ -95,7 +115,8 @@ def test_silver_is_replaced_whole_and_read_by_category(spark, location, bronze,
     written = silver.extract_and_transform(second, bronze, table, TUESDAY)
 
     assert written == {"raw_transactions": 4, "raw_users": 1, "silver_transactions": 2}
-    assert table.partitions() == {("home/garden",), ("home/garden\t",)}
+    by_path = spark.read.parquet(table.location).select("transaction_id", "category_folder")
+    assert_same_rows(by_path.collect(), [("t2", "home/garden"), ("t3", "home/garden\t")])
     assert table.read().select("processed_at").dropna().distinct().count() == 1
     one_category = silver.read_category(table, "home/garden")
     assert ids(one_category) == ["t2"]

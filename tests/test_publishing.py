@@ -1,21 +1,24 @@
 """Following the source, by files, by polls and by pages."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
 
-from tallylake.sources.extracts import stream_table
+from tallylake.sources.extracts import FolderSource, stream_table
 from tallylake.sources.topics import FolderTopic
 from tallylake.streaming import paging
 from tallylake.streaming.outbox import Outbox
 from tallylake.streaming.publisher import Publisher
-from tests.samples import HOUR, NOON, add_file, payment, transactions, user, users
+from tests.crashes import forget_last_commit
+from tests.samples import HOUR, MINUTE, NOON, add_file, payment, transactions, user, users
 
 
 @pytest.fixture
 def new_publisher(spark, location):
     topic = FolderTopic(f"{location}/topic")
-    return lambda: Publisher(spark, f"{location}/publisher", users(spark, user()), topic)
+    source = SimpleNamespace(read=lambda _: users(spark, user()))
+    return lambda: Publisher(spark, f"{location}/publisher", source, topic)
 
 
 @pytest.fixture
@@ -47,18 +50,59 @@ def test_only_a_first_start_passes_over_the_history(new_publisher, arrive):
     assert sent_keys(new_publisher()) == ["new"]
 
 
-def test_polls_find_payments_that_were_committed_late(spark, location, new_publisher):
-    def poll(now: datetime, *payments: dict) -> int:
-        return Outbox(spark, f"{location}/outbox").poll(transactions(spark, *payments), now)
+def test_a_batch_that_is_repeated_after_a_crash_adds_no_message(new_publisher, arrive):
+    new_publisher().publish(arrive(payment("first")))
+    forget_last_commit(new_publisher())
+    batches = new_publisher().catch_up(arrive(payment("second")))
+    assert [batch.batchId for batch in batches] == [0, 1]
+    assert sent_keys(new_publisher()) == ["first", "second"]
 
-    late_evening = NOON + 11.5 * HOUR
+
+def test_a_running_publisher_sends_the_payment_of_a_user_who_joins(
+    spark, tmp_path, location, arrive
+):
+    add_file(tmp_path, "raw_users", [user()])
+    source, topic = FolderSource(spark, str(tmp_path)), FolderTopic(f"{location}/topic")
+    publisher = Publisher(spark, f"{location}/publisher", source, topic)
+    query = publisher.start(arrive(payment("first")), timedelta(0))
+    try:
+        query.processAllAvailable()
+        add_file(tmp_path, "raw_users", [user("u2")])
+        arrive(payment("of the new user", user_id="u2"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sent_keys(publisher) == ["first", "of the new user"]
+
+
+@pytest.fixture
+def outbox(spark, location) -> Outbox:
+    return Outbox(spark, f"{location}/outbox")
+
+
+def test_a_poll_looks_back_across_midnight(spark, outbox):
+    late_evening = NOON + 11.9 * HOUR
     seen = payment("seen", created_at=late_evening)
     slow = payment("slow", created_at=late_evening - HOUR)
-    assert poll(late_evening, seen, seen) == 1
-    assert poll(late_evening + HOUR, seen, slow) == 1
-    assert poll(late_evening + HOUR, seen, slow) == 0
-    new_publisher().publish(Outbox(spark, f"{location}/outbox").stream())
-    assert sent_keys(new_publisher()) == ["seen", "slow"]
+    assert outbox.poll(transactions(spark, seen, seen), late_evening) == 1
+    for added in (1, 0):
+        assert outbox.poll(transactions(spark, seen, slow), late_evening + 20 * MINUTE) == added
+
+
+def test_payments_weeks_late_or_ahead_are_published_exactly_once(spark, outbox, new_publisher):
+    ahead = payment("ahead", created_at=NOON + timedelta(days=3))
+    source = transactions(spark, ahead, payment("late", created_at=NOON - timedelta(weeks=3)))
+    assert outbox.poll(transactions(spark, ahead), NOON) == 1
+    pauses = [MINUTE, HOUR, timedelta(days=3), timedelta(days=3) + MINUTE]
+    assert [outbox.poll(source, NOON + pause) for pause in pauses] == [0, 1, 0, 0]
+    new_publisher().publish(outbox.stream())
+    assert sent_keys(new_publisher()) == ["ahead", "late"]
+
+
+def test_a_sweep_leaves_out_just_the_history_that_was_passed_over(spark, outbox):
+    old, late = (payment(name, created_at=NOON - timedelta(weeks=3)) for name in ("old", "late"))
+    outbox.start_at(transactions(spark, old), NOON)
+    assert outbox.sweep(transactions(spark, old, late), NOON + MINUTE) == 1
 
 
 def test_pages_that_end_inside_an_instant_lose_no_payment(spark):

@@ -1,13 +1,21 @@
 """The properties of the plans on which running at scale depends."""
 
 import re
+from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallylake.catalog import named_queries
+from tallylake.functions.calendar import timestamp
 from tallylake.operators.joins import join_groups
+from tallylake.reports.overview import recent_transactions
+from tallylake.streaming.paging import Cursor, next_page
 from tests.comparison import plan_of
+from tests.samples import NOON, payment, user, users
+
+QUERIES = named_queries()
 
 
 @pytest.mark.parametrize(
@@ -24,28 +32,59 @@ from tests.comparison import plan_of
     ],
 )
 def test_columns_filters_and_limits_apply_before_the_shuffle(spark, small_dir, name, expected):
-    assert re.search(expected, plan_of(named_queries()[name](spark, small_dir)))
+    assert re.search(expected, plan_of(QUERIES[name](spark, small_dir)))
 
 
 @pytest.mark.parametrize("name", ["stg_transactions", "user_metrics", "dq_gate", "dq_report"])
 def test_users_are_not_broadcast_once_they_are_too_many(spark, small_dir, settings, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    assert "Broadcast" not in plan_of(named_queries()[name](spark, small_dir))
+    assert "Broadcast" not in plan_of(QUERIES[name](spark, small_dir))
 
 
 @pytest.mark.parametrize("name", ["velocity_alerts", "user_amount_anomalies"])
-def test_ordinary_users_are_shuffled_once_for_their_history(spark, small_dir, name):
-    assert plan_of(named_queries()[name](spark, small_dir)).count("hashpartitioning") == 1
+def test_no_window_holds_more_of_a_user_than_a_block_of_time(spark, small_dir, name):
+    windows = re.findall(
+        r"windowspecdefinition\((.*?), specified", plan_of(QUERIES[name](spark, small_dir))
+    )
+    over_instants = [window for window in windows if "_micros" in window]
+    assert over_instants and all(window.startswith("block") for window in over_instants)
+
 
+@pytest.mark.parametrize(("name", "joins"), [("dq_report", 1), ("lineage_reconciliation", 0)])
+def test_a_check_of_stored_layers_reads_the_source_once(spark, small_dir, settings, name, joins):
+    settings({"spark.sql.maxMetadataStringLength": "999"})
+    plan = plan_of(QUERIES[name](spark, small_dir))
+    assert plan.count("raw_transactions.parquet") == 1
+    assert plan.count("Join type") == joins
 
-def test_a_hot_group_is_split_when_rows_meet_their_groups_figures(spark, settings):
+
+@pytest.fixture
+def small_skew_limits(settings):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         }
     )
+
+
+@pytest.mark.parametrize(
+    "report", [recent_transactions, partial(next_page, cursor=Cursor(datetime.min, ""))]
+)
+def test_a_hot_user_is_split_in_the_join_of_a_top_k_report(spark, small_skew_limits, report):
+    payer = F.when(F.col("id") % 10 > 0, "u0").otherwise(F.format_string("u%d", "id"))
+    columns = {name: F.lit(value) for name, value in payment("").items()}
+    columns |= {"transaction_id": F.hex("id"), "user_id": payer, "created_at": timestamp(NOON)}
+    payments = spark.range(50_000, numPartitions=8).withColumns(columns).drop("id")
+    result = report(payments, users(spark, user("u0"), user("u10")))
+    result.collect()
+    assert "skew=true" in plan_of(result)
+    assert "TakeOrderedAndProject" in plan_of(result)
+
+
+def test_a_hot_group_is_split_when_rows_meet_their_groups_figures(spark, small_skew_limits):
     key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id"))
     rows = spark.range(50_000, numPartitions=8).withColumn("key", key)
     joined = join_groups(rows, rows.groupBy("key").count(), ["key"])

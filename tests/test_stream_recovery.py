@@ -12,17 +12,20 @@ from tallylake.sources.extracts import FolderSource, stream_table
 from tallylake.sources.files import Journal
 from tallylake.sql_specs import sql_spec
 from tallylake.streaming import behaviour, consumer, marts
+from tallylake.streaming.closed_hours import ClosedHours
 from tallylake.streaming.deliveries import UniquePayments
 from tallylake.streaming.job import AppendingJob, StreamJob
 from tallylake.streaming.payload import DELIVERY_ORDER
 from tests import samples
 from tests.comparison import assert_matches_sql
+from tests.crashes import forget_last_commit
 from tests.parallel import start_cases
 from tests.samples import message, payment
 
 # Each job under the name of the statement that gives its final result.
 JOBS = {
     "event_decode": consumer.Decoder,
+    "stream_topic_archive": consumer.TopicArchive,
     "fraud_alerts": consumer.FraudAlerts,
     "running_category_stats": consumer.CategoryTotals,
     "stream_fraud_rate_windows": consumer.FraudRateWindows,
@@ -77,10 +80,11 @@ def finished_jobs(spark, request, tmp_path_factory, awkward_dir, deliver_and_cra
         if order == "shuffled":
             random.Random(1).shuffle(topic)
 
-        # Spark's file sink has its own recovery, and no table to crash after.
-        second_delivery = deliver if issubclass(kind, AppendingJob) else deliver_and_crash
         deliver(kind(*arguments), topic[:300])
-        second_delivery(kind(*arguments), topic[300:550])
+        if issubclass(kind, AppendingJob):
+            forget_last_commit(deliver(kind(*arguments), topic[300:550]))
+        else:
+            deliver_and_crash(kind(*arguments), topic[300:550])
         return deliver(kind(*arguments), topic[550:])
 
     yield from start_cases(request, run)
@@ -92,7 +96,21 @@ def test_the_result_is_that_of_a_single_run(finished_jobs, request, awkward_dir,
     job = finished_jobs[request.node.nodeid].result()
     not_compared = "category" if isinstance(job, consumer.FraudAlerts) else "processed_at"
     estimated = "unique_users" if isinstance(job, marts.LiveDailySummary) else None
-    assert_matches_sql(job.result().drop(not_compared), sql_spec(statement), awkward_dir, estimated)
+    result = job.result().drop(not_compared)
+    if isinstance(job, consumer.TopicArchive):
+        result = consumer.archive_manifest(result)
+    assert_matches_sql(result, sql_spec(statement), awkward_dir, estimated)
+
+
+def test_closed_hours_are_the_same_with_one_partition_per_batch(
+    spark, location, awkward_dir, deliver_and_crash
+):
+    topic = samples.awkward_tables()["topic_messages"]
+    for partition, delivery in enumerate([deliver, deliver, deliver_and_crash, deliver]):
+        job = ClosedHours(spark, location, partitions=range(3))
+        delivery(job, [sent for sent in topic if sent["topic_partition"] == partition])
+    assert not job.result().isEmpty()
+    assert_matches_sql(job.result(), sql_spec("stream_closed_hours"), awkward_dir)
 
 
 def test_the_consumer_survives_a_crash_between_its_tables(spark, location, deliver_and_crash):

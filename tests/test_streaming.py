@@ -8,7 +8,7 @@ import pytest
 from tallylake.sources.extracts import FolderSource, stream_table
 from tallylake.sources.topics import FolderTopic
 from tallylake.sql_specs import sql_spec
-from tallylake.streaming import behaviour, consumer, marts
+from tallylake.streaming import behaviour, consumer, marts, queries
 from tallylake.streaming.closed_hours import ClosedHours
 from tallylake.streaming.deliveries import UniquePayments
 from tallylake.streaming.job import STATE_PARTITIONS
@@ -16,7 +16,7 @@ from tallylake.streaming.monitor import StreamMonitor
 from tallylake.streaming.payload import accepted_events
 from tallylake.streaming.replay import periodic_summaries
 from tests import samples
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.samples import HOUR, MINUTE, NOON, message, payment
 
 
@@ -113,29 +113,72 @@ def test_an_alert_may_arrive_after_the_payment_that_follows_it(deliver):
     ]
 
 
-def test_a_batch_rewrites_only_the_profiles_in_its_users_buckets(deliver):
-    crowd = [message(number, payment(f"t{number}", user_id=f"u{number}")) for number in range(20)]
-    before = set(deliver(marts.LiveUserProfiles, crowd, buckets=4).result().inputFiles())
-    older = message(20, payment("t20", merchant="Old Shop", created_at=NOON - HOUR))
-    profiles = deliver(marts.LiveUserProfiles, [older], buckets=4).result()
-    assert (len(before), len(before & set(profiles.inputFiles()))) == (4, 3)
-    changed = profiles.where("user_id = 'u1'").first()
-    assert (changed.total_transactions, changed.last_merchant) == (2, "Corner Shop")
+@pytest.mark.parametrize(
+    ("kind", "table", "written"),
+    [
+        (marts.LiveUserProfiles, "sums", 200),
+        (behaviour.UserSessions, "sessions", 400),
+        (behaviour.FraudFollowups, "followups", 200),
+    ],
+)
+def test_a_batch_writes_rows_for_its_own_users_only(deliver, kind, table, written):
+    def paying(users: int, minute: int, **changes) -> list[dict]:
+        changes["created_at"] = NOON + minute * MINUTE
+        return [
+            message(10_000 * minute + n, payment(f"t{minute}-{n}", user_id=f"u{n}", **changes))
+            for n in range(users)
+        ]
+
+    deliver(kind, paying(3_000, 0, is_fraud=True) + paying(3_000, 1))
+    job = deliver(kind, paying(200, 2))
+    stored = getattr(job, table).table
+    assert stored.last_write().read().count() == written
+    before = job.result().collect()
+    job.compact()
+    assert_same_rows(job.result().collect(), before)
+    assert stored.read().count() == len(before) >= 3_000
+
+
+def test_silver_is_fed_from_one_reading_of_each_message(spark, tmp_path, location, empty_dir):
+    samples.add_file(tmp_path, "topic_messages", [message(0, payment("t1")), message(1, "ping")])
+    job = marts.LiveSilver(spark, location, FolderSource(spark, empty_dir))
+    (batch,) = job.catch_up(stream_table(spark, str(tmp_path), "topic_messages"))
+    assert batch.numInputRows == 2
 
 
-def test_an_hour_is_written_once_it_is_closed_and_not_by_a_payment_from_the_future(deliver):
+def test_a_closed_hour_counts_each_payment_once_and_accounts_for_the_rest(deliver):
     arriving = [
         message(0, payment("t1")),
-        message(1, payment("t1")),
+        message(1, payment("t1", "99.00", is_fraud=True, category="media")),
         message(2, payment("future", created_at=NOON + 999 * HOUR), published_at=NOON),
+        message(3, payment(None)),
+        message(4, payment("undated", created_at=None)),
+        message(5, "ping"),
+        message(6, payment("late"), published_at=NOON + 4 * HOUR),
     ]
-    assert deliver(ClosedHours, arriving).result().isEmpty()
+    assert deliver(ClosedHours, arriving, partitions=[0, 1]).result().isEmpty()
     arriving = [
-        message(3, payment("t1"), published_at=NOON + HOUR),
-        message(4, payment("t2"), published_at=NOON + HOUR),
-        message(5, payment("t3", created_at=NOON + 4 * HOUR)),
+        message(7, payment("t2"), published_at=NOON + HOUR, topic_partition=1),
+        message(8, payment("t3", created_at=NOON + 4 * HOUR), topic_partition=1),
     ]
-    assert deliver(ClosedHours, arriving).result().collect() == [(NOON, "fuel", 2, 20, 0)]
+    deliver(ClosedHours, arriving, partitions=[0, 1])
+    job = deliver(ClosedHours, [message(9, payment("straggler"))], partitions=[0, 1])
+    assert job.result().collect() == [(NOON, "fuel", 2, 20, 0)]
+    assert dict(job.left_out.read().select("topic_offset", "reason").collect()) == {
+        1: "redelivered",
+        2: "future_dated",
+        3: "no_id",
+        4: "undated",
+        5: "malformed",
+        6: "late",
+        9: "hour_closed",
+    }
+
+
+def test_an_idle_partition_holds_up_closing_only_as_long_as_allowed(deliver):
+    arriving = [message(0, payment("t1")), message(1, payment("t2", created_at=NOON + 6 * HOUR))]
+    job = deliver(ClosedHours, arriving, partitions=[0, 1], idle_after=2 * HOUR)
+    assert job.result().collect() == [(NOON, "fuel", 1, 10, 0)]
 
 
 def test_summaries_carry_silent_categories_across_blocks(spark, awkward_dir):
@@ -144,8 +187,11 @@ def test_summaries_carry_silent_categories_across_blocks(spark, awkward_dir):
     assert_matches_sql(summaries, sql_spec("running_summary_every_50"), awkward_dir)
 
 
-def test_alarms_are_raised_and_cleared(spark, location):
-    def check(minute: int, *published_minutes: int) -> list[tuple]:
+@pytest.fixture
+def check(spark, location):
+    """Check at a minute, with messages of some minutes. Gives each alarm's minutes."""
+
+    def run(minute: int, *published_minutes: int) -> list[tuple]:
         monitor = StreamMonitor(spark, location, clock=lambda: NOON + minute * MINUTE)
         arriving = (message(0, "{}", published_at=NOON + m * MINUTE) for m in published_minutes)
         monitor.check(samples.messages(spark, *arriving))
@@ -154,12 +200,40 @@ def test_alarms_are_raised_and_cleared(spark, location):
             for alarm, raised_at, cleared_at, _ in monitor.result().collect()
         ]
 
+    return run
+
+
+def test_alarms_are_raised_and_cleared(check):
     assert check(1, 0) == []
     assert check(31) == [("silent", 30, None)]
     assert check(60, 45, 59) == [("silent", 30, 45), ("behind", 55, None)]
     assert check(61, 60) == [("silent", 30, 45), ("behind", 55, 61)]
 
 
+def test_a_topic_that_never_had_a_message_is_silent_from_the_first_check(check):
+    assert check(0) == []
+    assert check(48 * 60) == [("silent", 30, None)]
+
+
+def test_a_message_from_the_future_neither_puts_off_nor_clears_an_alarm(check):
+    assert check(1, 0, 60_000) == []
+    assert check(300, 70_000) == [("silent", 30, None)]
+
+
+def test_the_replay_reports_every_stall_of_the_topic_and_no_backlog(spark, large_dir):
+    stalls = """
+        SELECT 'silent', published_at + INTERVAL 30 MINUTES AS raised_at,
+               lead(published_at) OVER (ORDER BY published_at) AS cleared_at, cleared_at IS NULL
+        FROM topic_messages
+        QUALIFY raised_at < coalesce(cleared_at, TIMESTAMP '2025-04-01 06:00:00')
+    """
+    alarms = queries.stream_silence_alarm(spark, large_dir).collect()
+    assert_same_rows(alarms, run_sql(stalls, large_dir)[1])
+    assert any(
+        alarm.cleared_at - alarm.raised_at > 2 * HOUR for alarm in alarms if alarm.cleared_at
+    )
+
+
 def test_a_running_monitor_notices_silence_without_a_message(spark, tmp_path, location):
     samples.add_file(tmp_path, "topic_messages", [message(0, "{}", published_at=NOON)])
     checks = []
