@@ -33,7 +33,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Keep every document, with markers in place of its secrets and `n_chars` to match."""
     before = spare_name(docs, "text_hash")
     redacted = redact_secrets(docs.withColumn(before, F.xxhash64("text")))
-    n_chars = F.when(F.xxhash64("text") == F.col(before), F.col("n_chars")).otherwise(F.length("text"))
+    is_unchanged = F.xxhash64("text") == F.col(before)
+    n_chars = F.when(is_unchanged, F.col("n_chars")).otherwise(F.length("text"))
     return redacted.withColumn("n_chars", n_chars).drop(before)
 
 
