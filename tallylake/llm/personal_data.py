@@ -169,13 +169,13 @@ def _bootstrap(
         return materialize(best.select("identifier", "best.kind", "best.confidence"))
 
     known = strongest(seeds.withColumn("confidence", _exact(F.lit(1))))
-    count = known.count()
+    certainty = known.agg(F.sum("confidence")).first()
     for _ in range(passes):
         trusted = trusted_patterns(edges, known, min_support, min_confidence)
         vouched = join_groups(edges, trusted, ["pattern"]).drop("pattern")
         known = strongest(known.unionByName(vouched))
-        before, count = count, known.count()
-        if count == before:
+        before, certainty = certainty, known.agg(F.sum("confidence")).first()
+        if certainty == before:
             break
     return known
 
@@ -194,7 +194,7 @@ def find_personal_data(
     A span also tells whether it `is_seed`, and its `confidence`, which is 1 for seeds. A pattern
     needs `min_support` different identifiers of its kind and `min_confidence`. An identifier that
     it discovers is marked wherever it stands. Few `passes` keep the patterns from drifting; they
-    end early once nothing new is found. Ties go to the kind that is last in the alphabet.
+    end early once no confidence rises. Ties go to the kind that is last in the alphabet.
 
     Whole texts are searched, and a null text has no spans. Rows with null or repeated ids each get
     the spans of their own text. Other columns pass through, except one named `spans`. An empty
@@ -210,7 +210,9 @@ def find_personal_data(
     is_seed = F.col("kind") != _CANDIDATE.kind
     seeds, candidates = mentions.where(is_seed), mentions.where(~is_seed).drop("kind")
     edges = materialize(_telling_edges(mentions, docs.select(text.alias("text")), min_cue_share))
-    known = _bootstrap(edges, seeds.select("identifier", "kind"), passes, min_support, min_confidence)
+    known = _bootstrap(
+        edges, seeds.select("identifier", "kind"), passes, min_support, min_confidence
+    )
 
     certain = seeds.withColumns({"confidence": F.lit(1), "is_seed": F.lit(True)})
     discovered = join_groups(candidates, known, ["identifier"]).withColumn("is_seed", F.lit(False))
