@@ -51,7 +51,9 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
         raise ValueError(f"{path}: unsupported schema keywords {sorted(unknown)}")
 
     def check(found: Column) -> Column:
-        own = [F.when(broken, f"{path}: {keyword}") for keyword, broken in _own_faults(found, schema)]
+        own = [
+            F.when(broken, f"{path}: {keyword}") for keyword, broken in _own_faults(found, schema)
+        ]
         lists = [F.array(*own).cast("array<string>")]
         if "items" in schema:
             lists.append(_inside(found, "array", lambda items: _of_items(items, schema, path)))
@@ -97,7 +99,9 @@ def _inside(value: Column, type_name: str, faults_of: Callable[[Column], Column]
 
 
 def _of_items(items: Column, schema: Mapping, path: str) -> Column:
-    return F.flatten(F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]")))
+    return F.flatten(
+        F.transform(items, lambda item: violations(item, schema["items"], f"{path}[]"))
+    )
 
 
 def _of_fields(fields: Column, schema: Mapping, path: str) -> Column:

@@ -71,16 +71,14 @@ def plan_mix(
         }
     ).withColumn(block, F.struct(F.col(source_column).alias("source"), block_no.alias("no")))
 
-    blocks = materialize(lined_up.groupBy(F.col(block).alias("block")).agg(F.sum(size).alias("size")))
+    blocks = materialize(
+        lined_up.groupBy(F.col(block).alias("block")).agg(F.sum(size).alias("size"))
+    )
     sources = _with_targets(blocks, schedule, budget, max_epochs)
     earlier_blocks = Window.partitionBy("block.source").orderBy("block.no")
-    supplies = join_groups(
-        blocks.select(
-            "block", "block.source", (F.sum("size").over(earlier_blocks) - F.col("size")).alias("start")
-        ),
-        sources,
-        ["source"],
-    ).select(
+    start = F.sum("size").over(earlier_blocks) - F.col("size")
+    starts = blocks.select("block", "block.source", start.alias("start"))
+    supplies = join_groups(starts, sources, ["source"]).select(
         F.col("block").alias(block),
         F.struct("start", "source_size", "target", "weights", "demand").alias(supply),
     )
@@ -161,7 +159,8 @@ def _moment_of(words: Column, source: Column) -> Column:
         area = (wanted - F.coalesce(F.get(demand, stretch - 1), F.lit(0.0))) * stretches
         # The root of left * x + slope * x^2 / 2 = area, in the form that also holds without slope.
         reached = F.sqrt(F.greatest(left * left + 2 * slope * area, F.lit(0.0)))
-        return (stretch + F.coalesce(F.try_divide(2 * area, left + reached), F.lit(0.0))) / stretches
+        progress = F.coalesce(F.try_divide(2 * area, left + reached), F.lit(0.0))
+        return (stretch + progress) / stretches
 
     passed = F.size(F.filter(demand, lambda total: total <= wanted))
     return given(F.least(passed, stretches - 1), within)

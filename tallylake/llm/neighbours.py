@@ -106,7 +106,9 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    named = rows.select(
+        F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")
+    )
     finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     has_length = F.exists("vector", lambda value: value != 0)
     usable = named.where(F.col("id").isNotNull() & finite & has_length)
@@ -178,7 +180,9 @@ def _needed_reaches(
     if not sample.num_rows:
         return []
     ids, vectors = sample["id"].to_numpy(), _matrix(sample["vector"].combine_chunks())
-    exact = items.select("id", "vector").mapInArrow(partial(_score_all, ids, vectors, keep), _SCORED)
+    exact = items.select("id", "vector").mapInArrow(
+        partial(_score_all, ids, vectors, keep), _SCORED
+    )
     truth = _best(exact, keep).where(F.col("query") != F.col("item"))
     origins = places.where(F.col("is_query") & F.col("id").isin(ids.tolist())).select(
         F.col("id").alias("query"), "curve", F.col("place").alias("origin")
@@ -195,7 +199,7 @@ def _needed_reaches(
 
 
 def _blocks(placed: DataFrame, per_curve: int, reach: int, block_size: int) -> DataFrame:
-    """Each item in its `block`, and each query in all blocks from its `first` to its `last` place."""
+    """Each item in its `block`, and each query in all blocks from `first` to `last` place."""
 
     def block_of(place: str) -> Column:
         return F.call_function("div", F.col(place), F.lit(block_size))

@@ -103,7 +103,9 @@ def _outer_edges(spans: Column) -> Column:
     def edges_of(span: Column) -> Column:
         return F.array(
             *(
-                F.struct(span[side].alias("at"), F.lit(step).alias("step"), span["kind"].alias("kind"))
+                F.struct(
+                    span[side].alias("at"), F.lit(step).alias("step"), span["kind"].alias("kind")
+                )
                 for side, step in (("start", 1), ("end", -1))
             )
         )
@@ -127,7 +129,9 @@ def redact(text: str | Column, spans: str | Column) -> Column:
 
 def listing(spans: Column) -> Column:
     """Spans as `kind:start:end`, joined by commas."""
-    parts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    parts = F.transform(
+        spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+    )
     return F.array_join(parts, ",")
 
 

@@ -147,7 +147,8 @@ def _calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     )
     by_tool = [F.when(name == tool, violations(parsed, schema)) for tool, schema in tools.items()]
     needs = F.sort_array(F.array_distinct(F.array_compact("depends_on")))
-    return calls.withColumn("parsed", F.try_parse_json(F.coalesce("arguments", F.lit("{}")))).select(
+    arguments = F.coalesce("arguments", F.lit("{}"))
+    return calls.withColumn("parsed", F.try_parse_json(arguments)).select(
         "conv_id",
         F.col("id").alias("call_id"),
         "name",

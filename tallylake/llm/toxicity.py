@@ -87,7 +87,9 @@ def _features(text_column: str, vocabulary: Sequence[int]) -> Column:
     @F.arrow_udf("array<struct<column int, value double>>")
     def count_terms(documents: pa.Array) -> pa.Array:
         starts = range(0, len(documents), _DOCUMENTS_AT_ONCE)
-        return pa.concat_arrays([entries_of(documents.slice(at, _DOCUMENTS_AT_ONCE)) for at in starts])
+        return pa.concat_arrays(
+            [entries_of(documents.slice(at, _DOCUMENTS_AT_ONCE)) for at in starts]
+        )
 
     return count_terms(_terms(text_column))
 

@@ -48,14 +48,16 @@ _PAYLOAD_HEADERS = [
 def canonical_url(url: Column) -> Column:
     """One spelling for the addresses of the same page; null if it is no HTTP or HTTPS address.
 
-    The scheme, user, `www.`, default port, fragment and tracking parameters are dropped. The host is
-    lower-cased and the parameters are sorted.
+    The scheme, user, `www.`, default port, fragment and tracking parameters are dropped. The host
+    is lower-cased and the parameters are sorted.
     """
 
     def rebuild(address: Column) -> Column:
         scheme, host, path, query = (F.regexp_extract(address, _WEB_URL, at) for at in range(1, 5))
         default_port = F.when(F.lower(scheme) == "https", ":443$").otherwise(":80$")
-        site = F.regexp_replace(F.regexp_replace(F.lower(host), default_port, ""), r"^www\.|\.$", "")
+        site = F.regexp_replace(
+            F.regexp_replace(F.lower(host), default_port, ""), r"^www\.|\.$", ""
+        )
         kept = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(_TRACKING))
         parameters = given(
             F.array_join(F.sort_array(kept), "&"), lambda joined: F.when(joined != "", joined)
@@ -144,7 +146,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """
     kind, status = F.col("warc_type"), F.col("http_status")
     is_full = (kind == "response") & (status == 200)
-    is_revisit = (kind == "revisit") & (F.col("profile").endswith("/server-not-modified") | (status == 304))
+    is_revisit = (kind == "revisit") & (
+        F.col("profile").endswith("/server-not-modified") | (status == 304)
+    )
     headers = F.coalesce("http_headers", F.array())
     validators = F.struct(
         F.col("payload_digest").alias("digest"),

@@ -38,7 +38,10 @@ def measures(text: str | None) -> tuple[int, int, int, int, int]:
 def simhash(text: str | None, shingle_words: int = 4) -> int:
     found = words(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     starts = range(max(len(found) - shingle_words, 0) + 1) if found else []
-    hashes = [xxhash.xxh64_intdigest(" ".join(found[at : at + shingle_words]).encode(), 42) for at in starts]
+    hashes = [
+        xxhash.xxh64_intdigest(" ".join(found[at : at + shingle_words]).encode(), 42)
+        for at in starts
+    ]
     values = np.array(hashes, np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * ((values >> bit) & 1).sum() > len(values))
 
@@ -59,8 +62,13 @@ def components(prints: dict[int, int], max_distance: int) -> dict[int, int]:
 
 
 def secrets(text: str | None) -> list[Span]:
-    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    name = "(?ai)(password|passwd|secret|token|api_?key)"
+    assignment = name + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    kinds = [
+        ("assign", assignment, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = [
         (kind, *match.span())
         for kind, pattern, group, least in kinds
@@ -105,7 +113,9 @@ def targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
     settled = {}
     while True:
         left = sum(sizes.values()) - sum(settled.values())
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {
+            source: left * weight / sum(weights.values()) for source, weight in weights.items()
+        }
         over = [source for source, share in shares.items() if share > 3 * sizes[source]]
         if not over:
             return settled | shares
