@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -191,3 +192,26 @@ def mix_sources(
         .select(F.col("row").withField(position_column, F.col("position")).alias("row"))
         .select("row.*")
     )
+
+
+def with_stored_order(stream: DataFrame, name: str = "sequence_no") -> DataFrame:
+    """Number from 0 the rows of a stream that was written as Parquet and read back.
+
+    Spark reads files in any order, and the next shuffle loses the rest of it. The number follows
+    the names of the files and the rows within each. It is null for rows that come from no file.
+    """
+    try:
+        origin = stream.metadataColumn("_metadata")
+    except AnalysisException:
+        return stream.withColumn(name, F.lit(None).cast("long"))
+    path, start = spare_name(stream, "path"), spare_name(stream, "start")
+    earlier_rows = F.sum("count").over(Window.orderBy(path)) - F.col("count")
+    sizes = stream.groupBy(origin["file_path"].alias(path)).count()
+    # One row per file, which is less than Spark's own listing of them.
+    starts = F.broadcast(materialize(sizes.select(path, earlier_rows.alias(start))))
+    return (
+        stream.withColumns({path: origin["file_path"], name: origin["row_index"]})
+        .join(starts, path)
+        .withColumn(name, F.col(start) + F.col(name))
+        .drop(path, start)
+    )

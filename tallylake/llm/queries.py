@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallylake.llm import bpe
 from tallylake.llm.mixing import plan_mix, ramped_schedule
@@ -62,27 +63,28 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors).neighbours
 
 
-def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode and decode documents, and return each one's token count and a digest of either form.
-
-    The tokenizer's folder defaults to the environment variable `TOKENIZER_DIR`.
-    """
+def default_tokenizer(tokenizer_dir: str | None = None) -> Tokenizer:
+    """The word-level BPE in a folder, by default that of the environment variable TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    tokenizer = bpe.load_tokenizer(os.path.join(folder, TOKENIZER_FILE))
-    encoded = bpe.encode(docs, tokenizer).withColumns(
+    return bpe.load_tokenizer(os.path.join(folder, TOKENIZER_FILE))
+
+
+def token_digests(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Replace each row's `ids` by their number, and by digests of them and of their decoding."""
+    counted = encoded.withColumns(
         {
             "n_tokens": F.size("ids").cast("long"),
             "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
         }
     )
-    return bpe.decode(encoded, tokenizer).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
-    )
+    decoded = bpe.decode(counted, tokenizer)
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
-    return token_digests(read_corpus_table(spark, data_dir))
+    tokenizer = default_tokenizer()
+    return token_digests(bpe.encode(read_corpus_table(spark, data_dir), tokenizer), tokenizer)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

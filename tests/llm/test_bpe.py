@@ -43,7 +43,7 @@ def test_every_row_gives_one_whatever_its_id(documents, tokenizer):
     encoded = bpe.encode(with_clashing_columns(documents(*rows)), tokenizer, broadcast_bytes=0)
     expected = [(doc_id, ids_of(tokenizer, text)) for doc_id, text, _ in rows]
     assert sorted(map(tuple, encoded.collect()), key=str) == sorted(expected, key=str)
-    assert queries.token_digests(documents()).isEmpty()
+    assert bpe.decode(bpe.encode(documents(), tokenizer), tokenizer).isEmpty()
 
 
 def test_decoding_skips_what_is_no_token(spark, tokenizer):

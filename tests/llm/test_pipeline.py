@@ -9,7 +9,8 @@ from tallylake.sources.workspace import materialize
 from tests.llm.texts import kept_clashing_columns, prose, with_clashing_columns
 
 
-def test_the_decisions_of_each_stage_take_effect(spark, documents, tokenizer):
+def test_the_decisions_of_each_stage_take_effect(spark, settings, documents, tokenizer):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     long_text = prose(0, 1_000)
     rows = [
         *((at, prose(at), "heavy" if at < 3 else "bulk") for at in range(1, 40)),
@@ -22,11 +23,11 @@ def test_the_decisions_of_each_stage_take_effect(spark, documents, tokenizer):
     docs = with_clashing_columns(documents(*rows)).withColumns(
         {"n_chars": F.length("text").cast("long"), "position": F.lit(0), "size": F.lit(0)}
     )
-    columns, kept = docs.dtypes, {}
+    columns, stored = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
-        docs = materialize(stage(spark, docs, ""))
-        kept[name] = docs.collect()
+        docs = stored[name] = materialize(stage(spark, docs, ""))
+    kept = {name: rows.collect() for name, rows in stored.items()}
     ids = {name: Counter(row.doc_id for row in rows) for name, rows in kept.items()}
 
     assert ids["quality_rules"] == Counter([*range(1, 43), 42])
@@ -35,13 +36,23 @@ def test_the_decisions_of_each_stage_take_effect(spark, documents, tokenizer):
     assert (redacted.text, redacted.n_chars) == (f"{prose(42)} [ASSIGN]", len(redacted.text))
     assert [ids["source_mixing"][at] for at in (1, 2, 42)] == [3, 3, 3]
     assert len(ids["source_mixing"]) < 41 and kept_clashing_columns(kept["source_mixing"])
-    assert ids["bpe_encoding"] == ids["source_mixing"]
-    tokens = {row.n_tokens for row in kept["bpe_encoding"] if row.doc_id == 42}
-    assert tokens == {len(tokenizer.encode(redacted.text, add_special_tokens=False))}
+    in_order = sorted(kept["bpe_encoding"], key=lambda row: row.sequence_no)
+    assert [row.sequence_no for row in in_order] == list(range(len(in_order)))
+    mixed = corpus_pipeline.mix(spark, stored["secret_scan"], "").collect()
+    assert [(row.doc_id, row.token_ids) for row in in_order] == [
+        (row.doc_id, tokenizer.encode(row.text, add_special_tokens=False).ids) for row in mixed
+    ]
+
+
+def test_rows_that_come_from_no_file_have_no_place_in_the_order(spark, documents):
+    docs = with_clashing_columns(documents((1, "a", None), (1, "a", None)))
+    assert [
+        row[:3] for row in corpus_pipeline.tokenize(spark, docs, "").collect()
+    ] == [(1, None, [320])] * 2
 
 
 def test_a_corpus_of_which_nothing_is_kept_runs_through(spark, documents, location):
     docs = documents((1, None, None)).withColumn("n_chars", F.lit(0))
     docs.write.parquet(f"{location}/documents.parquet")
     result = corpus_pipeline.run(spark, location)
-    assert result.isEmpty() and result.columns[:2] == ["doc_id", "n_tokens"]
+    assert result.isEmpty() and result.columns[:3] == ["doc_id", "sequence_no", "token_ids"]
