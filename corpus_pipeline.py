@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.llm import bpe
 from tallylake.llm.columns import spare_name
-from tallylake.llm.mixing import mix_sources, ramped_schedule
+from tallylake.llm.mixing import mix_sources, ramped_schedule, with_stored_order
 from tallylake.llm.quality_rules import keep_good_documents
-from tallylake.llm.queries import read_corpus_table, token_digests
+from tallylake.llm.queries import default_tokenizer, read_corpus_table, token_digests
 from tallylake.llm.secret_scan import redact_secrets
 from tallylake.llm.simhash import drop_near_duplicates
 from tallylake.sources.workspace import materialize
@@ -45,8 +46,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode and decode each row of the mix, and return its token count and digests."""
-    return token_digests(docs)
+    """Give each row of the mix its `token_ids`, its `sequence_no` in training, and digests."""
+    tokenizer = default_tokenizer()
+    ordered = with_stored_order(docs.select("doc_id", "text"))
+    rows = ordered.select(F.struct("doc_id", "sequence_no").alias("row"), "text")
+    encoded = bpe.encode(rows, tokenizer, id_column="row")
+    return token_digests(encoded.select("row.*", F.col("ids").alias("token_ids"), "ids"), tokenizer)
 
 
 STAGES = [
