@@ -37,11 +37,6 @@ class Folder:
         paths = (status.getPath().toString() for status in self._glob(pattern))
         return ["/".join(path.split("/")[-depth:]) for path in paths]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest file name that matches a glob pattern."""
-        found = self._glob(pattern)
-        return found[len(found) - 1].getPath().getName() if found else None
-
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._path(name))
@@ -125,12 +120,15 @@ class Journal:
         self._number, self._record = number, record
 
     def _catch_up(self) -> None:
-        # Numbers have no gaps, so a long journal is listed again only if someone else added to it.
-        if self._number and not self._folder.has(self._name(self._number + 1)):
-            return
-        if name := self._folder.last_name("*.json"):
-            self._number = int(name.removesuffix(".json"))
-            self._record = self.read(self._number)
+        # Numbers have no gaps, so the newest is found by doubling and halving, without a listing.
+        newest, step = self._number, 1
+        while self._folder.has(self._name(newest + step)):
+            newest, step = newest + step, 2 * step
+        while step := step // 2:
+            if self._folder.has(self._name(newest + step)):
+                newest += step
+        if newest > self._number:
+            self._number, self._record = newest, self.read(newest)
 
     @staticmethod
     def _name(number: int) -> str:

@@ -15,7 +15,7 @@ from tallylake.sources.files import Folder
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
 
-    A local session that names none gets a temporary one. A cluster must name its own.
+    A local session that names none gets one that goes when it ends. A cluster must name its own.
     """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -23,7 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallylake-"))
+    temporary = Folder(spark, f"file://{tempfile.gettempdir()}")
+    context.setCheckpointDir(temporary.create_for_this_run("tallylake"))
     return context.getCheckpointDir()
 
 

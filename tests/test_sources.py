@@ -12,6 +12,7 @@ from tallylake.schemas import MESSAGES, TRANSACTIONS, SchemaMismatch
 from tallylake.session import changed_settings
 from tallylake.sources import topics, workspace
 from tallylake.sources.extracts import FolderSource
+from tallylake.sources.files import Journal
 from tallylake.sources.jdbc import JdbcSource, uuid_ranges
 from tests.samples import payment, rows_of, transactions
 
@@ -91,3 +92,11 @@ def test_changed_settings_leave_no_trace(spark):
     with changed_settings(spark, {own: "3", unset: "5"}):
         assert (spark.conf.get(own), spark.conf.get(unset)) == ("3", "5")
     assert (spark.conf.get(own), spark.conf.get(unset, None)) == (before, None)
+
+
+def test_a_journal_finds_its_newest_record_whatever_its_length(spark, location):
+    follower = Journal(spark, location)
+    for number in range(1, 20):
+        Journal(spark, location).append({"number": number})
+        assert Journal(spark, location).last() == {"number": number}
+        assert number % 6 or follower.last_number == number
