@@ -94,21 +94,19 @@ def _features(text_column: str, vocabulary: Sequence[int]) -> Column:
     return count_terms(_terms(text_column))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[int]:
-    """The terms whose examples have the most clearly raised grades."""
+def _telling_terms(examples: DataFrame) -> list[int]:
+    """All terms whose examples have clearly raised grades."""
     mean, spread = examples.agg(F.avg("grade"), F.stddev_pop("grade")).first()
     if not spread:
         return []
     z_score = (F.avg("grade") - mean) * F.sqrt(F.count("*")) / spread
-    best = (
+    telling = (
         examples.select("grade", F.explode(F.array_distinct(_terms("text"))).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("examples"), F.round(z_score, 9).alias("z_score"))
         .where((F.col("examples") >= _LEAST_EXAMPLES) & (F.col("z_score") >= _LEAST_Z_SCORE))
-        .orderBy(F.desc("z_score"), "term")
-        .limit(max_terms)
     )
-    return sorted(row.term for row in materialize(best).collect())
+    return sorted(telling.select("term").toArrow()["term"].to_pylist())
 
 
 def fit_severity(
@@ -117,7 +115,6 @@ def fit_severity(
     grade_column: str = "grade",
     top_grade_levels: int = 1,
     max_examples: int = 30_000,
-    max_terms: int = 2_048,
     penalty: float = 0.5,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -125,7 +122,7 @@ def fit_severity(
     """Learn from `labels`, which give some of the documents an integer grade; higher is worse.
 
     The model is fitted on at most `max_examples` labelled documents, chosen by the hash of their
-    id, and on at most `max_terms` terms. Terms only ever raise a score.
+    id. Terms only ever raise a score, and the `penalty` leaves most of them without a weight.
 
     Labels that merely say yes or no can be refined with `top_grade_levels`: the examples of the top
     grade are split into that many equally large grades, by their score in a first fit.
@@ -144,7 +141,7 @@ def fit_severity(
     )
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     examples = texts.join(F.broadcast(sample), "id")
-    terms = _telling_terms(examples, max_terms)
+    terms = _telling_terms(examples)
     collected = (
         examples.withColumn("features", _features("text", terms))
         .groupBy("id", "grade")
