@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,17 +35,6 @@ def whole_runs(
         yield joined, np.append(starts_in(joined), rows)
 
 
-def slices(
-    batches: Iterable[pa.RecordBatch], sizes_in: Callable[[pa.RecordBatch], pa.Array], limit: int
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the sizes of a piece's rows, less its last, add up to under `limit`."""
-    for batch in batches:
-        sizes = sizes_in(batch).fill_null(0).to_numpy()
-        starts = changes_in((np.cumsum(sizes) - sizes) // limit)
-        for start, end in pairwise([*starts, batch.num_rows]):
-            yield batch[start:end]
-
-
 def changes_in(values: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal values starts."""
     return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])

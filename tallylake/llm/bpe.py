@@ -2,16 +2,16 @@
 
 A corpus repeats its words, so the tokenizer sees each distinct word once. The resulting table is
 joined back to the words of every document by position: the frequent words by a broadcast of checked
-size, which also takes care of all hot keys, and the long tail by a shuffle.
+size, which also takes care of all hot keys, and the long tail by a shuffle. Decoding joins the ids
+to the broadcast vocabulary.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,7 @@ _GAP = -1
 
 _HASH_TABLE_BYTES_PER_WORD = 96
 _DOCUMENTS_AT_ONCE = 256
+_ELEMENTS_PER_ROW = 16
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -92,12 +93,12 @@ def encode(
     is_frequent = F.col("count") > _greatest_rare_count(table, broadcast_bytes)
     frequent, rare = (table.where(part).drop("count") for part in (is_frequent, ~is_frequent))
 
-    key = _before_explode(row_key(id_column, text_column))
-    words = docs.select(key.alias("key"), _words(text_column).alias("words")).select(
-        "key", F.posexplode_outer("words").alias("position", "word")
+    split = docs.select(
+        row_key(id_column, text_column).alias("key"), _words(text_column).alias("words")
     )
     fillings = _stored(
-        words.join(F.broadcast(frequent.select("word")), "word", "left_anti")
+        _exploded(split, "key", F.col("words"), "word")
+        .join(F.broadcast(frequent.select("word")), "word", "left_anti")
         .join(rare.hint("shuffle_hash"), "word")
         # A task of the join has hardly two words of one document, so there is nothing to combine.
         .repartition("key")
@@ -106,13 +107,11 @@ def encode(
     )
 
     id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()) - _GAP)
-    key_type = words.schema["key"].dataType
-    outlines = (
-        words.join(F.broadcast(frequent), "word", "left")
-        .select(_on_first_row("key"), F.coalesce("ids", F.lit([_GAP])).alias("ids"))
-        .mapInArrow(partial(_pack, id_type), StructType().add("key", key_type).add("packed", "binary"))
+    key = split.schema["key"]
+    outlines = _join_elements(split, frequent, _ids_or_gaps).mapInArrow(
+        partial(_pack, id_type), StructType([key]).add("packed", "binary")
     )
-    result = StructType().add("id", key_type["id"].dataType).add("ids", ArrayType(IntegerType()))
+    result = StructType([key.dataType["id"]]).add("ids", ArrayType(IntegerType()))
     return (
         outlines.join(fillings.hint("shuffle_hash"), "key", "left")
         .select("key.id", "packed", F.coalesce("fillings", F.array()).alias("fillings"))
@@ -122,10 +121,10 @@ def encode(
 
 
 def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
-    """The vocabulary: each `token` id with its `piece`."""
+    """The vocabulary: each `id` with its `piece`."""
     vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-    tokens = pa.array(vocabulary.values(), pa.int32())
-    return spark.createDataFrame(pa.table({"token": tokens, "piece": list(vocabulary)}))
+    pieces = pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    return materialize(spark.createDataFrame(pieces).coalesce(1))
 
 
 def decode(
@@ -136,16 +135,13 @@ def decode(
     Null and unknown ids are skipped, so a null or empty list gives an empty text. Other columns
     pass through, except one named like `text_column`. Only the vocabulary moves: it is broadcast.
     """
-    blank = encoded.withColumn(text_column, F.lit(""))
-    others = _before_explode(F.struct("*").dropFields(ids_column))
-    tokens = blank.select(others.alias("row"), F.col(ids_column).alias("ids")).select(
-        "row", F.posexplode_outer("ids").alias("position", "token")
+    rows = encoded.withColumn(text_column, F.lit("")).select(
+        F.struct("*").dropFields(ids_column).alias("row"), F.col(ids_column).alias("ids")
     )
-    result = StructType().add("row", tokens.schema["row"].dataType).add("text", "string")
+    pieces = piece_table(encoded.sparkSession, tokenizer)
     return (
-        tokens.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer)), "token", "left")
-        .select(_on_first_row("row"), "piece")
-        .mapInArrow(_join_pieces, result)
+        _join_elements(rows, pieces, lambda _, found: F.concat_ws(" ", *found))
+        .mapInArrow(_join_parts, StructType([rows.schema["row"]]).add("text", "string"))
         .select(F.col("row").withField(text_column, F.col("text")).alias("row"))
         .select("row.*")
     )
@@ -157,8 +153,11 @@ def _words(text_column: str) -> Column:
 
 def _stored(rows: DataFrame) -> DataFrame:
     """Materialize rows, and let Spark free the shuffle files behind them before the next step."""
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with changed_settings(rows.sparkSession, cleanup):
+    settings = {
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.parquet.compression.codec": "zstd",
+    }
+    with changed_settings(rows.sparkSession, settings):
         return materialize(rows)
 
 
@@ -174,18 +173,45 @@ def _greatest_rare_count(table: DataFrame, broadcast_bytes: int) -> int:
     return 1
 
 
-def _before_explode(value: Column) -> Column:
-    """Keeps Spark from putting off a value until after an explode, once for every element."""
-    return given(value, lambda computed: computed)
+def _exploded(rows: DataFrame, kept: str, elements: Column, name: str) -> DataFrame:
+    """A row for each element, with its `position` and the column `kept`."""
+    # Bound here, or Spark would put it off and compute it again for every element.
+    computed = given(F.col(kept), lambda value: value)
+    return rows.select(computed.alias(kept), elements.alias("elements")).select(
+        kept, F.posexplode_outer("elements").alias("position", name)
+    )
 
 
-def _on_first_row(name: str) -> Column:
-    """A document's `head`: a value on its first exploded row, and null on the others.
+def _join_elements(
+    rows: DataFrame, table: DataFrame, combine: Callable[[Column, list[Column]], Column]
+) -> DataFrame:
+    """Left-join each element of the rows (head, array) to a small table of (element, value).
 
-    An explode and a broadcast join leave the rows of a document together and in order, so the heads
-    are enough to put documents together again without a shuffle.
+    Handing Python a row for each word or token would cost more than all the rest. So an array is
+    exploded into stretches, each place of a stretch is joined to the same broadcast, and `combine`
+    makes one `part` of a stretch and its values. That leaves the parts of a row together and in
+    order, and only the first has the `head`, so they can be put together without a shuffle.
     """
-    return F.when(F.coalesce("position", F.lit(0)) == 0, F.col(name)).alias("head")
+    head, array = rows.columns
+    places = range(_ELEMENTS_PER_ROW)
+    starts = F.sequence(F.lit(0), F.greatest(F.size(array) - 1, F.lit(0)), F.lit(len(places)))
+    stretches = F.transform(starts, lambda at: F.array(*(F.get(array, at + n) for n in places)))
+    joined = _exploded(rows, head, stretches, "stretch")
+    for place in places:
+        named = F.broadcast(table.toDF(f"element_{place}", f"value_{place}"))
+        joined = joined.join(named, F.col("stretch")[place] == F.col(f"element_{place}"), "left")
+    return joined.select(
+        F.when(F.col("position") == 0, F.col(head)).alias("head"),
+        combine(F.col("stretch"), [F.col(f"value_{place}") for place in places]).alias("part"),
+    )
+
+
+def _ids_or_gaps(words: Column, found: list[Column]) -> Column:
+    """The ids of a stretch of words. The last stretch of a document is filled up with nulls."""
+    gaps = (
+        F.when(words[at].isNull(), F.array()).otherwise(F.lit([_GAP])) for at in range(len(found))
+    )
+    return F.concat(*map(F.coalesce, found, gaps))
 
 
 def _heads(batch: pa.RecordBatch) -> np.ndarray:
@@ -196,9 +222,9 @@ def _pack(id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     """One row per document, with its ids and gaps compressed to a third of their shuffled size."""
     compress = zstandard.ZstdCompressor(level=1).compress
     for batch, bounds in whole_runs(batches, _heads):
-        ids, word_bounds = flat_lists(batch["ids"])
+        ids, part_bounds = flat_lists(batch["part"])
         narrow = (ids.to_numpy() - _GAP).astype(id_type)
-        packed = [compress(narrow[start:end].tobytes()) for start, end in pairwise(word_bounds[bounds])]
+        packed = [compress(own.tobytes()) for own in np.split(narrow, part_bounds[bounds[1:-1]])]
         yield pa.record_batch({"key": batch["head"].take(bounds[:-1]), "packed": packed})
 
 
@@ -220,10 +246,10 @@ def _fill_gaps(id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator
             yield pa.record_batch({"id": batch["id"], "ids": pa.ListArray.from_arrays(bounds, ids)})
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, bounds in whole_runs(batches, _heads):
-        unknown = np.flatnonzero(batch["piece"].is_null().to_numpy(zero_copy_only=False))
-        known = batch["piece"].drop_null()
-        pieces = pa.ListArray.from_arrays(bounds - np.searchsorted(unknown, bounds), known)
-        texts = pc.binary_join(pieces, pa.scalar(" ", known.type))
+        parts = batch["part"]
+        filled = np.flatnonzero(pc.binary_length(parts))
+        per_row = pa.ListArray.from_arrays(np.searchsorted(filled, bounds), parts.take(filled))
+        texts = pc.binary_join(per_row, pa.scalar(" ", parts.type))
         yield pa.record_batch({"row": batch["head"].take(bounds[:-1]), "text": texts})

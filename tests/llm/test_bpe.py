@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tallylake.llm import bpe, queries
+from tests.comparison import plan_of
 from tests.llm.brute_force import sha256
 from tests.llm.texts import kept_clashing_columns, with_clashing_columns
 from tests.samples import rows_of
@@ -57,3 +58,9 @@ def test_decoding_skips_what_is_no_token(spark, tokenizer):
 def test_a_tokenizer_that_looks_across_words_is_refused():
     with pytest.raises(ValueError, match="each word on its own"):
         bpe.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def test_all_joins_of_a_round_trip_share_two_broadcasts(spark, small_dir):
+    result = queries.bpe_round_trip(spark, small_dir)
+    result.collect()
+    assert plan_of(result).partition("Initial Plan")[0].count("BroadcastExchange") == 2
