@@ -104,7 +104,7 @@ class KafkaTopic:
         """See `Topic.send`. A batch counts as sent once all replicas have it."""
         options, sent = self._options({"topic": self.name, "kafka.acks": "all"}), Observation()
         records = to_kafka_records(messages).observe(sent, F.count("*").alias("messages"))
-        records.write.format("kafka").options(**options).save()
+        records.write.format("kafka").mode("append").options(**options).save()
         return sent.get["messages"]
 
     def read(self, spark: SparkSession) -> DataFrame:

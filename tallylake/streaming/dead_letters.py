@@ -49,7 +49,7 @@ class DeadLetters:
             decode(messages).select(*MESSAGES.names, "reject_reason", "transaction_id")
         )
         letters = rejected(decoded)
-        kept = self.table.read() if self.table.exists else _judged(letters.limit(0), run)
+        kept = self.table.read() if self.table.exists else _no_outcomes(letters)
         done = kept.where(F.col("outcome") == "replayed")
         settled = kept.where(F.col("outcome").isin("already_delivered", "repeat", "replayed"))
         waiting = letters.unionByName(kept.select(letters.columns)).distinct()
@@ -110,10 +110,12 @@ def _findings(
     return findings
 
 
-def _judged(letters: DataFrame, run: str, findings: DataFrame | None = None) -> DataFrame:
-    if findings is None:
-        unset = F.lit(None).cast("string")
-        return letters.withColumns(dict.fromkeys(("outcome", "replay_value", "replayed_in"), unset))
+def _no_outcomes(letters: DataFrame) -> DataFrame:
+    unset = dict.fromkeys(("outcome", "replay_value", "replayed_in"), F.lit(None).cast("string"))
+    return letters.limit(0).withColumns(unset)
+
+
+def _judged(letters: DataFrame, run: str, findings: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.col("msg_key").isNull(), "no_key")
         .when(F.col("is_delivered"), "already_delivered")

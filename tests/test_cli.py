@@ -1,16 +1,20 @@
 """The command line, from the arguments to the stored result and the exit status."""
 
 import re
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
 
 from tallylake.catalog import named_queries
 from tallylake.cli import main
+from tallylake.plans.erasure import PersonalStores
 from tallylake.sources.extracts import FolderSource
 from tallylake.sources.jdbc import JdbcSource
+from tallylake.sources.topics import no_messages
 from tallylake.streaming.consumer import Consumer
-from tests.samples import NOON, add_file, message, payment, user, write_tables
+from tallylake.streaming.payload import accepted_events
+from tests.samples import HOUR, NOON, add_file, frame, message, payment, user, write_tables
 
 
 @pytest.fixture
@@ -76,6 +80,30 @@ def test_a_rejected_message_is_replayed_into_its_own_topic_once(source, location
         assert re.match(rf"(?s){sent} messages sent.*replayed", capsys.readouterr().out)
 
 
+def test_an_erasure_fails_while_files_of_an_earlier_run_remain(
+    spark, source, location, capsys, as_earlier_run
+):
+    with as_earlier_run():
+        snapshots = frame(spark, "user_snapshots", [user("gone", run_date=NOON.date())])
+        PersonalStores(spark, location).fill(snapshots, accepted_events(no_messages(spark)))
+    assert main(["erase-users", location, "--source", source]) == 1
+    assert "users.work/replaced/" in capsys.readouterr().err
+    assert spark.read.parquet(f"{location}/users").first().username is None
+
+
+@pytest.mark.parametrize(
+    "job", [["closed-hours"], ["user-profiles", "--compact"]], ids=itemgetter(0)
+)
+def test_a_consumer_goes_on_with_the_options_of_its_kind(location, capsys, job):
+    options = ["--topic", f"{location}/topic_messages.parquet", "--state", f"{location}/job"]
+    for offset, hours in enumerate([0, 5]):
+        paid = payment(f"t{offset}", "12.34", created_at=NOON + hours * HOUR)
+        add_file(location, "topic_messages", [message(offset, paid)])
+        capsys.readouterr()
+        assert main(["consume", *job, *options]) == 0
+    assert "12.34" in capsys.readouterr().out
+
+
 def test_sql_sees_the_live_source_beside_the_stored_marts(spark, source, location):
     assert main(["build-gold", "--source", source, "--lake", location]) == 0
     add_file(source, "raw_transactions", [payment("t3", "8.00")])

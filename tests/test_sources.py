@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallylake.schemas import MESSAGES, TRANSACTIONS, SchemaMismatch
@@ -100,3 +101,19 @@ def test_a_journal_finds_its_newest_record_whatever_its_length(spark, location):
         Journal(spark, location).append({"number": number})
         assert Journal(spark, location).last() == {"number": number}
         assert number % 6 or follower.last_number == number
+
+
+def test_a_batch_counts_as_sent_to_kafka_only_once_all_replicas_have_it(spark, monkeypatch):
+    # No broker runs here, so the records go to Spark's sink that discards them.
+    requested, options, use_format = {}, DataFrameWriter.options, DataFrameWriter.format
+
+    def note_options(writer: DataFrameWriter, **values: str) -> DataFrameWriter:
+        requested.update(values)
+        return options(use_format(writer, "noop"), **values)
+
+    monkeypatch.setattr(DataFrameWriter, "options", note_options)
+    batch = rows_of(
+        spark, "msg_key string, msg_value string, sender string", [("k", "v", "me")] * 2
+    )
+    assert topics.KafkaTopic("broker.test:9092").send(batch, "first") == 2
+    assert (requested["topic"], requested["kafka.acks"]) == ("transactions", "all")
