@@ -128,3 +128,9 @@ def test_the_latest_earlier_response_is_found_across_the_ranges_of_a_hot_url(spa
         if not is_full
     }
     assert {row.record_id: row.original_record_id for row in resolved(spark, *records)} == expected
+
+
+def test_every_revisit_of_a_hot_original_gets_its_payload(spark):
+    full = record("response", "full", 0, 200, "ETag: 1", body=b"page")
+    revisits = [record("revisit", f"r{at}", 1 + at % 59, 304, "ETag: 1") for at in range(300)]
+    assert [row.payload for row in resolved(spark, full, full, *revisits)] == [b"page"] * 300
