@@ -140,7 +140,9 @@ def attach_spans(docs: DataFrame, key: Column, found: DataFrame) -> DataFrame:
     found_key, found_spans = spare_name(docs, "found_key"), spare_name(docs, "found_spans")
     renamed = found.select(F.col("key").alias(found_key), F.col("spans").alias(found_spans))
     return (
-        docs.join(renamed, key == F.col(found_key), "left")
+        # Computed before the join, so that a text is not shuffled just for the sake of its key.
+        docs.withColumn(found_key, key)
+        .join(renamed, found_key, "left")
         .withColumn("spans", F.coalesce(found_spans, F.array()))
         .drop(found_key, found_spans)
     )

@@ -1,6 +1,7 @@
 """Secrets and personal data. Every credential, address and number here is made up."""
 
 import random
+import re
 import string
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tallylake.llm import queries
 from tallylake.llm.personal_data import find_personal_data
 from tallylake.llm.secret_scan import redact_secrets, scan_secrets
 from tallylake.llm.spans import redact
+from tests.comparison import plan_of
 from tests.llm import brute_force
 from tests.llm.texts import kept_clashing_columns, prose, with_clashing_columns
 from tests.samples import rows_of
@@ -129,3 +131,9 @@ def test_rows_with_the_same_id_each_get_their_own_spans(documents):
     assert kept_clashing_columns(found)
     assert sorted(map(marked, found)) == [[], *[[("email", "a@b.test")]] * 3, [("ip", "10.0.0.1")]]
     assert find_personal_data(documents()).isEmpty() and scan_secrets(documents()).isEmpty()
+
+
+def test_no_text_is_shuffled_for_a_report_of_spans(spark, settings, small_dir):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(queries.secret_spans(spark, small_dir)))
+    assert shuffled and not any("text#" in columns for columns in shuffled)
