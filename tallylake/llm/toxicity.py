@@ -25,9 +25,10 @@ from tallylake.sources.workspace import materialize
 _STEM_LETTERS = 4
 
 # A term is considered if it is in so many examples, whose mean grade is so many standard errors
-# above that of all examples.
+# above that of all examples, and so many standard deviations above that of the others.
 _LEAST_EXAMPLES = 2
 _LEAST_Z_SCORE = 3.0
+_LEAST_EFFECT = 0.5
 
 # Counts are scaled to a text of this many words. Shorter texts are not scaled up.
 _SHORT_TEXT_WORDS = 100
@@ -96,15 +97,16 @@ def _features(text_column: str, vocabulary: Sequence[int]) -> Column:
 
 def _telling_terms(examples: DataFrame) -> list[int]:
     """All terms whose examples have clearly raised grades."""
-    mean, spread = examples.agg(F.avg("grade"), F.stddev_pop("grade")).first()
+    count, mean, spread = examples.agg(F.count("*"), F.avg("grade"), F.stddev_pop("grade")).first()
     if not spread:
         return []
-    z_score = (F.avg("grade") - mean) * F.sqrt(F.count("*")) / spread
+    uses, excess = F.col("uses"), F.round((F.col("grade") - mean) / spread, 9)
     telling = (
         examples.select("grade", F.explode(F.array_distinct(_terms("text"))).alias("term"))
         .groupBy("term")
-        .agg(F.count("*").alias("examples"), F.round(z_score, 9).alias("z_score"))
-        .where((F.col("examples") >= _LEAST_EXAMPLES) & (F.col("z_score") >= _LEAST_Z_SCORE))
+        .agg(F.count("*").alias("uses"), F.avg("grade").alias("grade"))
+        .where((uses >= _LEAST_EXAMPLES) & (excess * F.sqrt(uses) >= _LEAST_Z_SCORE))
+        .where(excess >= _LEAST_EFFECT * (1 - uses / count))
     )
     return sorted(telling.select("term").toArrow()["term"].to_pylist())
 
