@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 
 from tallylake.llm.batches import flat_lists, whole_runs
 from tallylake.llm.columns import given, row_key, text_or_empty
-from tallylake.session import changed_settings
+from tallylake.llm.storage import stored
 from tallylake.sources.workspace import materialize
 
 # Words end at white space, and before the punctuation that follows a letter.
@@ -89,14 +89,14 @@ def encode(
     A null or empty text has no tokens. Every row gives one row, also if its id is null or repeated.
     Other columns are ignored, and an empty table gives an empty one.
     """
-    table = _stored(word_table(docs, tokenizer, text_column))
+    table = stored(word_table(docs, tokenizer, text_column))
     is_frequent = F.col("count") > _greatest_rare_count(table, broadcast_bytes)
     frequent, rare = (table.where(part).drop("count") for part in (is_frequent, ~is_frequent))
 
     split = docs.select(
         row_key(id_column, text_column).alias("key"), _words(text_column).alias("words")
     )
-    fillings = _stored(
+    fillings = stored(
         _exploded(split, "key", F.col("words"), "word")
         .join(F.broadcast(frequent.select("word")), "word", "left_anti")
         .join(rare.hint("shuffle_hash"), "word")
@@ -151,16 +151,6 @@ def _words(text_column: str) -> Column:
     return F.split(text_or_empty(text_column), _WORD_BREAK)
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """Materialize rows, and let Spark free the shuffle files behind them before the next step."""
-    settings = {
-        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-        "spark.sql.parquet.compression.codec": "zstd",
-    }
-    with changed_settings(rows.sparkSession, settings):
-        return materialize(rows)
-
-
 def _greatest_rare_count(table: DataFrame, broadcast_bytes: int) -> int:
     """The count above which all words together fit into the broadcast. One use is always rare."""
     size = 2 * F.octet_length("word") + 4 * F.size("ids") + _HASH_TABLE_BYTES_PER_WORD
