@@ -3,6 +3,9 @@
 The input has one row per message, with the columns of `MESSAGE_SCHEMA`. A message may make
 `tool_calls`, whose `arguments` are JSON text and which may depend on other calls. A message with
 the role `tool` is the result of the call that its `tool_call_id` names, wherever it was logged.
+
+Nearly all bytes of a log are bodies: the texts of messages and the arguments of calls. So steps are
+linked and ordered without them, and each body is then sent straight to its place in a transcript.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.columns import given
 from tallylake.llm.json_schema import violations
+from tallylake.llm.storage import sparing_disk
 from tallylake.operators.joins import join_groups, stack
 from tallylake.operators.ordering import number_rows
 from tallylake.sources.workspace import materialize
@@ -33,14 +37,20 @@ _CALL_KEY = ["conv_id", "call_id"]
 # Within a layer of a turn, what is said comes first, then the calls, then their results.
 _MESSAGE, _CALL, _RESULT = range(3)
 
+# More copies of a row than this are merged before they meet in one task.
+_FEW_COPIES = 16
+
 
-def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """One row for each message, call and result: `conv_id`, `step`, `kind`, `errors` and `json`.
+def link_tool_calls(
+    messages: DataFrame, tools: Mapping[str, Mapping], steps_per_part: int = 1_000
+) -> DataFrame:
+    """A row per message, call and result: `conv_id`, `part`, `step`, `kind`, `errors` and `json`.
 
     `tools` gives the JSON Schema of each tool's arguments. Steps count from 1 in topological order:
     turn by turn, and within a turn in layers, so that a call follows the results of all calls that
     it depends on and a result follows its call. The JSON has sorted keys, normalised numbers and
-    escapes, and no white space. No task ever holds a whole conversation.
+    escapes, and no white space. A conversation is cut into parts of `steps_per_part`, numbered from
+    0, so no task has to hold a long one.
 
     Nothing is dropped for being faulty; `errors` says what is wrong with a step:
 
@@ -52,42 +62,131 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
       a repeated call id follow its first call.
 
     Repeated rows count once. Null conversation ids form one conversation, null turns come first,
-    and steps that tie are ordered by their JSON. Null arguments are an empty object, and other null
-    fields are left out of the JSON. Further columns are ignored. No rows in, no rows out.
+    and steps that tie are ordered by their logged turn, then by a hash of their message. Null
+    arguments are an empty object, and other null fields are left out of the JSON. Further columns
+    are ignored. No rows in, no rows out.
+    """
+    if steps_per_part < 1:
+        raise ValueError("steps_per_part must be at least 1")
+    content = F.struct("role", F.xxhash64("text").alias("text"), "tool_calls", "tool_call_id")
+    logged = messages.select(*_COLUMNS).withColumns(
+        {"digest": F.xxhash64(F.to_json(content)), "tool_calls": F.array_compact("tool_calls")}
+    )
+    with sparing_disk(messages.sparkSession):
+        steps = _ordered_steps(_outline(logged), steps_per_part)
+        return _serialised(_with_bodies(steps, _bodies(logged)), tools)
+
+
+def transcripts(steps: DataFrame) -> DataFrame:
+    """Linked steps as one `json` array per `conv_id` and `part`, with counts and distinct `errors`.
+
+    Steps that come straight from `link_tool_calls` are not shuffled again.
     """
-    distinct = materialize(messages.select(*_COLUMNS).distinct())
+    in_order = F.sort_array(F.collect_list(F.struct("step", "json")))["json"]
+    return steps.groupBy("conv_id", "part").agg(
+        F.count("*").alias("n_steps"),
+        F.count_if(F.col("kind") == "call").alias("n_calls"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("errors")))).alias("errors"),
+        F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("json"),
+    )
+
+
+def _origin(index: Column) -> Column:
+    """Where a step was logged: in which message, and as its text (0) or a call (from 1)."""
+    return F.struct("conv_id", "turn", "digest", index.alias("index")).alias("origin")
+
+
+def _outline(logged: DataFrame) -> DataFrame:
+    """Each distinct message without its bodies, and its number of `copies`."""
+    calls = F.transform("tool_calls", lambda call: call.dropFields("arguments")).alias("tool_calls")
+    messages = logged.groupBy("conv_id", "turn", "digest", "role", "tool_call_id", calls)
+    return materialize(messages.agg(F.count("*").alias("copies")))
+
+
+def _bodies(logged: DataFrame) -> DataFrame:
+    """The `origin` and `body` of each step, once for every copy of its message."""
+    bodies = F.concat(F.array("text"), F.coalesce("tool_calls.arguments", F.array()))
+    each = logged.select("conv_id", "turn", "digest", F.posexplode(bodies).alias("index", "body"))
+    return each.where(F.col("body").isNotNull()).select(_origin(F.col("index")), "body")
+
+
+def _ordered_steps(outline: DataFrame, steps_per_part: int) -> DataFrame:
+    """Each step's `origin` and `part`, and its `entry`: all that is known without its body."""
     is_result = F.col("role").eqNullSafe("tool")
-    results = distinct.where(is_result).withColumnRenamed("tool_call_id", "call_id")
-    calls = materialize(_calls(distinct, tools))
+    results = outline.where(is_result).withColumnRenamed("tool_call_id", "call_id")
+    calls = materialize(_calls(outline))
     links = materialize(_links(calls, results))
-
-    said = distinct.where(~is_result).select(
+    said = outline.where(~is_result).select(
         "conv_id",
         _place(F.col("turn"), F.lit(0), _MESSAGE, F.lit(0)),
+        _origin(F.lit(0)),
+        "copies",
         F.lit("message").alias("kind"),
         F.array().cast("array<string>").alias("errors"),
-        _json(content=F.col("text"), role=F.col("role")),
+        "role",
     )
     steps = stack([said, _call_steps(calls, links), _result_steps(results, links)])
-    numbered, _ = number_rows(steps, ["conv_id", "place", "json", "errors"], "number")
+    numbered, _ = number_rows(steps, ["conv_id", "place", "origin"], "number")
     firsts = numbered.groupBy("conv_id").agg(F.min("number").alias("first"))
-    return join_groups(numbered, firsts, ["conv_id"]).select(
-        "conv_id", (F.col("number") - F.col("first") + 1).alias("step"), "kind", "errors", "json"
+    earlier = F.col("number") - F.col("first")
+    details = ("kind", "errors", "role", "call_id", "name", "depends_on")
+    return materialize(
+        join_groups(numbered, firsts, ["conv_id"]).select(
+            "origin",
+            "copies",
+            F.call_function("div", earlier, F.lit(steps_per_part)).alias("part"),
+            F.struct((earlier + 1).alias("step"), *details).alias("entry"),
+        )
     )
 
 
-def transcripts(steps: DataFrame, steps_per_part: int = 1_000) -> DataFrame:
-    """Linked steps as one `json` array per conversation, with its counts and distinct `errors`.
+def _with_bodies(steps: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Each step's entry and `body`, partitioned by conversation and part.
 
-    A longer conversation than `steps_per_part` goes on in further rows, numbered by `part` from 0.
+    A body belongs to the first part of its conversation unless it is listed as an exception. That
+    list is usually short enough for Spark to broadcast it, and then bodies are shuffled only once.
     """
-    part = F.call_function("div", F.col("step") - 1, F.lit(steps_per_part))
-    in_order = F.sort_array(F.collect_list(F.struct("step", "json")))["json"]
-    return steps.groupBy("conv_id", part.alias("part")).agg(
-        F.count("*").alias("n_steps"),
-        F.count_if(F.col("kind") == "call").alias("n_calls"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("errors")))).alias("errors"),
-        F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("json"),
+    is_exception = (F.col("part") > 0) | (F.col("copies") > _FEW_COPIES)
+    exceptions = materialize(steps.where(is_exception).select("origin", "part"))
+    usual = join_groups(bodies, exceptions, ["origin"], "left_anti").withColumn("part", F.lit(0))
+    return (
+        stack([steps, usual, join_groups(bodies, exceptions, ["origin"]).distinct()])
+        .withColumn("conv_id", F.col("origin.conv_id"))
+        .repartition("conv_id", "part")
+        .groupBy("conv_id", "part", "origin")
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("entry", "body")))
+        .select("conv_id", "part", "entry.*", "body")
+    )
+
+
+def _serialised(steps: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """The steps with their canonical JSON, and calls with the errors in their arguments."""
+    is_call, name, body, parsed = F.col("kind") == "call", *map(F.col, ("name", "body", "parsed"))
+    faults = _faults(
+        unknown_tool=is_call & ~F.coalesce(name.isin(list(tools)), F.lit(False)),
+        malformed_arguments=is_call & parsed.isNull(),
+    )
+    by_tool = [
+        F.when(is_call & (name == tool), violations(parsed, schema))
+        for tool, schema in tools.items()
+    ]
+    arguments = F.when(is_call, F.coalesce(body, F.lit("{}")))
+    return steps.withColumn("parsed", F.try_parse_json(arguments)).select(
+        "conv_id",
+        "part",
+        "step",
+        "kind",
+        F.sort_array(F.concat("errors", faults, F.coalesce(*by_tool, F.array()))).alias("errors"),
+        _json(
+            arguments=parsed,
+            content=F.when(~is_call, body),
+            depends_on=F.when(F.size("depends_on") > 0, F.col("depends_on")),
+            id=F.when(is_call, F.col("call_id")),
+            name=name,
+            raw_arguments=F.when(is_call & parsed.isNull(), body),
+            role=F.col("role"),
+            tool_call_id=F.when(~is_call, F.col("call_id")),
+        ),
     )
 
 
@@ -125,44 +224,30 @@ def _layers(calls: Column) -> Column:
     return F.aggregate(F.transform(calls, lambda _, at: at), unplaced, release)
 
 
-def _calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """One row per call, with its place, its JSON and the errors that it shows on its own."""
-    made = F.filter("tool_calls", lambda call: call.isNotNull())
-    layered = messages.where(F.size("tool_calls") > 0).select(
-        "conv_id", "turn", made.alias("call"), given(made, _layers).alias("layer")
+def _calls(outline: DataFrame) -> DataFrame:
+    """One row per call, with its place and the errors that its own message shows."""
+    layered = outline.where(F.size("tool_calls") > 0).withColumns(
+        {"call": F.col("tool_calls"), "layer": _layers(F.col("tool_calls"))}
     )
     calls = layered.select(
         "conv_id",
         "turn",
+        "digest",
+        "copies",
         F.size("call").alias("last_layer"),
-        F.posexplode(F.arrays_zip("call", "layer")).alias("index", "made"),
-    ).select("conv_id", "turn", "last_layer", "index", "made.layer", "made.call.*")
-
-    name, parsed = F.col("name"), F.col("parsed")
-    own_faults = _faults(
-        missing_call_id=F.col("id").isNull(),
-        unknown_tool=~F.coalesce(name.isin(list(tools)), F.lit(False)),
-        malformed_arguments=parsed.isNull(),
-        cyclic_dependency=F.col("layer").isNull(),
-    )
-    by_tool = [F.when(name == tool, violations(parsed, schema)) for tool, schema in tools.items()]
-    needs = F.sort_array(F.array_distinct(F.array_compact("depends_on")))
-    arguments = F.coalesce("arguments", F.lit("{}"))
-    return calls.withColumn("parsed", F.try_parse_json(arguments)).select(
+        F.posexplode_outer(F.arrays_zip("call", "layer")).alias("index", "made"),
+    )
+    call, layer, index = F.col("made.call"), F.col("made.layer"), F.col("index")
+    faults = _faults(missing_call_id=call["id"].isNull(), cyclic_dependency=layer.isNull())
+    return calls.select(
         "conv_id",
-        F.col("id").alias("call_id"),
-        "name",
-        needs.alias("depends_on"),
-        _place(F.col("turn"), F.coalesce("layer", "last_layer"), _CALL, F.col("index")),
-        F.concat(own_faults, F.coalesce(*by_tool, F.array())).alias("errors"),
-        _json(
-            arguments=parsed,
-            depends_on=F.when(F.size(needs) > 0, needs),
-            id=F.col("id"),
-            name=name,
-            raw_arguments=F.when(parsed.isNull(), F.col("arguments")),
-            role=F.lit("tool_call"),
-        ),
+        _place(F.col("turn"), F.coalesce(layer, "last_layer"), _CALL, index),
+        _origin(index + 1),
+        "copies",
+        faults.alias("errors"),
+        call["id"].alias("call_id"),
+        call["name"].alias("name"),
+        F.sort_array(F.array_distinct(F.array_compact(call["depends_on"]))).alias("depends_on"),
     )
 
 
@@ -201,9 +286,14 @@ def _call_steps(calls: DataFrame, links: DataFrame) -> DataFrame:
     return join_groups(calls, links.hint("shuffle_hash"), _CALL_KEY, "left").select(
         "conv_id",
         "place",
+        "origin",
+        "copies",
         F.lit("call").alias("kind"),
-        F.sort_array(F.concat("errors", faults)).alias("errors"),
-        "json",
+        F.concat("errors", faults).alias("errors"),
+        F.lit("tool_call").alias("role"),
+        "call_id",
+        "name",
+        "depends_on",
     )
 
 
@@ -214,12 +304,11 @@ def _result_steps(results: DataFrame, links: DataFrame) -> DataFrame:
     return join_groups(results, links.hint("shuffle_hash"), _CALL_KEY, "left").select(
         "conv_id",
         _place(turn, F.zeroifnull(call["layer"]), _RESULT, F.zeroifnull(call["index"])),
+        _origin(F.lit(0)),
+        "copies",
         F.lit("result").alias("kind"),
         faults.alias("errors"),
-        _json(
-            content=F.col("text"),
-            name=F.col("first_call.name"),
-            role=F.lit("tool"),
-            tool_call_id=F.col("call_id"),
-        ),
+        "role",
+        "call_id",
+        "first_call.name",
     )

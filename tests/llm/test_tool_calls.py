@@ -37,8 +37,9 @@ def result(turn, call_id, text="ok", conv_id=1) -> tuple:
     return conv_id, turn, "tool", text, None, call_id
 
 
-def linked(spark, *messages):
-    return link_tool_calls(with_clashing_columns(rows_of(spark, MESSAGE_SCHEMA, messages)), TOOLS)
+def linked(spark, *messages, **options):
+    log = with_clashing_columns(rows_of(spark, MESSAGE_SCHEMA, messages))
+    return link_tool_calls(log, TOOLS, **options)
 
 
 def test_each_violation_of_a_schema_is_named(spark):
@@ -103,8 +104,9 @@ def test_every_call_follows_the_results_that_it_needs(spark):
     needs = {f"c{at}": [f"c{n}" for n in draw.sample(range(at), min(at, 2))] for at in range(120)}
     calls = [call(name, *earlier) for name, earlier in needs.items()]
     turns = [calling(at, *draw.sample(calls[at : at + 30], 30)) for at in range(0, 120, 30)]
-    steps = linked(spark, *turns, *(result(draw.randrange(200), name) for name in needs))
-    parts = transcripts(steps, steps_per_part=100).orderBy("part").collect()
+    results = [result(draw.randrange(200), name) for name in needs]
+    steps = linked(spark, *turns, *results, steps_per_part=100)
+    parts = transcripts(steps).orderBy("part").collect()
     assert [(part.n_steps, part.errors) for part in parts] == [(100, []), (100, []), (44, [])]
     made, answered = set(), set()
     for step in (step for part in parts for step in json.loads(part.json)):
@@ -149,3 +151,24 @@ def test_faulty_steps_stay_and_say_what_is_wrong(spark):
         key=str,
     )
     assert transcripts(linked(spark)).isEmpty()
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_a_crowded_turn_is_cut_into_parts_and_copies_count_once(spark, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    texts = [None, "", "long " * 200_000, *map(str, range(95))]
+    greeting = (2, 1, "user", "Hello", None, None)
+    answers = [result(1, "c", text) for text in texts]
+    steps = linked(spark, calling(1, call("c")), *answers, *[greeting] * 50, steps_per_part=40)
+    *parts, other = transcripts(steps).orderBy("conv_id", "part").collect()
+    assert [part.n_steps for part in parts] == [40, 40, 20]
+    contents = [step.get("content") for part in parts for step in json.loads(part.json)]
+    assert sorted(contents[2:], key=str) == sorted(texts, key=str)
+    assert other.json == '[{"content":"Hello","role":"user"}]'
+
+
+def test_the_texts_of_ordinary_conversations_are_shuffled_once(spark):
+    written = transcripts(linked(spark, calling(1, call("c")), result(2, "c")))
+    assert len(written.collect()) == 1
+    final_plan = written._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final_plan.count("Exchange hashpartitioning") == 1
