@@ -7,6 +7,9 @@ the fingerprints that share a list, and only those that reach 8 - d are verified
 A list for a single byte would hold 1/256 of the corpus. But a pair with 8 - d equal bytes has three
 among the first d + 3 positions, so lists are kept for each choice of three of these. They are
 65,536 times shorter, and no link is lost.
+
+Many near copies of one text still make long lists. These are first linked within small tiles, which
+joins almost all of them. Only the few that remain apart are then compared with their whole lists.
 """
 
 from __future__ import annotations
@@ -88,22 +91,28 @@ def near_duplicate_groups(
 def group_fingerprints(marked: DataFrame, max_distance: int, tile_size: int = 512) -> DataFrame:
     """Add the `component_id` to rows of a unique `id` and its `fingerprint`.
 
-    Equal fingerprints enter the index once, however many documents have them. A list of the index
-    that is longer than `tile_size` is cut into tiles, which are compared two at a time.
+    Equal fingerprints enter the index once, however many documents have them. Long lists of the
+    index are cut into tiles of about `tile_size`, and no task compares more than two at a time.
     """
     if not 0 <= max_distance < _BYTES:
         raise ValueError(f"max_distance must be from 0 to {_BYTES - 1}")
-    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("id").alias("node")))
-    links = (
-        _cells(distinct, max_distance, tile_size)
-        .repartition("cell")
-        .sortWithinPartitions("cell")
-        .mapInArrow(partial(_link_cells, max_distance), "node long, root long")
-    )
-    named = distinct.join(connected_components(links, "node", "root"), "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+
+    def index(nodes: DataFrame) -> DataFrame:
+        return nodes.withColumn("list", F.explode(_list_keys(max_distance)))
+
+    nodes = materialize(marked.groupBy("fingerprint").agg(F.min("id").alias("node")))
+    long_lists = materialize(
+        index(nodes)
+        .groupBy("list")
+        .agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+        .where(F.col("tiles") > 2)
     )
-    return join_groups(marked, named, ["fingerprint"])
+    nodes = _merge_nodes(nodes, _cells_within_tiles(index(nodes), long_lists), max_distance)
+    if not long_lists.isEmpty():
+        nodes = materialize(nodes)
+        cut_apart = index(nodes).join(long_lists, "list", "left_semi")
+        nodes = _merge_nodes(nodes, _cells_across_tiles(cut_apart, tile_size), max_distance)
+    return join_groups(marked, nodes.withColumnRenamed("node", "component_id"), ["fingerprint"])
 
 
 def _list_keys(max_distance: int) -> Column:
@@ -119,33 +128,66 @@ def _list_keys(max_distance: int) -> Column:
     return F.array(*keys)
 
 
-def _cells(distinct: DataFrame, max_distance: int, tile_size: int) -> DataFrame:
-    """The index, in cells of bounded size. Any two entries of a list share at least one `cell`."""
-    entries = distinct.withColumn("list", F.explode(_list_keys(max_distance)))
-    long_lists = materialize(
-        entries.groupBy("list")
-        .agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-        .where(F.col("tiles") > 2)
+def _cells_within_tiles(entries: DataFrame, long_lists: DataFrame) -> DataFrame:
+    """Each entry of the index in one `cell`: its list, or a random tile of it if that is long."""
+    tile = F.pmod(F.xxhash64("list", "fingerprint"), F.coalesce("tiles", F.lit(1)))
+    return entries.join(long_lists, "list", "left").select(
+        F.xxhash64("list", tile).alias("cell"), F.lit(False).alias("in_main"), "node", "fingerprint"
     )
-    tiles = F.coalesce("tiles", F.lit(1))
-    own = F.pmod(F.xxhash64("fingerprint"), tiles)
-    other = (own + F.col("step")) % tiles
-    cell = F.xxhash64("list", F.least(own, other), F.greatest(own, other))
+
+
+def _cells_across_tiles(entries: DataFrame, tile_size: int) -> DataFrame:
+    """Cells in which any two entries of a list meet, unless both are in its main, largest node.
+
+    A cell holds a tile of the strays, which are all other entries, and one more tile of the list.
+    """
+    largest = F.max(F.struct("count", "node"))
+    lists = materialize(
+        entries.groupBy("list", "node")
+        .count()
+        .groupBy("list")
+        .agg(
+            largest["node"].alias("main"),
+            F.ceil(largest["count"] / tile_size).alias("main_tiles"),
+            F.ceil((F.sum("count") - largest["count"]) / tile_size).alias("stray_tiles"),
+        )
+        .where(F.col("stray_tiles") > 0)
+    )
+    in_main, spread = F.col("node") == F.col("main"), F.xxhash64("fingerprint")
+    strays, mains = F.col("stray_tiles"), F.col("main_tiles")
+    own = F.when(in_main, strays + F.pmod(spread, mains)).otherwise(F.pmod(spread, strays))
+    partners = F.when(in_main, strays).otherwise(strays + mains)
+    cell = F.xxhash64("list", F.least(own, "other"), F.greatest(own, "other"))
     return (
-        entries.join(long_lists, "list", "left")
-        .withColumn("step", F.explode(F.sequence(F.lit(1), F.greatest(tiles - 1, F.lit(1)))))
-        .select(cell.alias("cell"), "node", "fingerprint")
+        entries.join(lists, "list")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .where(F.col("other") != own)
+        .select(cell.alias("cell"), in_main.alias("in_main"), "node", "fingerprint")
+    )
+
+
+def _merge_nodes(nodes: DataFrame, cells: DataFrame, max_distance: int) -> DataFrame:
+    """Each `fingerprint` with the smallest `node` that the links within the cells lead it to."""
+    links = (
+        cells.repartition("cell")
+        .sortWithinPartitions("cell", "in_main")
+        .mapInArrow(partial(_link_cells, max_distance), "node long, root long")
     )
+    merged = join_groups(nodes, connected_components(links, "node", "root"), ["node"], "left")
+    return merged.select("fingerprint", F.coalesce("component", "node").alias("node"))
 
 
 def _link_cells(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tally and verify within each cell. Yields a forest that spans the links, never all pairs."""
+    """Tally and verify within each cell. Yields a forest that spans the links, never all pairs.
+
+    An entry is compared with those after it, unless it is `in_main`; these come last in a cell.
+    """
     for batch, bounds in whole_runs(batches, lambda rows: changes_in(rows["cell"].to_numpy())):
         prints = batch["fingerprint"].to_numpy().view(np.uint64)
         nodes, node_of = np.unique(batch["node"].to_numpy(), return_inverse=True)
         roots = np.arange(len(nodes))
         cell_end = np.repeat(bounds[1:], np.diff(bounds))
-        rows = np.arange(len(prints))
+        rows = np.flatnonzero(~np.asarray(batch["in_main"]))
         for distance in range(1, np.diff(bounds).max()):
             rows = rows[rows + distance < cell_end[rows]]
             equal_bytes = prints[rows].view(np.uint8) == prints[rows + distance].view(np.uint8)

@@ -1,10 +1,11 @@
 """SimHash groups against comparing every pair."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 
-from tallylake.llm import queries
+from tallylake.llm import queries, simhash
 from tallylake.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_groups
 from tests.llm import brute_force
 from tests.llm.texts import kept_clashing_columns, prose, with_clashing_columns
@@ -34,6 +35,24 @@ def test_no_link_is_lost_however_the_lists_are_cut(spark, max_distance, tile_siz
     assert dict(groups.collect()) == brute_force.components(signed, max_distance)
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark):
+    draw = random.Random(3)
+    unsure_bits = draw.sample(range(63), 16)
+    copies = [sum(1 << at for at in draw.sample(unsure_bits, 4)) for _ in range(1_200)]
+    # Each of these is linked to just one of the copies, or to none.
+    sure_bits = sorted(set(range(63)) - set(unsure_bits))
+    fringe = [
+        copies[n] ^ sum(1 << at for at in draw.sample(sure_bits, 4 + n % 2)) for n in range(20)
+    ]
+    prints = dict(enumerate(copies + fringe))
+    marked = rows_of(spark, "id long, fingerprint long", prints.items())
+    with patch.object(simhash, "_merge_nodes", wraps=simhash._merge_nodes) as merge:
+        groups = group_fingerprints(marked, 4, tile_size=8).select("id", "component_id")
+    assert dict(groups.collect()) == brute_force.components(prints, 4)
+    index_entries = 35 * len(set(prints.values()))
+    assert sum(call.args[1].count() for call in merge.call_args_list) < 3 * index_entries
+
+
 def test_a_text_of_more_shingles_than_are_held_at_once_counts_whole(documents):
     text = "a b c d " * 20_000 + "e f g h " * 25_000
     (row,) = near_duplicate_groups(documents((1, text, "a"))).collect()
