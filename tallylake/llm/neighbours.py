@@ -2,7 +2,8 @@
 
 The vectors are projected and sorted along several curves, by one range partitioning. A query's
 candidates are the vectors in a window around its own place on each curve; they are scored on the
-original vectors, and the windows' best are merged.
+original vectors, and the windows' best are merged. The curves are searched one after another, so the
+executors' disks hold one shuffled copy of the vectors, and a failure repeats at most one curve.
 
 How wide the windows must be depends on the data, so it is measured: a few queries are answered
 exactly, and the windows get the width that finds the wanted share of those answers. Clustered
@@ -25,11 +26,13 @@ from pyspark.sql import functions as F
 from tallylake.functions.values import constant
 from tallylake.llm.batches import changes_in, flat_lists
 from tallylake.llm.hilbert import curve_keys
-from tallylake.operators.joins import join_groups
-from tallylake.sources.workspace import materialize
+from tallylake.llm.storage import stored
+from tallylake.operators.joins import join_groups, stack
 
+_POINT_KEY = ["id", "is_query"]
 _SCORED = "query long, item long, score double"
 _QUERIES_AT_ONCE = 128
+_GROUPS_PER_NEIGHBOUR = 12
 
 # Sums of the same products in another order differ by less than this share of their largest value.
 _ROUNDING = 1e-12
@@ -69,10 +72,10 @@ def nearest_neighbours(
     non-finite component. Shorter vectors count as padded with zeros. Of the rows that share an id,
     the least vector counts. Other columns are ignored, and empty tables give no neighbours.
     """
-    asking = materialize(_usable(queries, id_column, vector_column))
-    asked = materialize(asking.groupBy("vector").agg(F.min("id").alias("id")))
+    asking = stored(_usable(queries, id_column, vector_column))
+    asked = stored(asking.groupBy("vector").agg(F.min("id").alias("id")))
     # One more than `k` of everything is kept, since a query's own id drops out at the end.
-    items = materialize(_distinct_items(_usable(vectors, id_column, vector_column), k + 1))
+    items = stored(_distinct_items(_usable(vectors, id_column, vector_column), k + 1))
     points = items.select("id", "vector", F.lit(False).alias("is_query")).unionByName(
         asked.withColumn("is_query", F.lit(True))
     )
@@ -80,18 +83,24 @@ def nearest_neighbours(
 
     needed = _needed_reaches(asked, items, places, k + 1, sample_queries)
     reach = max([k + 1, *needed[: math.ceil(recall * len(needed))]])
-    scored = (
-        _blocks(places.join(points, ["id", "is_query"]), per_curve, reach, block_size)
-        .repartition("block")
-        .sortWithinPartitions("block", "is_query", "first")
-        .mapInArrow(partial(_score_windows, k + 1), _SCORED)
-    )
+    in_curve_order = F.sort_array(F.collect_list("place")).alias("places")
+    placed = stored(places.groupBy(*_POINT_KEY).agg(in_curve_order).join(points, _POINT_KEY))
+
+    def best_along(curve: int) -> DataFrame:
+        scored = (
+            _blocks(placed, curve, per_curve, reach, block_size)
+            .repartition("block")
+            .sortWithinPartitions("block", "is_query", "first")
+            .mapInArrow(partial(_score_windows, k + 1), _SCORED)
+        )
+        return stored(_best(scored, k + 1))
 
+    best = _best(stack(map(best_along, range(curves))), k + 1)
     members = items.select(F.col("id").alias("item"), F.explode("ids").alias("neighbour"))
     askers = join_groups(asking, asked.withColumnRenamed("id", "query"), ["vector"])
     nearest_first = Window.partitionBy("id").orderBy(F.desc("score"), "neighbour")
     neighbours = (
-        join_groups(askers, _best(scored, k + 1).join(members, "item"), ["query"])
+        join_groups(askers, best.join(members, "item"), ["query"])
         .where(F.col("id") != F.col("neighbour"))
         .select(
             F.col("id").alias("query_id"),
@@ -143,8 +152,8 @@ def _places(points: DataFrame, curves: int, dimensions: int, seed: int) -> tuple
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * curves, keys.ravel())
 
     keys = F.posexplode_outer(keys_of("vector", "is_query")).alias("curve", "key")
-    counted = materialize(
-        materialize(points.select("id", "is_query", keys))
+    counted = stored(
+        stored(points.select("id", "is_query", keys))
         .repartitionByRange("curve", "key", "id", "is_query")
         .sortWithinPartitions("curve", "key", "id", "is_query")
         .select("id", "is_query", "curve", F.spark_partition_id().alias("part"))
@@ -176,7 +185,7 @@ def _needed_reaches(
     asked: DataFrame, items: DataFrame, places: DataFrame, keep: int, sample_queries: int
 ) -> list[int]:
     """For each true neighbour of a sample of queries, the least reach that finds it; ascending."""
-    sample = materialize(asked.orderBy(F.xxhash64("id")).limit(sample_queries)).toArrow()
+    sample = stored(asked.orderBy(F.xxhash64("id")).limit(sample_queries)).toArrow()
     if not sample.num_rows:
         return []
     ids, vectors = sample["id"].to_numpy(), _matrix(sample["vector"].combine_chunks())
@@ -198,15 +207,17 @@ def _needed_reaches(
     return sorted(row.reach for row in reaches.collect())
 
 
-def _blocks(placed: DataFrame, per_curve: int, reach: int, block_size: int) -> DataFrame:
-    """Each item in its `block`, and each query in all blocks from `first` to `last` place."""
+def _blocks(
+    placed: DataFrame, curve: int, per_curve: int, reach: int, block_size: int
+) -> DataFrame:
+    """Each item in its `block` of a curve, and each query in all from `first` to `last` place."""
 
     def block_of(place: str) -> Column:
         return F.call_function("div", F.col(place), F.lit(block_size))
 
-    place, curve_start = F.col("place"), F.col("curve").cast("long") * per_curve
-    first = F.when(F.col("is_query"), F.greatest(place - reach, curve_start))
-    last = F.when(F.col("is_query"), F.least(place + reach, curve_start + per_curve) - 1)
+    place = F.col("places")[curve] - curve * per_curve
+    first = F.when(F.col("is_query"), F.greatest(place - reach, F.lit(0)))
+    last = F.when(F.col("is_query"), F.least(place + reach, F.lit(per_curve)) - 1)
     return (
         placed.withColumns({"first": first.otherwise(place), "last": last.otherwise(place)})
         .where(F.col("first") <= F.col("last"))
@@ -236,18 +247,21 @@ def _score_windows(keep: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def _within_windows(
     queries: pa.RecordBatch, places: np.ndarray, ids: np.ndarray, vectors: np.ndarray, keep: int
 ) -> pa.RecordBatch:
-    first, last = (queries[name].to_numpy()[:, None] for name in ("first", "last"))
-    near = slice(*np.searchsorted(places, [first.min(), last.max() + 1]))
-    inside = (first <= places[near]) & (places[near] <= last)
+    starts = np.searchsorted(places, queries["first"].to_numpy())
+    ends = np.searchsorted(places, queries["last"].to_numpy(), "right")
+    near = slice(starts.min(), ends.max())
     asked = queries["id"].to_numpy(), _matrix(queries["vector"])
-    return _top_scores(*asked, ids[near], vectors[near], keep, inside)
+    windows = starts - near.start, ends - near.start
+    return _top_scores(*asked, ids[near], vectors[near], keep, *windows)
 
 
 def _score_all(
     ids: np.ndarray, vectors: np.ndarray, keep: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield _top_scores(ids, vectors, batch["id"].to_numpy(), _matrix(batch["vector"]), keep)
+        items = batch["id"].to_numpy(), _matrix(batch["vector"])
+        whole = np.zeros(len(ids), int), np.full(len(ids), batch.num_rows)
+        yield _top_scores(ids, vectors, *items, keep, *whole)
 
 
 def _top_scores(
@@ -256,22 +270,26 @@ def _top_scores(
     item_ids: np.ndarray,
     items: np.ndarray,
     keep: int,
-    allowed: np.ndarray | bool = True,
+    starts: np.ndarray,
+    ends: np.ndarray,
 ) -> pa.RecordBatch:
-    """Each query's best items among those allowed.
+    """Each query's best items, among those from its start up to its end.
 
     A matrix product rounds differently from block to block. It only preselects; the scores are then
     summed in one fixed order, so that a pair gets the same score wherever it meets.
     """
     width = min(queries.shape[1], items.shape[1])
-    rough = np.where(allowed, queries[:, :width] @ items[:, :width].T, -np.inf)
-    kth = max(len(items) - keep, 0)
+    rough = queries[:, :width] @ items[:, :width].T
+    for row, start, end in zip(rough, starts, ends):
+        row[:start] = row[end:] = -np.inf
     margin = _ROUNDING * np.abs(queries).sum(axis=1) * max(items.max(), -items.min())
-    least = np.partition(rough, kth, axis=1)[:, kth] - margin
-    rows, columns = np.nonzero(allowed & (rough >= least[:, None]))
+    least = _score_to_beat(rough, keep) - margin
+    rows, columns = np.divmod(np.flatnonzero(rough >= least[:, None]), len(items))
+    inside = (starts[rows] <= columns) & (columns < ends[rows])
+    rows, columns = rows[inside], columns[inside]
     scores = np.zeros(len(rows))
     for axis in range(width):
-        scores += queries[rows, axis] * items[columns, axis]
+        scores += queries[:, axis][rows] * items[:, axis][columns]
     order = np.lexsort((item_ids[columns], -scores, rows))
     best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < keep]
     return pa.record_batch(
@@ -279,6 +297,17 @@ def _top_scores(
     )
 
 
+def _score_to_beat(scores: np.ndarray, keep: int) -> np.ndarray:
+    """For each row, a score that its `keep` best all reach, and few others.
+
+    Ranking only the best of each group of columns is far cheaper than ranking all of them.
+    """
+    groups = min(_GROUPS_PER_NEIGHBOUR * keep, scores.shape[1])
+    grouped = scores[:, : scores.shape[1] // groups * groups].reshape(len(scores), -1, groups)
+    kth = max(groups - keep, 0)
+    return np.partition(grouped.max(axis=1), kth, axis=1)[:, kth]
+
+
 def _best(scored: DataFrame, keep: int) -> DataFrame:
     """Each query's best items, each once however many curves found it."""
     place = F.dense_rank().over(Window.partitionBy("query").orderBy(F.desc("score"), "item"))
