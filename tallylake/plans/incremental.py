@@ -7,12 +7,12 @@ stopped and started again.
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallylake.functions.calendar import day_of, month_of, timestamp
+from tallylake.functions.calendar import day_of, month_of
 from tallylake.functions.money import total
 from tallylake.operators.joins import join_groups, stack
 from tallylake.plans import marts
@@ -87,14 +87,47 @@ class IncrementalSilver:
         return join_groups(rows, ids, ["transaction_id"], how, is_older)
 
 
-class IncrementalDailySummary:
-    """The daily mart, stored by day so that a refresh rewrites only the days that changed."""
+class MonthlyExtract:
+    """A copy of the starting extract, in which a refresh reads only the months that it changes.
+
+    The extract itself would be scanned whole, since Spark skips no row groups by a time without a
+    zone. A delta does not say when its earlier version was made, so each row also has an eight-byte
+    hash of its id. That is all that is read of the other months.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
+        self._table = Table(spark, location, {"month": F.col("month")})
+
+    def start(self, transactions: DataFrame) -> None:
+        """Store a full extract, unless that has been done before."""
+        if not self._table.exists:
+            self._table.replace(transactions.select(*TRANSACTIONS.names, _id_hash(), _month()))
+
+    def read(self, months: list[date]) -> DataFrame:
+        """The payments of some months, each given by its first day."""
+        return self._table.read(F.col("month").isin(months)).select(*TRANSACTIONS.names)
+
+    def versions_of_changed(self, deltas: DataFrame, since: date) -> DataFrame:
+        """Every version, old or new, of the payments that have a delta on or after a date."""
+        changed = _ids(deltas.where(F.col("run_date") >= since))
+        found = self._table.read().join(changed.select(_id_hash()), "id_hash", "left_semi")
+        versions = self.read(_months_among(found)).unionByName(deltas.drop("run_date"))
+        return join_groups(versions, changed, ["transaction_id"], "left_semi")
+
+
+class IncrementalDailySummary:
+    """The daily mart, stored by day so that a refresh rewrites only the days that changed.
+
+    It keeps a `MonthlyExtract` of its own, unless it is given one to share.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, extract: MonthlyExtract | None = None):
         self.table = Table(spark, location, {"day": day_of("transaction_date")}, Layout.ONE_FILE)
+        self._extract = extract or MonthlyExtract(spark, f"{location}/extract")
 
     def start(self, transactions: DataFrame) -> None:
         """Store the mart of a full extract, unless the table has been started before."""
+        self._extract.start(transactions)
         if not self.table.exists:
             self.table.replace(marts.daily_summary(staged_payments(transactions)))
 
@@ -106,13 +139,13 @@ class IncrementalDailySummary:
         pending = _pending_run_dates(self.table, deltas)
         if not pending:
             return []
-        versions = _versions_of_changed(transactions, deltas, pending[0])
+        self._extract.start(transactions)
+        versions = self._extract.versions_of_changed(deltas, pending[0])
         touched = self.table.partitions_of(staged_payments(versions))
         days = sorted(date.fromisoformat(day) for (day,) in touched)
-        # Unlike the list of days, a plain lower bound lets the scan skip old row groups.
-        since = datetime.combine(min(days, default=date.max), time.min)
-        recent = current_rows(transactions, deltas).where(F.col("created_at") >= timestamp(since))
-        staged = staged_payments(recent.where(day_of("created_at").isin(days)))
+        originals = self._extract.read(sorted({day.replace(day=1) for day in days}))
+        current = current_rows(originals, deltas)
+        staged = staged_payments(current.where(day_of("created_at").isin(days)))
         self.table.replace_partitions(marts.daily_summary(staged), touched, pending[-1].isoformat())
         return days
 
@@ -122,16 +155,18 @@ class IncrementalUserMetrics:
 
     A refresh sums up again only the months in which a user's payments changed, and writes only
     those users. The high-value flag depends on everyone, so it is set when the mart is read.
+    It keeps a `MonthlyExtract` of its own, unless it is given one to share.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        by_month = {"month": F.col("month")}
-        self._sums = RevisedTable(spark, f"{location}/sums", ["user_id", "month"], by_month)
+    def __init__(self, spark: SparkSession, location: str, extract: MonthlyExtract | None = None):
+        self._sums = RevisedTable(spark, f"{location}/sums", ["user_id", "month"])
         self._totals = RevisedTable(spark, f"{location}/totals", ["user_id"])
+        self._extract = extract or MonthlyExtract(spark, f"{location}/extract")
         self.table = self._totals.table
 
     def start(self, transactions: DataFrame, users: DataFrame) -> None:
         """Store the mart of a full extract, unless the table has been started before."""
+        self._extract.start(transactions)
         if not self._sums.table.exists:
             self._sums.revise(marts.user_sums(staged_payments(transactions), _month()))
         if not self.table.exists:
@@ -142,17 +177,17 @@ class IncrementalUserMetrics:
     def refresh(self, transactions: DataFrame, deltas: DataFrame, users: DataFrame) -> list[date]:
         """Recompute the users whom the unapplied `deltas` touch. Returns the months that were read.
 
-        Of the other months, only the ids are searched, for earlier versions of the deltas.
+        `transactions` is the starting extract, and `deltas` holds all versions since.
         """
         pending = _pending_run_dates(self.table, deltas)
         if not pending:
             return []
-        versions = _versions_of_changed(transactions, deltas, pending[0])
+        self._extract.start(transactions)
+        versions = self._extract.versions_of_changed(deltas, pending[0])
         cells = materialize(versions.select("user_id", _month()).distinct())
-        months = sorted(row.month for row in cells.select("month").distinct().collect())
-        since = datetime.combine(months[0], time.min)
-        recent = current_rows(transactions, deltas).where(F.col("created_at") >= timestamp(since))
-        dated = staged_payments(recent).select("*", _month()).where(F.col("month").isin(months))
+        months = _months_among(cells)
+        current = current_rows(self._extract.read(months), deltas)
+        dated = staged_payments(current).select("*", _month())
         changed = join_groups(dated, cells, ["user_id", "month"], "left_semi")
         self._sums.revise(marts.user_sums(changed, F.col("month")), cells, pending[-1].isoformat())
 
@@ -180,11 +215,12 @@ def apply_deltas(
     silver.start(transactions, users)
     silver.apply(deltas, users)
 
-    days = IncrementalDailySummary(spark, f"{location}/daily_summary")
+    extract = MonthlyExtract(spark, f"{location}/extract")
+    days = IncrementalDailySummary(spark, f"{location}/daily_summary", extract)
     days.start(transactions)
     days.refresh(transactions, deltas)
 
-    payers = IncrementalUserMetrics(spark, f"{location}/user_metrics")
+    payers = IncrementalUserMetrics(spark, f"{location}/user_metrics", extract)
     payers.start(transactions, users)
     payers.refresh(transactions, deltas, users)
 
@@ -221,6 +257,14 @@ def _month() -> Column:
     return month_of("created_at").alias("month")
 
 
+def _months_among(rows: DataFrame) -> list[date]:
+    return sorted(row.month for row in rows.select("month").distinct().collect())
+
+
+def _id_hash() -> Column:
+    return F.xxhash64("transaction_id").alias("id_hash")
+
+
 def _ids(rows: DataFrame) -> DataFrame:
     return rows.select("transaction_id").distinct()
 
@@ -229,10 +273,3 @@ def _pending_run_dates(table: Table, deltas: DataFrame) -> list[date]:
     if table.position is not None:
         deltas = deltas.where(F.col("run_date") > date.fromisoformat(table.position))
     return sorted(row.run_date for row in deltas.select("run_date").distinct().collect())
-
-
-def _versions_of_changed(transactions: DataFrame, deltas: DataFrame, since: date) -> DataFrame:
-    """Every version, old or new, of the payments that have a delta on or after a date."""
-    changed = _ids(deltas.where(F.col("run_date") >= since))
-    versions = transactions.unionByName(deltas.drop("run_date"))
-    return join_groups(versions, changed, ["transaction_id"], "left_semi")

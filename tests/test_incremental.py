@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallylake.plans import incremental
+from tallylake.plans import incremental, marts
+from tallylake.plans.staging import staged_payments
 from tallylake.plans.user_history import UserHistory
 from tallylake.sources.extracts import read_table, read_transactions, read_users
 from tallylake.sql_specs import sql_spec
@@ -103,6 +104,41 @@ def test_a_small_delta_sums_up_one_month_and_writes_one_user(spark, location):
         mart.compact()
 
 
+def test_a_small_delta_reads_fewer_bytes_than_a_rebuild(spark, settings, location):
+    def bytes_read() -> int:
+        file_systems = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(statistics.getBytesRead() for statistics in file_systems)
+
+    # Vectored reads bypass the file system's counters.
+    settings({"parquet.hadoop.vectored.io.enabled": "false"})
+    number, like = F.col("id"), transactions(spark, payment("t"))
+    three_years = spark.range(0, 150_000, 1, 36).withColumns(
+        {name: F.lit(value) for name, value in like.first().asDict().items()}
+        | {
+            "transaction_id": F.md5(number.cast("string")),
+            "user_id": F.md5((number % 2_000).cast("string")),
+            "amount": 1 + number % 9_973 / 100,
+            "created_at": F.timestamp_add("MINUTE", -10 * number, F.lit(NOON)),
+        }
+    )
+    three_years.select(
+        *(F.col(field.name).cast(field.dataType) for field in like.schema)
+    ).write.parquet(f"{location}/raw_transactions.parquet")
+    extract, known = read_transactions(spark, location), users(spark, user())
+    moved = payment(extract.orderBy("created_at").first().transaction_id, run_date=FIRST_RUN)
+    deltas = frame(spark, "transaction_deltas", [moved])
+    mart = incremental.IncrementalUserMetrics(spark, location)
+    mart.start(extract, known)
+
+    at_start = bytes_read()
+    months = mart.refresh(extract, deltas, known)
+    refreshed = bytes_read()
+    staged = staged_payments(incremental.current_rows(extract, deltas))
+    rebuilt = marts.user_metrics(staged, known).collect()
+    assert 0 < refreshed - at_start < (bytes_read() - refreshed) / 3
+    assert len(months) == 2 and sorted(mart.read().collect()) == sorted(rebuilt)
+
+
 def test_merging_snapshots_one_by_one_and_twice_gives_the_whole_history(
     spark, awkward_dir, location
 ):
