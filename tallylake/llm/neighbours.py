@@ -65,7 +65,7 @@ def nearest_neighbours(
     The neighbours are rows of `query_id`, `rank` from 1, the vector's id and the exact `score`.
     Ties go to the smaller id, and a query gets all vectors if there are fewer than `k`. Every
     vector is indexed, on `curves` curves of `dimensions` dimensions. The windows are sized for
-    `recall` on at most `sample_queries` queries. A task holds `block_size` vectors at a time.
+    `recall` on at most `sample_queries` queries. A task holds up to `block_size` vectors at once.
 
     Equal vectors are indexed once and equal queries answered once, however many there are. A row
     takes no part if its integer id is null, or its vector is null, empty, zero, or has a null or
@@ -211,9 +211,12 @@ def _blocks(
     placed: DataFrame, curve: int, per_curve: int, reach: int, block_size: int
 ) -> DataFrame:
     """Each item in its `block` of a curve, and each query in all from `first` to `last` place."""
+    # A short curve is cut finer, so that every core has blocks to work on.
+    tasks = 2 * placed.sparkSession.sparkContext.defaultParallelism
+    size = min(block_size, per_curve // tasks + 1)
 
     def block_of(place: str) -> Column:
-        return F.call_function("div", F.col(place), F.lit(block_size))
+        return F.call_function("div", F.col(place), F.lit(size))
 
     place = F.col("places")[curve] - curve * per_curve
     first = F.when(F.col("is_query"), F.greatest(place - reach, F.lit(0)))
