@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # The statuses that the payment service is meant to write.
 VALID_STATUSES = ("completed", "failed", "pending")
 
+_UUID = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+
 
 def cleaned_codes() -> dict[str, Column]:
     """Category, currency and status without outer spaces and in their usual case.
@@ -25,3 +27,14 @@ def cleaned_codes() -> dict[str, Column]:
 def folder_name(text: Column) -> Column:
     """Text as the name of a folder: itself if any file system takes it, else its digest."""
     return F.when(text.rlike(r"\A[\p{Print}\t]{1,64}\z"), text).otherwise(F.sha1(text))
+
+
+def packed_id(column: str) -> Column:
+    """A text id as bytes that are equal only if the ids are, for comparing ids across a shuffle.
+
+    A lower-case UUID takes 16 bytes instead of 36. Any other text is padded to be longer than that.
+    """
+    text = F.col(column)
+    as_uuid = F.unhex(F.replace(text, F.lit("-")))
+    padded = F.concat(text.cast("binary"), F.lit(bytes(17)))
+    return F.when(text.rlike(_UUID), as_uuid).otherwise(padded)

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The Bloom filter of `join_sparse` has at most so many words of 64 bits, however many the keys are.
+FILTER_WORDS = 1 << 20
+
 
 def join_groups(
     rows: DataFrame,
@@ -28,6 +31,29 @@ def join_groups(
     return joined.drop(*renamed.values())
 
 
+def join_sparse(
+    rows: DataFrame, groups: DataFrame, key: str, how: str, *conditions: Column
+) -> DataFrame:
+    """Like `join_groups`, where most rows have no group: those are not shuffled.
+
+    A broadcast Bloom filter of the groups' keys tells the rows that surely match nothing. All
+    others go through the exact join. Both frames are read twice, and `how` is inner or a left join.
+    """
+    digest = F.xxhash64(key)
+    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    places = (F.shiftright(digest, start).bitwiseAND(63).cast("int") for start in (40, 46, 52))
+    masks = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda one, other: one.bitwiseOR(other), masks)
+
+    words = groups.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.zeroifnull("_bits").bitwiseAND(bits) == bits
+    candidates, others = (probed.where(p).drop(*words.columns) for p in (may_match, ~may_match))
+    joined = join_groups(candidates, groups, [key], how, *conditions)
+    keeps_others = {"inner": False, "left_semi": False, "left": True, "left_anti": True}[how]
+    return stack([joined, others]) if keeps_others else joined
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; null where a frame lacks a column."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.calendar import day_of, month_of
 from tallylake.functions.money import total
-from tallylake.operators.joins import join_groups, stack
+from tallylake.operators.joins import join_groups, join_sparse, stack
 from tallylake.plans import marts
 from tallylake.plans.payments import with_cleaned_codes
 from tallylake.plans.silver import by_category, enrich, silver_rows
@@ -230,7 +230,7 @@ def current_rows(transactions: DataFrame, deltas: DataFrame) -> DataFrame:
     newest = deltas.groupBy("transaction_id").agg(
         F.max_by(F.struct(*TRANSACTIONS.names), "run_date").alias("version")
     )
-    unchanged = join_groups(transactions, _ids(deltas), ["transaction_id"], "left_anti")
+    unchanged = join_sparse(transactions, _ids(deltas), "transaction_id", "left_anti")
     return unchanged.unionByName(newest.select("version.*"))
 
 

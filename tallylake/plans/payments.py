@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.text import cleaned_codes
 from tallylake.operators.joins import join_groups
 from tallylake.operators.lookback import Measure, look_back
+from tallylake.operators.skew import KeyLoad
 
 USER_DETAILS = ("username", "country", "age")
 
@@ -36,8 +37,10 @@ def with_cleaned_codes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({k: v for k, v in cleaned_codes().items() if k in rows.columns})
 
 
-def with_user_details(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """Add username, country and age, null for unknown users."""
+def with_user_details(rows: DataFrame, users: DataFrame, load: KeyLoad | None = None) -> DataFrame:
+    """Add username, country and age, null for unknown users. `load` is what has dealt the rows."""
+    if load:
+        return load.join(rows, users.select("user_id", *USER_DETAILS), "left")
     return with_user_columns(rows, users, *USER_DETAILS)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.calendar import is_weekend
 from tallylake.functions.money import amount_bucket, rounded_mean, total
 from tallylake.functions.text import folder_name
+from tallylake.operators.skew import SHARE, KeyLoad
 from tallylake.plans.bronze import Bronze
 from tallylake.plans.payments import USER_DETAILS, with_cleaned_codes, with_user_details
 from tallylake.schemas import TRANSACTIONS
@@ -28,10 +29,16 @@ def silver_table(spark: SparkSession, location: str) -> OpenTable:
     return OpenTable(spark, location, by_category())
 
 
-def enrich(payments: DataFrame, users: DataFrame, *extra_columns: str) -> DataFrame:
-    """Turn payments that are already unique into Silver rows, dropping non-positive amounts."""
-    valid = payments.where(F.col("amount") > 0).select(*TRANSACTIONS.names, *extra_columns)
-    return with_user_details(with_cleaned_codes(valid), users).select(
+def enrich(
+    payments: DataFrame, users: DataFrame, *extra_columns: str, load: KeyLoad | None = None
+) -> DataFrame:
+    """Turn payments that are already unique into Silver rows, dropping non-positive amounts.
+
+    `load` is what has dealt the payments into shares, if they are.
+    """
+    kept = [*TRANSACTIONS.names, *extra_columns, *([SHARE] if load else [])]
+    valid = payments.where(F.col("amount") > 0).select(*kept)
+    return with_user_details(with_cleaned_codes(valid), users, load).select(
         *TRANSACTIONS.names,
         *USER_DETAILS,
         F.hour("created_at").alias("hour_of_day"),
@@ -44,8 +51,13 @@ def enrich(payments: DataFrame, users: DataFrame, *extra_columns: str) -> DataFr
 
 
 def silver_rows(transactions: DataFrame, users: DataFrame) -> DataFrame:
-    """The Silver rows of an extract, in which a payment may be repeated."""
-    return enrich(transactions.distinct(), users)
+    """The Silver rows of an extract, in which a payment may be repeated.
+
+    Copies agree in user and id, so one shuffle serves both to drop them and to join the users.
+    """
+    load = KeyLoad.of(transactions, "user_id")
+    placed = load.partition(load.deal(transactions, "transaction_id"), SHARE)
+    return enrich(placed.distinct(), users, load=load)
 
 
 def build_silver(bronze: Bronze, silver: OpenTable, run_date: date) -> int:

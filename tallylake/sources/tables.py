@@ -44,6 +44,9 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 MAX_SMALL_WRITES = 32
 SMALL_FOLDER_ROWS = 1_000_000
 
+# Most bytes of a payment are ids in hex digits, which Snappy, Spark's default, cannot shorten.
+COMPRESSION = "zstd"
+
 
 class Layout(Enum):
     """How the rows of a partitioned table are spread over the tasks that write them."""
@@ -66,7 +69,7 @@ def write_counted(rows: DataFrame, location: str, levels: Collection[str] = ())
     """Write rows as Parquet to a new folder, and count them on their way."""
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.partitionBy(*levels).parquet(location)
+    counted.write.partitionBy(*levels).parquet(location, compression=COMPRESSION)
     return written.get["rows"]
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark import SparkContext
 
 from tallylake.session import build_session, changed_settings
-from tests import samples
+from tests import costs, samples
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +37,19 @@ def settings(spark):
         yield lambda values: applied.enter_context(changed_settings(spark, values))
 
 
+@pytest.fixture
+def as_if_large(settings, monkeypatch):
+    """Plan some thousand rows like millions: no table is broadcast, and a share is small."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    monkeypatch.setattr("tallylake.operators.skew.ROWS_PER_SHARE", 200)
+    monkeypatch.setattr("tallylake.operators.skew.ROWS_PER_TASK", 2_000)
+
+
 @pytest.fixture
 def as_earlier_run():
     """Tables that are opened within this block write as if for another application."""
@@ -70,6 +83,15 @@ def awkward_dir(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def busy_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("busy")
+    costs.many_payments(spark).write.parquet(f"{folder}/raw_transactions.parquet")
+    costs.many_users(spark).write.parquet(f"{folder}/raw_users.parquet")
+    costs.few_deltas(spark).write.parquet(f"{folder}/transaction_deltas.parquet")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("empty"))
