@@ -14,7 +14,7 @@ from tallylake.fraud.patterns import with_merchant_history
 from tallylake.functions.calendar import day_of
 from tallylake.functions.text import cleaned_codes
 from tallylake.operators.lookback import Greatest, IsNew, Total
-from tallylake.plans.payments import payments_with_past, with_user_columns
+from tallylake.plans.payments import payments_with_past
 
 Features = dict[str, Column]
 
@@ -36,8 +36,8 @@ def own_features() -> Features:
     )
 
 
-def with_user_habits(transactions: DataFrame) -> DataFrame:
-    """The clean payments, with the columns that `habit_features` needs."""
+def with_user_habits(transactions: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
+    """The clean payments, with the columns that `habit_features` needs and those of `accounts`."""
     measures = {
         "prior_count": Total(F.lit(1)),
         "prior_logs": Total(F.round(F.log("amount") * _LOG_SCALE).cast("long")),
@@ -46,7 +46,7 @@ def with_user_habits(transactions: DataFrame) -> DataFrame:
         "is_new_merchant": IsNew(F.col("merchant")),
     }
     columns = ["amount", "currency", "category", "merchant", "status", "is_fraud"]
-    return payments_with_past(transactions, columns, measures)
+    return payments_with_past(transactions, columns, measures, accounts)
 
 
 def habit_features() -> Features:
@@ -62,11 +62,15 @@ def habit_features() -> Features:
 
 
 def with_parties(
-    rows: DataFrame, transactions: DataFrame, users: DataFrame, flags_known_until: datetime
+    transactions: DataFrame, users: DataFrame, flags_known_until: datetime
 ) -> DataFrame:
-    """Add the columns that `party_features` needs, using no flag from `flags_known_until` on."""
-    with_merchants = with_merchant_history(rows, transactions, flags_known_until)
-    return with_user_columns(with_merchants, users, day_of("created_at").alias("signed_up_on"))
+    """Like `with_user_habits`, also with the columns that `party_features` needs.
+
+    No flag from `flags_known_until` on is used.
+    """
+    accounts = users.select("user_id", day_of("created_at").alias("signed_up_on"))
+    with_habits = with_user_habits(transactions, accounts)
+    return with_merchant_history(with_habits, transactions, flags_known_until)
 
 
 def party_features() -> Features:

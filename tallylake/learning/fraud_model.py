@@ -25,9 +25,8 @@ def train_on_history(
 ) -> tuple[Scorecard, DataFrame]:
     """Learn from the payments before `training_end`. Also returns the later ones to score."""
     levels = features.own_features() | features.habit_features() | features.party_features()
-    with_habits = features.with_user_habits(transactions)
     described = materialize(
-        features.with_parties(with_habits, transactions, users, training_end)
+        features.with_parties(transactions, users, training_end)
         .withColumns(levels)
         .select("transaction_id", "is_fraud", "created_at", *levels)
     )

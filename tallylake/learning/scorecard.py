@@ -8,7 +8,7 @@ of its feature's slots. That bounds the model, and still lets each of a million
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -75,8 +75,11 @@ def fit_log_odds(rows: DataFrame, features: Sequence[str], label: str) -> Scorec
     Rows that agree in all features and the label are merged into one weighted example before
     training. The ridge penalty is a standard normal prior, so rare levels stay near 0.
     """
-    example = _tokens(features).alias("tokens"), F.col(label).cast("int").alias("label")
-    examples = checkpointed(rows.groupBy(*example).count())
+    example = _slots(features).alias("slots"), F.col(label).cast("int").alias("label")
+    # The tokens are many times as long as the slots, so they are neither shuffled nor stored.
+    merged = checkpointed(rows.groupBy(*example).count())
+    slots = (F.col("slots")[place] for place in range(len(features)))
+    examples = merged.select(_tokens(features, slots).alias("tokens"), "label", "count")
     by_label = dict(examples.groupBy("label").sum("count").collect())
     points = {feature: {} for feature in features}
     if len(by_label) < 2:
@@ -101,13 +104,18 @@ def fit_surprise(rows: DataFrame, features: Sequence[str]) -> Scorecard:
     """
     row_count = max(rows.count(), 1)
     points = {feature: {} for feature in features}
-    counts = rows.select(F.explode(_tokens(features)).alias("token")).groupBy("token").count()
+    tokens = _tokens(features, map(slot_of, features))
+    counts = rows.select(F.explode(tokens).alias("token")).groupBy("token").count()
     for token, count in sorted(counts.collect()):
         feature, _, slot = token.rpartition("=")
         points[feature][slot] = round(math.log(row_count / count), _DECIMALS)
     return Scorecard(0.0, points, other_points=math.log(row_count))
 
 
-def _tokens(features: Sequence[str]) -> Column:
+def _slots(features: Sequence[str]) -> Column:
+    return F.array(*map(slot_of, features))
+
+
+def _tokens(features: Sequence[str], slots: Iterable[Column]) -> Column:
     """A row's `feature=slot` texts. A feature has at most `SLOTS_PER_FEATURE` different ones."""
-    return F.array(*(F.concat_ws("=", F.lit(feature), slot_of(feature)) for feature in features))
+    return F.array(*(F.concat_ws("=", F.lit(name), slot) for name, slot in zip(features, slots)))

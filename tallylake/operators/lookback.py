@@ -1,8 +1,10 @@
 """Give every row figures about the earlier rows of its key.
 
-A key may be as busy as a shared guest account, so none enters a window row by row. The rows are
-reduced to one per key and instant, summed up in short blocks of time, and joined back. That takes
-time linear in the rows, where a sliding window frame would add up its content again for each row.
+Most keys have few rows. The whole history of such a key is one block, which is shuffled once and
+gets all its figures in place. But a key may be as busy as a shared guest account, and then does not
+enter a window row by row. Its rows are reduced to one per instant, summed up in short blocks of
+time, and joined back. Both take time linear in the rows, where a sliding window frame would add up
+its content again for each row.
 """
 
 from __future__ import annotations
@@ -11,12 +13,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.calendar import MICROSECOND, micros_of
 from tallylake.operators.joins import join_groups
 from tallylake.operators.ordering import running_totals
+from tallylake.operators.skew import KeyLoad
 
 _AT = "_micros"
 _BLOCK = timedelta(minutes=10)
@@ -52,10 +55,58 @@ class IsNew:
 Measure = Total | Greatest | IsNew
 
 
-def look_back(rows: DataFrame, key: str, time: str, measures: Mapping[str, Measure]) -> DataFrame:
-    """Each distinct row with one more column per measure."""
+def look_back(
+    rows: DataFrame,
+    key: str,
+    time: str,
+    measures: Mapping[str, Measure],
+    details: DataFrame | None = None,
+) -> DataFrame:
+    """Each distinct row with one more column per measure.
+
+    `details` are left-joined on the key while the rows are partitioned by it, to save a shuffle.
+    """
+    load = KeyLoad.of(rows, key)
     inputs = {_AT: micros_of(time)} | {name: measure.value for name, measure in measures.items()}
-    result = valued = rows.distinct().withColumns(inputs)
+    quiet = load.partition(rows.where(~load.is_busy)).distinct().withColumns(inputs)
+    busy = rows.where(load.is_busy).distinct().withColumns(inputs)
+    quiet, busy = _in_one_block(quiet, key, measures), _in_short_blocks(busy, key, measures)
+    columns = [*rows.columns, *measures]
+    if details is not None:
+        quiet = quiet.join(details, key, "left")
+        busy = load.join(load.deal(busy, time), details.where(load.is_busy), "left")
+        columns += details.drop(key).columns
+    return busy.select(*columns).union(quiet.select(*columns))
+
+
+def _in_one_block(valued: DataFrame, key: str, measures: Mapping[str, Measure]) -> DataFrame:
+    """The measures of quiet keys. A total of limited reach is a difference of two running ones."""
+    in_order = Window.partitionBy("block").orderBy(_AT)
+
+    def older_than(age: timedelta, aggregate: Column) -> Column:
+        last = -(age // MICROSECOND) - 1
+        return aggregate.over(in_order.rangeBetween(Window.unboundedPreceding, last))
+
+    def figure(name: str, measure: Measure) -> Column:
+        if isinstance(measure, IsNew):
+            first = F.min(_AT).over(Window.partitionBy("block", name))
+            return F.when(F.col(name).isNotNull(), F.col(_AT) == first)
+        if isinstance(measure, Greatest):
+            return older_than(timedelta(0), F.max(name))
+        total = F.zeroifnull(older_than(timedelta(0), F.sum(name)))
+        if measure.within:
+            total -= F.zeroifnull(older_than(measure.within, F.sum(name)))
+        if measure.with_ties:
+            total += F.zeroifnull(F.sum(name).over(in_order.rangeBetween(0, 0)))
+        return total
+
+    figures = {name: figure(name, measure) for name, measure in measures.items()}
+    return valued.withColumn("block", F.col(key)).withColumns(figures)
+
+
+def _in_short_blocks(valued: DataFrame, key: str, measures: Mapping[str, Measure]) -> DataFrame:
+    """The measures of busy keys."""
+    result = valued
     totals, maxima = _of_kind(measures, Total), list(_of_kind(measures, Greatest))
     if totals or maxima:
         history = _history_per_instant(valued, key, totals, maxima)
@@ -64,7 +115,7 @@ def look_back(rows: DataFrame, key: str, time: str, measures: Mapping[str, Measu
         firsts = valued.groupBy(key, name).agg(F.min(_AT).alias("_first"))
         is_new = F.when(F.col(name).isNotNull(), F.col(_AT) == F.col("_first"))
         result = join_groups(result, firsts, [key, name]).withColumn(name, is_new).drop("_first")
-    return result.select(*rows.columns, *measures)
+    return result
 
 
 def _of_kind(measures: Mapping[str, Measure], kind: type) -> dict:

@@ -25,11 +25,17 @@ def clean_payments(transactions: DataFrame, *columns: str) -> DataFrame:
 
 
 def payments_with_past(
-    transactions: DataFrame, columns: Sequence[str], measures: Mapping[str, Measure]
+    transactions: DataFrame,
+    columns: Sequence[str],
+    measures: Mapping[str, Measure],
+    accounts: DataFrame | None = None,
 ) -> DataFrame:
-    """Like `clean_payments`, with `measures` of the earlier payments of each one's user."""
+    """Like `clean_payments`, with `measures` of the earlier payments of each one's user.
+
+    The columns of `accounts` are added by `user_id`, null for unknown users.
+    """
     payments = with_cleaned_codes(_positive(transactions, "user_id", "created_at", *columns))
-    return look_back(payments, "user_id", "created_at", measures)
+    return look_back(payments, "user_id", "created_at", measures, accounts)
 
 
 def with_cleaned_codes(rows: DataFrame) -> DataFrame:
