@@ -57,3 +57,11 @@ def test_training_shuffles_the_payments_three_times(spark):
         model, held_out = fraud_model.train_on_history(*sources, TRAINING_END)
         assert len(fraud_model.score(held_out, model).collect()) == 1_000
     assert cost.shuffled_rows < 3.5 * PAYMENTS
+
+
+def test_reasons_add_no_shuffle_of_the_payments_to_the_training(spark):
+    sources = many_payments(spark, busy=0), many_users(spark)
+    with measured(spark) as cost:
+        model, held_out = fraud_model.train_on_history(*sources, TRAINING_END)
+        assert fraud_model.score_reasons(held_out, model, min_score=0).collect()
+    assert cost.shuffled_rows < 3.5 * PAYMENTS
