@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.calendar import day_of, timestamp
+from tallylake.functions.text import packed_id
+from tallylake.operators.joins import join_sparse
 from tallylake.schemas import TRANSACTIONS
 from tallylake.sources.extracts import stream_parquet
 from tallylake.sources.files import Folder, Journal
-from tallylake.sources.tables import Table
+from tallylake.sources.tables import COMPRESSION, Table
+from tallylake.sources.workspace import cached
 
 
 class Outbox:
@@ -66,17 +69,25 @@ class Outbox:
         return stream_parquet(self._spark, self._payments.location, TRANSACTIONS)
 
     def _add_new(self, transactions: DataFrame, since: datetime, now: datetime) -> int:
-        in_reach, added = F.col("created_at") >= timestamp(since), Observation()
+        """Compare the ids alone, so that only the new payments are shuffled whole."""
+        in_reach, key = F.col("created_at") >= timestamp(since), packed_id("transaction_id")
+        visible = transactions.where(in_reach).withColumn("_id", key)
+        known = self._known_from(since.date()).where(in_reach).select(key.alias("_id"))
+        if known.isEmpty():
+            return self._add(visible.drop("_id"), now)
+        with cached(visible.select("_id").join(known, "_id", "left_anti")) as missing:
+            return self._add(join_sparse(visible, missing, "_id", "left_semi").drop("_id"), now)
+
+    def _add(self, payments: DataFrame, now: datetime) -> int:
+        added = Observation()
         (
-            transactions.where(in_reach)
-            .join(self._known_from(since.date()).where(in_reach), "transaction_id", "left_anti")
-            .distinct()
+            payments.distinct()
             .observe(added, F.count("*").alias("rows"))
             # No folder holds a payment from after its date, so a poll can skip the older folders.
             .withColumn("poll_date", F.greatest(day_of("created_at"), F.lit(now.date())))
             .write.mode("append")
             .partitionBy("poll_date")
-            .parquet(self._payments.location)
+            .parquet(self._payments.location, compression=COMPRESSION)
         )
         return added.get["rows"]
 

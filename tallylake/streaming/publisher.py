@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallylake.functions.calendar import day_of
+from tallylake.functions.text import packed_id
 from tallylake.sources.extracts import Source
 from tallylake.sources.files import Folder
 from tallylake.sources.topics import Topic
@@ -91,8 +92,9 @@ def as_sent(messages: DataFrame, *extra_columns: str) -> DataFrame:
 
 def sent_per_day(messages: DataFrame) -> DataFrame:
     """The messages and different keys that each sender published for each day of payments."""
+    keys = F.count_distinct(packed_id("msg_key"))
     return (
         as_sent(messages, "sender")
         .groupBy("sender", day_of("created_at").alias("created_date"))
-        .agg(F.count("*").alias("messages"), F.count_distinct("msg_key").alias("distinct_keys"))
+        .agg(F.count("*").alias("messages"), keys.alias("distinct_keys"))
     )
