@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.calendar import timestamp
 from tallylake.operators.ordering import number_rows
+from tallylake.operators.skew import KeyLoad
 from tallylake.streaming.payload import publishable
 
 PAGE_SIZE = 500
@@ -40,7 +41,8 @@ def next_page(
     remaining = transactions.where(F.col("created_at") >= time).where(
         (F.col("created_at") > time) | (F.col("transaction_id") > cursor.transaction_id)
     )
-    page = publishable(remaining.distinct(), users).orderBy(*Cursor._fields).limit(page_size)
+    payments = publishable(remaining.distinct(), users, load=KeyLoad.of(remaining, "user_id"))
+    page = payments.orderBy(*Cursor._fields).limit(page_size)
     return page.select(F.row_number().over(Window.orderBy(*Cursor._fields)).alias("row_no"), "*")
 
 

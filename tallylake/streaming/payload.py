@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.json import with_json_object
 from tallylake.functions.values import evaluated_once
+from tallylake.operators.skew import KeyLoad
 from tallylake.schemas import MESSAGES, MONEY
 
 # The fields of a payload. A user's email and age are never published.
@@ -42,10 +43,18 @@ _QUOTED_NUMBER = r'\A"([+-]?(?:\d+(?:\.\d*)?|\.\d+))"\z'
 _PLAIN_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d+)?\z"
 
 
-def publishable(transactions: DataFrame, users: DataFrame, *extra_columns: str) -> DataFrame:
-    """The payments of known users, as the typed fields of their payloads."""
+def publishable(
+    transactions: DataFrame, users: DataFrame, *extra_columns: str, load: KeyLoad | None = None
+) -> DataFrame:
+    """The payments of known users, as the typed fields of their payloads.
+
+    The payments of a busy user are dealt over many tasks of the join. They are counted for
+    that, unless their `load` is given.
+    """
     details = users.select("user_id", "username", "country")
-    return transactions.join(details, "user_id").select(*PAYLOAD_FIELDS, *extra_columns)
+    load = load or KeyLoad.of(transactions, "user_id")
+    known = load.join(load.deal(transactions, "transaction_id"), details)
+    return known.select(*PAYLOAD_FIELDS, *extra_columns)
 
 
 def encoded() -> Column:

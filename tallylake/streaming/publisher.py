@@ -62,7 +62,8 @@ class Publisher(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         self._topic.create(self.spark)
         origin = {
-            "source_file": F.col("_metadata.file_path"),
+            # The path itself can be longer than the payment that would carry it through the join.
+            "source_file": F.xxhash64("_metadata.file_path"),
             "source_row": F.col("_metadata.row_index"),
         }
         return stream.withColumns(origin).writeStream.foreachBatch(self._send)
