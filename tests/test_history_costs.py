@@ -65,3 +65,9 @@ def test_reasons_add_no_shuffle_of_the_payments_to_the_training(spark):
         model, held_out = fraud_model.train_on_history(*sources, TRAINING_END)
         assert fraud_model.score_reasons(held_out, model, min_score=0).collect()
     assert cost.shuffled_rows < 3.5 * PAYMENTS
+
+
+def test_risk_signals_shuffle_the_payments_three_times(spark):
+    with measured(spark) as cost:
+        assert len(risk_signals(many_payments(spark, busy=0)).collect()) == PAYMENTS
+    assert cost.shuffled_rows < 3.5 * PAYMENTS
