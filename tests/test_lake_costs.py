@@ -60,3 +60,7 @@ def test_packed_ids_differ_whenever_the_ids_do(spark):
     packed = [value for (value,) in rows.select(packed_id("id")).collect()]
     assert len(packed[0]) == 16 and packed[-1] is None
     assert len(set(map(bytes, packed[:-1]))) == len(ids) - 1
+
+
+def test_the_batch_run_spreads_a_busy_user(spark, busy_dir):
+    assert most_rows_in_a_task(spark, "bronze_silver_run", busy_dir) < BUSY_PAYMENTS
