@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.calendar import is_weekend, midnight_of
 from tallylake.functions.money import amount_bucket
+from tallylake.operators.skew import KeyLoad
 from tallylake.plans.payments import USER_DETAILS, with_user_details
 
 
@@ -32,4 +33,6 @@ def stg_transactions(transactions: DataFrame, users: DataFrame) -> DataFrame:
     staged = staged_payments(transactions)
     leading = ["transaction_id", "user_id", *USER_DETAILS]
     others = [name for name in staged.columns if name not in leading]
-    return with_user_details(staged, users).select(*leading, *others)
+    load = KeyLoad.of(transactions, "user_id")
+    dealt = load.deal(staged, "transaction_id")
+    return with_user_details(dealt, users, load).select(*leading, *others)

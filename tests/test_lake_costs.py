@@ -64,3 +64,7 @@ def test_packed_ids_differ_whenever_the_ids_do(spark):
 
 def test_the_batch_run_spreads_a_busy_user(spark, busy_dir):
     assert most_rows_in_a_task(spark, "bronze_silver_run", busy_dir) < BUSY_PAYMENTS
+
+
+def test_the_daily_run_spreads_a_busy_user(spark, busy_dir):
+    assert most_rows_in_a_task(spark, "daily_run", busy_dir) < BUSY_PAYMENTS
