@@ -68,3 +68,7 @@ def test_the_batch_run_spreads_a_busy_user(spark, busy_dir):
 
 def test_the_daily_run_spreads_a_busy_user(spark, busy_dir):
     assert most_rows_in_a_task(spark, "daily_run", busy_dir) < BUSY_PAYMENTS
+
+
+def test_reconciling_the_layers_spreads_a_busy_user(spark, busy_dir):
+    assert most_rows_in_a_task(spark, "lineage_reconciliation", busy_dir) < BUSY_PAYMENTS
