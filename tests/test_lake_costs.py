@@ -72,3 +72,7 @@ def test_the_daily_run_spreads_a_busy_user(spark, busy_dir):
 
 def test_reconciling_the_layers_spreads_a_busy_user(spark, busy_dir):
     assert most_rows_in_a_task(spark, "lineage_reconciliation", busy_dir) < BUSY_PAYMENTS
+
+
+def test_storing_silver_for_a_category_scan_spreads_a_busy_user(spark, busy_dir):
+    assert most_rows_in_a_task(spark, "silver_partition_scan", busy_dir) < BUSY_PAYMENTS
