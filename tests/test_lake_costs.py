@@ -76,3 +76,7 @@ def test_reconciling_the_layers_spreads_a_busy_user(spark, busy_dir):
 
 def test_storing_silver_for_a_category_scan_spreads_a_busy_user(spark, busy_dir):
     assert most_rows_in_a_task(spark, "silver_partition_scan", busy_dir) < BUSY_PAYMENTS
+
+
+def test_building_silver_from_bronze_spreads_a_busy_user(spark, busy_dir):
+    assert most_rows_in_a_task(spark, "silver_transactions", busy_dir) < BUSY_PAYMENTS
