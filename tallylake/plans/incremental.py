@@ -84,7 +84,7 @@ class IncrementalSilver:
     def _match_outdated(self, rows: DataFrame, how: str) -> DataFrame:
         ids = self._superseded.read().where(self._is_merged())
         is_older = F.col("run_date").isNull() | (F.col("run_date") < F.col("superseded_on"))
-        return join_groups(rows, ids, ["transaction_id"], how, is_older)
+        return join_sparse(rows, ids, "transaction_id", how, is_older)
 
 
 class MonthlyExtract:

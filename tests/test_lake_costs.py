@@ -80,3 +80,13 @@ def test_storing_silver_for_a_category_scan_spreads_a_busy_user(spark, busy_dir)
 
 def test_building_silver_from_bronze_spreads_a_busy_user(spark, busy_dir):
     assert most_rows_in_a_task(spark, "silver_transactions", busy_dir) < BUSY_PAYMENTS
+
+
+def test_a_purge_shuffles_the_rows_that_stay_only_to_lay_them_out(spark, location):
+    silver = IncrementalSilver(spark, location)
+    silver.start(many_payments(spark), many_users(spark))
+    with measured(spark) as cost:
+        silver.apply(few_deltas(spark), many_users(spark))
+    assert cost.shuffled_rows < 1.2 * PAYMENTS
+    assert silver.table.read().count() == PAYMENTS
+    assert silver.table.read().where("status = 'failed'").count() == few_deltas(spark).count()
