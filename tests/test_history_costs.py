@@ -71,3 +71,9 @@ def test_risk_signals_shuffle_the_payments_three_times(spark):
     with measured(spark) as cost:
         assert len(risk_signals(many_payments(spark, busy=0)).collect()) == PAYMENTS
     assert cost.shuffled_rows < 3.5 * PAYMENTS
+
+
+def test_anomaly_scores_shuffle_the_payments_once(spark):
+    with measured(spark) as cost:
+        assert len(anomalies.anomaly_scores(many_payments(spark, busy=0)).collect()) == PAYMENTS
+    assert cost.shuffled_rows < 1.2 * PAYMENTS
