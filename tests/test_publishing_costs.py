@@ -17,3 +17,10 @@ def test_a_sweep_shuffles_only_the_ids_of_known_payments(spark, location):
     with measured(spark) as cost:
         assert outbox.sweep(payments.union(late), NOON + HOUR) == 1
     assert cost.shuffled_bytes < 2 * 25 * PAYMENTS
+
+
+def test_the_publisher_spreads_a_busy_user(spark, busy_dir):
+    with measured(spark) as cost:
+        keys = [row.msg_key for row in queries.event_publish(spark, busy_dir).collect()]
+    assert len(keys) == len(set(keys)) == PAYMENTS
+    assert cost.most_rows_in_a_task < BUSY_PAYMENTS
