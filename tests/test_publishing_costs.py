@@ -24,3 +24,10 @@ def test_the_publisher_spreads_a_busy_user(spark, busy_dir):
         keys = [row.msg_key for row in queries.event_publish(spark, busy_dir).collect()]
     assert len(keys) == len(set(keys)) == PAYMENTS
     assert cost.most_rows_in_a_task < BUSY_PAYMENTS
+
+
+def test_the_whole_real_time_path_spreads_a_busy_user(spark, busy_dir):
+    with measured(spark) as cost:
+        (totals,) = queries.publish_and_consume(spark, busy_dir).collect()
+    assert totals.tx_count == PAYMENTS
+    assert cost.most_rows_in_a_task < BUSY_PAYMENTS
