@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 _ROWS_AT_ONCE = 100_000
+_BYTES_AT_ONCE = 2 << 20
 
 
 def whole_runs(
@@ -16,23 +17,28 @@ def whole_runs(
     """Recut batches so that no run of rows that belong together is split.
 
     `starts_in` tells at which rows of a batch a run starts. Each batch is yielded with the bounds
-    of its runs, which are their starts and the end of the last.
+    of its runs, which are their starts and the end of the last. Batches are gathered only up to a
+    number of rows or of bytes, unless one run needs more.
     """
-    waiting, rows, enough = [], 0, _ROWS_AT_ONCE
+    waiting, rows, size = [], 0, 0
+    enough_rows, enough_bytes = _ROWS_AT_ONCE, _BYTES_AT_ONCE
     for batch in batches:
         waiting.append(batch)
-        rows += batch.num_rows
-        if rows < enough:
+        rows, size = rows + batch.num_rows, size + batch.nbytes
+        if rows < enough_rows and size < enough_bytes:
             continue
         joined = pa.concat_batches(waiting)
         bounds = starts_in(joined)
         if bounds[-1]:
             yield joined.slice(0, bounds[-1]), bounds
-        waiting, rows = [joined.slice(bounds[-1])], rows - bounds[-1]
-        enough = max(_ROWS_AT_ONCE, 2 * rows)
+        rest = joined.slice(bounds[-1])
+        waiting, rows, size = [rest], rest.num_rows, rest.nbytes
+        enough_rows, enough_bytes = max(_ROWS_AT_ONCE, 2 * rows), max(_BYTES_AT_ONCE, 2 * size)
     if rows:
         joined = pa.concat_batches(waiting)
         yield joined, np.append(starts_in(joined), rows)
+    # The worker outlives its task, and would keep the memory of its largest batch while it is idle.
+    pa.default_memory_pool().release_unused()
 
 
 def changes_in(values: np.ndarray) -> np.ndarray:

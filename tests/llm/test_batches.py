@@ -16,3 +16,13 @@ def test_runs_stay_whole_however_long_they_are():
     )
     assert len(pieces) > 2
     assert [end - start for _, bounds in pieces for start, end in pairwise(bounds)] == lengths
+
+
+def test_wide_rows_are_gathered_by_their_bytes():
+    runs = np.repeat(np.arange(2_000), 10)
+    table = pa.table({"run": runs, "text": ["x" * 1_000] * len(runs)})
+    pieces = list(
+        whole_runs(table.to_batches(499), lambda rows: changes_in(rows["run"].to_numpy()))
+    )
+    assert max(batch.nbytes for batch, _ in pieces) < 3 << 20
+    assert [end - start for _, bounds in pieces for start, end in pairwise(bounds)] == [10] * 2_000
