@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.fraud.patterns import with_merchant_history
-from tallylake.functions.calendar import day_of
+from tallylake.functions.calendar import day_of, timestamp
 from tallylake.functions.text import cleaned_codes
 from tallylake.operators.lookback import Greatest, IsNew, Total
 from tallylake.plans.payments import payments_with_past
@@ -66,10 +66,12 @@ def with_parties(
 ) -> DataFrame:
     """Like `with_user_habits`, also with the columns that `party_features` needs.
 
-    No flag from `flags_known_until` on is used.
+    No flag from `flags_known_until` on is used. Earlier payments are only learned from, so their
+    `transaction_id`, the largest part of a row, is null once it has served to drop the copies.
     """
     accounts = users.select("user_id", day_of("created_at").alias("signed_up_on"))
-    with_habits = with_user_habits(transactions, accounts)
+    scored_id = F.when(F.col("created_at") >= timestamp(flags_known_until), F.col("transaction_id"))
+    with_habits = with_user_habits(transactions, accounts).withColumn("transaction_id", scored_id)
     return with_merchant_history(with_habits, transactions, flags_known_until)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallylake.fraud.patterns import risk_signals
-from tallylake.learning import anomalies, fraud_model
+from tallylake.learning import anomalies, features, fraud_model
 from tallylake.operators import skew
 from tallylake.operators.lookback import Greatest, IsNew, Total, look_back
 from tests.comparison import assert_same_rows
@@ -67,6 +67,19 @@ def test_reasons_add_no_shuffle_of_the_payments_to_the_training(spark):
     assert cost.shuffled_rows < 3.5 * PAYMENTS
 
 
+def test_only_payments_to_be_scored_carry_their_id_to_the_merchants(spark):
+    sources = many_payments(spark, busy=0), many_users(spark)
+
+    def shuffled_bytes(scored: int) -> int:
+        with measured(spark) as cost:
+            rows = features.with_parties(*sources, NOON - (scored - 1) * MINUTE).collect()
+        assert len(rows) == PAYMENTS
+        assert len({row.transaction_id for row in rows} - {None}) == scored
+        return cost.shuffled_bytes
+
+    assert shuffled_bytes(1_000) < shuffled_bytes(PAYMENTS) - 25 * (PAYMENTS - 1_000)
+
+
 def test_risk_signals_shuffle_the_payments_three_times(spark):
     with measured(spark) as cost:
         assert len(risk_signals(many_payments(spark, busy=0)).collect()) == PAYMENTS
