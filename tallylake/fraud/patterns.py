@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.calendar import MICROSECOND, day_of, timestamp
+from tallylake.functions.text import packed_id
 from tallylake.operators.intervals import overlapping_slices
 from tallylake.operators.joins import join_groups
 from tallylake.operators.lookback import Greatest, IsNew, Total, look_back
@@ -137,7 +138,9 @@ def with_merchant_history(
 
     Only payments before `until` are counted. Both figures are null without a merchant.
     """
-    payments = clean_payments(transactions, "merchant", "is_fraud", "created_at")
+    # The ids only tell copies apart here, so they cross the shuffle in their short form.
+    packed = transactions.withColumn("transaction_id", packed_id("transaction_id"))
+    payments = clean_payments(packed, "merchant", "is_fraud", "created_at")
     day, counts = day_of("created_at"), F.col("created_at") < timestamp(until)
     earlier_days = (
         Window.partitionBy("merchant").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

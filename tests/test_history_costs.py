@@ -5,13 +5,13 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallylake.fraud.patterns import risk_signals
+from tallylake.fraud.patterns import risk_signals, with_merchant_history
 from tallylake.learning import anomalies, features, fraud_model
 from tallylake.operators import skew
 from tallylake.operators.lookback import Greatest, IsNew, Total, look_back
 from tests.comparison import assert_same_rows
 from tests.costs import BUSY_PAYMENTS, PAYMENTS, many_payments, many_users, measured
-from tests.samples import MICROSECOND, MINUTE, NOON, rows_of
+from tests.samples import HOUR, MICROSECOND, MINUTE, NOON, payment, rows_of, transactions
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -86,6 +86,16 @@ def test_risk_signals_shuffle_the_payments_three_times(spark):
     assert cost.shuffled_rows < 3.5 * PAYMENTS
 
 
+def test_merchant_history_drops_copies_by_their_short_ids(spark):
+    payments = many_payments(spark)
+    later = transactions(spark, payment("later", created_at=NOON + 24 * HOUR))
+    with measured(spark) as cost:
+        (row,) = with_merchant_history(later, payments.union(payments).union(later)).collect()
+    assert row.merchant_prior_count == PAYMENTS
+    assert row.merchant_prior_fraud == payments.where("is_fraud").count()
+    assert cost.shuffled_bytes < 2 * 42 * PAYMENTS
+
+
 def test_anomaly_scores_shuffle_the_payments_once(spark):
     with measured(spark) as cost:
         assert len(anomalies.anomaly_scores(many_payments(spark, busy=0)).collect()) == PAYMENTS
